@@ -1,0 +1,54 @@
+"""Working space on the cluster's shared storage.
+
+Intermediate results are written as Parquet under ``spark.checkpoint.dir``. Unlike a cache they outlive a
+lost executor, and later steps can read just the columns they need.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from salesloom.sources import storage
+
+Stage = Callable[[DataFrame], DataFrame]
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A path on shared storage that nothing has used yet."""
+    return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return the stored copy, which stays for as long as the caller needs it."""
+    spark = rows.sparkSession
+    return _write_and_read(spark, rows, work_folder(spark, "stage"))
+
+
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[Stage]:
+    """Yield a function like ``materialise`` whose copies are removed when the block ends."""
+    folder = work_folder(spark, "stage")
+    storage.make_folder(spark, folder)
+    try:
+        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        storage.remove_own_folder(spark, folder)
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesloom-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,97 @@
+"""Folder operations through Hadoop's file system API, so that any path Spark can read works here too."""
+
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+_READ_CHUNK_BYTES = 4096
+
+
+@dataclass(frozen=True)
+class Entry:
+    name: str
+    path: str
+    is_folder: bool
+    modified_ms: int
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of files and folders directly inside ``folder``; 0 if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """The entries that Spark would read: names starting with ``_`` or ``.`` are hidden."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    named = ((status.getPath().getName(), status) for status in file_system.listStatus(location))
+    return [
+        Entry(name, f"{folder}/{name}", status.isDirectory(), status.getModificationTime())
+        for name, status in named
+        if not name.startswith(("_", "."))
+    ]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    file_system, destination = _locate(spark, target)
+    if file_system.exists(destination):
+        raise FileExistsError(target)
+    if not file_system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails if another writer got there first."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, modified_ms, -1)
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """A UTF-8 file's text up to its first line feed; ``None`` for an empty file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    head = bytearray()
+    try:
+        while chunk := stream.readNBytes(_READ_CHUNK_BYTES):
+            head += chunk
+            if b"\n" in chunk:
+                break
+    finally:
+        stream.close()
+    return head.partition(b"\n")[0].decode(errors="replace") if head else None
+
+
+def literal_path(path: str) -> str:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that the caller made earlier in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
