@@ -1,0 +1,52 @@
+"""Throwaway warehouses, workbooks, inboxes and databases.
+
+They let a job that writes be run against source tables that must not change. Their files go to
+the shared working space.
+"""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from salesloom.loads.workbook import Workbook
+from salesloom.sources.database import SETTINGS_PREFIX, Database
+from salesloom.sources.dataset import Dataset
+from salesloom.sources.inbox import Inbox
+from salesloom.sources.scratch import is_single_process, work_folder
+from salesloom.sources.warehouse import Warehouse
+
+
+def new_warehouse(spark: SparkSession, **tables: DataFrame) -> Warehouse:
+    """A warehouse holding the given rows as they are, by table name."""
+    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    warehouse.fill(tables)
+    return warehouse
+
+
+def sales_warehouse(data: Dataset, **more_tables: DataFrame) -> Warehouse:
+    """A warehouse holding the stored sales, the masters they point to, and any further tables."""
+    masters = {"dim_calendar": data.calendar, "dim_product": data.products, "dim_customer": data.customers}
+    return new_warehouse(data.spark, fact_sales=data.sales, **masters, **more_tables)
+
+
+def new_workbook(spark: SparkSession, sheet: DataFrame | None = None) -> Workbook:
+    workbook = Workbook(spark, work_folder(spark, "workbook"))
+    if sheet is not None:
+        workbook.sheet.append(sheet)
+    return workbook
+
+
+def new_inbox(data: Dataset, files: DataFrame | None = None) -> Inbox:
+    """An inbox holding all of the dataset's extracts as CSV, or the given ``files`` of them."""
+    inbox = Inbox(data.spark, work_folder(data.spark, "inbox"))
+    inbox.deliver(data.extract_files if files is None else files, data.extract_lines)
+    return inbox
+
+
+def new_database(spark: SparkSession) -> Database:
+    """Spark's bundled Derby, in memory. It has no server, so only this process can see it."""
+    if not is_single_process(spark):
+        raise RuntimeError(f"set {SETTINGS_PREFIX}.url to a database that every executor can reach")
+    # Otherwise Derby leaves a log file in the current folder.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(spark, f"jdbc:derby:memory:sales-{uuid.uuid4().hex};create=true")

@@ -49,8 +49,8 @@ def count_violations(
     }
     checked = typed
     for name, parent in spec.parents.items():
-        members = parents[parent].select(comparable(name)).distinct()
-        checked = flag_known(checked, comparable(name), members, f"known_{name}")
+        keys = parents[parent].select(comparable(name))
+        checked = flag_known(checked, comparable(name), keys.distinct() if loose_text else keys, f"known_{name}")
         broken[FOREIGN_KEY_RULES[name]] = F.col(name).isNotNull() & ~F.col(f"known_{name}")
     counts = checked.agg(*(F.count_if(condition).alias(rule) for rule, condition in broken.items()))
     row_rules = counts.unpivot([], list(broken), "rule_name", "violating_rows")

@@ -12,14 +12,18 @@ _SALT = "_salt"
 _KEY = "_key"
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, taken from file sizes without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_in_memory(master: DataFrame) -> bool:
+    """Whether a master stays within ``spark.sql.autoBroadcastJoinThreshold``, going by its files' sizes.
 
-
-def fits_in_memory(rows: DataFrame) -> bool:
-    """Whether ``rows`` stays within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    The optimizer takes a join to be as large as the product of its sides. A master holds each key once
+    and so cannot outgrow its inputs, whose total size is the better estimate then.
+    """
+    limit = master.sparkSession._jconf.autoBroadcastJoinThreshold()
+    plan = master._jdf.queryExecution().optimizedPlan()
+    if plan.stats().sizeInBytes() <= limit:
+        return True
+    inputs = plan.collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) <= limit
 
 
 def lookup(rows: DataFrame, master: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -49,6 +49,11 @@ def apply_filters(rows: DataFrame, filters: Filters, attributes: Collection[str]
     return rows
 
 
+def brands_of(products: DataFrame) -> DataFrame:
+    """One row per brand. Should its products name several therapeutic areas, the first by name stands."""
+    return products.groupBy("brand_name").agg(F.min("therapeutic_area").alias("therapeutic_area"))
+
+
 class Slice:
     """A model's facts under product and customer side ``filters``, carrying the attributes in ``by``.
 
@@ -110,8 +115,7 @@ class Slice:
 
     @cached_property
     def _brands(self) -> DataFrame:
-        area = F.min("therapeutic_area").alias("therapeutic_area")
-        return self._dimension(self.model.products.groupBy("brand_name").agg(area), BRAND, "brand_name")
+        return self._dimension(brands_of(self.model.products), BRAND, "brand_name")
 
     @cached_property
     def _customers(self) -> DataFrame:

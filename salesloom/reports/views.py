@@ -1,5 +1,7 @@
 """The two reporting views, and the control figures that prove them against the sales fact."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,14 +54,22 @@ def line_totals() -> list[Column]:
     ]
 
 
-def actuals_at_plan_grain(sales: DataFrame, customers: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """Sales per month, SKU and customer's territory.
+def actuals_at_plan_grain(
+    sales: DataFrame, customers: DataFrame, also_by: Sequence[str] = (), keep_unknown: bool = False
+) -> DataFrame:
+    """Sales per month, SKU and customer's territory, and any further columns of the lines in ``also_by``.
 
     Lines of unknown customers are left out, or with ``keep_unknown`` gathered under a null territory.
     """
-    lines = net_lines(sales, "month_key", "sku_code", "customer_code")
+    lines = net_lines(sales, "month_key", "sku_code", "customer_code", *also_by)
     placed = attach(lines, customers, "customer_code", "territory_code", how="left" if keep_unknown else "inner")
-    return placed.groupBy(*PLAN_CELL).agg(*line_totals())
+    return placed.groupBy(*PLAN_CELL, *also_by).agg(*line_totals())
+
+
+def brand_months(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Sales per brand and month. Lines of unknown SKUs are left out."""
+    lines = attach(net_lines(sales, "month_key", "sku_code"), products, "sku_code", "brand_name")
+    return lines.groupBy("brand_name", "month_key").agg(*line_totals())
 
 
 def budget_vs_actual(model: SalesModel) -> DataFrame:

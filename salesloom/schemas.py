@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 TEXT = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
+DOUBLE = T.DoubleType()
 DATE = T.DateType()
 TIMESTAMP = T.TimestampType()
 BOOLEAN = T.BooleanType()
@@ -39,7 +40,11 @@ def optional(name: str, data_type: T.DataType, max_length: int | None = None) ->
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns, primary key, foreign keys (column to parent table) and layout on storage."""
+    """A table's columns, primary key, foreign keys (column to parent table) and layout on storage.
+
+    ``rebalance`` is for tables whose rows reach the writer mixed across many partitions. It gathers each
+    partition's rows first, splitting the large ones, so that no task writes a sliver of every partition.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -47,6 +52,7 @@ class TableSpec:
     parents: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    rebalance: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -155,6 +161,7 @@ FACT_SALES = TableSpec(
     parents={"month_key": "dim_calendar", "sku_code": "dim_product", "customer_code": "dim_customer"},
     partition_by="month_key",
     sort_by=("sku_code",),
+    rebalance=True,
 )
 
 PLAN_CELL = ("month_key", "sku_code", "territory_code")

@@ -16,6 +16,11 @@ from salesloom.sources import storage
 Stage = Callable[[DataFrame], DataFrame]
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside this application's own JVM, as they do on a laptop or in tests."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A path on shared storage that nothing has used yet."""
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
@@ -48,7 +53,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="salesloom-"))
     return context.getCheckpointDir()

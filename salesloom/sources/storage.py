@@ -81,6 +81,12 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     return head.partition(b"\n")[0].decode(errors="replace") if head else None
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as file listings spell it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would take for wildcards."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -106,6 +106,6 @@ class Table:
         partition = self.spec.partition_by
         if partition is None:
             return typed.write
-        # Rebalancing merges small partitions and splits large ones, so files come out evenly sized.
-        clustered = typed.hint("rebalance", partition).sortWithinPartitions(partition, *self.spec.sort_by)
-        return clustered.write.partitionBy(partition)
+        if self.spec.rebalance:
+            typed = typed.hint("rebalance", partition)
+        return typed.sortWithinPartitions(partition, *self.spec.sort_by).write.partitionBy(partition)
