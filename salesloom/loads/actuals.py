@@ -7,7 +7,6 @@ from salesloom.operators.calendar import list_months
 from salesloom.operators.frames import stack
 from salesloom.reports.views import actuals_at_plan_grain
 from salesloom.schemas import BIGINT, INT, PLAN_CELL, TEXT, TOTAL, Field, TableSpec
-from salesloom.sources.run_log import OK
 from salesloom.sources.scratch import staging
 from salesloom.sources.warehouse import Warehouse
 
@@ -41,8 +40,7 @@ def merge_actuals(warehouse: Warehouse) -> None:
     that stopped halfway can be run again.
     """
     table = warehouse.table(PLAN_ACTUALS)
-    merges = warehouse.log.read().where((F.col("job") == JOB) & (F.col("status") == OK))
-    last_merge = merges.agg(F.max("run_id")).first()[0]
+    last_merge = warehouse.log.successes(JOB).agg(F.max("run_id")).first()[0]
     with warehouse.log.job(JOB) as run, staging(warehouse.spark) as stage:
         loaded_since = warehouse.sales.where(F.col("run_id").between(last_merge or 0, run.run_id - 1))
         increments = actuals_at_plan_grain(loaded_since, warehouse.customers, also_by=["run_id"])

@@ -8,7 +8,7 @@ The lines are matched with the stored ids once, however many files there are. Af
 is a single aggregation without a shuffle of lines.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.money import net_sales, total_or_zero
+from salesloom.model import SalesModel
 from salesloom.operators.calendar import attach_calendar
 from salesloom.operators.constraints import any_null
 from salesloom.schemas import LINE_COLUMNS
@@ -46,19 +47,24 @@ class Tally:
         return [fault for fault, occurs in found.items() if occurs]
 
 
-def match_ids(screened: DataFrame, stored_sales: DataFrame, calendar: DataFrame) -> DataFrame:
+def match_ids(screened: DataFrame, model: SalesModel, last_loads: Mapping[str, int]) -> DataFrame:
     """Add to each clean line the month in which its id is stored, and its offers in earlier files.
 
+    ``last_loads`` gives the run id of each file's last finished load, or 0. Lines that the file stored
+    after that were left by a load that stopped. They are not stored again, but they count as new.
+
     A file has at most one clean line per id, and each rejected line is given a key of its own. The join
     and the window therefore share one even partitioning, however often an id was repeated.
     """
     own_key = F.concat_ws(" ", "file_no", "row_no")
     keyed = screened.withColumn("id_key", F.coalesce(F.when(_is_clean(), F.col("transaction_id")), own_key))
-    stored = stored_sales.select("transaction_id", "month_key").toDF("id_key", "stored_month")
+    finished = F.map_from_arrays(F.lit(list(last_loads)), F.lit(list(last_loads.values()))).cast("map<string,int>")
+    left_by = F.when(F.col("run_id") > finished[F.col("source_file")], F.col("source_file"))
+    stored = model.sales.select("transaction_id", "month_key", left_by).toDF("id_key", "stored_month", "left_by")
     offer = F.when(_is_clean() & F.col("transaction_id").isNotNull(), F.struct("file_no", "month_key"))
     earlier_files = Window.partitionBy("id_key").orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     matched = keyed.join(stored, "id_key", "left").withColumn("offers", F.collect_list(offer).over(earlier_files))
-    return attach_calendar(matched.drop("id_key"), calendar, "year", how="left")
+    return attach_calendar(matched.drop("id_key"), model.calendar, "year", how="left")
 
 
 def settle(matched: DataFrame, file_numbers: Collection[int]) -> dict[int, Tally]:
@@ -84,17 +90,18 @@ def new_lines(matched: DataFrame, accepted: Collection[int]) -> DataFrame:
 
 def _tally(matched: DataFrame, accepted: Collection[int]) -> dict[int, Tally]:
     held = F.col("held_month")
-    new = _is_clean() & held.isNull()
+    present = held.isNotNull() & ~F.col("left_by").eqNullSafe(F.col("source_file"))
+    new = _is_clean() & ~present
     clean_month = F.when(_is_clean(), F.col("month_key"))
     outside_span = (F.min(held) < F.min(clean_month)) | (F.max(held) > F.max(clean_month))
     files = matched.withColumn("held_month", F.when(_is_clean(), _held_month(accepted))).groupBy("file_no")
     tally = F.struct(
         F.count("*").alias("rows_read"),
         F.count_if(new).alias("rows_new"),
-        F.count(held).alias("rows_present"),
+        F.count_if(present).alias("rows_present"),
         F.count("reason").alias("rows_rejected"),
         total_or_zero(net_sales()).alias("read_net_eur"),
-        total_or_zero(F.when(held.isNotNull(), net_sales())).alias("present_net_eur"),
+        total_or_zero(F.when(present, net_sales())).alias("present_net_eur"),
         F.max(clean_month).alias("last_month"),
         F.count_if(new & any_null(LINE_COLUMNS)).alias("incomplete"),
         F.count_if(new & F.col("year").isNull()).alias("outside_calendar"),

@@ -1,10 +1,12 @@
 """What the monthly loads did to the warehouse, told from its tables and its run log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.functions.money import net_sales, ratio, total, total_or_zero
+from salesloom.functions.money import net_sales, or_zero, ratio, total, total_or_zero
+from salesloom.loads import monthly
 from salesloom.operators.calendar import is_closed, last_closed_month, list_months
+from salesloom.operators.frames import sum_by
 from salesloom.operators.joins import attach
 from salesloom.sources.warehouse import Warehouse
 
@@ -21,6 +23,43 @@ def warehouse_state(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def reconcile_extracts(warehouse: Warehouse) -> DataFrame:
+    """Whether each loaded file's lines and cents are all stored, were there already, or are in quarantine.
+
+    What was read and skipped comes from the run log; the rest is summed from the tables themselves. A file
+    that was loaded more than once is judged by its latest load, including attempts that stopped before it.
+    """
+    same_file = Window.partitionBy("source_file").orderBy("run_id")
+    latest = (
+        warehouse.log.successes(monthly.JOB)
+        .withColumn("load_before", F.lag("run_id", default=0).over(same_file))
+        .withColumn("load_after", F.lead("run_id").over(same_file))
+        .where(F.col("load_after").isNull())
+    )
+    added = warehouse.sales.groupBy("source_file", "run_id").agg(*_rows_and_net("stored"))
+    since = added.join(latest.select("source_file", "load_before"), "source_file").where("run_id > load_before")
+    stored = sum_by(since, ["source_file"], ["stored_rows", "stored_net_eur"])
+    quarantined = warehouse.quarantine.read().groupBy("source_file").agg(*_rows_and_net("quarantined"))
+    figures = (
+        latest.join(stored, "source_file", "left")
+        .join(quarantined, "source_file", "left")
+        .fillna(0, ["stored_rows", "quarantined_rows"])
+        .withColumns({name: or_zero(name) for name in ("stored_net_eur", "quarantined_net_eur")})
+    )
+    lines_left = F.expr("rows_read - quarantined_rows - rows_present - stored_rows")
+    difference = F.expr("read_net_eur - quarantined_net_eur - present_net_eur - stored_net_eur")
+    return figures.select(
+        "source_file",
+        "read_net_eur",
+        "quarantined_net_eur",
+        "present_net_eur",
+        "stored_rows",
+        "stored_net_eur",
+        difference.alias("difference_eur"),
+        ((difference == 0) & (lines_left == 0)).alias("balanced"),
+    )
+
+
 def month_closings(warehouse: Warehouse) -> DataFrame:
     """Each calendar month's flag, the file whose load closed it, and the last closed month."""
     calendar = warehouse.calendar
@@ -58,5 +97,9 @@ def closed_month_restatement(warehouse: Warehouse, run_id: int) -> DataFrame:
     )
 
 
+def _rows_and_net(prefix: str) -> list[Column]:
+    return [F.count("*").alias(f"{prefix}_rows"), F.sum(net_sales()).alias(f"{prefix}_net_eur")]
+
+
 def _closings(warehouse: Warehouse) -> DataFrame:
     return warehouse.log.read().select("run_id", "source_file", F.explode("months_closed").alias("month_key"))

@@ -12,7 +12,7 @@ from salesloom.functions.money import total
 from salesloom.loads.monthly import load_extract
 from salesloom.model import SalesModel
 from salesloom.plans.forecasts import snapshot_forecast
-from salesloom.quality.checks import check_sales, log_verdict
+from salesloom.quality.checks import check_warehouse
 from salesloom.reports.measures import BUDGET, NET_SALES, evaluate
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import OK
@@ -39,7 +39,7 @@ def close_month(closing: MonthEnd, inbox: Inbox, warehouse: Warehouse, require_e
     load = load_extract(closing.extract, inbox, warehouse)
     if load.status != OK and require_extract:
         raise Refused(f"{closing.extract} was not loaded: {load.message}")
-    log_verdict(check_sales(warehouse.sales, warehouse, warehouse.quarantine.read()), warehouse.log)
+    check_warehouse(warehouse)
     # The only refusal is that the version exists, which is how a repeated run finds it.
     with suppress(Refused):
         snapshot_forecast(warehouse, closing.new_forecast, closing.old_forecast, closing.month)

@@ -72,7 +72,7 @@ def prepare_batch(extracts: Sequence[Extract], warehouse: Warehouse) -> Iterator
             lines = read_lines(warehouse.spark, extracts, stage)
             records = parse_records(lines, [extract.positions for extract in extracts])
             screened = screen_sales(records, warehouse, within=["file_no"])
-            matched = stage(match_ids(screened, warehouse.sales, warehouse.calendar))
+            matched = stage(match_ids(screened, warehouse, _last_loads(extracts, warehouse)))
             readable = [file_no for file_no, extract in enumerate(extracts) if not extract.missing_columns]
             yield Batch(warehouse, extracts, lines, matched, settle(matched, readable))
     except Exception as error:
@@ -167,6 +167,12 @@ def _describe_runs(extracts: Sequence[Extract], tallies: Mapping[int, Tally], wa
     return runs
 
 
+def _last_loads(extracts: Sequence[Extract], warehouse: Warehouse) -> dict[str, int]:
+    names = [extract.name for extract in extracts]
+    loads = warehouse.log.successes(JOB).where(F.col("source_file").isin(names))
+    return {**dict.fromkeys(names, 0), **dict(loads.groupBy("source_file").max("run_id").collect())}
+
+
 def _as_files(warehouse: Warehouse, extracts: Iterable[Extract]) -> DataFrame:
     rows = [{"source_file": e.name, "arrived_at": e.arrived_at, "header_text": e.header} for e in extracts]
     return literal_frame(warehouse.spark, rows, SOURCE_SCHEMAS["extract_files"])

@@ -164,7 +164,7 @@ def close_calendar_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_inbox_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every extract, then account for each line and cent of the accepted ones."""
-    return reconciliation.reconcile_extracts(_after_backlog(spark, data_dir))
+    return audit.reconcile_extracts(_after_backlog(spark, data_dir))
 
 
 def refresh_report_model(spark: SparkSession, data_dir: str) -> DataFrame:

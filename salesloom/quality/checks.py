@@ -10,6 +10,7 @@ from salesloom.operators.joins import flag_known
 from salesloom.quality.cleaning import code_masters
 from salesloom.sources.run_log import FAIL, OK, RunLog
 from salesloom.sources.scratch import materialise
+from salesloom.sources.warehouse import Warehouse
 
 PASS = "PASS"
 CHECK = "CHECK"
@@ -54,7 +55,13 @@ def check_sales(lines: DataFrame, model: SalesModel, quarantine: DataFrame | Non
     return _with_verdict(counts.select([value.alias(name) for name, value in values.items()]))
 
 
-def log_verdict(checks: DataFrame, log: RunLog, job: str = "quality_checks") -> DataFrame:
+def check_warehouse(warehouse: Warehouse) -> DataFrame:
+    """Run all eleven checks on the stored tables and log the verdict."""
+    checks = check_sales(warehouse.sales, warehouse, warehouse.quarantine.read())
+    return log_verdict(checks, warehouse.log, "check_warehouse")
+
+
+def log_verdict(checks: DataFrame, log: RunLog, job: str) -> DataFrame:
     """Run the checks, log the verdict with each failing check and its count, and return the results."""
     with log.job(job) as run:
         results = materialise(checks)

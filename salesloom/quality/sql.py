@@ -1,6 +1,7 @@
 """The quality queries stated in plain SQL (DuckDB dialect) over the source tables. Tests compare the two."""
 
 from salesloom.reports.sql import NET
+from salesloom.schemas import LINE_NUMBERS
 from salesloom.sources.dataset import SHEET_EXPORTS
 
 OUTER_WHITE_SPACE = r"'^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$'"
@@ -29,9 +30,6 @@ def screened(rows: str, same_line: str = "transaction_id") -> str:
 
 
 SCREENED_SHEET = screened("sales_raw")
-_NUMBERS = f"""(
-    FROM (SELECT {MONTH_KEY} AS month_key, COLUMNS('units|_eur')::DOUBLE FROM sales_raw)
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN (units, gross_sales_eur, discount_eur, rebate_eur)))"""
 
 TABLE_INVENTORY = "\nUNION ALL\n".join(
     f"""SELECT '{table}' AS table_name, count(*) AS row_count,
@@ -49,14 +47,19 @@ JOIN (DESCRIBE {table}) USING (column_name)"""
     for table in ("sales_raw", "budget_sheet", "forecast_sheet", "market_sheet")
 )
 
-PROFILE_NUMERIC = f"""
-SELECT column_name, count(value) AS value_count, avg(value) AS mean, stddev_samp(value) AS std_dev,
-    min(value) AS min_value, quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50,
-    quantile_cont(value, 0.75) AS p75, max(value) AS max_value
-FROM {_NUMBERS} GROUP BY ALL"""
+PROFILE_NUMERIC = "\nUNION ALL\n".join(
+    f"""SELECT '{column}' AS column_name, count(value) AS value_count, avg(value) AS mean,
+    stddev_samp(value) AS std_dev, min(value) AS min_value, quantile_cont(value, 0.25) AS p25,
+    quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75, max(value) AS max_value
+FROM (SELECT {column}::DOUBLE AS value FROM sales_raw)"""
+    for column in LINE_NUMBERS
+)
 
-SORTED_NUMBERS_BY_MONTH = f"""
-SELECT column_name, month_key, list(value ORDER BY value) FROM {_NUMBERS} WHERE value IS NOT NULL GROUP BY ALL"""
+SORTED_NUMBERS_BY_MONTH = "\nUNION ALL\n".join(
+    f"""SELECT '{column}', {MONTH_KEY}, list({column}::DOUBLE ORDER BY {column})
+FROM sales_raw WHERE {column} IS NOT NULL GROUP BY ALL"""
+    for column in LINE_NUMBERS
+)
 
 PROFILE_DUPLICATE_IDS = """
 SELECT transaction_id, count(*) AS row_count, min(row_no) AS first_row_no, max(row_no) AS last_row_no,

@@ -2,25 +2,29 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+_AT_START = {
+    "spark.app.name": "salesloom",
     "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression slows down the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These give way to whatever the cluster or ``spark-submit`` sets.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Room for the key and territory of a few million customers; larger masters are joined by shuffle.
     "spark.sql.autoBroadcastJoinThreshold": "64m",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time spent building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` override the defaults."""
-    conf = SparkConf().setAppName("salesloom")
-    conf.setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. ``settings`` override everything else."""
+    builder = SparkSession.builder.config(map={**_AT_START, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

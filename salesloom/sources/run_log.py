@@ -68,6 +68,9 @@ class RunLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def successes(self, job: str) -> DataFrame:
+        return self.read().where((F.col("job") == job) & (F.col("status") == OK))
+
     def next_run_id(self) -> int:
         """Ids count from 1 in a single sequence for all jobs."""
         if not self.table.is_written():
