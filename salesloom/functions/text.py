@@ -15,7 +15,10 @@ WHITE_SPACE = (
 
 def strip_white_space(name: str) -> Column:
     """Remove outer white space of any kind; Spark's ``trim`` removes plain spaces only."""
-    return F.btrim(name, F.lit(WHITE_SPACE))
+    text = F.col(name)
+    # Nearly all codes start and end with a visible ASCII character, which is much quicker to test.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def normalise_code(name: str) -> Column:

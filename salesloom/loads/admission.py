@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.money import net_sales, total_or_zero
-from salesloom.model import SalesModel
 from salesloom.operators.calendar import attach_calendar
 from salesloom.operators.constraints import any_null
 from salesloom.schemas import LINE_COLUMNS
@@ -47,7 +46,9 @@ class Tally:
         return [fault for fault, occurs in found.items() if occurs]
 
 
-def match_ids(screened: DataFrame, model: SalesModel, last_loads: Mapping[str, int]) -> DataFrame:
+def match_ids(
+    screened: DataFrame, sales: DataFrame, calendar: DataFrame, last_loads: Mapping[str, int]
+) -> DataFrame:
     """Add to each clean line the month in which its id is stored, and its offers in earlier files.
 
     ``last_loads`` gives the run id of each file's last finished load, or 0. Lines that the file stored
@@ -60,11 +61,11 @@ def match_ids(screened: DataFrame, model: SalesModel, last_loads: Mapping[str, i
     keyed = screened.withColumn("id_key", F.coalesce(F.when(_is_clean(), F.col("transaction_id")), own_key))
     finished = F.map_from_arrays(F.lit(list(last_loads)), F.lit(list(last_loads.values()))).cast("map<string,int>")
     left_by = F.when(F.col("run_id") > finished[F.col("source_file")], F.col("source_file"))
-    stored = model.sales.select("transaction_id", "month_key", left_by).toDF("id_key", "stored_month", "left_by")
+    stored = sales.select("transaction_id", "month_key", left_by).toDF("id_key", "stored_month", "left_by")
     offer = F.when(_is_clean() & F.col("transaction_id").isNotNull(), F.struct("file_no", "month_key"))
     earlier_files = Window.partitionBy("id_key").orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     matched = keyed.join(stored, "id_key", "left").withColumn("offers", F.collect_list(offer).over(earlier_files))
-    return attach_calendar(matched.drop("id_key"), model.calendar, "year", how="left")
+    return attach_calendar(matched.drop("id_key"), calendar, "year", how="left")
 
 
 def settle(matched: DataFrame, file_numbers: Collection[int]) -> dict[int, Tally]:

@@ -15,9 +15,10 @@ from salesloom.concurrency import run_together
 from salesloom.loads.admission import Tally, match_ids, new_lines, settle
 from salesloom.operators.calendar import close_months, is_closed, list_months
 from salesloom.operators.frames import literal_frame
+from salesloom.operators.joins import near_ids
 from salesloom.quality.cleaning import screen_sales, write_quarantine
 from salesloom.sources.dataset import SOURCE_SCHEMAS
-from salesloom.sources.extracts import Extract, describe_missing, parse_records, read_lines
+from salesloom.sources.extracts import Extract, describe_missing, read_lines, records_of
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import FAIL, OK, Run
 from salesloom.sources.scratch import staging
@@ -70,9 +71,10 @@ def prepare_batch(extracts: Sequence[Extract], warehouse: Warehouse) -> Iterator
     try:
         with staging(warehouse.spark) as stage:
             lines = read_lines(warehouse.spark, extracts, stage)
-            records = parse_records(lines, [extract.positions for extract in extracts])
+            records = records_of(lines)
             screened = screen_sales(records, warehouse, within=["file_no"])
-            matched = stage(match_ids(screened, warehouse, _last_loads(extracts, warehouse)))
+            stored = near_ids(warehouse.sales, records, "transaction_id")
+            matched = stage(match_ids(screened, stored, warehouse.calendar, _last_loads(extracts, warehouse)))
             readable = [file_no for file_no, extract in enumerate(extracts) if not extract.missing_columns]
             yield Batch(warehouse, extracts, lines, matched, settle(matched, readable))
     except Exception as error:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesloom.concurrency import run_together
 from salesloom.loads import actuals, audit, history, month_end, monthly, publish, report_model, workbook
-from salesloom.loads.sandbox import new_database, new_inbox, new_warehouse, new_workbook, sales_warehouse
+from salesloom.loads.sandbox import clone_warehouse, new_database, new_inbox, new_warehouse, new_workbook
 from salesloom.operators.frames import stack
 from salesloom.plans.versions import from_sheet, version_rows
 from salesloom.quality import profiling, reconciliation
@@ -137,12 +137,8 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run September's whole cycle and return the year's outlook by brand and region."""
     data = Dataset(spark, data_dir)
     forecast = version_rows(data.forecasts, SEPTEMBER.old_forecast)
-    inbox, warehouse = _before_september(
-        data,
-        dim_territory=data.territories,
-        dim_version=data.versions,
-        fact_plan=stack([from_sheet(data.budgets, BUDGET_SHEET), from_sheet(forecast, FORECAST_SHEET)]),
-    )
+    plan = stack([from_sheet(data.budgets, BUDGET_SHEET), from_sheet(forecast, FORECAST_SHEET)])
+    inbox, warehouse = _before_september(data, plan)
     return month_end.close_month(SEPTEMBER, inbox, warehouse, require_extract=False)
 
 
@@ -180,16 +176,14 @@ def publish_sales_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.published_months(database)
 
 
-def _before_september(data: Dataset, **more_tables: DataFrame) -> list:
+def _before_september(data: Dataset, plan: DataFrame | None = None) -> tuple[Inbox, Warehouse]:
     september = data.extract_files.where(F.col("source_file") == SEPTEMBER.extract)
-    return run_together(
-        data.spark, partial(new_inbox, data, september), partial(sales_warehouse, data, **more_tables)
-    )
+    return run_together(data.spark, partial(new_inbox, data, september), partial(clone_warehouse, data, plan))
 
 
 def _after_backlog(spark: SparkSession, data_dir: str) -> Warehouse:
     data = Dataset(spark, data_dir)
-    inbox, warehouse = run_together(spark, partial(new_inbox, data), partial(sales_warehouse, data))
+    inbox, warehouse = run_together(spark, partial(new_inbox, data), partial(clone_warehouse, data))
     monthly.load_backlog(inbox, warehouse)
     return warehouse
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.concurrency import run_together
-from salesloom.functions.money import count_or_zero
 from salesloom.model import SalesModel
 from salesloom.operators.frames import literal_frame, stack, sum_by
 from salesloom.reports.slicing import brands_of
@@ -55,25 +54,24 @@ def check_relationships(tables: Mapping[str, DataFrame]) -> DataFrame:
     def key_ends(name: str) -> DataFrame:
         ends = [
             F.struct(
-                F.lit(source).alias("from_table"),
-                F.lit(target).alias("to_table"),
+                F.lit(link).alias("link"),
                 F.col(_KEYS[target]).cast("string").alias("key"),
                 F.lit(int(name == source)).alias("naming"),
                 F.lit(int(name == target)).alias("holding"),
             )
-            for source, target in _LINKS
+            for link, (source, target) in enumerate(_LINKS)
             if name in (source, target)
         ]
         return tables[name].select(F.inline(F.array(*ends)))
 
-    link = ["from_table", "to_table"]
     linked = dict.fromkeys(name for pair in _LINKS for name in pair)
-    spark = tables[SALES_ENRICHED_VIEW].sparkSession
-    every_link = literal_frame(spark, [dict(zip(link, pair)) for pair in _LINKS], "from_table string, to_table string")
-    keys = sum_by(stack([*map(key_ends, linked), every_link]), [*link, "key"], ["naming", "holding"])
-    return keys.groupBy(*link).agg(
-        count_or_zero("naming").alias("from_rows"),
-        count_or_zero("holding").alias("to_rows"),
-        count_or_zero(F.when(F.col("holding") == 0, F.col("naming"))).alias("unmatched_rows"),
-        count_or_zero(F.when(F.col("naming") == 0, F.col("holding"))).alias("unused_keys"),
+    keys = sum_by(stack(map(key_ends, linked)), ["link", "key"], ["naming", "holding"])
+    counts = keys.groupBy("link").agg(
+        F.sum("naming").alias("from_rows"),
+        F.sum("holding").alias("to_rows"),
+        F.sum(F.when(F.col("holding") == 0, F.col("naming"))).alias("unmatched_rows"),
+        F.sum(F.when(F.col("naming") == 0, F.col("holding"))).alias("unused_keys"),
     )
+    named = [{"link": link, "from_table": source, "to_table": target} for link, (source, target) in enumerate(_LINKS)]
+    links = literal_frame(keys.sparkSession, named, "link int, from_table string, to_table string")
+    return links.join(counts, "link", "left").drop("link").fillna(0)

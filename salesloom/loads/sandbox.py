@@ -5,28 +5,62 @@ the shared working space.
 """
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesloom.loads.history import dimension_rows
 from salesloom.loads.workbook import Workbook
+from salesloom.operators.frames import conform
+from salesloom.reports.slicing import brands_of
+from salesloom.schemas import TableSpec
 from salesloom.sources.database import SETTINGS_PREFIX, Database
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.scratch import is_single_process, work_folder
+from salesloom.sources.tables import Table
 from salesloom.sources.warehouse import Warehouse
 
 
-def new_warehouse(spark: SparkSession, **tables: DataFrame) -> Warehouse:
-    """A warehouse holding the given rows as they are, by table name."""
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
-    warehouse.fill(tables)
-    return warehouse
+class _ClonedTable(Table):
+    """A table that starts out with rows kept elsewhere. They are read in place until the table is replaced."""
+
+    def __init__(self, spark: SparkSession, root: str, spec: TableSpec, origin: DataFrame):
+        super().__init__(spark, root, spec)
+        self._origin = origin
+
+    def read(self) -> DataFrame:
+        if self._folder.switches:
+            return super().read()
+        origin = conform(self._origin, self.spec)
+        return origin.union(super().read()) if self.is_written() else origin
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        raise NotImplementedError("a clone can be appended to or replaced whole")
+
 
+class _ClonedWarehouse(Warehouse):
+    def __init__(self, spark: SparkSession, root: str, origins: Mapping[str, DataFrame]):
+        self._origins = origins
+        super().__init__(spark, root)
 
-def sales_warehouse(data: Dataset, **more_tables: DataFrame) -> Warehouse:
-    """A warehouse holding the stored sales, the masters they point to, and any further tables."""
-    masters = {"dim_calendar": data.calendar, "dim_product": data.products, "dim_customer": data.customers}
-    return new_warehouse(data.spark, fact_sales=data.sales, **masters, **more_tables)
+    def table(self, spec: TableSpec) -> Table:
+        if spec.name in self._origins:
+            return _ClonedTable(self.spark, self.root, spec, self._origins[spec.name])
+        return super().table(spec)
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, work_folder(spark, "warehouse"))
+
+
+def clone_warehouse(data: Dataset, plan: DataFrame | None = None) -> Warehouse:
+    """A warehouse that holds the dataset's masters and stored sales without copying them, and ``plan``."""
+    origins = {**dimension_rows(data), "dim_brand": brands_of(data.products), "fact_sales": data.sales}
+    warehouse = _ClonedWarehouse(data.spark, work_folder(data.spark, "warehouse"), origins)
+    if plan is not None:
+        warehouse.fact_plan.append(plan)
+    return warehouse
 
 
 def new_workbook(spark: SparkSession, sheet: DataFrame | None = None) -> Workbook:

@@ -33,7 +33,7 @@ from salesloom.schemas import (
 )
 from salesloom.sources.csv_files import read_csv, write_csv
 from salesloom.sources.dataset import SHEET_EXPORTS, SOURCE_SCHEMAS, Dataset
-from salesloom.sources.extracts import USUAL_POSITIONS, Extract, parse_records, read_lines
+from salesloom.sources.extracts import Extract, read_lines, records_of
 from salesloom.sources.run_log import FAIL, OK, Run, RunLog
 from salesloom.sources.scratch import Stage, materialise, staging
 from salesloom.sources.tables import Table
@@ -100,8 +100,7 @@ def import_strict(extracts: Sequence[Extract], workbook: Workbook, allow_overlap
     """
     spark = workbook.spark
     with staging(spark) as stage:
-        lines = read_lines(spark, extracts, stage)
-        workbook.import_staging.replace(parse_records(lines, [USUAL_POSITIONS] * len(extracts)))
+        workbook.import_staging.replace(records_of(read_lines(spark, extracts, stage, by_position=True)))
     staged = workbook.import_staging.read()
 
     is_complete = (F.trim("transaction_id") != "") & F.col("units").isNotNull()

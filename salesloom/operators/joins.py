@@ -7,27 +7,37 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.schemas import TEXT
+
+MAX_BROADCAST_SETTING = "spark.salesloom.maxBroadcastBytes"
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 2**20
 SALTS = 32
+
+# What a hash table spends on each row and each value, besides the text itself.
+_ROW_BYTES = 40
+_VALUE_BYTES = 12
 _SALT = "_salt"
 _KEY = "_key"
 
 
 def fits_in_memory(master: DataFrame) -> bool:
-    """Whether a master stays within ``spark.sql.autoBroadcastJoinThreshold``, going by its files' sizes.
+    """Whether a master is small enough to broadcast. Never, if the session turns broadcasting off.
 
-    The optimizer takes a join to be as large as the product of its sides. A master holds each key once
-    and so cannot outgrow its inputs, whose total size is the better estimate then.
+    A master can't outgrow the files it is drawn from, so it passes at once if those are within Spark's own
+    threshold. Otherwise it is measured and held against ``spark.salesloom.maxBroadcastBytes``: one scan of
+    a few million customers is cheap beside the shuffle of sales that it may save.
     """
-    limit = master.sparkSession._jconf.autoBroadcastJoinThreshold()
-    plan = master._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() <= limit:
+    spark = master.sparkSession
+    threshold = spark._jconf.autoBroadcastJoinThreshold()
+    if threshold < 0:
+        return False
+    if _input_bytes(master) <= threshold:
         return True
-    inputs = plan.collectLeaves()
-    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size())) <= limit
+    return _measured_bytes(master) <= int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
 
 
 def lookup(rows: DataFrame, master: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many ``rows`` to a much smaller ``master`` that holds each ``key`` once.
+    """Join many ``rows`` to a much smaller ``master``.
 
     A master that passes the size check is broadcast, so ``rows`` are not shuffled at all. A larger one is
     copied ``SALTS`` times and each row picks a copy by a hash of its content. That spreads a hot key over
@@ -53,8 +63,35 @@ def flag_known(rows: DataFrame, value: Column | str, members: DataFrame, flag: s
     return lookup(keyed, known, _KEY, "left").select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def near_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` rows that could have a text ``key`` of the ``batch``, found without a shuffle.
+
+    Joining with these gives the same result as joining with all of ``stored``, but a month's load no longer
+    shuffles years of history. If the batch's ids are too many to broadcast, blocks of ids that differ only
+    in their last characters stand in for them. Serial numbers fall into few blocks; if the ids don't, all
+    rows are returned.
+    """
+    for ignored_characters in (0, 3, 6):
+        block = F.left(key, F.length(key) - ignored_characters)
+        blocks = batch.select(block.alias(_KEY)).distinct()
+        if fits_in_memory(blocks):
+            return stored.join(F.broadcast(blocks), block == F.col(_KEY), "left_semi")
+    return stored
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join summaries in which a null key is a value of its own, such as a total row."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    texts = [F.sum(F.octet_length(column.name)) for column in rows.schema if column.dataType == TEXT]
+    count, *text_bytes = rows.agg(F.count("*"), *texts).first()
+    return count * (_ROW_BYTES + _VALUE_BYTES * len(rows.columns)) + sum(size or 0 for size in text_bytes)

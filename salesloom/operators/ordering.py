@@ -55,21 +55,33 @@ def number_rows(
     keys = [*groups, *order]
     in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     runs = stage(in_order.withColumns({_RUN: F.spark_partition_id(), _TICK: F.monotonically_increasing_id()}))
-    return number_runs(runs, groups, [_RUN], _TICK, name, few_groups=not groups)
+    return _number_runs(runs, groups, [_RUN], name, few_groups=not groups)
 
 
-def number_runs(
-    rows: DataFrame, groups: Sequence[str], run: Sequence[str], tick: str, name: str, few_groups: bool
-) -> DataFrame:
+def mark_file_order(scanned: DataFrame) -> DataFrame:
+    """Note the order of freshly scanned rows that carry their ``file_name`` and ``file_block_start``."""
+    return scanned.withColumn(_TICK, F.monotonically_increasing_id())
+
+
+def number_in_file_order(marked: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Replace stored ``mark_file_order`` marks by a ``row_no`` from 1, overall or ``per`` source.
+
+    Files follow each other by name, shorter names first, so that ``part-10`` comes after ``part-9``.
+    """
+    pieces = marked.withColumn("_name_length", F.length("file_name"))
+    return _number_runs(pieces, per, ["_name_length", "file_name", "file_block_start"], "row_no", few_groups=True)
+
+
+def _number_runs(rows: DataFrame, groups: Sequence[str], run: Sequence[str], name: str, few_groups: bool) -> DataFrame:
     """Turn counters that are consecutive within a run of rows into numbers from 1 within each group.
 
     A run is a stretch of one group that one task saw, and the ``run`` columns put runs in order. Only one
     row per run reaches the window. With ``few_groups`` there are about as many runs as tasks, and their
     offsets are broadcast. Otherwise they are joined by run, which is never more than one task's rows.
     """
-    sizes = rows.groupBy(*groups, *run).agg(F.count("*").alias("_rows"), F.max(tick).alias("_last_tick"))
+    sizes = rows.groupBy(*groups, *run).agg(F.count("*").alias("_rows"), F.max(_TICK).alias("_last_tick"))
     so_far = Window.partitionBy(*groups).orderBy(*run)
     shift = F.sum("_rows").over(so_far) - F.col("_last_tick")
     shifts = sizes.select(*groups, *run, shift.alias("_shift"))
     shifted = join_nulls_equal(rows, F.broadcast(shifts) if few_groups else shifts, [*groups, *run])
-    return shifted.withColumn(name, F.col(tick) + F.col("_shift")).drop(*run, tick, "_shift")
+    return shifted.withColumn(name, F.col(_TICK) + F.col("_shift")).drop(*run, _TICK, "_shift")

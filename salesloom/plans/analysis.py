@@ -16,7 +16,8 @@ from salesloom.functions.money import (
 )
 from salesloom.model import SalesModel
 from salesloom.operators.calendar import attach_calendar, is_closed
-from salesloom.operators.joins import attach
+from salesloom.operators.frames import stack
+from salesloom.operators.joins import attach, lookup
 from salesloom.plans.versions import FORECAST_TYPE, stack_plans, version_rows
 from salesloom.reports.measures import BUDGET, NET_SALES, evaluate
 from salesloom.reports.views import actuals_at_plan_grain, brand_months
@@ -42,36 +43,27 @@ def plan_variances(model: SalesModel, forecast: str, tolerance: Decimal = AMBER_
 def coverage_gaps(model: SalesModel) -> DataFrame:
     """Per registered version, over its year's closed months: cells planned and sold, or only one of the two.
 
-    What was sold without a plan is the year's sales less the matched cells, so the sales are never
-    repeated for each version.
+    What was sold without a plan is what a forecast snapshot of that version would leave out.
     """
     closed = model.calendar.where(is_closed()).withColumnRenamed("year", "plan_year")
-    sold = attach_calendar(actuals_at_plan_grain(model.sales, model.customers), closed, "plan_year")
-    sold = sold.select("plan_year", *PLAN_CELL, F.col(NET_SALES).alias("sold_net"))
-    years = sold.groupBy("plan_year").agg(F.count("*").alias("year_cells"), F.sum("sold_net").alias("year_net"))
-
-    rows = attach(stack_plans(model).dropna(subset=list(PLAN_CELL)), model.versions, "version_name", "plan_year")
-    in_scope = rows.join(F.broadcast(closed), ["month_key", "plan_year"], "left_semi")
-    planned = in_scope.groupBy("version_name", *PLAN_CELL).agg(F.sum(NET_SALES).alias("plan_net"))
-    is_unsold = F.col("sold_net").isNull()
-    versions = planned.join(sold, list(PLAN_CELL), "left").groupBy("version_name").agg(
-        F.count("sold_net").alias("matched_cells"),
-        F.count_if(is_unsold).alias("plan_only_cells"),
-        F.sum("sold_net").alias("matched_net"),
-        F.sum(F.when(is_unsold, F.col("plan_net"))).alias("plan_only_net"),
+    register = model.versions.select("version_name", "plan_year")
+    actuals = attach_calendar(actuals_at_plan_grain(model.sales, model.customers), closed, "plan_year")
+    sold = lookup(actuals, register, "plan_year").withColumnRenamed(NET_SALES, "sold_net")
+    rows = lookup(stack_plans(model).dropna(subset=list(PLAN_CELL)), register, "version_name")
+    planned = rows.join(F.broadcast(closed), ["month_key", "plan_year"], "left_semi")
+    cells = stack([sold, planned]).groupBy("version_name", *PLAN_CELL).agg(
+        (F.count("source_sheet") > 0).alias("is_planned"),
+        F.sum(NET_SALES).alias("plan_net"),
+        F.sum("sold_net").alias("sold_net"),
     )
-    return (
-        model.versions.join(versions, "version_name", "left")
-        .join(F.broadcast(years), "plan_year", "left")
-        .fillna(0, ["matched_cells", "plan_only_cells", "year_cells"])
-        .select(
-            "version_name",
-            "matched_cells",
-            "plan_only_cells",
-            (F.col("year_cells") - F.col("matched_cells")).alias("sold_only_cells"),
-            or_zero("plan_only_net").alias("plan_only_net_eur"),
-            (or_zero("year_net") - or_zero("matched_net")).alias("sold_only_net_eur"),
-        )
+    is_planned, is_sold = F.col("is_planned"), F.col("sold_net").isNotNull()
+    # The register's own rows count as no cell, but give a version without cells its row of zeros.
+    return stack([cells, register]).groupBy("version_name").agg(
+        F.count_if(is_planned & is_sold).alias("matched_cells"),
+        F.count_if(is_planned & ~is_sold).alias("plan_only_cells"),
+        F.count_if(~is_planned).alias("sold_only_cells"),
+        total_or_zero(F.when(~is_sold, F.col("plan_net"))).alias("plan_only_net_eur"),
+        total_or_zero(F.when(~is_planned, F.col("sold_net"))).alias("sold_only_net_eur"),
     )
 
 
@@ -109,10 +101,10 @@ def forecast_mape(model: SalesModel) -> DataFrame:
     keys = ["version_name", "brand_name", "month_key"]
 
     after_first_cutoff = F.col("month_key") > forecasts.agg(F.min("cutoff_month")).scalar()
+    actuals = brand_months(model.sales.where(after_first_cutoff), model.products)
+    actuals = actuals.withColumn("plan_year", F.floor(F.col("month_key") / ONE_YEAR).cast(INT))
     scored = (
-        brand_months(model.sales.where(after_first_cutoff), model.products)
-        .withColumn("plan_year", F.floor(F.col("month_key") / ONE_YEAR).cast(INT))
-        .join(forecasts, "plan_year")
+        lookup(actuals, forecasts, "plan_year")
         .where((F.col("month_key") > F.col("cutoff_month")) & (F.col(NET_SALES) != 0))
         .select(*keys, F.col(NET_SALES).alias("actual"))
     )

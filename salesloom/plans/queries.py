@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesloom.errors import Refused
 from salesloom.functions.dates import month_keys
-from salesloom.loads.sandbox import new_warehouse, sales_warehouse
+from salesloom.loads.sandbox import clone_warehouse, new_warehouse
 from salesloom.plans import analysis, baseline, erosion, exchange, forecasts, versions
 from salesloom.schemas import PLAN_COLUMNS, TOTAL
 from salesloom.sources.dataset import Dataset
@@ -96,5 +96,4 @@ def fit_sales_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _planning_warehouse(data: Dataset, forecast_rows: DataFrame) -> Warehouse:
-    plan = versions.from_sheet(forecast_rows, FORECAST_SHEET)
-    return sales_warehouse(data, fact_plan=plan, dim_version=data.versions)
+    return clone_warehouse(data, versions.from_sheet(forecast_rows, FORECAST_SHEET))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.money import net_sales, total_or_zero
 from salesloom.model import SalesModel
 from salesloom.operators.frames import stack, sum_by
-from salesloom.operators.joins import lookup
+from salesloom.operators.joins import lookup, near_ids
 from salesloom.quality.cleaning import normalise_codes, rejected_rows, screen_sales
 from salesloom.schemas import LINE_NET, LINE_VALUES
 
@@ -61,6 +61,7 @@ def resent_line_changes(records: DataFrame, stored: DataFrame) -> DataFrame:
     values = F.struct(*LINE_VALUES, net_sales().cast(LINE_NET).alias("net"))
     identified = normalise_codes(records).where(F.col("transaction_id").isNotNull())
     sent = identified.groupBy("source_file", "transaction_id").agg(F.min_by(values, "row_no").alias("sent"))
+    stored = near_ids(stored, records, "transaction_id")
     compared = sent.join(stored.select("transaction_id", values.alias("stored")), "transaction_id")
     changes = [F.when(~F.col("sent")[name].eqNullSafe(F.col("stored")[name]), name) for name in LINE_VALUES]
     return compared.select(

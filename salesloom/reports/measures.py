@@ -128,6 +128,8 @@ def evaluate(
         monthly = sum_by(monthly, [LEVEL, *axes, _MONTH], [name for fact in facts for name in fact.figures])
 
     in_periods = monthly.join(F.broadcast(periods), [LEVEL, _MONTH])
+    if NET_SALES_YTD in sums:
+        in_periods = in_periods.where(F.col(_IN_PERIOD) | F.col(NET_SALES).isNotNull())
     cells = in_periods.groupBy(LEVEL, *by).agg(*(_sum_over_period(name).alias(name) for name in sums))
     result = cells.select(*([LEVEL] if with_level else []), *by, *map(_measure, measures))
     return result if keep_blank else result.dropna(how="all", subset=list(measures))

@@ -14,8 +14,6 @@ _AT_START = {
 # These give way to whatever the cluster or ``spark-submit`` sets.
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Room for the key and territory of a few million customers; larger masters are joined by shuffle.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from salesloom.functions.parsing import parse_date, parse_units
+from salesloom.operators.ordering import mark_file_order, number_in_file_order
 from salesloom.schemas import DATE, INT
 from salesloom.sources import storage
 from salesloom.sources.dataset import SHEET_EXPORTS, SOURCE_SCHEMAS, Dataset
-from salesloom.sources.extracts import number_in_file_order
+from salesloom.sources.scratch import materialise
 
 _FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 # A text that no file holds. Naming it as the null marker stops the reader from taking "" for null.
@@ -50,7 +51,7 @@ class CsvSheets(Dataset):
         text = self.inspect(name).select("*", "_metadata.file_name", "_metadata.file_block_start")
         text = text.toDF(*(column.strip().lower() for column in text.columns))
         if "row_no" in schema.names and "row_no" not in text.columns:
-            text = number_in_file_order(text, per=[])
+            text = number_in_file_order(materialise(mark_file_order(text)))
         return text.select([_typed(column).alias(column.name) for column in schema])
 
 

@@ -12,12 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from salesloom.functions.dates import month_key_of
 from salesloom.functions.parsing import header_names, parse_amount, parse_date, parse_units
 from salesloom.operators.frames import literal_frame, stack
-from salesloom.operators.ordering import number_runs
-from salesloom.schemas import LINE_AMOUNTS, LINE_COLUMNS
+from salesloom.operators.ordering import mark_file_order, number_in_file_order
+from salesloom.schemas import LINE_AMOUNTS, LINE_COLUMNS, TEXT
 from salesloom.sources import storage
 from salesloom.sources.scratch import Stage, materialise
 
@@ -34,7 +35,7 @@ REQUIRED_COLUMNS = (
 )
 USUAL_POSITIONS = tuple(range(1, len(REQUIRED_COLUMNS) + 1))
 
-_LINES = "file_no int, source_file string, row_no bigint, line_text string"
+_SCANNED_TEXT = "file_no int, line_text string, file_name string, file_block_start bigint"
 _PARSERS = {"invoice_date": parse_date, "units": parse_units, **dict.fromkeys(LINE_AMOUNTS, parse_amount)}
 
 _logger = logging.getLogger(__name__)
@@ -83,59 +84,31 @@ def check_headers(files: DataFrame) -> DataFrame:
     return checks.withColumn("name_ok", F.col("found_position") > 0).drop("found_position")
 
 
-def read_lines(spark: SparkSession, extracts: Sequence[Extract], stage: Stage = materialise) -> DataFrame:
-    """The unchanged text below each header. ``file_no`` indexes ``extracts``; ``row_no`` is the line number.
+def read_lines(
+    spark: SparkSession, extracts: Sequence[Extract], stage: Stage = materialise, by_position: bool = False
+) -> DataFrame:
+    """Each line below a header, as unchanged ``line_text`` and as typed invoice line columns.
 
-    The text is staged once, so that every later step sees the same lines under the same numbers.
+    ``file_no`` indexes ``extracts`` and ``row_no`` is the line number. Fields are bound by each file's own
+    header, or ``by_position``. Blank lines, and all lines of a file that lacks a column, are no records.
+    The result is staged once, so that every later step sees the same lines under the same numbers.
     """
-    if not extracts:
-        return literal_frame(spark, [], _LINES)
-    text = stack(
+    layouts = [USUAL_POSITIONS if by_position else extract.positions for extract in extracts]
+    scans = [
         spark.read.text(storage.literal_path(extract.path), lineSep="\n").selectExpr(
             f"{file_no} AS file_no", "value AS line_text", "_metadata.file_name", "_metadata.file_block_start"
         )
         for file_no, extract in enumerate(extracts)
-    )
-    lines = number_in_file_order(text, ["file_no"], stage).where(F.col("row_no") > 1)
-    name = F.lit([extract.name for extract in extracts])[F.col("file_no")]
-    return lines.select("file_no", name.alias("source_file"), "row_no", "line_text")
+    ]
+    text = mark_file_order(stack(scans or [literal_frame(spark, [], _SCANNED_TEXT)]))
+    lines = number_in_file_order(stage(_parse(text, layouts)), per=["file_no"]).where(F.col("row_no") > 1)
+    name = _per_file([extract.name for extract in extracts], "string").alias("source_file")
+    return lines.select("file_no", name, "row_no", "line_text", "is_record", *LINE_COLUMNS)
 
 
-def number_in_file_order(scanned: DataFrame, per: Sequence[str], stage: Stage = materialise) -> DataFrame:
-    """Replace the ``file_name`` and ``file_block_start`` of freshly scanned rows by a ``row_no`` from 1.
-
-    Pieces follow each other by name, shorter names first, so that ``part-10`` comes after ``part-9``.
-    """
-    ticked = stage(scanned.withColumn("_tick", F.monotonically_increasing_id()))
-    pieces = ticked.withColumn("_name_length", F.length("file_name"))
-    run = ["_name_length", "file_name", "file_block_start"]
-    return number_runs(pieces, per, run, "_tick", "row_no", few_groups=True)
-
-
-def parse_records(lines: DataFrame, positions: Sequence[Sequence[int]]) -> DataFrame:
-    """Typed invoice lines, with fields bound by the ``positions`` of each ``file_no``.
-
-    Files that lack a column give no records, nor do blank lines. Ids and codes keep their case and padding.
-    """
-    readable = [file_no for file_no, places in enumerate(positions) if all(places)]
-    width = max([len(REQUIRED_COLUMNS), *(max(places) for places in positions)])
-    field_names = [f"field_{position}" for position in range(width)]
-    declared = ", ".join(f"{name} string" for name in field_names)
-
-    text = F.rtrim("line_text", F.lit("\r"))
-    records = lines.where(F.col("file_no").isin(readable) & (F.trim(text) != "")).select(
-        "file_no", "source_file", "row_no", F.from_csv(text, declared, {"escape": '"'}).alias("record")
-    )
-    fields = F.array(*(f"record.{name}" for name in field_names))
-
-    def field(index: int) -> Column:
-        position = F.lit([places[index] for places in positions]).cast("array<int>")[F.col("file_no")]
-        return F.get(fields, position - 1)
-
-    bound = records.withColumns({name.lower(): field(index) for index, name in enumerate(REQUIRED_COLUMNS)})
-    typed = bound.withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
-    dated = typed.withColumn("month_key", month_key_of("invoice_date"))
-    return dated.select("file_no", "source_file", "row_no", *LINE_COLUMNS)
+def records_of(lines: DataFrame) -> DataFrame:
+    """The invoice lines among ``read_lines``. Ids and codes keep their case and padding."""
+    return lines.where("is_record").drop("line_text", "is_record")
 
 
 def read_records(spark: SparkSession, extracts: Sequence[Extract]) -> DataFrame:
@@ -143,8 +116,30 @@ def read_records(spark: SparkSession, extracts: Sequence[Extract]) -> DataFrame:
     for extract in extracts:
         if extract.missing_columns:
             _logger.warning("%s is refused: %s", extract.name, describe_missing(extract))
-    return parse_records(read_lines(spark, extracts), [extract.positions for extract in extracts])
+    return records_of(read_lines(spark, [extract for extract in extracts if not extract.missing_columns]))
 
 
 def describe_missing(extract: Extract) -> str:
     return f"the header lacks {', '.join(extract.missing_columns)}"
+
+
+def _parse(lines: DataFrame, layouts: Sequence[Sequence[int]]) -> DataFrame:
+    """Add the typed columns to ``line_text``, given the positions of the required columns in each file."""
+    width = max([len(REQUIRED_COLUMNS), *map(max, layouts)])
+    declared = StructType([StructField(f"field_{position}", TEXT) for position in range(width)])
+    text = F.rtrim("line_text", F.lit("\r"))
+    is_record = _per_file([all(layout) for layout in layouts], "boolean") & (F.trim(text) != "")
+    split = lines.withColumns({"is_record": is_record, "record": F.from_csv(text, declared.toDDL(), {"escape": '"'})})
+
+    fields = F.array(*(f"record.{name}" for name in declared.names))
+    positions = {
+        name.lower(): _per_file([layout[index] for layout in layouts], "int")
+        for index, name in enumerate(REQUIRED_COLUMNS)
+    }
+    bound = split.withColumns({name: F.get(fields, position - 1) for name, position in positions.items()})
+    typed = bound.withColumns({name: parse(F.col(name)) for name, parse in _PARSERS.items()})
+    return typed.withColumn("month_key", month_key_of("invoice_date")).drop("record")
+
+
+def _per_file(values: list, data_type: str) -> Column:
+    return F.lit(values).cast(f"array<{data_type}>")[F.col("file_no")]

@@ -27,16 +27,18 @@ class SwitchedFolder:
 
     @property
     def live(self) -> str:
-        return self._side(self._switches())
+        return self._side(self.switches)
 
     @contextmanager
     def replacing(self) -> Iterator[str]:
         """Yield the standby path, and make it live if the block ends without an error."""
-        switch = self._switches() + 1
+        switch = self.switches + 1
         yield self._side(switch)
         storage.create_marker(self.spark, f"{self.root}/switches/{switch}")
 
-    def _switches(self) -> int:
+    @property
+    def switches(self) -> int:
+        """How often the content has been replaced."""
         return storage.count_entries(self.spark, f"{self.root}/switches")
 
     def _side(self, switches: int) -> str:
@@ -71,9 +73,7 @@ class Table:
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet."""
-        if self.is_written():
-            rows = rows.join(self.read(), list(self.spec.key), "left_anti")
-        self.append(rows)
+        self.append(rows.join(self.read(), list(self.spec.key), "left_anti"))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table at once. ``rows`` may be derived from it."""

@@ -1,13 +1,9 @@
 """The warehouse: six dimensions, three facts, a quarantine, a run log and an archive under one folder."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom import schemas
-from salesloom.concurrency import run_together
 from salesloom.sources.archive import Archive
 from salesloom.sources.run_log import RunLog
 from salesloom.sources.tables import Table
@@ -51,11 +47,6 @@ class Warehouse:
         for table in self.tables.values():
             table.create()
 
-    def fill(self, contents: Mapping[str, DataFrame]) -> None:
-        """Append rows to the named tables without checking them."""
-        tables = self.tables
-        run_together(self.spark, *(partial(tables[name].append, rows) for name, rows in contents.items()))
-
     @property
     def sales(self) -> DataFrame:
         return self.fact_sales.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.loads.sandbox import sales_warehouse
+from salesloom.loads.sandbox import clone_warehouse
 from salesloom.schemas import LINE_COLUMNS
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.scratch import work_folder
@@ -15,7 +15,7 @@ from salesloom.streaming.replay import replay_extracts, replay_rows
 def stream_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that the watched inbox adds to the stored sales, each with the file it came from."""
     data = Dataset(spark, data_dir)
-    warehouse = sales_warehouse(data)
+    warehouse = clone_warehouse(data)
     replay_extracts(data.extract_files, data.extract_lines, warehouse)
     return warehouse.sales.where(F.col("source_file").isNotNull()).select(*LINE_COLUMNS, "source_file")
 

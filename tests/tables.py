@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,9 +11,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from salesloom.concurrency import run_together
 from salesloom.functions.dates import month_keys
-from salesloom.sources.dataset import SOURCE_SCHEMAS
+from salesloom.loads.history import dimension_rows
+from salesloom.loads.sandbox import new_warehouse
+from salesloom.plans.versions import stack_plans
+from salesloom.sources.dataset import SOURCE_SCHEMAS, Dataset
 from salesloom.sources.extracts import REQUIRED_COLUMNS
+from salesloom.sources.warehouse import Warehouse
 
 HEADER = ",".join(REQUIRED_COLUMNS)
 
@@ -37,6 +43,14 @@ def _coerce(value, arrow_type: pa.DataType):
     return value
 
 
+def stored_warehouse(data: Dataset) -> Warehouse:
+    """A warehouse into which the dataset's masters, sales and plans are really written."""
+    warehouse = new_warehouse(data.spark)
+    contents = {**dimension_rows(data), "fact_sales": data.sales, "fact_plan": stack_plans(data)}
+    run_together(data.spark, *(partial(warehouse.tables[name].append, rows) for name, rows in contents.items()))
+    return warehouse
+
+
 def calendar_month(key: int, is_closed: str) -> tuple:
     start = date(key // 100, key % 100, 1)
     quarter, period = f"Q{(start.month + 2) // 3}", f"FY{start.year}-P{start.month:02}"

@@ -5,13 +5,12 @@ import pytest
 
 from salesloom.loads import actuals, monthly
 from salesloom.loads.audit import closed_month_restatement, reconcile_extracts
-from salesloom.loads.sandbox import sales_warehouse
 from salesloom.reports.views import actuals_at_plan_grain
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import RunLog
 from salesloom.streaming.ingest import watch_inbox
 from tests.streams import forget_last_batch
-from tests.tables import HEADER, sale
+from tests.tables import HEADER, sale, stored_warehouse
 
 STORED = [sale("S1", "2026-01-10", "KA", "CN", 1, 10), sale("S2", "2026-02-10", "KB", "CS", 1, 20)]
 
@@ -33,7 +32,7 @@ CHAIN_VERDICTS = [("a.csv", "FAIL"), ("b.csv", "OK"), ("c.csv", "FAIL"), ("d.csv
 
 @pytest.fixture
 def warehouse(dataset):
-    return sales_warehouse(dataset(stored_sales=STORED))
+    return stored_warehouse(dataset(stored_sales=STORED))
 
 
 @pytest.fixture
@@ -193,7 +192,7 @@ def test_the_archive_replays_into_another_warehouse(spark, dataset, inbox, wareh
     replayed.deliver(warehouse.archive.files, warehouse.archive.lines)
     assert Path(replayed.folder, "b.csv").read_text() == Path(inbox.folder, "b.csv").read_text() + "\n"
 
-    rebuilt = sales_warehouse(dataset(stored_sales=STORED))
+    rebuilt = stored_warehouse(dataset(stored_sales=STORED))
     monthly.load_backlog(replayed, rebuilt)
     assert contents(rebuilt) == CHAIN_LOADED
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from salesloom.operators.constraints import count_violations
 from salesloom.operators.frames import conform, literal_frame, standardise_columns
-from salesloom.operators.joins import fits_in_memory, lookup
+from salesloom.operators.joins import MAX_BROADCAST_SETTING, fits_in_memory, lookup, near_ids
 from salesloom.operators.ordering import flag_first, number_rows
 from salesloom.operators.quantiles import exact_quantiles
 from salesloom.schemas import DIM_CALENDAR, FACT_MARKET
@@ -45,10 +45,29 @@ def test_salted_lookup_spreads_a_hot_key(spark, skewed, fixed_partitions):
     assert largest_partition(lookup(skewed, master, "key", "left")) < ROWS / 10
 
 
-def test_size_check_follows_the_session_limit(spark, setting):
-    setting("spark.sql.autoBroadcastJoinThreshold", "100k")
-    assert fits_in_memory(spark.range(1000).join(spark.range(1000), "id"))
-    assert not fits_in_memory(spark.range(100_000))
+def test_a_master_beyond_the_threshold_is_measured(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    session.conf.set(MAX_BROADCAST_SETTING, "1000000")
+    assert fits_in_memory(session.range(1000).join(session.range(1000), "id"))
+    assert fits_in_memory(session.range(10_000))
+    assert not fits_in_memory(session.range(10_000).selectExpr("repeat('x', 100) AS name"))
+    assert not fits_in_memory(session.range(100_000))
+
+
+@pytest.mark.parametrize(("limit", "kept"), [(1_000_000, 1502), (1000, 2003), (110, 20_003), (0, 20_003)])
+def test_near_ids_keep_every_match_whatever_fits_in_memory(spark, limit, kept):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
+    session.conf.set(MAX_BROADCAST_SETTING, str(limit))
+
+    def ids(first: int, end: int, *odd: str | None):
+        serial = session.range(first, end).selectExpr("format_string('V%07d', id) AS id")
+        return serial.union(literal_frame(session, [{"id": value} for value in odd], "id string"))
+
+    stored, batch = ids(0, 20_000, "", "x", "y"), ids(18_500, 22_000, "", "x", None)
+    near = near_ids(stored, batch, "id")
+    assert (near.count(), near.join(batch, "id").count()) == (kept, 1502)
 
 
 def test_first_rows_are_found_without_gathering_a_key(skewed, fixed_partitions):

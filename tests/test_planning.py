@@ -4,10 +4,10 @@ import pytest
 
 from salesloom.errors import Refused
 from salesloom.loads.month_end import MonthEnd, close_month
-from salesloom.loads.sandbox import new_inbox, new_warehouse, sales_warehouse
+from salesloom.loads.sandbox import new_inbox, new_warehouse
 from salesloom.plans import exchange, forecasts, versions
 from tests.compare import assert_same_rows
-from tests.tables import HEADER, extracts, sale
+from tests.tables import HEADER, extracts, sale, stored_warehouse
 
 
 @pytest.fixture
@@ -23,8 +23,7 @@ def data(dataset):
 
 @pytest.fixture
 def warehouse(data):
-    plan = versions.stack_plans(data)
-    return sales_warehouse(data, fact_plan=plan, dim_version=data.versions, dim_territory=data.territories)
+    return stored_warehouse(data)
 
 
 def figures(warehouse) -> dict[str, list]:
