@@ -2,4 +2,8 @@
 
 
 class Refused(Exception):
-    """A job declined its input. The refusal is in the run log and no other table has changed."""
+    """A job declined its input and changed nothing but the run log."""
+
+
+class VersionExists(Refused):
+    """The name of a new plan version is taken."""

@@ -7,7 +7,8 @@ from salesloom.functions.money import net_sales, or_zero, ratio, total, total_or
 from salesloom.loads import monthly
 from salesloom.operators.calendar import is_closed, last_closed_month, list_months
 from salesloom.operators.frames import sum_by
-from salesloom.operators.joins import attach
+from salesloom.operators.joins import attach, near_ids
+from salesloom.quality.cleaning import DUPLICATE_ID
 from salesloom.sources.warehouse import Warehouse
 
 
@@ -60,6 +61,21 @@ def reconcile_extracts(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def unresolved_rejects(warehouse: Warehouse) -> DataFrame:
+    """Quarantined invoices that are still missing from the sales, by source and reason: what to chase.
+
+    An invoice that several sources sent counts once, under the first of them by name. Repeats within a
+    source are no further invoices, and lines without an id can't be traced.
+    """
+    traceable = warehouse.quarantine.read().where(F.col("reason") != DUPLICATE_ID).dropna(subset=["transaction_id"])
+    first = F.min(F.struct("source_file", "reason", net_sales().alias("net"))).alias("first")
+    invoices = traceable.groupBy("transaction_id").agg(first)
+    missing = invoices.join(near_ids(warehouse.sales, traceable, "transaction_id"), "transaction_id", "left_anti")
+    return missing.groupBy("first.source_file", "first.reason").agg(
+        F.count("*").alias("missing_invoices"), total_or_zero("first.net").alias("missing_net_eur")
+    )
+
+
 def month_closings(warehouse: Warehouse) -> DataFrame:
     """Each calendar month's flag, the file whose load closed it, and the last closed month."""
     calendar = warehouse.calendar

@@ -72,6 +72,7 @@ def load_history(sheets: Dataset, warehouse: Warehouse) -> dict[str, str]:
             run_together(spark, *(partial(warehouse.table(s).insert_missing, offered[s.name]) for s in passed))
         if statuses[QUARANTINE_SALES.name] == OK:
             quarantine_sheet_rows(screened, warehouse)
+    warehouse.publish_tables()
     publish_views(warehouse)
     return statuses
 

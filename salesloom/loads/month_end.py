@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.errors import Refused
+from salesloom.errors import Refused, VersionExists
 from salesloom.functions.dates import ONE_YEAR, month_keys
 from salesloom.functions.money import total
 from salesloom.loads.monthly import load_extract
@@ -16,6 +16,7 @@ from salesloom.quality.checks import check_warehouse
 from salesloom.reports.measures import BUDGET, NET_SALES, evaluate
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import OK
+from salesloom.sources.scratch import materialise
 from salesloom.sources.warehouse import Warehouse
 
 
@@ -29,21 +30,22 @@ class MonthEnd:
     new_forecast: str
 
 
-def close_month(closing: MonthEnd, inbox: Inbox, warehouse: Warehouse, require_extract: bool = True) -> DataFrame:
+def close_month(closing: MonthEnd, inbox: Inbox, warehouse: Warehouse, strict: bool = True) -> DataFrame:
     """Run and log every stage, and return the year's outlook. A repeated run adds no sales or plan rows.
 
-    If the extract is refused the cycle stops, as the new forecast would freeze a month without its sales.
-    Turn off ``require_extract`` to go on with the sales that are stored. Failed quality checks are logged
-    for someone to look at but don't stop the cycle.
+    A refused extract stops the cycle, as the new forecast would freeze a month without its sales, and so
+    does a missing old forecast. Turn off ``strict`` to go on with whatever is stored. Failed quality checks
+    are logged for someone to look at but never stop the cycle.
     """
     load = load_extract(closing.extract, inbox, warehouse)
-    if load.status != OK and require_extract:
+    if load.status != OK and strict:
         raise Refused(f"{closing.extract} was not loaded: {load.message}")
     check_warehouse(warehouse)
-    # The only refusal is that the version exists, which is how a repeated run finds it.
-    with suppress(Refused):
+    with suppress(VersionExists if strict else Refused):
         snapshot_forecast(warehouse, closing.new_forecast, closing.old_forecast, closing.month)
-    return outlook(closing, warehouse)
+    with warehouse.log.job("outlook") as run:
+        run.message = f"{closing.new_forecast} against budget as of {closing.month}"
+        return materialise(outlook(closing, warehouse))
 
 
 def outlook(closing: MonthEnd, model: SalesModel) -> DataFrame:

@@ -17,11 +17,12 @@ from salesloom.operators.calendar import close_months, is_closed, list_months
 from salesloom.operators.frames import literal_frame
 from salesloom.operators.joins import near_ids
 from salesloom.quality.cleaning import screen_sales, write_quarantine
+from salesloom.sources.archive import Archive
 from salesloom.sources.dataset import SOURCE_SCHEMAS
 from salesloom.sources.extracts import Extract, describe_missing, read_lines, records_of
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import FAIL, OK, Run
-from salesloom.sources.scratch import staging
+from salesloom.sources.scratch import scratch_folder, staging
 from salesloom.sources.warehouse import Warehouse
 
 JOB = "load_extract"
@@ -51,6 +52,18 @@ def load_backlog(inbox: Inbox, warehouse: Warehouse, names: Collection[str] | No
     return load_extracts([extract for extract in extracts if extract.name in waiting], warehouse)
 
 
+def replay_archive(archive: Archive, warehouse: Warehouse) -> list[Run]:
+    """Load every archived extract again, in its order of arrival.
+
+    This rebuilds a warehouse from a backup. Run on a warehouse's own archive after its masters have been
+    completed, it releases the quarantined lines whose codes are now known.
+    """
+    with scratch_folder(warehouse.spark) as folder:
+        inbox = Inbox(warehouse.spark, folder)
+        inbox.deliver(archive.files, archive.lines)
+        return load_extracts(inbox.extracts(), warehouse)
+
+
 def load_extracts(extracts: Sequence[Extract], warehouse: Warehouse) -> list[Run]:
     """Load extracts with the same outcome as one by one in the given order."""
     runs = []

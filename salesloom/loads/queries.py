@@ -139,7 +139,7 @@ def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     forecast = version_rows(data.forecasts, SEPTEMBER.old_forecast)
     plan = stack([from_sheet(data.budgets, BUDGET_SHEET), from_sheet(forecast, FORECAST_SHEET)])
     inbox, warehouse = _before_september(data, plan)
-    return month_end.close_month(SEPTEMBER, inbox, warehouse, require_extract=False)
+    return month_end.close_month(SEPTEMBER, inbox, warehouse, strict=False)
 
 
 def load_inbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +163,20 @@ def reconcile_inbox_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile_extracts(_after_backlog(spark, data_dir))
 
 
+def unresolved_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every extract, then value the rejected lines that no file has made good."""
+    return audit.unresolved_rejects(_after_backlog(spark, data_dir))
+
+
+def replay_archived_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every extract, then load a warehouse from the archive alone and describe its state."""
+    data = Dataset(spark, data_dir)
+    archive, warehouse = Archive(spark, work_folder(spark, "archive")), clone_warehouse(data)
+    archive.store(data.extract_files, data.extract_lines)
+    monthly.replay_archive(archive, warehouse)
+    return audit.warehouse_state(warehouse)
+
+
 def refresh_report_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the reporting model's nine tables and check its eleven relationships."""
     tables = report_model.refresh_report_model(spark, Dataset(spark, data_dir), work_folder(spark, "report-model"))

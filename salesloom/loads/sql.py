@@ -217,13 +217,17 @@ FROM extract_files LEFT JOIN extract_lines USING (source_file) GROUP BY ALL"""
 
 LOAD_MONTHLY_EXTRACT = f"{_LOADING_SEPTEMBER} SELECT * FROM sales"
 
-RESUME_MONTHLY_LOAD = f"""{_LOADING_SEPTEMBER}
-SELECT * FROM (VALUES ('restart'), ('repeat')) attempts(attempt), (
+_WAREHOUSE_STATE = f"""(
     SELECT count(*) AS sales_rows, count(DISTINCT transaction_id) AS distinct_ids,
         coalesce(sum({NET}), 0) AS net_sales_eur, (SELECT count(reason) FROM outcomes) AS quarantine_rows,
         {_LAST_CLOSED}
     FROM sales)"""
 
+RESUME_MONTHLY_LOAD = f"""{_LOADING_SEPTEMBER}
+SELECT * FROM (VALUES ('restart'), ('repeat')) attempts(attempt), {_WAREHOUSE_STATE}"""
+
+REPLAY_ARCHIVED_EXTRACTS = f"{LOADING_ALL} SELECT * FROM {_WAREHOUSE_STATE}"
+
 CLOSED_MONTH_RESTATEMENT = f"""{_LOADING_SEPTEMBER}
 SELECT month_key, brand AS brand_name, late_lines, coalesce(before, 0) AS net_before_eur, late AS late_net_eur,
     net_before_eur + late AS net_after_eur, late / nullif(before, 0) AS change_pct
@@ -270,6 +274,13 @@ FROM (
 QUARANTINE_EXTRACT_LINES = f"""{LOADING_ALL}
 SELECT source_file, {LINE_FIELDS}, reason FROM outcomes WHERE reason IS NOT NULL"""
 
+UNRESOLVED_REJECTS = f"""{LOADING_ALL}
+SELECT source_file, reason, count(*) AS missing_invoices, coalesce(sum(net), 0) AS missing_net_eur
+FROM (
+    SELECT DISTINCT ON (transaction_id) * FROM outcomes ANTI JOIN sales USING (transaction_id)
+    WHERE reason <> 'duplicate transaction_id' AND transaction_id IS NOT NULL ORDER BY source_file)
+GROUP BY ALL"""
+
 CLOSE_CALENDAR_MONTHS = f"{LOADING_ALL} SELECT *, {_LAST_CLOSED} FROM calendar"
 
 RECONCILE_INBOX_LOADS = f"""{LOADING_ALL}

@@ -11,7 +11,10 @@ from salesloom.schemas import TEXT
 
 MAX_BROADCAST_SETTING = "spark.salesloom.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 2**20
-SALTS = 32
+
+# A master is copied until its copies come to about an eighth of the rows it serves, within these limits.
+_FEWEST_COPIES = 16
+_MOST_COPIES = 1024
 
 # What a hash table spends on each row and each value, besides the text itself.
 _ROW_BYTES = 40
@@ -40,14 +43,17 @@ def lookup(rows: DataFrame, master: DataFrame, key: str, how: str = "inner") ->
     """Join many ``rows`` to a much smaller ``master``.
 
     A master that passes the size check is broadcast, so ``rows`` are not shuffled at all. A larger one is
-    copied ``SALTS`` times and each row picks a copy by a hash of its content. That spreads a hot key over
-    many tasks, also in streams, and sends a recomputed row to the same place. The hash reads every column,
-    so select the ones you need first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    copied, and each row picks a copy by a hash of its content. That spreads a hot key over many tasks, also
+    in streams, and sends a recomputed row to the same place. The hash reads every column, so select the
+    ones you need first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_in_memory(master):
         return rows.join(F.broadcast(master), key, how)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
-    copies = master.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    affordable = 0 if rows.isStreaming else _input_bytes(rows) // (8 * _input_bytes(master) + 1)
+    count = min(max(affordable, _FEWEST_COPIES), _MOST_COPIES)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(count)).cast("int"))
+    spread = master.repartition(int(master.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    copies = spread.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     return salted.join(copies, [key, _SALT], how).drop(_SALT)
 
 

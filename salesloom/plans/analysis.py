@@ -15,13 +15,13 @@ from salesloom.functions.money import (
     traffic_light,
 )
 from salesloom.model import SalesModel
-from salesloom.operators.calendar import attach_calendar, is_closed
+from salesloom.operators.calendar import CLOSED, attach_calendar, is_closed
 from salesloom.operators.frames import stack
 from salesloom.operators.joins import attach, lookup
 from salesloom.plans.versions import FORECAST_TYPE, stack_plans, version_rows
 from salesloom.reports.measures import BUDGET, NET_SALES, evaluate
 from salesloom.reports.views import actuals_at_plan_grain, brand_months
-from salesloom.schemas import INT, PLAN_CELL
+from salesloom.schemas import INT, PLAN_CELL, TOTAL
 
 # A shortfall of up to this fraction of the budget is amber; a larger one is red.
 AMBER_TOLERANCE = Decimal("0.05")
@@ -40,6 +40,26 @@ def plan_variances(model: SalesModel, forecast: str, tolerance: Decimal = AMBER_
     return compared.withColumnRenamed(NET_SALES, "actual_eur")
 
 
+def price_volume_variance(model: SalesModel) -> DataFrame:
+    """Why each brand is off budget over a year's closed months: it sold other volumes, or at other prices.
+
+    Per SKU, the volume effect values the extra units at the budgeted price, to the cent, and the price effect
+    is the rest. The variance of a SKU without budgeted units is unplanned. The three add up exactly.
+    """
+    measures = ["units", NET_SALES, "budget_units", BUDGET]
+    skus = evaluate(model, measures, ["year", "brand_name", "sku_code"], {"is_closed": [CLOSED]})
+    variance = or_zero(NET_SALES) - or_zero(BUDGET)
+    extra_units = F.coalesce("units", F.lit(0)) - F.col("budget_units")
+    volume = F.try_divide(extra_units * or_zero(BUDGET), F.col("budget_units")).cast(TOTAL)
+    return skus.groupBy("year", "brand_name").agg(
+        total_or_zero(NET_SALES).alias("actual_eur"),
+        total_or_zero(BUDGET).alias(BUDGET),
+        total_or_zero(volume).alias("volume_effect_eur"),
+        total_or_zero(variance - volume).alias("price_effect_eur"),
+        total_or_zero(F.when(volume.isNull(), variance)).alias("unplanned_eur"),
+    )
+
+
 def coverage_gaps(model: SalesModel) -> DataFrame:
     """Per registered version, over its year's closed months: cells planned and sold, or only one of the two.
 

@@ -6,7 +6,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.errors import Refused
+from salesloom.errors import Refused, VersionExists
 from salesloom.functions.dates import ONE_YEAR
 from salesloom.functions.money import total_or_zero
 from salesloom.model import SalesModel
@@ -53,15 +53,18 @@ def snapshot_forecast(
 ) -> None:
     """Store and register a new forecast, by default from the latest one and up to the last closed month.
 
-    Raises ``Refused`` if the plan table already holds the name, in any case.
+    It is refused if the plan table already holds the name, in any case, or if the source has no rows.
     """
     with warehouse.log.job("snapshot_forecast") as run:
         if _is_taken(new_version, warehouse):
-            raise Refused(f"version {new_version} exists already")
+            raise VersionExists(f"version {new_version} exists already")
         source_version = source_version or latest_forecast(warehouse.versions)
+        source = version_rows(warehouse.forecasts, source_version)
+        if source.isEmpty():
+            raise Refused(f"there is no forecast {source_version} to copy")
         if cutoff is None:
             cutoff = last_closed_month(warehouse.calendar).first()[0]
-        _store(version_rows(warehouse.forecasts, source_version), {new_version: cutoff}, warehouse)
+        _store(source, {new_version: cutoff}, warehouse)
         run.message = f"{new_version} made from {source_version} with actuals through {cutoff}"
 
 
@@ -74,10 +77,11 @@ def roll_forecasts(warehouse: Warehouse, start_version: str, first_month: int, l
     """
     closed = warehouse.calendar.where(is_closed() & F.col("month_key").between(first_month, last_month))
     cutoffs = {f"FC {month}": month for month in list_months(closed)}
-    snapshots = version_rows(warehouse.forecasts, *cutoffs).select("version_name").distinct()
-    complete = {row.version_name for row in snapshots.join(warehouse.versions, "version_name", "left_semi").collect()}
+    registered = version_rows(warehouse.versions, *cutoffs).select("version_name")
+    stored = version_rows(warehouse.forecasts, *cutoffs).select("version_name").distinct()
+    complete = {row.version_name for row in registered.join(stored, "version_name").collect()}
 
-    done = list(takewhile(complete.__contains__, cutoffs))
+    done = list(takewhile(lambda name: name in complete, cutoffs))
     missing = {name: month for name, month in cutoffs.items() if name not in complete}
     if missing:
         with warehouse.log.job("roll_forecasts") as run:

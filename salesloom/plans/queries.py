@@ -65,6 +65,11 @@ def plan_variances(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.plan_variances(Dataset(spark, data_dir), LATEST_FORECAST)
 
 
+def price_volume_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each brand's yearly variance to budget, split into the effects of volume, price and unplanned sales."""
+    return analysis.price_volume_variance(Dataset(spark, data_dir))
+
+
 def plan_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each version planned without a sale, and how much was sold without its plan."""
     return analysis.coverage_gaps(Dataset(spark, data_dir))

@@ -77,6 +77,19 @@ FROM (FROM {COUNTED_SALES} UNION ALL BY NAME FROM {COUNTED_BUDGET} UNION ALL BY
     JOIN calendar_months USING (month_key) WHERE version = 'FC 2026-Q2')
 GROUP BY brand, region, month_key"""
 
+PRICE_VOLUME_VARIANCE = f"""
+SELECT year, brand_name, sum(actual) AS actual_eur, sum(planned) AS budget_eur,
+    coalesce(sum(volume), 0) AS volume_effect_eur, coalesce(sum(actual - planned - volume), 0) AS price_effect_eur,
+    coalesce(sum(actual - planned) FILTER (volume IS NULL), 0) AS unplanned_eur
+FROM (
+    SELECT year, brand_name, coalesce(sum(net), 0) AS actual, coalesce(sum(budget), 0) AS planned,
+        nullif(sum(budget_units), 0) AS packs, (coalesce(sum(units), 0) - packs) * (planned * 100)::HUGEINT AS cents,
+        (sign(cents * packs) * ((2 * abs(cents) + abs(packs)) // (2 * abs(packs))))::BIGINT * 0.01 AS volume
+    FROM (FROM {COUNTED_SALES} UNION ALL BY NAME FROM {COUNTED_BUDGET})
+    WHERE is_closed = 'Y' GROUP BY year, brand_name, sku_code
+    HAVING count(net) + count(budget) + count(budget_units) > 0)
+GROUP BY ALL"""
+
 PLAN_COVERAGE_GAPS = f"""
 WITH scope AS (SELECT version_name, month_key FROM plan_versions JOIN calendar_months ON year = plan_year
     WHERE is_closed = 'Y'),

@@ -44,6 +44,7 @@ SALES_SUMS = (
     "gross_margin_eur",
 )
 MARKET_SUMS = ("market_units", "market_value_eur")
+BUDGET_SUMS = {"budget_units": "units", BUDGET: NET_SALES}
 
 RATIOS: Mapping[str, tuple[Callable[[str, str], Column], str, str]] = {
     "gross_margin_pct": (ratio, "gross_margin_eur", NET_SALES),
@@ -53,7 +54,7 @@ RATIOS: Mapping[str, tuple[Callable[[str, str], Column], str, str]] = {
     "mean_line_eur": (ratio, NET_SALES, "line_count"),
     "var_vs_budget_pct": (relative_change, NET_SALES, MATCHED_BUDGET),
 }
-MEASURES = (*SALES_SUMS, *MARKET_SUMS, BUDGET, MATCHED_BUDGET, NET_SALES_YTD, *RATIOS)
+MEASURES = (*SALES_SUMS, *MARKET_SUMS, *BUDGET_SUMS, MATCHED_BUDGET, NET_SALES_YTD, *RATIOS)
 
 # The nine measures that the report pages are built from.
 REPORT_MEASURES = (
@@ -162,11 +163,12 @@ def _facts(selection: Slice, sums: Sequence[str], forecasts: Mapping[str, str])
 
     if figures := among(SALES_SUMS, wanted):
         yield _Fact(selection.sales(figures), figures)
-    if BUDGET in wanted:
-        yield _Fact(selection.plan(budget_rows(model.budgets), BUDGET), [BUDGET], [CUSTOMER])
+    if figures := among(BUDGET_SUMS, wanted):
+        budget = selection.plan(budget_rows(model.budgets), {name: BUDGET_SUMS[name] for name in figures})
+        yield _Fact(budget, figures, [CUSTOMER])
     for name in among(forecasts, wanted):
         version = model.forecasts.where(F.col("version_name") == forecasts[name])
-        yield _Fact(selection.plan(version, name), [name], [CUSTOMER])
+        yield _Fact(selection.plan(version, {name: NET_SALES}), [name], [CUSTOMER])
     if figures := among(MARKET_SUMS, wanted):
         yield _Fact(selection.market(figures), figures, [PRODUCT, CUSTOMER])
 

@@ -87,10 +87,10 @@ class Slice:
             rows = rows.withColumn("gross_margin_eur", F.col("net_sales_eur") - cost_of_goods())
         return rows
 
-    def plan(self, rows: DataFrame, figure: str) -> DataFrame:
-        """Plan rows, with their net sales under the name ``figure``."""
-        planned = F.col("net_sales_eur").alias(figure)
-        cells = self._in_months(rows).select("month_key", "sku_code", "territory_code", planned)
+    def plan(self, rows: DataFrame, figures: Mapping[str, str]) -> DataFrame:
+        """Plan rows with the given figures, each a new name for one of their columns."""
+        planned = (F.col(column).alias(name) for name, column in figures.items())
+        cells = self._in_months(rows).select("month_key", "sku_code", "territory_code", *planned)
         return self._with_product_and_territory(cells)
 
     def market(self, figures: Sequence[str]) -> DataFrame:

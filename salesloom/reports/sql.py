@@ -8,7 +8,7 @@ COUNTED_SALES = f"""(
     FROM stored_sales JOIN product_master USING (sku_code) JOIN customer_master USING (customer_code)
     JOIN territory_master USING (territory_code) JOIN calendar_months USING (month_key))"""
 COUNTED_BUDGET = """(
-    SELECT * EXCLUDE (units), brand AS brand_name, net_sales_eur AS budget
+    SELECT * RENAME (units AS budget_units), brand AS brand_name, net_sales_eur AS budget
     FROM budget_sheet JOIN product_master USING (sku_code) JOIN territory_master USING (territory_code)
     JOIN calendar_months USING (month_key) WHERE lower(version) LIKE 'budget%')"""
 COUNTED_MARKET = """(

@@ -31,10 +31,7 @@ def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 class Archive:
-    """Extracts as two frames: ``files`` with name, arrival and header, and the ``lines`` below the headers.
-
-    Each file has its own partition, so filtering on ``source_file`` reads that file alone.
-    """
+    """Extracts as two frames: ``files`` with name, arrival and header, and the ``lines`` below the headers."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.table = Table(spark, root, RAW_EXTRACTS)
@@ -52,6 +49,10 @@ class Archive:
     def lines(self) -> DataFrame:
         return self.table.read().where(F.col("line_id").isNotNull()).drop("arrived_at")
 
+    def read_file(self, name: str) -> DataFrame:
+        """One file's text in line order, starting with its header. No other file is read."""
+        return self.table.read().where(F.col("source_file") == name).orderBy("line_id").select("line_text")
+
     def inventory(self) -> DataFrame:
         """Each stored file's header, and the number, size, first and last of the lines below it."""
         return self.table.read().groupBy("source_file").agg(

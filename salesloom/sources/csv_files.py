@@ -18,6 +18,8 @@ _NO_NULL_MARKER = "\x00
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files, replacing an earlier export. Null is an empty field; empty text is ""."""
+    if any(not entry.name.startswith("part-") for entry in storage.list_folder(rows.sparkSession, path)):
+        raise FileExistsError(f"{path} holds something other than an earlier export")
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.write.options(**_FORMAT, **untrimmed).mode("overwrite").csv(path)
 

@@ -1,6 +1,5 @@
 """The folder in which extracts arrive."""
 
-import uuid
 from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
 
@@ -17,6 +16,11 @@ from salesloom.sources.extracts import Extract, header_checks
 _EPOCH = datetime.fromtimestamp(0, UTC)
 
 
+def list_arrivals(files: DataFrame) -> list[tuple[int, str]]:
+    """Each file's arrival in microseconds and its name, in order."""
+    return sorted(files.select(F.unix_micros("arrived_at"), "source_file").collect())
+
+
 class Inbox:
     """Extracts must appear whole: senders write under a name starting with ``_`` or ``.`` and then rename.
 
@@ -53,8 +57,7 @@ class Inbox:
 
         The lines are written by range, so a long extract is written by many tasks and arrives in pieces.
         """
-        arrivals = files.select(F.unix_micros("arrived_at"), "source_file").collect()
-        arrivals.sort()
+        arrivals = list_arrivals(files)
         for _, name in arrivals:
             if "/" in name or name.startswith(("_", ".")):
                 raise ValueError(f"{name!r} is not a plain, visible file name")
@@ -67,14 +70,13 @@ class Inbox:
         in_order = numbered.repartitionByRange("file_no", "line_id").sortWithinPartitions("file_no", "line_id")
         text = in_order.select("file_no", F.coalesce("line_text", F.lit("")).alias("line_text"))
 
-        incoming = f"{self.folder}/_incoming-{uuid.uuid4().hex}"
-        text.write.partitionBy("file_no").text(incoming)
-        stamp_ms = 0
-        for number, (arrived_us, name) in enumerate(arrivals):
-            # File times are coarser than timestamps, so close arrivals are set apart to keep their order.
-            stamp_ms = max(stamp_ms + 1, arrived_us // 1000)
-            self._hand_over(f"{incoming}/file_no={number}", name, stamp_ms)
-        storage.remove_own_folder(self.spark, incoming)
+        with storage.temporary_folder(self.spark, self.folder, "_incoming") as incoming:
+            text.write.partitionBy("file_no").text(f"{incoming}/text")
+            stamp_ms = 0
+            for number, (arrived_us, name) in enumerate(arrivals):
+                # File times are coarser than timestamps, so close arrivals are set apart to keep their order.
+                stamp_ms = max(stamp_ms + 1, arrived_us // 1000)
+                self._hand_over(f"{incoming}/text/file_no={number}", name, stamp_ms)
 
     def _hand_over(self, written: str, name: str, stamp_ms: int) -> None:
         pieces = storage.list_folder(self.spark, written)

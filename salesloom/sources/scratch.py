@@ -7,7 +7,7 @@ lost executor, and later steps can read just the columns they need.
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +26,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder on shared storage for the duration of a ``with`` block."""
+    return storage.temporary_folder(spark, _shared_root(spark), "scratch")
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return the stored copy, which stays for as long as the caller needs it."""
     spark = rows.sparkSession
@@ -35,12 +40,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
     """Yield a function like ``materialise`` whose copies are removed when the block ends."""
-    folder = work_folder(spark, "stage")
-    storage.make_folder(spark, folder)
-    try:
+    with scratch_folder(spark) as folder:
         yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        storage.remove_own_folder(spark, folder)
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

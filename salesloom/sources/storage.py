@@ -1,6 +1,9 @@
 """Folder operations through Hadoop's file system API, so that any path Spark can read works here too."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -92,10 +95,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that the caller made earlier in this run."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove that folder when the block ends."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesloom.sources import storage
-from salesloom.sources.inbox import Inbox
+from salesloom.sources.inbox import Inbox, list_arrivals
 from salesloom.sources.scratch import work_folder
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming.ingest import watch_inbox
@@ -20,7 +20,10 @@ DELIVERIES = 3
 
 
 def replay_rows(
-    rows: DataFrame, start: Callable[[str], StreamingQuery], in_order_of: str | None = None, deliveries: int = DELIVERIES
+    rows: DataFrame,
+    start: Callable[[str], StreamingQuery],
+    in_order_of: str | None = None,
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Deliver all ``rows`` to a new landing folder, calling ``start`` with it after each delivery.
 
@@ -40,7 +43,7 @@ def replay_rows(
 def replay_extracts(files: DataFrame, lines: DataFrame, warehouse: Warehouse, deliveries: int = DELIVERIES) -> None:
     """Let archived extracts arrive in a new inbox, in their order, and load them into ``warehouse``."""
     inbox = Inbox(warehouse.spark, work_folder(warehouse.spark, "inbox"))
-    names = [name for _, name in sorted(files.select(F.unix_micros("arrived_at"), "source_file").collect())]
+    names = [name for _, name in list_arrivals(files)]
     size = max(math.ceil(len(names) / deliveries), 1)
     for first in range(0, len(names), size):
         inbox.deliver(files.where(F.col("source_file").isin(names[first : first + size])), lines)

@@ -15,7 +15,7 @@ from tests.tables import HEADER, calendar_month
 SKUS = ["K1", "K2", "K3", "K4", "K5", "KÉ"]
 CUSTOMERS = ["C1", "C1", "C1", "C2", "C3", "C4", "C5"]
 TERRITORIES = ["T1", "T2", "T3"]
-BRANDS = ["Alpha", "alpha", "Émber", "Zeta, \"Z\""]
+BRANDS = ["Alpha", "alpha", "Émber", 'Zeta, "Z"']
 MONTHS = [key for key in month_keys(202501, 202612) if key != 202504]
 VERSIONS = ["Budget 2025", "Budget 2026", "FC 2026-Q1", "FC 2026-Q2"]
 
@@ -40,11 +40,11 @@ def _masters(rng: random.Random) -> dict[str, list[tuple]]:
         return rng.choice("YYYYYYNy") if month <= 202608 else rng.choice("NNNNNNNY")
 
     def product(code: str) -> tuple:
-        return (
-            *(code, rng.choice(["Tab", "tab", "Gel\r\n5 µg"]), rng.choice(BRANDS), rng.choice(["Pain", "Eye"])),
-            *(rng.choice([None, "", ' "x", \\ ']), _maybe(rng, _day(rng)), _maybe(rng, date(2025, rng.randint(1, 9), 20))),
-            *(rng.choice([None, 0, 10]), rng.choice([None, 0, "2.50"]), rng.choice(["Active", "Active", "active", None])),
-        )
+        names = rng.choice(["Tab", "tab", "Gel\r\n5 µg"]), rng.choice(BRANDS), rng.choice(["Pain", "Eye"])
+        form = rng.choice([None, "", ' "x", \\ '])
+        dates = _maybe(rng, _day(rng)), _maybe(rng, date(2025, rng.randint(1, 9), 20))
+        prices = rng.choice([None, 0, 10]), rng.choice([None, 0, "2.50"])
+        return code, *names, form, *dates, *prices, rng.choice(["Active", "Active", "active", None])
 
     def customer(code: str) -> tuple:
         territory = "T9" if code == "C5" else rng.choice(TERRITORIES)
@@ -149,9 +149,10 @@ def _extract_line(rng: random.Random, columns: list[str], months: list[int], sto
     month = rng.choice(months)
     day = _day(rng, month)
     resent = [line[0] for line in stored if line[2] == month][:3]
+    dates = [f"{day}"] * 6 + [f"{day:%d-%b-%Y}"] * 3 + ["2026-02-30", "2026-9-1", f" {day}", ""]
     fields = {
         "Transaction_ID": rng.choice([f"E{month}-{rng.randrange(25)}"] * 9 + resent),
-        "Invoice_Date": rng.choice([f"{day}"] * 6 + [f"{day:%d-%b-%Y}"] * 3 + ["2026-02-30", "2026-9-1", f" {day}", ""]),
+        "Invoice_Date": rng.choice(dates),
         "SKU_Code": _dirty(rng, SKUS) or "",
         "Customer_Code": _dirty(rng, CUSTOMERS) or "",
         "Units": rng.choice(["3", "3.0", "-2", "0", "007"]),

@@ -29,7 +29,7 @@ def test_history_loads_once_and_is_ready_for_reports(spark, dataset):
     assert load(sheets, warehouse) == first
 
     assert "therapeutic_area" not in warehouse.dim_product.read().columns
-    assert warehouse.log.read().isEmpty()
+    assert spark.table("etl_log").isEmpty()
     areas = spark.sql("SELECT therapeutic_area, sum(net_sales_eur) FROM v_sales_enriched GROUP BY ALL")
     assert areas.collect() == [("Pain", 180)]
     versions = spark.sql("SELECT version_name, sum(net_sales_eur) FROM v_bva GROUP BY ALL")

@@ -4,13 +4,13 @@ from pathlib import Path
 import pytest
 
 from salesloom.loads import actuals, monthly
-from salesloom.loads.audit import closed_month_restatement, reconcile_extracts
+from salesloom.loads.audit import closed_month_restatement, reconcile_extracts, unresolved_rejects
 from salesloom.reports.views import actuals_at_plan_grain
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import RunLog
 from salesloom.streaming.ingest import watch_inbox
 from tests.streams import forget_last_batch
-from tests.tables import HEADER, sale, stored_warehouse
+from tests.tables import HEADER, product, sale, stored_warehouse
 
 STORED = [sale("S1", "2026-01-10", "KA", "CN", 1, 10), sale("S2", "2026-02-10", "KB", "CS", 1, 20)]
 
@@ -185,16 +185,23 @@ def test_reconciliation_notices_a_changed_cent(inbox, warehouse):
     ]
 
 
-def test_the_archive_replays_into_another_warehouse(spark, dataset, inbox, warehouse, tmp_path_factory):
+def test_the_archive_replays_into_another_warehouse(dataset, inbox, warehouse):
     arrive(inbox, **CHAIN)
     monthly.load_backlog(inbox, warehouse)
-    replayed = Inbox(spark, str(tmp_path_factory.mktemp("replayed")))
-    replayed.deliver(warehouse.archive.files, warehouse.archive.lines)
-    assert Path(replayed.folder, "b.csv").read_text() == Path(inbox.folder, "b.csv").read_text() + "\n"
-
     rebuilt = stored_warehouse(dataset(stored_sales=STORED))
-    monthly.load_backlog(replayed, rebuilt)
+    monthly.replay_archive(warehouse.archive, rebuilt)
     assert contents(rebuilt) == CHAIN_LOADED
+    assert [row.line_text for row in rebuilt.archive.read_file("b.csv").collect()] == [HEADER, *CHAIN["b"]]
+
+
+def test_a_replay_releases_lines_whose_product_is_now_known(dataset, inbox, warehouse):
+    arrive(inbox, b=CHAIN["b"])
+    monthly.load_backlog(inbox, warehouse)
+    assert unresolved_rejects(warehouse).collect() == [("b.csv", "sku not in dim_product", 1, 2)]
+
+    warehouse.dim_product.insert_missing(dataset(product_master=[product("KZ", "Alpha")]).products)
+    assert [counts(run) for run in monthly.replay_archive(warehouse.archive, warehouse)] == [("OK", 3, 1, 2, 0)]
+    assert warehouse.quarantine.read().isEmpty()
 
 
 def test_the_watched_inbox_loads_each_file_once_across_stops(inbox, warehouse):

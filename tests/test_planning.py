@@ -5,7 +5,7 @@ import pytest
 from salesloom.errors import Refused
 from salesloom.loads.month_end import MonthEnd, close_month
 from salesloom.loads.sandbox import new_inbox, new_warehouse
-from salesloom.plans import exchange, forecasts, versions
+from salesloom.plans import analysis, exchange, forecasts, versions
 from tests.compare import assert_same_rows
 from tests.tables import HEADER, extracts, sale, stored_warehouse
 
@@ -50,6 +50,19 @@ def test_a_snapshot_freezes_closed_months_and_becomes_the_latest_forecast(wareho
     assert len(figures(warehouse)) == 3
 
 
+def test_a_snapshot_of_an_unknown_version_is_refused(warehouse):
+    with pytest.raises(Refused, match="no forecast"):
+        forecasts.snapshot_forecast(warehouse, "FC 2", "FC one")
+    assert versions.latest_forecast(warehouse.versions) == "FC 1"
+
+
+def test_nothing_is_frozen_while_no_month_is_closed(warehouse):
+    warehouse.dim_calendar.replace(warehouse.calendar.drop("is_closed"))
+    forecasts.snapshot_forecast(warehouse, "FC 2")
+    assert figures(warehouse)["FC 2"] == [100] * 4
+    assert ("FC 2", "Forecast", 2026, None) in warehouse.versions.collect()
+
+
 def test_a_snapshot_that_stopped_before_registering_can_be_redone(warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(warehouse.dim_version, "upsert", outage)
@@ -93,6 +106,21 @@ def test_a_reloaded_version_replaces_its_own_rows_only(dataset, warehouse):
         assert figures(warehouse) == {"Budget 2026": [300], "FC 1": [7]}
 
 
+def test_volume_and_price_effects_add_up_to_the_variance(dataset):
+    data = dataset(
+        stored_sales=[
+            sale("X1", "2026-01-10", "KA", "CN", 12, 108),
+            sale("X2", "2026-02-10", "KB", "CN", 1, 7),
+            sale("X3", "2026-03-10", "KA", "CN", 1, 9),
+        ],
+        budget_sheet=[("Budget 2026", month, "KA", "TN", 5, 50) for month in (202601, 202602, 202603)],
+    )
+    assert sorted(analysis.price_volume_variance(data).collect()) == [
+        (2026, "Alpha", 108, 100, 20, -12, 0),
+        (2026, "Beta", 7, 0, 0, 0, 7),
+    ]
+
+
 def test_the_month_end_cycle_can_be_repeated(data, warehouse):
     inbox, march = new_inbox(data), MonthEnd(202603, "march.csv", "FC 1", "FC 2")
     for _ in range(2):
@@ -100,9 +128,9 @@ def test_the_month_end_cycle_can_be_repeated(data, warehouse):
             ("Alpha", "North", 40, 130, 300, 400, 230, -70),
             ("Beta", "South", None, 60, None, None, None, None),
         ]
-    stages = ["load_extract", "check_warehouse", "snapshot_forecast"]
+    stages = ["load_extract", "check_warehouse", "snapshot_forecast", "outlook"]
     logged = sorted(warehouse.log.read().collect())
-    assert [(run.job, run.status) for run in logged] == list(zip(stages * 2, ["OK"] * 5 + ["FAIL"]))
+    assert [(run.job, run.status) for run in logged] == list(zip(stages * 2, ["OK"] * 6 + ["FAIL", "OK"]))
 
 
 def test_the_month_end_cycle_stops_without_its_extract(data, warehouse):

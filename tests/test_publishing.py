@@ -25,7 +25,11 @@ def test_publishing_adds_only_missing_ids_compared_exactly(spark, dataset):
 def test_a_task_that_runs_twice_publishes_its_lines_once(spark, dataset, monkeypatch):
     sales, database = dataset(stored_sales=SALES).sales, new_database(spark)
     write = Database.write
-    monkeypatch.setattr(Database, "write", lambda self, rows, *rest, **named: write(self, rows.union(rows), *rest, **named))
+
+    def write_twice(self, rows, table, mode="append"):
+        write(self, rows.union(rows), table, mode)
+
+    monkeypatch.setattr(Database, "write", write_twice)
     assert publish.publish_sales(sales, database) == 3
     assert sorted(database.read("fact_sales").collect()) == sorted(sales.collect())
 

@@ -98,6 +98,14 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert_same_rows(read_csv(spark, path, rows.schema).collect(), rows.collect())
 
 
+def test_an_export_never_replaces_someone_elses_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for target in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_csv_with_another_header_is_an_error(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text("b,a\n1,2\n")
     with pytest.raises(Exception, match="header"):
@@ -169,3 +177,4 @@ def test_archiving_a_file_again_replaces_that_file_only(spark, dataset, tmp_path
         ("a.csv", None, 0, 0, None, None),
         ("b.csv", "head", 1, 3, " x ", " x "),
     ]
+    assert archive.read_file("b.csv").collect() == [("head",), (" x ",)]

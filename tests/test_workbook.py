@@ -75,7 +75,7 @@ def test_enrichment_flags_neighbours_and_an_empty_sheet_keeps_the_last_result(sp
         (5, 5, 2, False),
         (6, 6, 2, False),
     ]
-    assert sorted(book.log.read().select("run_id", "status", "rows_read").collect()) == [(1, "OK", 6), (2, "FAIL", None)]
+    assert [(run.status, run.rows_read) for run in sorted(book.log.read().collect())] == [("OK", 6), ("FAIL", None)]
 
 
 def test_exports_replace_earlier_ones_and_equal_their_sheets(spark, dataset, awkward_dir, tmp_path):
