@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesloom.catalogue import QUERIES
 from salesloom.errors import Refused
@@ -20,13 +21,14 @@ from salesloom.sources.run_log import OK, Run
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming.ingest import watch_inbox
 
+# Each report table, and the order in which to show its rows.
 REPORTS = {
-    "overview": pages.overview_kpis,
-    "budget": pages.budget_kpis,
-    "trend": pages.monthly_trend,
-    "regions": pages.region_performance,
-    "brands": pages.brand_sku_sales,
-    "variance": pages.brand_variance,
+    "overview": (pages.overview_kpis, ["year", "month_key", "region"]),
+    "budget": (pages.budget_kpis, ["year", "month_key", "region"]),
+    "trend": (pages.monthly_trend, ["region", "month_key"]),
+    "regions": (pages.region_performance, ["year", "sort_rank"]),
+    "brands": (pages.brand_sku_sales, ["year", "brand_name", "sku_name"]),
+    "variance": (pages.brand_variance, ["year", "sort_rank"]),
 }
 _ROWS_SHOWN = 50
 
@@ -99,60 +101,60 @@ def _load_history(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _load_extract(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load one extract from the inbox."""
-    return _print_runs([monthly.load_extract(args.file, Inbox(spark, args.inbox), Warehouse(spark, args.warehouse))])
+    return _print_runs([monthly.load_extract(args.file, Inbox(spark, args.inbox), _warehouse(spark, args))])
 
 
 def _load_backlog(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load every waiting extract in order of arrival."""
-    return _print_runs(monthly.load_backlog(Inbox(spark, args.inbox), Warehouse(spark, args.warehouse)))
+    return _print_runs(monthly.load_backlog(Inbox(spark, args.inbox), _warehouse(spark, args)))
 
 
 def _watch_inbox(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load extracts as they arrive."""
-    watch_inbox(Inbox(spark, args.inbox), Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+    watch_inbox(Inbox(spark, args.inbox), _warehouse(spark, args), args.interval).awaitTermination()
     return True
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Run the data quality checks and log the verdict."""
-    results = checks.check_warehouse(Warehouse(spark, args.warehouse))
+    results = checks.check_warehouse(_warehouse(spark, args))
     results.show(truncate=False)
     return results.first().verdict == checks.PASS
 
 
 def _merge_actuals(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Bring the stored actuals at plan grain up to date."""
-    actuals.merge_actuals(Warehouse(spark, args.warehouse))
+    actuals.merge_actuals(_warehouse(spark, args))
     return True
 
 
 def _snapshot_forecast(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Make a new forecast version with actuals up to a cut-off."""
-    forecasts.snapshot_forecast(Warehouse(spark, args.warehouse), args.new_version, args.source, args.cutoff)
+    forecasts.snapshot_forecast(_warehouse(spark, args), args.new_version, args.source, args.cutoff)
     return True
 
 
 def _close_month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load, check, freeze a new forecast and give the year's outlook."""
     closing = month_end.MonthEnd(args.month, args.file, args.old_forecast, args.new_forecast)
-    return month_end.close_month(closing, Inbox(spark, args.inbox), Warehouse(spark, args.warehouse))
+    return month_end.close_month(closing, Inbox(spark, args.inbox), _warehouse(spark, args))
 
 
 def _send_actuals(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Export actuals and hierarchies for the planning tool."""
-    exchange.send_to_planning(spark, Warehouse(spark, args.warehouse), args.folder)
+    exchange.send_to_planning(spark, _warehouse(spark, args), args.folder)
     return True
 
 
 def _receive_plans(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the versions that the planning tool sent back."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     return exchange.receive_from_planning(args.folder, warehouse, warehouse)
 
 
 def _refresh_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the reporting tool's tables and check their relationships."""
-    tables = report_model.refresh_report_model(spark, Warehouse(spark, args.warehouse), args.folder)
+    tables = report_model.refresh_report_model(spark, _warehouse(spark, args), args.folder)
     return report_model.check_relationships(tables)
 
 
@@ -161,14 +163,15 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     database = Database.from_settings(spark)
     if database is None:
         raise Refused(f"{SETTINGS_PREFIX}.url is not set")
-    publish.publish_sales(Warehouse(spark, args.warehouse).sales, database)
+    publish.publish_sales(_warehouse(spark, args).sales, database)
     return publish.published_months(database).orderBy("month_key")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compute a table of the management report."""
-    table = REPORTS[args.table](Warehouse(spark, args.warehouse), pages.Selection(args.year, args.month, args.region))
-    return table.orderBy([name for name in ("year", "month_key", "sort_rank", "region") if name in table.columns])
+    compute, order = REPORTS[args.table]
+    table = compute(_warehouse(spark, args), pages.Selection(args.year, args.month, args.region))
+    return table.orderBy([F.asc_nulls_last(name) for name in order])
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -176,6 +179,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.tables)
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse.open(spark, args.warehouse)
+
+
 def _print_runs(runs: Sequence[Run]) -> bool:
     for run in runs:
         print(run.status, run.source_file, run.message, sep="\t")

@@ -127,7 +127,8 @@ def _parse(lines: DataFrame, layouts: Sequence[Sequence[int]]) -> DataFrame:
     """Add the typed columns to ``line_text``, given the positions of the required columns in each file."""
     width = max([len(REQUIRED_COLUMNS), *map(max, layouts)])
     declared = StructType([StructField(f"field_{position}", TEXT) for position in range(width)])
-    text = F.rtrim("line_text", F.lit("\r"))
+    line = F.col("line_text")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     is_record = _per_file([all(layout) for layout in layouts], "boolean") & (F.trim(text) != "")
     split = lines.withColumns({"is_record": is_record, "record": F.from_csv(text, declared.toDDL(), {"escape": '"'})})
 

@@ -52,6 +52,9 @@ class Inbox:
         ]
         return sorted(found, key=lambda extract: (extract.arrived_at, extract.name))
 
+    def empty_files(self) -> set[str]:
+        return {e.name for e in storage.list_folder(self.spark, self.folder) if not e.is_folder and not e.size}
+
     def deliver(self, files: DataFrame, lines: DataFrame) -> None:
         """Turn archived extracts back into CSV in the inbox, in their order of arrival.
 

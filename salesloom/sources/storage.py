@@ -16,6 +16,7 @@ class Entry:
     name: str
     path: str
     is_folder: bool
+    size: int
     modified_ms: int
 
 
@@ -37,7 +38,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
         return []
     named = ((status.getPath().getName(), status) for status in file_system.listStatus(location))
     return [
-        Entry(name, f"{folder}/{name}", status.isDirectory(), status.getModificationTime())
+        Entry(name, f"{folder}/{name}", status.isDirectory(), status.getLen(), status.getModificationTime())
         for name, status in named
         if not name.startswith(("_", "."))
     ]

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom import schemas
+from salesloom.errors import Refused
+from salesloom.sources import storage
 from salesloom.sources.archive import Archive
 from salesloom.sources.run_log import RunLog
 from salesloom.sources.tables import Table
@@ -33,6 +35,14 @@ class Warehouse:
         self.log = RunLog(spark, root)
         self.archive = Archive(spark, root)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """An existing warehouse. A mistyped path would otherwise look like an empty one."""
+        warehouse = cls(spark, root)
+        if not storage.exists(spark, warehouse.fact_sales.path):
+            raise Refused(f"there is no warehouse at {root}")
+        return warehouse
+
     def table(self, spec: schemas.TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 

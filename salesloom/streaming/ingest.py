@@ -26,6 +26,8 @@ def watch_inbox(inbox: Inbox, warehouse: Warehouse, interval: str | None = None)
     arrivals = files.select(F.substring_index(below_inbox, "/", 1).alias("source_file"))
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        load_backlog(inbox, warehouse, {row.source_file for row in batch.distinct().collect()})
+        names = {row.source_file for row in batch.distinct().collect()}
+        # A file without a single byte starts a batch but has no row in it.
+        load_backlog(inbox, warehouse, names | inbox.empty_files())
 
     return runner.start(arrivals, load, f"{warehouse.root}/checkpoints/inbox", interval)

@@ -8,6 +8,7 @@ def test_from_migration_to_report(spark, dataset, tmp_path, capsys):
     inbox.mkdir()
     (inbox / "march.csv").write_text(f"{HEADER}\nN1,2026-03-09,KA,CN,1,30,0,0\n")
 
+    assert main(["load-backlog", warehouse, str(inbox)]) == 1
     assert main(["load-history", warehouse, dataset(**SHEETS).folder]) == 0
     assert main(["check", warehouse]) == 1
     assert main(["load-extract", warehouse, str(inbox), "april.csv"]) == 1
@@ -16,6 +17,7 @@ def test_from_migration_to_report(spark, dataset, tmp_path, capsys):
     assert main(["snapshot-forecast", warehouse, "FC 1"]) == 1
     shown = capsys.readouterr()
     assert "OK\tmarch.csv\t1 of 1 lines loaded" in shown.out
+    assert "there is no warehouse" in shown.err
     assert "version FC 1 exists already" in shown.err
 
     output = str(tmp_path / "report")

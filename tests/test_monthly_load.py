@@ -213,6 +213,12 @@ def test_the_watched_inbox_loads_each_file_once_across_stops(inbox, warehouse):
     assert (contents(warehouse), verdicts(warehouse)) == (CHAIN_LOADED, CHAIN_VERDICTS)
 
 
+def test_the_watched_inbox_logs_a_file_without_a_single_byte(inbox, warehouse):
+    Path(inbox.folder, "nothing.csv").touch()
+    watch_inbox(inbox, warehouse).awaitTermination()
+    assert verdicts(warehouse) == [("nothing.csv", "FAIL")]
+
+
 def test_merging_touches_only_months_with_new_lines_and_survives_a_stop(inbox, warehouse, monkeypatch):
     table = warehouse.table(actuals.PLAN_ACTUALS)
     actuals.merge_actuals(warehouse)
