@@ -1,5 +1,7 @@
 """A stored table of actuals at plan grain, kept current by merging in new lines instead of rebuilding."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from salesloom.operators.calendar import list_months
 from salesloom.operators.frames import stack
 from salesloom.reports.views import actuals_at_plan_grain
 from salesloom.schemas import BIGINT, INT, PLAN_CELL, TEXT, TOTAL, Field, TableSpec
-from salesloom.sources.scratch import staging
+from salesloom.scratch import staging
 from salesloom.sources.warehouse import Warehouse
 
 JOB = "merge_actuals"
@@ -36,26 +38,30 @@ PLAN_ACTUALS = TableSpec(
 def merge_actuals(warehouse: Warehouse) -> None:
     """Add the lines loaded since the last merge. The first merge builds the table.
 
-    Only months with new lines are rewritten. A cell never takes a load that it already contains, so a merge
-    that stopped halfway can be run again.
+    Only months with new lines are rewritten. A merge that stopped halfway can be run again: a cell never
+    takes a load that it already contains, and a month that was lost in the rewrite is summed afresh.
     """
     table = warehouse.table(PLAN_ACTUALS)
     last_merge = warehouse.log.successes(JOB).agg(F.max("run_id")).first()[0]
     with warehouse.log.job(JOB) as run, staging(warehouse.spark) as stage:
-        loaded_since = warehouse.sales.where(F.col("run_id").between(last_merge or 0, run.run_id - 1))
-        increments = actuals_at_plan_grain(loaded_since, warehouse.customers, also_by=["run_id"])
+        sales = warehouse.sales.where(F.col("run_id") < run.run_id)
+        per_load = partial(actuals_at_plan_grain, customers=warehouse.customers, also_by=["run_id"])
         if last_merge is None:
-            table.replace(_add_up(increments))
+            table.replace(_add_up(per_load(sales)))
             run.message = "built"
             return
-        increments = stage(increments)
-        months = list_months(increments.select("month_key").distinct())
+
+        is_new = F.col("run_id") >= last_merge
+        increments = stage(per_load(sales.where(is_new)))
+        months = list_months(increments)
         run.message = f"{len(months)} months rewritten"
-        if months:
-            cells = table.read().where(F.col("month_key").isin(months))
-            seen = increments.join(cells.select(*PLAN_CELL, "last_run_id"), list(PLAN_CELL), "left")
-            unseen = seen.where(F.col("run_id") > F.coalesce("last_run_id", F.lit(-1)))
-            table.replace_partitions(_add_up(unseen, cells))
+        if not months:
+            return
+        cells = table.read().where(F.col("month_key").isin(months))
+        seen = increments.join(cells.select(*PLAN_CELL, "last_run_id"), list(PLAN_CELL), "left")
+        unseen = seen.where(F.col("run_id") > F.coalesce("last_run_id", F.lit(-1)))
+        without_cells = F.col("month_key").isin(sorted(set(months) - set(list_months(cells))))
+        table.replace_partitions(_add_up(stack([unseen, per_load(sales.where(without_cells & ~is_new))]), cells))
 
 
 def cells_changed_by(warehouse: Warehouse, run_id: int) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.money import net_sales, or_zero, ratio, total, total_or_zero
 from salesloom.loads import monthly
-from salesloom.operators.calendar import is_closed, last_closed_month, list_months
+from salesloom.operators.calendar import attach_calendar, is_closed, last_closed_month, list_months
 from salesloom.operators.frames import sum_by
 from salesloom.operators.joins import attach, near_ids
 from salesloom.quality.cleaning import DUPLICATE_ID
@@ -93,8 +93,7 @@ def closed_month_restatement(warehouse: Warehouse, run_id: int) -> DataFrame:
     closed_before = warehouse.calendar.where(is_closed()).join(closed_later, "month_key", "left_anti")
     is_late = F.col("run_id") == run_id
     sales = warehouse.sales
-    touched = sales.where(is_late).select("month_key").distinct()
-    restated = list_months(closed_before.join(touched, "month_key", "left_semi"))
+    restated = list_months(attach_calendar(sales.where(is_late), closed_before))
 
     lines = sales.where(F.col("month_key").isin(restated) & (F.col("run_id") <= run_id))
     lines = lines.select("month_key", "sku_code", "run_id", net_sales().alias("net"))

@@ -17,9 +17,9 @@ from salesloom.plans.versions import stack_plans
 from salesloom.quality.cleaning import clean_rows, screen_sales, write_quarantine
 from salesloom.reports.views import publish_views
 from salesloom.schemas import DIMENSIONS, FACTS, QUARANTINE_SALES, TableSpec
+from salesloom.scratch import staging
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.run_log import FAIL, OK
-from salesloom.sources.scratch import staging
 from salesloom.sources.warehouse import Warehouse
 
 SKIPPED = "SKIPPED"

@@ -14,9 +14,9 @@ from salesloom.model import SalesModel
 from salesloom.plans.forecasts import snapshot_forecast
 from salesloom.quality.checks import check_warehouse
 from salesloom.reports.measures import BUDGET, NET_SALES, evaluate
+from salesloom.scratch import materialise
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import OK
-from salesloom.sources.scratch import materialise
 from salesloom.sources.warehouse import Warehouse
 
 

@@ -17,12 +17,12 @@ from salesloom.operators.calendar import close_months, is_closed, list_months
 from salesloom.operators.frames import literal_frame
 from salesloom.operators.joins import near_ids
 from salesloom.quality.cleaning import screen_sales, write_quarantine
+from salesloom.scratch import scratch_folder, staging
 from salesloom.sources.archive import Archive
 from salesloom.sources.dataset import SOURCE_SCHEMAS
 from salesloom.sources.extracts import Extract, describe_missing, read_lines, records_of
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import FAIL, OK, Run
-from salesloom.sources.scratch import scratch_folder, staging
 from salesloom.sources.warehouse import Warehouse
 
 JOB = "load_extract"

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from salesloom.concurrency import run_together
 from salesloom.loads import actuals, audit, history, month_end, monthly, publish, report_model, workbook
-from salesloom.loads.sandbox import clone_warehouse, new_database, new_inbox, new_warehouse, new_workbook
 from salesloom.operators.frames import stack
 from salesloom.plans.versions import from_sheet, version_rows
 from salesloom.quality import profiling, reconciliation
+from salesloom.sandbox import clone_warehouse, new_database, new_inbox, new_warehouse, new_workbook
 from salesloom.schemas import LINE_COLUMNS, LINE_VALUES
+from salesloom.scratch import materialise, work_folder
 from salesloom.sources import extracts
 from salesloom.sources.archive import Archive
 from salesloom.sources.csv_files import CsvSheets
@@ -23,7 +24,6 @@ from salesloom.sources.database import Database
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import RunLog
-from salesloom.sources.scratch import materialise, work_folder
 from salesloom.sources.warehouse import BUDGET_SHEET, FORECAST_SHEET, Warehouse
 
 SEPTEMBER = month_end.MonthEnd(202609, "erp_sales_202609.csv", old_forecast="FC 2026-Q2", new_forecast="FC 2026-Q3")

@@ -31,11 +31,11 @@ from salesloom.schemas import (
     TableSpec,
     optional,
 )
+from salesloom.scratch import Stage, materialise, staging
 from salesloom.sources.csv_files import read_csv, write_csv
 from salesloom.sources.dataset import SHEET_EXPORTS, SOURCE_SCHEMAS, Dataset
 from salesloom.sources.extracts import Extract, read_lines, records_of
 from salesloom.sources.run_log import FAIL, OK, Run, RunLog
-from salesloom.sources.scratch import Stage, materialise, staging
 from salesloom.sources.tables import Table
 
 APPENDED = "appended"

@@ -21,9 +21,9 @@ def close_months(calendar: DataFrame, through: int) -> DataFrame:
     return calendar.withColumn("is_closed", flag)
 
 
-def list_months(calendar: DataFrame) -> list[int]:
-    """The month keys in order. As literals they prune partitions and row groups at the scan."""
-    return sorted({row.month_key for row in calendar.select("month_key").collect()})
+def list_months(rows: DataFrame) -> list[int]:
+    """The distinct month keys in order. As literals they prune partitions and row groups at the scan."""
+    return sorted(rows.agg(F.collect_set("month_key")).first()[0])
 
 
 def attach_calendar(rows: DataFrame, calendar: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:

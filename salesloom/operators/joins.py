@@ -86,7 +86,7 @@ def near_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join summaries in which a null key is a value of its own, such as a total row."""
+    """Join on keys among which null is a value like any other, as in a total row."""
     renamed = {key: f"_right_{key}" for key in keys}
     same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesloom.operators.joins import fits_in_memory, join_nulls_equal
 from salesloom.schemas import BIGINT
-from salesloom.sources.scratch import Stage, materialise
+from salesloom.scratch import Stage, materialise
 
 _RUN = "_run"
 _TICK = "_tick"

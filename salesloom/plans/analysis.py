@@ -6,14 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.dates import ONE_YEAR
-from salesloom.functions.money import (
-    count_or_zero,
-    or_zero,
-    relative_change,
-    total,
-    total_or_zero,
-    traffic_light,
-)
+from salesloom.functions.money import count_or_zero, or_zero, relative_change, total, total_or_zero, traffic_light
 from salesloom.model import SalesModel
 from salesloom.operators.calendar import CLOSED, attach_calendar, is_closed
 from salesloom.operators.frames import stack

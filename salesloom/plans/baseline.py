@@ -18,7 +18,7 @@ from salesloom.operators.calendar import for_each_period
 from salesloom.operators.frames import literal_frame
 from salesloom.plans.erosion import fit_erosion, index_to_baseline, loss_month, remaining_share
 from salesloom.reports.views import brand_months
-from salesloom.sources.scratch import materialise
+from salesloom.scratch import materialise
 
 # The weight of a month in a brand's level halves with every so many months of age.
 LEVEL_HALF_LIFE = 3

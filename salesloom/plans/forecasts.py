@@ -12,7 +12,7 @@ from salesloom.functions.money import total_or_zero
 from salesloom.model import SalesModel
 from salesloom.operators.calendar import is_closed, last_closed_month, list_months
 from salesloom.operators.frames import literal_frame
-from salesloom.operators.joins import attach
+from salesloom.operators.joins import attach, join_nulls_equal
 from salesloom.plans.versions import FORECAST_TYPE, from_sheet, latest_forecast, version_rows
 from salesloom.reports.views import actuals_at_plan_grain
 from salesloom.schemas import BIGINT, DIM_VERSION, PLAN_CELL
@@ -39,7 +39,8 @@ def freeze_actuals(source: DataFrame, model: SalesModel, cutoffs: Cutoffs) -> Da
         for name, month in cutoffs.items()
     ]
     planned = source.select(*PLAN_CELL, "units", "net_sales_eur")
-    copies = planned.join(actuals, list(PLAN_CELL), "left").select("*", F.inline(F.array(*versions)))
+    # A plain join would reuse the actuals' partitioning, and then Spark can't split a much repeated cell.
+    copies = join_nulls_equal(planned, actuals, PLAN_CELL, "left").select("*", F.inline(F.array(*versions)))
     is_frozen = F.col("month_key") <= F.col("cutoff_month")
     figures = [
         F.when(is_frozen, F.coalesce(f"actual_{name}", F.lit(0))).otherwise(F.col(name)).alias(name)

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from salesloom.errors import Refused
 from salesloom.functions.dates import month_keys
-from salesloom.loads.sandbox import clone_warehouse, new_warehouse
 from salesloom.plans import analysis, baseline, erosion, exchange, forecasts, versions
+from salesloom.sandbox import clone_warehouse, new_warehouse
 from salesloom.schemas import PLAN_COLUMNS, TOTAL
+from salesloom.scratch import work_folder
 from salesloom.sources.dataset import Dataset
-from salesloom.sources.scratch import work_folder
 from salesloom.sources.warehouse import FORECAST_SHEET, SNAPSHOT, Warehouse
 
 # The year's rolling forecasts: two that were typed, and the one to make next.

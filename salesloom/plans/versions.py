@@ -9,7 +9,7 @@ from salesloom.operators.constraints import any_null
 from salesloom.operators.frames import stack
 from salesloom.operators.joins import attach, flag_known, lookup
 from salesloom.schemas import PLAN_CELL, PLAN_COLUMNS
-from salesloom.sources.scratch import materialise
+from salesloom.scratch import materialise
 from salesloom.sources.warehouse import BUDGET_SHEET, FORECAST_SHEET, Warehouse
 
 LOADED = "loaded"

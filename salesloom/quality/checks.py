@@ -8,8 +8,8 @@ from salesloom.model import SalesModel
 from salesloom.operators.calendar import attach_calendar, last_closed_month
 from salesloom.operators.joins import flag_known
 from salesloom.quality.cleaning import code_masters
+from salesloom.scratch import materialise
 from salesloom.sources.run_log import FAIL, OK, RunLog
-from salesloom.sources.scratch import materialise
 from salesloom.sources.warehouse import Warehouse
 
 PASS = "PASS"

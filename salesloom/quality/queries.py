@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.loads import history
-from salesloom.loads.sandbox import new_warehouse
 from salesloom.operators.constraints import count_violations
 from salesloom.operators.frames import stack
 from salesloom.plans.versions import stack_plans
 from salesloom.quality import checks, cleaning, profiling, reconciliation
+from salesloom.sandbox import new_warehouse
 from salesloom.schemas import FACTS, LINE_COLUMNS, LINE_NUMBERS
 from salesloom.sources.dataset import SHEET_EXPORTS, Dataset
 from salesloom.sources.warehouse import Warehouse

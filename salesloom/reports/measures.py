@@ -16,16 +16,7 @@ from salesloom.model import SalesModel
 from salesloom.operators.calendar import for_each_period, list_months
 from salesloom.operators.frames import stack, sum_by
 from salesloom.operators.joins import join_nulls_equal
-from salesloom.reports.slicing import (
-    ATTRIBUTES,
-    CALENDAR,
-    CUSTOMER,
-    PRODUCT,
-    Filters,
-    Slice,
-    among,
-    apply_filters,
-)
+from salesloom.reports.slicing import ATTRIBUTES, CALENDAR, CUSTOMER, PRODUCT, Filters, Slice, among, apply_filters
 
 NET_SALES = "net_sales_eur"
 BUDGET = "budget_eur"

@@ -14,10 +14,10 @@ from salesloom.loads.workbook import Workbook
 from salesloom.operators.frames import conform
 from salesloom.reports.slicing import brands_of
 from salesloom.schemas import TableSpec
+from salesloom.scratch import is_single_process, work_folder
 from salesloom.sources.database import SETTINGS_PREFIX, Database
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.inbox import Inbox
-from salesloom.sources.scratch import is_single_process, work_folder
 from salesloom.sources.tables import Table
 from salesloom.sources.warehouse import Warehouse
 

@@ -11,7 +11,7 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesloom.sources import storage
+from salesloom import storage
 
 Stage = Callable[[DataFrame], DataFrame]
 

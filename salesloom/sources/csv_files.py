@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from salesloom import storage
 from salesloom.functions.parsing import parse_date, parse_units
 from salesloom.operators.ordering import mark_file_order, number_in_file_order
 from salesloom.schemas import DATE, INT
-from salesloom.sources import storage
+from salesloom.scratch import materialise
 from salesloom.sources.dataset import SHEET_EXPORTS, SOURCE_SCHEMAS, Dataset
-from salesloom.sources.scratch import materialise
 
 _FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 # A text that no file holds. Naming it as the null marker stops the reader from taking "" for null.

@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from salesloom import storage
 from salesloom.functions.dates import month_key_of
 from salesloom.functions.parsing import header_names, parse_amount, parse_date, parse_units
 from salesloom.operators.frames import literal_frame, stack
 from salesloom.operators.ordering import mark_file_order, number_in_file_order
 from salesloom.schemas import LINE_AMOUNTS, LINE_COLUMNS, TEXT
-from salesloom.sources import storage
-from salesloom.sources.scratch import Stage, materialise
+from salesloom.scratch import Stage, materialise
 
 # The columns that every extract must have, in their usual order.
 REQUIRED_COLUMNS = (

@@ -6,10 +6,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesloom import storage
 from salesloom.functions.parsing import header_names
 from salesloom.operators.frames import literal_frame
 from salesloom.operators.joins import lookup
-from salesloom.sources import storage
 from salesloom.sources.archive import with_headers
 from salesloom.sources.extracts import Extract, header_checks
 

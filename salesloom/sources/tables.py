@@ -1,15 +1,16 @@
 """Typed Parquet tables whose writes can be repeated after a failure. One writer at a time is assumed."""
 
+import secrets
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from salesloom import storage
 from salesloom.operators.frames import conform, literal_frame
 from salesloom.operators.joins import join_nulls_equal
 from salesloom.schemas import TableSpec
-from salesloom.sources import storage
 
 _SIDES = ("blue", "green")
 
@@ -69,7 +70,10 @@ class Table:
         return self.spark.read.schema(self.spec.schema).parquet(self.path).select(self.spec.columns)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        # Hadoop commits every finished task it finds under the attempt's number, which is 0 for all Spark
+        # jobs. With a number of its own, this append can't adopt the output of one that crashed.
+        attempt = 1 + secrets.randbelow(2**31 - 1)
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(self.path)
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet."""

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom import schemas
+from salesloom import schemas, storage
 from salesloom.errors import Refused
-from salesloom.sources import storage
 from salesloom.sources.archive import Archive
 from salesloom.sources.run_log import RunLog
 from salesloom.sources.tables import Table

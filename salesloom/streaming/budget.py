@@ -1,5 +1,7 @@
 """Keeping each brand's monthly sales and variance to budget current as invoice lines are posted."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +12,7 @@ from salesloom.operators.joins import attach
 from salesloom.reports.measures import BUDGET, NET_SALES, evaluate
 from salesloom.reports.views import brand_months
 from salesloom.schemas import BIGINT, DOUBLE, TEXT, TOTAL, Field, TableSpec, optional
+from salesloom.scratch import materialise
 from salesloom.sources.dataset import SOURCE_SCHEMAS
 from salesloom.sources.tables import Table
 from salesloom.streaming import runner
@@ -32,7 +35,7 @@ BUDGET_TRACKING = TableSpec(
 class BudgetTracker:
     """Keeps that table under ``root``. Its state is one running total per brand and month.
 
-    The masters and the budget are those of ``model`` when the stream starts.
+    The masters and the budget stand still, so the budget is summed once and not for every batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, model: SalesModel):
@@ -42,14 +45,17 @@ class BudgetTracker:
         self.checkpoint = f"{root}/checkpoints/{BUDGET_TRACKING.name}"
 
     def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
-        model, key = self.model, list(BUDGET_TRACKING.key)
+        model = self.model
         lines = runner.landing_reader(self.spark, SOURCE_SCHEMAS["stored_sales"]).parquet(landing)
         lines = attach(lines, model.customers, "customer_code", "territory_code")
         lines = attach_calendar(attach(lines, model.territories, "territory_code"), model.calendar)
-        budget = evaluate(model, [BUDGET], key)
+        handle = runner.upsert_into(self.table, self._against_budget)
+        return runner.start(brand_months(lines, model.products), handle, self.checkpoint, interval)
 
-        def against_budget(totals: DataFrame) -> DataFrame:
-            return totals.join(budget, key, "left").withColumn("var_vs_budget_pct", relative_change(NET_SALES, BUDGET))
+    def _against_budget(self, totals: DataFrame) -> DataFrame:
+        compared = totals.join(self._budget, list(BUDGET_TRACKING.key), "left")
+        return compared.withColumn("var_vs_budget_pct", relative_change(NET_SALES, BUDGET))
 
-        handle = runner.upsert_into(self.table, against_budget)
-        return runner.start(brand_months(lines, model.products), handle, self.checkpoint, interval)
+    @cached_property
+    def _budget(self) -> DataFrame:
+        return materialise(evaluate(self.model, [BUDGET], BUDGET_TRACKING.key))

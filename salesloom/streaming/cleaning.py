@@ -13,8 +13,8 @@ from salesloom.operators.ordering import flag_positions
 from salesloom.quality.cleaning import assign_reasons, clean_rows, code_masters, rejected_rows
 from salesloom.quality.profiling import dirt_counters
 from salesloom.schemas import BIGINT, DATE, INVOICE_LINE, TEXT, Field, TableSpec, optional
+from salesloom.scratch import staging
 from salesloom.sources.dataset import SOURCE_SCHEMAS
-from salesloom.sources.scratch import staging
 from salesloom.sources.tables import Table
 from salesloom.streaming import runner
 

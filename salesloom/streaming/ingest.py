@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesloom import storage
 from salesloom.loads.monthly import load_backlog
-from salesloom.sources import storage
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming import runner

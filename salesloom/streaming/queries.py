@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.loads.sandbox import clone_warehouse
+from salesloom.sandbox import clone_warehouse
 from salesloom.schemas import LINE_COLUMNS
+from salesloom.scratch import work_folder
 from salesloom.sources.dataset import Dataset
-from salesloom.sources.scratch import work_folder
 from salesloom.streaming.budget import BudgetTracker
 from salesloom.streaming.cleaning import QualityCounters, SalesCleaner
 from salesloom.streaming.replay import replay_extracts, replay_rows

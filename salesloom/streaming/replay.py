@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesloom.sources import storage
+from salesloom import storage
+from salesloom.scratch import work_folder
 from salesloom.sources.inbox import Inbox, list_arrivals
-from salesloom.sources.scratch import work_folder
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming.ingest import watch_inbox
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from salesloom.sources.scratch import staging
+from salesloom.scratch import staging
 from salesloom.sources.tables import Table
 
 # By default Spark ignores a file that is a week older than the newest one it has seen.

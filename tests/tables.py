@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from salesloom.concurrency import run_together
 from salesloom.functions.dates import month_keys
 from salesloom.loads.history import dimension_rows
-from salesloom.loads.sandbox import new_warehouse
 from salesloom.plans.versions import stack_plans
+from salesloom.sandbox import new_warehouse
 from salesloom.sources.dataset import SOURCE_SCHEMAS, Dataset
 from salesloom.sources.extracts import REQUIRED_COLUMNS
 from salesloom.sources.warehouse import Warehouse

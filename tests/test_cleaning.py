@@ -1,9 +1,9 @@
 import pytest
 
 from salesloom.loads.history import quarantine_sheet_rows
-from salesloom.loads.sandbox import new_warehouse
 from salesloom.quality import checks, cleaning
 from salesloom.quality.reconciliation import reconcile_load
+from salesloom.sandbox import new_warehouse
 
 SHEET = [
     (1, "X1", "2026-01-10", "KA", "CN", 10, 100, 5, 5),

@@ -1,8 +1,8 @@
 import pytest
 
 from salesloom.loads import history
-from salesloom.loads.sandbox import new_warehouse
 from salesloom.reports import pages
+from salesloom.sandbox import new_warehouse
 from tests.compare import assert_same_rows
 from tests.tables import MASTERS, product
 from tests.test_cleaning import SHEET

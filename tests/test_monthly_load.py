@@ -219,7 +219,8 @@ def test_the_watched_inbox_logs_a_file_without_a_single_byte(inbox, warehouse):
     assert verdicts(warehouse) == [("nothing.csv", "FAIL")]
 
 
-def test_merging_touches_only_months_with_new_lines_and_survives_a_stop(inbox, warehouse, monkeypatch):
+@pytest.mark.parametrize("lost_months", [[], ["202602"]])
+def test_merging_touches_only_months_with_new_lines_and_survives_a_stop(inbox, warehouse, monkeypatch, lost_months):
     table = warehouse.table(actuals.PLAN_ACTUALS)
     actuals.merge_actuals(warehouse)
     january = sorted(Path(table.path, "month_key=202601").iterdir())
@@ -229,6 +230,7 @@ def test_merging_touches_only_months_with_new_lines_and_survives_a_stop(inbox, w
     with monkeypatch.context() as patch:
         patch.setattr(RunLog, "append", lambda _log, _runs: None)
         actuals.merge_actuals(warehouse)
+    table.empty_partitions(lost_months)
     actuals.merge_actuals(warehouse)
 
     cells = actuals.cells_changed_by(warehouse, load.run_id)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from salesloom.catalogue import QUERIES
 from salesloom.operators.joins import near_ids
+from salesloom.plans.forecasts import freeze_actuals
 from salesloom.reports import pages
 from salesloom.sources.dataset import Dataset
 from tests.tables import stored_warehouse
@@ -64,6 +65,14 @@ def test_slicers_prune_the_warehouse_by_month_and_version(spark, sample_dir):
     assert re.search(r"PartitionFilters: \[[^]]*budget.*EqualTo\(month_key,202603\)", scans(plan, "fact_plan")[0])
 
 
+def test_a_much_repeated_forecast_cell_is_split_over_tasks(spark, sample_dir, large_masters, setting):
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    data = Dataset(spark, sample_dir)
+    copies = spark.range(30_000, numPartitions=8).selectExpr("'FC'", "202601", "'PK000001'", "'TR01'", "id", "id")
+    assert "skew=true" in executed_plan(freeze_actuals(data.forecasts.union(copies), data, {"FC next": 202608}))
+
+
 def test_stored_ids_are_narrowed_before_any_shuffle(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     plan = executed_plan(near_ids(data.sales, data.sales.where("month_key = 202608"), "transaction_id"))

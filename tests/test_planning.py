@@ -4,8 +4,8 @@ import pytest
 
 from salesloom.errors import Refused
 from salesloom.loads.month_end import MonthEnd, close_month
-from salesloom.loads.sandbox import new_inbox, new_warehouse
 from salesloom.plans import analysis, exchange, forecasts, versions
+from salesloom.sandbox import new_inbox, new_warehouse
 from tests.compare import assert_same_rows
 from tests.tables import HEADER, extracts, sale, stored_warehouse
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesloom.loads import publish, report_model
-from salesloom.loads.sandbox import new_database
+from salesloom.sandbox import new_database
 from salesloom.sources.database import PASSWORD_VARIABLE, SETTINGS_PREFIX, Database
 from salesloom.sources.tables import SwitchedFolder
 from tests.tables import sale

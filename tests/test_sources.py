@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from salesloom.loads.sandbox import new_inbox
+from salesloom import scratch
 from salesloom.operators.frames import literal_frame
+from salesloom.sandbox import new_inbox
 from salesloom.schemas import INT, TEXT, Field, TableSpec, optional
-from salesloom.sources import scratch
 from salesloom.sources.archive import Archive
 from salesloom.sources.csv_files import CsvSheets, read_csv, write_csv
 from salesloom.sources.extracts import read_lines, read_records
@@ -54,6 +54,13 @@ def test_a_failed_replacement_leaves_the_table_as_it_was(table, notes):
     assert table.read().collect() == [("b", 2)]
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_crashed_one(table, notes):
+    notes(("a", 1)).write.partitionBy("topic").parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")
+    assert table.read().isEmpty()
+    table.append(notes(("a", 1)))
+    assert table.read().collect() == [("a", 1)]
+
+
 def test_partitions_are_replaced_and_emptied_one_by_one(table, notes):
     table.append(notes(("007", 1), ("50% of a/b: c", 2), ("kept", 3)))
     table.replace_partitions(notes(("007", 4)))

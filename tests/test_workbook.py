@@ -2,7 +2,7 @@ import pytest
 
 from salesloom.errors import Refused
 from salesloom.loads import workbook
-from salesloom.loads.sandbox import new_inbox, new_workbook
+from salesloom.sandbox import new_inbox, new_workbook
 from salesloom.sources.dataset import SHEET_EXPORTS, Dataset
 from salesloom.sources.run_log import RunLog
 from tests.compare import assert_same_rows
