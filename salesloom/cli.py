@@ -2,7 +2,7 @@
 
 import argparse
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,10 @@ from salesloom.loads import actuals, history, month_end, monthly, publish, repor
 from salesloom.plans import exchange, forecasts
 from salesloom.quality import checks
 from salesloom.reports import pages
+from salesloom.schemas import DIM_VERSION
 from salesloom.session import build_session
-from salesloom.sources.database import SETTINGS_PREFIX, Database
+from salesloom.sources.csv_files import CsvSheets, read_csv
+from salesloom.sources.database import SETTINGS_PREFIX, Database, DatabaseModel
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import OK, Run
@@ -64,7 +66,10 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
-    add("load-history", _load_history, "warehouse", "sheets")
+    load = add("load-history", _load_history, "warehouse", "sheets")
+    load.add_argument("--csv", metavar="VERSIONS", help="the sheets are CSV exports; this CSV lists the plan versions")
+    migrate = add("migrate", _migrate, "warehouse")
+    migrate.add_argument("--tables", help="a folder of source tables to read instead of the configured SQL database")
     add("load-extract", _load_extract, "warehouse", "inbox", "file")
     add("load-backlog", _load_backlog, "warehouse", "inbox")
     watch = add("watch-inbox", _watch_inbox, "warehouse", "inbox")
@@ -93,10 +98,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load_history(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Create the warehouse and load a folder of source sheets into it."""
-    statuses = history.load_history(Dataset(spark, args.sheets), Warehouse(spark, args.warehouse))
-    for table, status in statuses.items():
-        print(status, table)
-    return set(statuses.values()) == {OK}
+    if args.csv:
+        sheets = CsvSheets(spark, args.sheets, read_csv(spark, args.csv, DIM_VERSION.schema))
+    else:
+        sheets = Dataset(spark, args.sheets)
+    return _print_statuses(history.load_history(sheets, Warehouse(spark, args.warehouse)))
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Create the warehouse from an older one, whose sales are clean already."""
+    source = Dataset(spark, args.tables) if args.tables else DatabaseModel(_database(spark))
+    return _print_statuses(history.migrate(source, Warehouse(spark, args.warehouse)))
 
 
 def _load_extract(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -160,9 +172,7 @@ def _refresh_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy new sales lines to the configured SQL database."""
-    database = Database.from_settings(spark)
-    if database is None:
-        raise Refused(f"{SETTINGS_PREFIX}.url is not set")
+    database = _database(spark)
     publish.publish_sales(_warehouse(spark, args).sales, database)
     return publish.published_months(database).orderBy("month_key")
 
@@ -183,6 +193,19 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse.open(spark, args.warehouse)
 
 
+def _database(spark: SparkSession) -> Database:
+    database = Database.from_settings(spark)
+    if database is None:
+        raise Refused(f"{SETTINGS_PREFIX}.url is not set")
+    return database
+
+
+def _print_statuses(statuses: Mapping[str, str]) -> bool:
+    for table, status in statuses.items():
+        print(status, table, sep="\t")
+    return set(statuses.values()) == {OK}
+
+
 def _print_runs(runs: Sequence[Run]) -> bool:
     for run in runs:
         print(run.status, run.source_file, run.message, sep="\t")

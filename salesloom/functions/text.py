@@ -1,4 +1,4 @@
-"""Repairing and comparing codes."""
+"""Repairing and comparing codes and names."""
 
 import unicodedata
 from functools import cache
@@ -34,6 +34,11 @@ def has_lower_case(name: str) -> Column:
     return ~F.col(name).eqNullSafe(F.upper(name))
 
 
+def is_budget_name() -> Column:
+    """Whether a plan row's version name starts with "budget", in any case."""
+    return F.lower("version_name").startswith("budget")
+
+
 def fold_case_and_accents(name: str) -> Column:
     """A key under which texts that differ only in case or accents are equal.
 

@@ -4,7 +4,7 @@ A clean line is *present* if its id is already held, by the warehouse or by an e
 *new* otherwise. A file is refused whole if a new line is incomplete or outside the calendar, or if a present
 id is held in a month outside the file's own span, which means that the id was used twice.
 
-The lines are matched with the stored ids once, however many files there are. After that, judging all files
+The lines are matched with the stored ids once, however many files there are. After that, vetting all files
 is a single aggregation without a shuffle of lines.
 """
 
@@ -46,9 +46,7 @@ class Tally:
         return [fault for fault, occurs in found.items() if occurs]
 
 
-def match_ids(
-    screened: DataFrame, sales: DataFrame, calendar: DataFrame, last_loads: Mapping[str, int]
-) -> DataFrame:
+def match_ids(screened: DataFrame, sales: DataFrame, calendar: DataFrame, last_loads: Mapping[str, int]) -> DataFrame:
     """Add to each clean line the month in which its id is stored, and its offers in earlier files.
 
     ``last_loads`` gives the run id of each file's last finished load, or 0. Lines that the file stored
@@ -71,7 +69,7 @@ def match_ids(
 def settle(matched: DataFrame, file_numbers: Collection[int]) -> dict[int, Tally]:
     """The tally of each file; those without faults are accepted.
 
-    Starts by supposing that all files are accepted and judges them again until the verdicts hold. A verdict
+    Starts by supposing that all files are accepted and vets them again until the verdicts hold. A verdict
     depends on earlier files only, so each pass fixes at least one more. Two or three passes are usual.
     """
     accepted = set(file_numbers)

@@ -9,6 +9,7 @@ from salesloom.operators.calendar import attach_calendar, is_closed, last_closed
 from salesloom.operators.frames import sum_by
 from salesloom.operators.joins import attach, near_ids
 from salesloom.quality.cleaning import DUPLICATE_ID
+from salesloom.reports.views import net_lines
 from salesloom.sources.warehouse import Warehouse
 
 
@@ -28,7 +29,7 @@ def reconcile_extracts(warehouse: Warehouse) -> DataFrame:
     """Whether each loaded file's lines and cents are all stored, were there already, or are in quarantine.
 
     What was read and skipped comes from the run log; the rest is summed from the tables themselves. A file
-    that was loaded more than once is judged by its latest load, including attempts that stopped before it.
+    that was loaded more than once is measured by its latest load, including attempts that stopped before it.
     """
     same_file = Window.partitionBy("source_file").orderBy("run_id")
     latest = (
@@ -96,10 +97,9 @@ def closed_month_restatement(warehouse: Warehouse, run_id: int) -> DataFrame:
     restated = list_months(attach_calendar(sales.where(is_late), closed_before))
 
     lines = sales.where(F.col("month_key").isin(restated) & (F.col("run_id") <= run_id))
-    lines = lines.select("month_key", "sku_code", "run_id", net_sales().alias("net"))
-    net = F.col("net")
+    net = F.col("net_sales_eur")
     return (
-        attach(lines, warehouse.products, "sku_code", "brand_name")
+        attach(net_lines(lines, "month_key", "sku_code", "run_id"), warehouse.products, "sku_code", "brand_name")
         .groupBy("month_key", "brand_name")
         .agg(
             F.count_if(is_late).alias("late_lines"),

@@ -1,10 +1,10 @@
-"""The one-off migration of the workbook's history into the warehouse."""
+"""The one-off migration into the warehouse, from the workbook's sheets or from an older warehouse."""
 
 import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.concurrency import run_together
@@ -12,11 +12,11 @@ from salesloom.functions.money import net_sales, total
 from salesloom.model import SalesModel
 from salesloom.operators.constraints import LENGTH, count_violations
 from salesloom.operators.frames import stack
-from salesloom.operators.joins import lookup
+from salesloom.operators.joins import attach
 from salesloom.plans.versions import stack_plans
 from salesloom.quality.cleaning import clean_rows, screen_sales, write_quarantine
 from salesloom.reports.views import publish_views
-from salesloom.schemas import DIMENSIONS, FACTS, QUARANTINE_SALES, TableSpec
+from salesloom.schemas import DIMENSIONS, FACTS, LINE_COLUMNS, QUARANTINE_SALES, TableSpec
 from salesloom.scratch import staging
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.run_log import FAIL, OK
@@ -50,30 +50,37 @@ def dimension_rows(model: SalesModel) -> dict[str, DataFrame]:
 
 
 def load_history(sheets: Dataset, warehouse: Warehouse) -> dict[str, str]:
-    """Load dimensions, facts and quarantine, publish the views, and return each table's status.
+    """Clean the sales sheet, then load dimensions, facts and quarantine as ``migrate`` does."""
+    with staging(warehouse.spark) as stage:
+        screened = stage(screen_sales(sheets.raw_sales, sheets))
+        statuses = migrate(sheets, warehouse, sales=clean_rows(screened))
+        if FAIL in statuses.values():
+            return {**statuses, QUARANTINE_SALES.name: SKIPPED}
+        quarantine_sheet_rows(screened, warehouse)
+    warehouse.quarantine.publish()
+    return {**statuses, QUARANTINE_SALES.name: OK}
+
+
+def migrate(source: SalesModel, warehouse: Warehouse, sales: DataFrame | None = None) -> dict[str, str]:
+    """Create the warehouse, load dimensions and then facts, publish the views, and return each table's status.
 
-    The first table that breaks a key, a foreign key or a required column fails. It and all later tables are
-    left as they were. Only rows with new keys are added, so the load can be repeated or resumed.
+    ``sales`` takes the place of the source's own. Plan versions that aren't registered stay behind. The first
+    table that breaks a key, a foreign key or a required column fails; it and all later tables are left as
+    they were. Only rows with new keys are added, so the load can be repeated or resumed.
     """
     spark = warehouse.spark
+    offered = {
+        **dimension_rows(source),
+        "fact_sales": (source.sales if sales is None else sales).select(*LINE_COLUMNS),
+        "fact_plan": attach(stack_plans(source), source.versions, "version_name", how="left_semi"),
+        "fact_market": source.market,
+    }
     warehouse.create()
-    with staging(spark) as stage:
-        screened = stage(screen_sales(sheets.raw_sales, sheets))
-        registered = sheets.versions.select("version_name")
-        offered = {
-            **dimension_rows(sheets),
-            "fact_sales": clean_rows(screened),
-            "fact_plan": lookup(stack_plans(sheets), registered, "version_name", "left_semi"),
-            "fact_market": sheets.market,
-        }
-        statuses = _check_in_order(offered)
-        for group in (DIMENSIONS, FACTS):
-            passed = [spec for spec in group if statuses[spec.name] == OK]
-            run_together(spark, *(partial(warehouse.table(s).insert_missing, offered[s.name]) for s in passed))
-        if statuses[QUARANTINE_SALES.name] == OK:
-            quarantine_sheet_rows(screened, warehouse)
-    warehouse.publish_tables()
-    publish_views(warehouse)
+    statuses = _check_in_order(spark, offered)
+    for group in (DIMENSIONS, FACTS):
+        passed = [warehouse.table(spec) for spec in group if statuses[spec.name] == OK]
+        run_together(spark, *(partial(table.insert_missing, offered[table.spec.name]) for table in passed))
+    run_together(spark, partial(publish_views, warehouse), *(table.publish for table in warehouse.tables.values()))
     return statuses
 
 
@@ -116,7 +123,7 @@ def load_report(warehouse: Warehouse, statuses: Mapping[str, str]) -> DataFrame:
     return stack(describe(order, spec) for order, spec in enumerate(LOAD_ORDER, start=1))
 
 
-def _check_in_order(offered: Mapping[str, DataFrame]) -> dict[str, str]:
+def _check_in_order(spark: SparkSession, offered: Mapping[str, DataFrame]) -> dict[str, str]:
     """A table is only written after its parents, so each can be checked against what they were offered."""
 
     def broken_rules(spec: TableSpec) -> dict[str, int]:
@@ -125,12 +132,11 @@ def _check_in_order(offered: Mapping[str, DataFrame]) -> dict[str, str]:
         return {v.rule_name: v.violating_rows for v in violations if v.violating_rows and v.rule_name != LENGTH}
 
     checked = (*DIMENSIONS, *FACTS)
-    spark = offered["fact_sales"].sparkSession
     findings = run_together(spark, *(partial(broken_rules, spec) for spec in checked))
-    statuses = dict.fromkeys((spec.name for spec in LOAD_ORDER), SKIPPED)
+    statuses = dict.fromkeys((spec.name for spec in checked), SKIPPED)
     for spec, broken in zip(checked, findings):
         if broken:
             _logger.warning("%s is refused; violating rows per rule: %s", spec.name, broken)
             return {**statuses, spec.name: FAIL}
         statuses[spec.name] = OK
-    return {**statuses, QUARANTINE_SALES.name: OK}
+    return statuses

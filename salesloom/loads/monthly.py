@@ -77,7 +77,7 @@ def load_extracts(extracts: Sequence[Extract], warehouse: Warehouse) -> list[Run
 
 @contextmanager
 def prepare_batch(extracts: Sequence[Extract], warehouse: Warehouse) -> Iterator["Batch"]:
-    """Read, clean and judge extracts, without changing the warehouse yet.
+    """Read, clean and vet extracts, without changing the warehouse yet.
 
     An unexpected error is logged without a time of arrival, so that the files still count as waiting.
     """
@@ -97,7 +97,7 @@ def prepare_batch(extracts: Sequence[Extract], warehouse: Warehouse) -> Iterator
 
 
 class Batch:
-    """Judged extracts and the writes that load them.
+    """Vetted extracts and the writes that load them.
 
     The writes share no transaction. Instead each can be repeated, and their order lets a load that stopped
     anywhere be finished by simply running it again: refusals are logged before a later file's lines could

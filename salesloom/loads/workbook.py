@@ -112,7 +112,7 @@ def import_strict(extracts: Sequence[Extract], workbook: Workbook, allow_overlap
     outcomes = []
     for file_no, extract in enumerate(extracts):
         months = {month: rows for number, month, rows in file_months if number == file_no}
-        outcomes.append(_judge_import(extract, months, sheet, allow_overlap))
+        outcomes.append(_vet_import(extract, months, sheet, allow_overlap))
         if outcomes[-1].status == APPENDED:
             sheet.update(months)
 
@@ -126,7 +126,7 @@ def import_strict(extracts: Sequence[Extract], workbook: Workbook, allow_overlap
     return literal_frame(spark, map(asdict, outcomes), _IMPORT_OUTCOME)
 
 
-def _judge_import(
+def _vet_import(
     extract: Extract, months: Mapping[int | None, int], sheet: Mapping[int, int], allow_overlap: bool
 ) -> ImportOutcome:
     """``months`` counts the file's good records by month, and its bad ones under ``None``."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.text import fold_case_and_accents
-from salesloom.operators.frames import conform
+from salesloom.operators.frames import typed_columns
 from salesloom.operators.joins import flag_known
 from salesloom.schemas import TEXT, TableSpec
 
@@ -42,7 +42,7 @@ def count_violations(
     def comparable(name: str) -> Column:
         return fold_case_and_accents(name) if loose_text and name in text_columns else F.col(name)
 
-    typed = conform(rows, spec)
+    typed = rows.withColumns(typed_columns(rows, spec))
     broken = {
         NOT_NULL: any_null(column.name for column in spec.fields if column.required),
         LENGTH: _any(F.length(column.name) > column.max_length for column in spec.fields if column.max_length),

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,10 +39,14 @@ def standardise_columns(sheet: DataFrame) -> DataFrame:
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Project to a table's columns, order and types. Absent columns take their default."""
+    """Project to a table's columns, order and types."""
+    return rows.select([value.alias(name) for name, value in typed_columns(rows, spec).items()])
+
+
+def typed_columns(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
+    """The value of each of a table's columns. One that ``rows`` lack takes its default."""
     given = set(rows.columns)
     missing = [f.name for f in spec.fields if f.name not in given and f.required and f.default is None]
     if missing:
         raise ValueError(f"{spec.name} needs the columns {', '.join(missing)}")
-    values = [F.col(f.name) if f.name in given else F.lit(f.default) for f in spec.fields]
-    return rows.select([value.cast(f.type).alias(f.name) for value, f in zip(values, spec.fields)])
+    return {f.name: (F.col(f.name) if f.name in given else F.lit(f.default)).cast(f.type) for f in spec.fields}

@@ -44,8 +44,9 @@ def lookup(rows: DataFrame, master: DataFrame, key: str, how: str = "inner") ->
 
     A master that passes the size check is broadcast, so ``rows`` are not shuffled at all. A larger one is
     copied, and each row picks a copy by a hash of its content. That spreads a hot key over many tasks, also
-    in streams, and sends a recomputed row to the same place. The hash reads every column, so select the
-    ones you need first. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    in streams, and sends a recomputed row to the same place. The hash reads every column, so first select
+    the ones you need, and one that tells rows apart if there is one. Exact copies are left to Spark's
+    adaptive skew join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_in_memory(master):
         return rows.join(F.broadcast(master), key, how)

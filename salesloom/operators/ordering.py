@@ -24,8 +24,8 @@ def flag_first(rows: DataFrame, key: str, position: str, within: Sequence[str] =
 
 
 def flag_positions(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Add ``is_first``: is the row's position among ``firsts``?"""
-    flagged = rows.join(firsts.withColumn("is_first", F.lit(True)), firsts.columns, "left")
+    """Add ``is_first``: is the row's position among ``firsts``? Nearly all are, so they are never broadcast."""
+    flagged = rows.join(firsts.withColumn("is_first", F.lit(True)).hint("merge"), firsts.columns, "left")
     return flagged.withColumn("is_first", F.col("is_first").isNotNull())
 
 

@@ -62,7 +62,7 @@ def audit_keys(plan: DataFrame) -> DataFrame:
     )
 
 
-def judge_versions(plan: DataFrame, register: DataFrame, model: SalesModel) -> DataFrame:
+def vet_versions(plan: DataFrame, register: DataFrame, model: SalesModel) -> DataFrame:
     """One row per version with its ``status``: unregistered, bad rows, repeated keys, or else loaded."""
     keys = plan.groupBy("version_name", *PLAN_CELL).agg(
         F.count("*").alias("copies"), F.count_if(any_null(PLAN_COLUMNS)).alias("incomplete")
@@ -81,8 +81,8 @@ def judge_versions(plan: DataFrame, register: DataFrame, model: SalesModel) -> D
         .when(F.col("surplus_rows") > 0, "repeated keys")
         .otherwise(LOADED)
     )
-    judged = flag_known(versions, "version_name", register.select("version_name"), "registered")
-    return judged.select("version_name", status.alias("status"), *versions.columns[1:])
+    checked = flag_known(versions, "version_name", register.select("version_name"), "registered")
+    return checked.select("version_name", status.alias("status"), *versions.columns[1:])
 
 
 def load_versions(plan: DataFrame, register: DataFrame, model: SalesModel, warehouse: Warehouse) -> DataFrame:
@@ -92,7 +92,7 @@ def load_versions(plan: DataFrame, register: DataFrame, model: SalesModel, wareh
     Returns each verdict with what is now stored under that version.
     """
     with warehouse.log.job("load_plan_versions") as run:
-        verdicts = materialise(judge_versions(plan, register, model))
+        verdicts = materialise(vet_versions(plan, register, model))
         is_sound = F.col("status") == LOADED
         sound = verdicts.where(is_sound).select("version_name")
         warehouse.fact_plan.replace_partitions(lookup(plan, sound, "version_name", "left_semi"))

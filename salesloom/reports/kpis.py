@@ -109,7 +109,7 @@ def average_selling_price(model: SalesModel) -> DataFrame:
 
 def gross_to_net(model: SalesModel) -> DataFrame:
     """The part of gross sales given away in discounts and rebates, by quarter, brand and channel."""
-    lines = model.sales.select("month_key", "sku_code", "customer_code", *LINE_AMOUNTS)
+    lines = model.sales.select("transaction_id", "month_key", "sku_code", "customer_code", *LINE_AMOUNTS)
     lines = attach(lines, model.customers, "customer_code", "channel")
     lines = attach(lines, model.products, "sku_code", "brand_name")
     lines = attach_calendar(lines, model.calendar, "year", "quarter")
@@ -175,7 +175,7 @@ def active_customers(model: SalesModel) -> DataFrame:
     """
     keys = ["year", "quarter", "brand_name"]
     purchases = model.sales.where(F.col("units") > 0)
-    lines = purchases.select("month_key", "sku_code", F.xxhash64("customer_code").alias("account"))
+    lines = purchases.select("transaction_id", "month_key", "sku_code", F.xxhash64("customer_code").alias("account"))
     lines = attach(lines, model.products, "sku_code", "brand_name")
     sketches = (
         attach_calendar(lines, model.calendar, "year", "quarter")

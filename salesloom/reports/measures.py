@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.money import ratio, relative_change, total
+from salesloom.functions.text import is_budget_name
 from salesloom.model import SalesModel
 from salesloom.operators.calendar import for_each_period, list_months
 from salesloom.operators.frames import stack, sum_by
@@ -19,6 +20,7 @@ from salesloom.operators.joins import join_nulls_equal
 from salesloom.reports.slicing import ATTRIBUTES, CALENDAR, CUSTOMER, PRODUCT, Filters, Slice, among, apply_filters
 
 NET_SALES = "net_sales_eur"
+# All versions named as budgets, so two budgets for one year add up.
 BUDGET = "budget_eur"
 # The budget of only those months in which the cell has sales, so that open months don't read as a miss.
 MATCHED_BUDGET = "matched_budget_eur"
@@ -75,11 +77,6 @@ class _Fact:
     ignores: Sequence[Sequence[str]] = ()
 
 
-def budget_rows(plan: DataFrame) -> DataFrame:
-    """Every version whose name starts with "budget", in any case. Two budgets for one year add up."""
-    return plan.where(F.lower("version_name").startswith("budget"))
-
-
 def totals_over(optional: Grouping, always: Grouping = ()) -> list[Grouping]:
     """The groupings that leave out one or more of the ``optional`` attributes."""
     return [(*always, *kept) for size in reversed(range(len(optional))) for kept in combinations(optional, size)]
@@ -155,7 +152,7 @@ def _facts(selection: Slice, sums: Sequence[str], forecasts: Mapping[str, str])
     if figures := among(SALES_SUMS, wanted):
         yield _Fact(selection.sales(figures), figures)
     if figures := among(BUDGET_SUMS, wanted):
-        budget = selection.plan(budget_rows(model.budgets), {name: BUDGET_SUMS[name] for name in figures})
+        budget = selection.plan(model.budgets.where(is_budget_name()), {name: BUDGET_SUMS[name] for name in figures})
         yield _Fact(budget, figures, [CUSTOMER])
     for name in among(forecasts, wanted):
         version = model.forecasts.where(F.col("version_name") == forecasts[name])

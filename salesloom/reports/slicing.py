@@ -55,10 +55,10 @@ def brands_of(products: DataFrame) -> DataFrame:
 
 
 class Slice:
-    """A model's facts under product and customer side ``filters``, carrying the attributes in ``by``.
+    """A model's facts under ``filters``, carrying the attributes in ``by``.
 
-    Rows whose SKU, brand, customer or territory is not in its master are left out. ``months``, if given,
-    is pushed into the scans.
+    Rows whose SKU, brand, customer or territory is not in its master are left out. Calendar filters
+    come in as a list of ``months``, which is pushed into the scans.
     """
 
     def __init__(
@@ -76,13 +76,9 @@ class Slice:
         lines = self._in_months(self.model.sales).withColumns(
             {"line_count": F.lit(1), "net_sales_eur": net_sales()}
         )
-        narrow = lines.select("month_key", "sku_code", "customer_code", *carried)
-        rows = lookup(narrow, self._customers, "customer_code")
-        if not fits_in_memory(self._products):
-            # A shuffle is coming, so it had better move cells than lines.
-            cell = dict.fromkeys(["month_key", "sku_code", "territory_code", *among(self.by, CUSTOMER)])
-            rows = sum_by(rows, cell, carried)
-        rows = self._with_product_and_territory(rows)
+        narrow = lines.select("transaction_id", "month_key", "sku_code", "customer_code", *carried)
+        placed = lookup(narrow, self._customers, "customer_code")
+        rows = self._with_masters(placed, self._products, "sku_code", carried, among(self.by, CUSTOMER))
         if with_margin:
             rows = rows.withColumn("gross_margin_eur", F.col("net_sales_eur") - cost_of_goods())
         return rows
@@ -91,11 +87,10 @@ class Slice:
         """Plan rows with the given figures, each a new name for one of their columns."""
         planned = (F.col(column).alias(name) for name, column in figures.items())
         cells = self._in_months(rows).select("month_key", "sku_code", "territory_code", *planned)
-        return self._with_product_and_territory(cells)
+        return self._with_masters(cells, self._products, "sku_code", list(figures))
 
     def market(self, figures: Sequence[str]) -> DataFrame:
-        cells = self._in_months(self.model.market).select("month_key", "brand_name", "territory_code", *figures)
-        return lookup(lookup(cells, self._brands, "brand_name"), self._territories, "territory_code")
+        return self._with_masters(self._in_months(self.model.market), self._brands, "brand_name", figures)
 
     def members(self, dimension: Sequence[str], grouping: Sequence[str]) -> tuple[DataFrame, list[str]]:
         """The selected members of the product or customer dimension at a grouping's grain.
@@ -129,8 +124,14 @@ class Slice:
         columns = dict.fromkeys([*always, *among(self.by, attributes)])
         return apply_filters(rows, self.filters, attributes).select(*columns)
 
-    def _with_product_and_territory(self, rows: DataFrame) -> DataFrame:
-        return lookup(lookup(rows, self._products, "sku_code"), self._territories, "territory_code")
+    def _with_masters(
+        self, rows: DataFrame, items: DataFrame, item_key: str, figures: Sequence[str], kept: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join the products or brands in ``items``, and the territories."""
+        cell = ["month_key", item_key, "territory_code", *kept]
+        # If a shuffle is coming, it had better move cells than lines.
+        rows = rows.select(*cell, *figures) if fits_in_memory(items) else sum_by(rows, cell, figures)
+        return lookup(lookup(rows, items, item_key), self._territories, "territory_code")
 
     def _in_months(self, rows: DataFrame) -> DataFrame:
         return rows if self.months is None else rows.where(F.col("month_key").isin(list(self.months)))

@@ -41,8 +41,8 @@ def sales_enriched(model: SalesModel) -> DataFrame:
 
 
 def net_lines(sales: DataFrame, *columns: str) -> DataFrame:
-    """Invoice lines cut down to the given columns, units and net sales."""
-    return sales.select(*columns, "units", net_sales().alias("net_sales_eur"))
+    """Invoice lines cut down to their id, the given columns, units and net sales."""
+    return sales.select("transaction_id", *columns, "units", net_sales().alias("net_sales_eur"))
 
 
 def line_totals() -> list[Column]:

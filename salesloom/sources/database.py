@@ -5,14 +5,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from salesloom.schemas import TEXT
+from salesloom import schemas
+from salesloom.functions.text import is_budget_name
+from salesloom.operators.frames import conform, standardise_columns
 
 SETTINGS_PREFIX = "spark.salesloom.jdbc"
 PASSWORD_VARIABLE = "SALESLOOM_DB_PASSWORD"
 
-_TEXT_COLUMN = "VARCHAR(255)"
+_CODE_TYPE = "VARCHAR(255)"
 
 
 @dataclass(frozen=True)
@@ -56,13 +58,14 @@ class Database:
         ranges = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
         return reader.options(**ranges).load()
 
+    def create(self, table: str, like: DataFrame) -> None:
+        """Create a missing table for rows whose only text is codes, in columns that can be compared and indexed."""
+        codes = ", ".join(f"{column.name} {_CODE_TYPE}" for column in like.schema if column.dataType == schemas.TEXT)
+        self._writer(like.limit(0), table).option("createTableColumnTypes", codes).mode("append").save()
+
     def write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
-        """Insert in batches, creating the table with the rows' types if it is missing."""
-        writer = rows.write.format("jdbc").options(**self._options(table), batchsize=self.batch_rows)
-        texts = [f"{column.name} {_TEXT_COLUMN}" for column in rows.schema if column.dataType == TEXT]
-        if texts:
-            writer = writer.option("createTableColumnTypes", ", ".join(texts))
-        writer.mode(mode).save()
+        """Insert in batches. A missing table gets the database's default types."""
+        self._writer(rows, table).mode(mode).save()
 
     def count(self, table: str) -> int:
         return int(self._first_row(f"SELECT COUNT(*) FROM {table}")[0])
@@ -79,6 +82,9 @@ class Database:
         with self._connection() as connection:
             return connection.createStatement().executeLargeUpdate(statement)
 
+    def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
+        return rows.write.format("jdbc").options(**self._options(table), batchsize=self.batch_rows)
+
     def _first_row(self, query: str) -> list[str | None]:
         with self._connection() as connection:
             result = connection.createStatement().executeQuery(query)
@@ -101,3 +107,25 @@ class Database:
             "numPartitions": self.connections,
         }
         return {name: value for name, value in options.items() if value is not None}
+
+
+class DatabaseModel:
+    """A warehouse kept in a SQL database under the same table names, as a ``SalesModel``.
+
+    Reports can run on it as it is, and ``loads.history.migrate`` moves it to Parquet.
+    """
+
+    def __init__(self, database: Database):
+        def table(spec: schemas.TableSpec, split_by: str | None = None) -> DataFrame:
+            return conform(standardise_columns(database.read(spec.name, split_by)), spec)
+
+        self.calendar = table(schemas.DIM_CALENDAR)
+        self.products = table(schemas.DIM_PRODUCT).join(table(schemas.DIM_BRAND), "brand_name", "left")
+        self.customers = table(schemas.DIM_CUSTOMER)
+        self.territories = table(schemas.DIM_TERRITORY)
+        self.versions = table(schemas.DIM_VERSION)
+        self.sales = table(schemas.FACT_SALES, split_by="invoice_date")
+        self.market = table(schemas.FACT_MARKET, split_by="month_key")
+        plan = standardise_columns(database.read(schemas.FACT_PLAN.name, split_by="month_key"))
+        self.budgets = plan.where(is_budget_name())
+        self.forecasts = plan.where(~is_budget_name())

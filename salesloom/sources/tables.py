@@ -69,6 +69,10 @@ class Table:
             return self._no_rows()
         return self.spark.read.schema(self.spec.schema).parquet(self.path).select(self.spec.columns)
 
+    def publish(self) -> None:
+        """Offer the rows stored now to ``spark.sql``, under the table's name."""
+        self.read().createOrReplaceTempView(self.spec.name)
+
     def append(self, rows: DataFrame) -> None:
         # Hadoop commits every finished task it finds under the attempt's number, which is 0 for all Spark
         # jobs. With a number of its own, this append can't adopt the output of one that crashed.

@@ -56,11 +56,6 @@ class Warehouse:
         for table in self.tables.values():
             table.create()
 
-    def publish_tables(self) -> None:
-        """Offer the tables to ``spark.sql`` under their names, as stored now."""
-        for name, table in self.tables.items():
-            table.read().createOrReplaceTempView(name)
-
     @property
     def sales(self) -> DataFrame:
         return self.fact_sales.read()

@@ -1,5 +1,9 @@
 from salesloom.cli import main
-from tests.tables import HEADER
+from salesloom.loads.workbook import export_sheets
+from salesloom.sources.csv_files import write_csv
+from salesloom.sources.run_log import RunLog
+from salesloom.sources.warehouse import Warehouse
+from tests.tables import HEADER, sale
 from tests.test_history import SHEETS
 
 
@@ -25,6 +29,16 @@ def test_from_migration_to_report(spark, dataset, tmp_path, capsys):
     assert dict(spark.read.parquet(output).select("region", "net_sales_eur").collect()) == {"North": 100, None: 100}
 
 
+def test_history_can_come_from_csv_or_from_stored_sales(spark, dataset, tmp_path):
+    data = dataset(**SHEETS, stored_sales=[sale("S1", "2026-01-10", "KA", "CN", 1, 10)])
+    exports, versions, first, second = (str(tmp_path / name) for name in ("exports", "versions", "first", "second"))
+    export_sheets(data, exports, RunLog(spark, exports))
+    write_csv(data.versions, versions)
+    assert main(["load-history", first, exports, "--csv", versions]) == 0
+    assert main(["migrate", second, "--tables", data.folder]) == 0
+    assert [Warehouse.open(spark, root).sales.count() for root in (first, second)] == [4, 1]
+
+
 def test_a_named_query_is_shown(dataset, capsys):
     assert main(["query", dataset().folder, "build_dim_brand"]) == 0
     assert "Alpha" in capsys.readouterr().out

@@ -2,7 +2,9 @@ import pytest
 
 from salesloom.loads import history
 from salesloom.reports import pages
-from salesloom.sandbox import new_warehouse
+from salesloom.sandbox import new_database, new_warehouse
+from salesloom.sources.database import DatabaseModel
+from salesloom.sources.dataset import Dataset
 from tests.compare import assert_same_rows
 from tests.tables import MASTERS, product
 from tests.test_cleaning import SHEET
@@ -29,7 +31,7 @@ def test_history_loads_once_and_is_ready_for_reports(spark, dataset):
     assert load(sheets, warehouse) == first
 
     assert "therapeutic_area" not in warehouse.dim_product.read().columns
-    assert spark.table("etl_log").isEmpty()
+    assert (spark.table("etl_log").count(), spark.table("quarantine_sales").count()) == (0, 5)
     areas = spark.sql("SELECT therapeutic_area, sum(net_sales_eur) FROM v_sales_enriched GROUP BY ALL")
     assert areas.collect() == [("Pain", 180)]
     versions = spark.sql("SELECT version_name, sum(net_sales_eur) FROM v_bva GROUP BY ALL")
@@ -40,6 +42,19 @@ def test_history_loads_once_and_is_ready_for_reports(spark, dataset):
     )
 
 
+def test_a_sql_warehouse_gives_the_same_report_before_and_after_its_migration(spark, sample_dir):
+    data, database, warehouse = Dataset(spark, sample_dir), new_database(spark), new_warehouse(spark)
+    data.budgets = data.budgets.join(data.versions, "version_name", "left_semi")
+    facts = {"fact_sales": data.sales, "fact_plan": data.budgets.union(data.forecasts), "fact_market": data.market}
+    for name, rows in {**history.dimension_rows(data), **facts}.items():
+        database.write(rows.toDF(*(column.upper() for column in rows.columns)), name)
+
+    old = DatabaseModel(database)
+    assert set(history.migrate(old, warehouse).values()) == {"OK"}
+    for model in (old, warehouse):
+        assert_same_rows(pages.region_performance(model).collect(), pages.region_performance(data).collect())
+
+
 @pytest.mark.parametrize(
     ("sheet", "bad_row", "failing_table"),
     [
