@@ -100,8 +100,9 @@ class Slice:
         if dimension == PRODUCT:
             rows, inherited = self._products, among(grouping, BRAND)
         else:
-            rows = lookup(self._customers, self._territories, "territory_code")
-            inherited = among(grouping, TERRITORY)
+            rows, inherited = self._customers, among(grouping, TERRITORY)
+            if inherited or among(self.filters, TERRITORY):
+                rows = lookup(rows, self._territories, "territory_code")
         return rows.select(*inherited, *among(grouping, dimension)).distinct(), inherited
 
     @cached_property

@@ -47,13 +47,15 @@ def _masters(rng: random.Random) -> dict[str, list[tuple]]:
         return code, *names, form, *dates, *prices, rng.choice(["Active", "Active", "active", None])
 
     def customer(code: str) -> tuple:
-        territory = "T9" if code == "C5" else rng.choice(TERRITORIES)
-        return code, " Shop\n", rng.choice(["Hospital", "Tender", "Retail"]), territory, rng.choice([None, "", "#1"])
+        channel = rng.choice(["Hospital", "Tender", "Retail"])
+        return code, " Shop\n", channel, rng.choice(TERRITORIES), rng.choice([None, "", "#1"])
 
+    # Each is alone in its channel: one has an unknown territory, and the other never buys.
+    loners = [("C5", "Lost", "Export", "T9", None), ("C6", "Idle", "Online", "T4", None)]
     return {
         "calendar_months": [calendar_month(month, flag(month)) for month in MONTHS],
         "product_master": [product(code) for code in [*SKUS, "k1", "K6 ", "K7"]],
-        "customer_master": [*map(customer, ["C1", "C2", "C3", "C4", "C5", "c2"]), ("C6", "Idle", "Online", "T4", None)],
+        "customer_master": [*map(customer, ["C1", "C2", "C3", "C4", "c2"]), *loners],
         "territory_master": [
             ("T1", "One", "North", "Norland", "Rep", None),
             ("T2", "Two", "North", "Sudland", None, None),
@@ -139,6 +141,10 @@ def _extracts(rng: random.Random, stored: list[tuple]) -> dict[str, list[tuple]]
         count = 0 if name == names[-1] else 25
         faulty = index > 0 and rng.random() < 0.4
         lines += [(name, _extract_line(rng, columns, months, stored, faulty)) for _ in range(count)]
+    for number in range(3):
+        # Well-formed files beyond the sheet's dates, which only each other can keep out of a strict import.
+        files.append((f"tidy {number}.csv", start + timedelta(days=rng.randrange(4)), HEADER))
+        lines += [(f"tidy {number}.csv", f"T{n},2028-0{rng.randint(1, 6)}-01,K1,C1,1,1,0,0") for n in range(2)]
     rng.shuffle(lines)
     return {"extract_files": files, "extract_lines": [(7 * n - 20, *line) for n, line in enumerate(lines)]}
 

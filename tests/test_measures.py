@@ -97,6 +97,7 @@ def test_monthly_totals_start_at_the_first_month(model):
 
 SELECTIONS = [
     ([], {}, []),
+    (["brand_name", "channel"], {"sku_code": ["K2"]}, [["channel"]]),
     (["quarter"], {"is_closed": ["Y"], "channel": ["Hospital", "Retail"]}, [[]]),
     (["brand_name", "sku_name"], {"year": [2026], "country": ["Sudland"]}, [["sku_name"], ["brand_name"]]),
     (["year", "sales_rep", "city"], {"status": ["Active", None]}, [["year", "sales_rep"], ["city"]]),
@@ -112,8 +113,7 @@ def test_any_selection_equals_evaluating_cell_by_cell(spark, awkward_dir, by, fi
         (level, *map(cell.get, by), *values)
         for level, grouping in enumerate([by, *totals])
         for cell in slow.cells(grouping)
-        if any(value is not None for value in slow.measures(cell))
-        for values in [slow.measures(cell)]
+        if (values := slow.measures(cell)) != (None,) * len(REPORT_MEASURES)
     ]
     assert expected
     assert_same_rows(evaluate(model, REPORT_MEASURES, by, filters, totals, with_level=True).collect(), expected)
@@ -131,12 +131,13 @@ class CellByCell:
         self.budgets = [row for row in rows(model.budgets) if (row["version_name"] or "").lower()[:6] == "budget"]
         self.calendar, self.territories = rows(model.calendar), rows(model.territories)
         self.customers = rows(model.customers.join(model.territories, "territory_code"))
+        self.all_customers = rows(model.customers)
         self.brands = rows(slicing.brands_of(model.products))
 
     def cells(self, grouping: list[str]) -> list[dict]:
         choices = [
             {tuple((name, row[name]) for name in grouping if name in row) for row in self._chosen(members, {})}
-            for members in (self.calendar, self.products, self._places(grouping))
+            for members in (self.calendar, self._items(grouping), self._places(grouping))
         ]
         return [dict(sum(parts, ())) for parts in product(*choices)]
 
@@ -172,8 +173,13 @@ class CellByCell:
         variance = _ratio(net - matched, matched) if matched else None
         return net, units, margin, market, budget, _ratio(margin, net), _ratio(net, market), ytd, variance
 
+    def _items(self, grouping: list[str]) -> list[dict]:
+        return self.products if slicing.among(grouping, slicing.PRODUCT) else self.products + self.brands
+
     def _places(self, grouping: list[str]) -> list[dict]:
-        return self.customers if slicing.among(grouping, slicing.CUSTOMER) else self.territories
+        if not slicing.among(grouping, slicing.CUSTOMER):
+            return self.territories
+        return self.customers if slicing.among([*grouping, *self.filters], slicing.TERRITORY) else self.all_customers
 
     def _chosen(self, members: list[dict], cell: dict) -> list[dict]:
         wanted = [*self.filters.items(), *((name, [value]) for name, value in cell.items())]
