@@ -12,9 +12,13 @@ _ISO_DATE = r"^(?!0000)\d{4}-\d\d-\d\d\z"
 _NAMED_MONTH_DATE = r"^\d\d-[A-Za-z]{3}-(?!0000)\d{4}\z"
 _DECIMAL = r"^-?(\d++\.?\d*+|\.\d++)\z"
 _WHOLE_NUMBER = r"^-?(\d++(\.0*+)?|\.0++)\z"
-_FIELD_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
+_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_FIELD_AFTER_COMMA = rf",({_QUOTED_FIELD}(?=,|\z)|[^,]*)"
 _QUOTED = r'(?s)^"(.*)"\z'
 
+# Spark's CSV parser fails the whole job on a line with more fields than this, even if they are unused.
+_MAX_FIELDS = 20480
+
 
 def parse_date(text: Column) -> Column:
     """A real day written like ``2026-09-01`` or ``01-Sep-2026``."""
@@ -33,6 +37,14 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast(AMOUNT))
 
 
+def split_record(line: Column, width: int) -> Column:
+    """The first ``width`` fields of a line, as a struct of text. Empty and missing fields are null."""
+    declared = ", ".join(f"field_{position} string" for position in range(width))
+    without_extras = F.regexp_replace(line, rf"(?s)^((?:(?:{_QUOTED_FIELD})?+[^,]*+,){{{width}}}).*", "$1")
+    safe = F.when(F.octet_length(line) < _MAX_FIELDS, line).otherwise(without_extras)
+    return F.from_csv(safe, declared, {"escape": '"'})
+
+
 def header_names(header: str) -> Column:
     """The names in a header line of any width, without a byte-order mark or enclosing quotes."""
     line = F.regexp_replace(header, "^\ufeff|\r\\z", "")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from salesloom.concurrency import run_together
 from salesloom.loads import actuals, audit, history, month_end, monthly, publish, report_model, workbook
 from salesloom.operators.frames import stack
-from salesloom.plans.versions import from_sheet, version_rows
 from salesloom.quality import profiling, reconciliation
 from salesloom.sandbox import clone_warehouse, new_database, new_inbox, new_warehouse, new_workbook
 from salesloom.schemas import LINE_COLUMNS, LINE_VALUES
@@ -24,7 +23,7 @@ from salesloom.sources.database import Database
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import RunLog
-from salesloom.sources.warehouse import BUDGET_SHEET, FORECAST_SHEET, Warehouse
+from salesloom.sources.warehouse import Warehouse
 
 SEPTEMBER = month_end.MonthEnd(202609, "erp_sales_202609.csv", old_forecast="FC 2026-Q2", new_forecast="FC 2026-Q3")
 
@@ -135,10 +134,7 @@ def merge_actuals_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run September's whole cycle and return the year's outlook by brand and region."""
-    data = Dataset(spark, data_dir)
-    forecast = version_rows(data.forecasts, SEPTEMBER.old_forecast)
-    plan = stack([from_sheet(data.budgets, BUDGET_SHEET), from_sheet(forecast, FORECAST_SHEET)])
-    inbox, warehouse = _before_september(data, plan)
+    inbox, warehouse = _before_september(Dataset(spark, data_dir))
     return month_end.close_month(SEPTEMBER, inbox, warehouse, strict=False)
 
 
@@ -190,15 +186,15 @@ def publish_sales_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.published_months(database)
 
 
-def _before_september(data: Dataset, plan: DataFrame | None = None) -> tuple[Inbox, Warehouse]:
+def _before_september(data: Dataset) -> tuple[Inbox, Warehouse]:
     september = data.extract_files.where(F.col("source_file") == SEPTEMBER.extract)
-    return run_together(data.spark, partial(new_inbox, data, september), partial(clone_warehouse, data, plan))
+    return new_inbox(data, september), clone_warehouse(data, only_forecast=SEPTEMBER.old_forecast)
 
 
 def _after_backlog(spark: SparkSession, data_dir: str) -> Warehouse:
     data = Dataset(spark, data_dir)
-    inbox, warehouse = run_together(spark, partial(new_inbox, data), partial(clone_warehouse, data))
-    monthly.load_backlog(inbox, warehouse)
+    warehouse = clone_warehouse(data)
+    monthly.load_backlog(new_inbox(data), warehouse)
     return warehouse
 
 

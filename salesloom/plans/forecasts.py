@@ -74,8 +74,10 @@ def roll_forecasts(warehouse: Warehouse, start_version: str, first_month: int, l
 
     After a stop, work goes on from the last registered version. Freezing one more month of the previous
     version gives the same rows as freezing all those months at once, so the missing versions are written
-    by one job that sums the sales once.
+    by one job that sums the sales once. A start version without rows gives no versions.
     """
+    if version_rows(warehouse.forecasts, start_version).isEmpty():
+        return []
     closed = warehouse.calendar.where(is_closed() & F.col("month_key").between(first_month, last_month))
     cutoffs = {f"FC {month}": month for month in list_months(closed)}
     registered = version_rows(warehouse.versions, *cutoffs).select("version_name")

@@ -12,7 +12,7 @@ from salesloom.sandbox import clone_warehouse, new_warehouse
 from salesloom.schemas import PLAN_COLUMNS, TOTAL
 from salesloom.scratch import work_folder
 from salesloom.sources.dataset import Dataset
-from salesloom.sources.warehouse import FORECAST_SHEET, SNAPSHOT, Warehouse
+from salesloom.sources.warehouse import SNAPSHOT
 
 # The year's rolling forecasts: two that were typed, and the one to make next.
 FIRST_FORECAST = "FC 2026-Q1"
@@ -40,7 +40,7 @@ def load_plan_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_forecast_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freeze the closed months into the next forecast version and return its stored rows, if it was made."""
     data = Dataset(spark, data_dir)
-    warehouse = _planning_warehouse(data, data.forecasts)
+    warehouse = clone_warehouse(data)
     with suppress(Refused):
         forecasts.snapshot_forecast(warehouse, NEXT_FORECAST, LATEST_FORECAST)
     made = warehouse.forecasts.where(F.col("source_sheet") == SNAPSHOT).select(*PLAN_COLUMNS)
@@ -49,8 +49,7 @@ def snapshot_forecast_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_forecast_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a forecast version for each month closed since the first quarter, and trace the outlook per SKU."""
-    data = Dataset(spark, data_dir)
-    warehouse = _planning_warehouse(data, versions.version_rows(data.forecasts, FIRST_FORECAST))
+    warehouse = clone_warehouse(Dataset(spark, data_dir), only_forecast=FIRST_FORECAST)
     rolled = forecasts.roll_forecasts(warehouse, FIRST_FORECAST, first_month=202604, last_month=202612)
     return forecasts.outlook_trail(warehouse, FIRST_FORECAST, rolled)
 
@@ -98,7 +97,3 @@ def fit_loe_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_sales_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statistical forecast per brand, learnt through February 2026 and tested on the next six months."""
     return baseline.backtest(Dataset(spark, data_dir), month_keys(202401, 202602), month_keys(202603, 202608))
-
-
-def _planning_warehouse(data: Dataset, forecast_rows: DataFrame) -> Warehouse:
-    return clone_warehouse(data, versions.from_sheet(forecast_rows, FORECAST_SHEET))

@@ -107,18 +107,20 @@ def evaluate(
     levels = dict(enumerate([by, *totals]))
     axes = [name for name in by if name not in CALENDAR]
     sums = list(dict.fromkeys(part for name in measures for part in _operands(name)))
-    periods = _periods(model.calendar, filters, among(by, CALENDAR), levels, NET_SALES_YTD in sums)
+    with_ytd = NET_SALES_YTD in sums
+    periods = _periods(model.calendar, filters, among(by, CALENDAR), levels, with_ytd)
     months = periods.select(F.col(_MONTH).alias("month_key"))
     selection = Slice(model, by, filters, list_months(months) if among(filters, CALENDAR) else None)
 
     facts = list(_facts(selection, sums, forecasts))
-    monthly = stack(_by_month(fact, selection, axes, levels, NET_SALES_YTD in sums) for fact in facts)
-    if MATCHED_BUDGET in sums:
+    monthly = stack(_by_month(fact, selection, axes, levels, with_ytd) for fact in facts)
+    if MATCHED_BUDGET in sums or (with_ytd and totals):
         monthly = sum_by(monthly, [LEVEL, *axes, _MONTH], [name for fact in facts for name in fact.figures])
+    if with_ytd:
+        # A cell has one row per month and fact. Gathering these now saves shuffling their many copies later.
+        monthly = monthly.repartition(LEVEL, *axes)
 
     in_periods = monthly.join(F.broadcast(periods), [LEVEL, _MONTH])
-    if NET_SALES_YTD in sums:
-        in_periods = in_periods.where(F.col(_IN_PERIOD) | F.col(NET_SALES).isNotNull())
     cells = in_periods.groupBy(LEVEL, *by).agg(*(_sum_over_period(name).alias(name) for name in sums))
     result = cells.select(*([LEVEL] if with_level else []), *by, *map(_measure, measures))
     return result if keep_blank else result.dropna(how="all", subset=list(measures))

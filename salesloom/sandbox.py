@@ -8,59 +8,67 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesloom.loads.history import dimension_rows
 from salesloom.loads.workbook import Workbook
 from salesloom.operators.frames import conform
+from salesloom.plans.versions import stack_plans
 from salesloom.reports.slicing import brands_of
-from salesloom.schemas import TableSpec
+from salesloom.schemas import DIMENSIONS, FACTS, TableSpec
 from salesloom.scratch import is_single_process, work_folder
 from salesloom.sources.database import SETTINGS_PREFIX, Database
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.tables import Table
-from salesloom.sources.warehouse import Warehouse
+from salesloom.sources.warehouse import BUDGET_SHEET, Warehouse
 
 
 class _ClonedTable(Table):
-    """A table that starts out with rows kept elsewhere. They are read in place until the table is replaced."""
+    """A table that starts out with rows kept elsewhere. They are read in place until they are replaced."""
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec, origin: DataFrame):
         super().__init__(spark, root, spec)
         self._origin = origin
 
     def read(self) -> DataFrame:
-        if self._folder.switches:
-            return super().read()
         origin = conform(self._origin, self.spec)
         return origin.union(super().read()) if self.is_written() else origin
 
+    def replace(self, rows: DataFrame) -> None:
+        super().replace(rows)
+        self._origin = self._no_rows()
+
     def replace_partitions(self, rows: DataFrame) -> None:
-        raise NotImplementedError("a clone can be appended to or replaced whole")
+        super().replace_partitions(rows)
+        partition = F.col(self.spec.partition_by)
+        self._origin = self._origin.where(partition.isNull() | ~partition.isin(list(self._partitions())))
 
 
 class _ClonedWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str, origins: Mapping[str, DataFrame]):
-        self._origins = origins
+        self._clones = {spec.name: _ClonedTable(spark, root, spec, origins[spec.name]) for spec in DIMENSIONS + FACTS}
         super().__init__(spark, root)
 
     def table(self, spec: TableSpec) -> Table:
-        if spec.name in self._origins:
-            return _ClonedTable(self.spark, self.root, spec, self._origins[spec.name])
-        return super().table(spec)
+        return self._clones.get(spec.name) or super().table(spec)
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
-def clone_warehouse(data: Dataset, plan: DataFrame | None = None) -> Warehouse:
-    """A warehouse that holds the dataset's masters and stored sales without copying them, and ``plan``."""
-    origins = {**dimension_rows(data), "dim_brand": brands_of(data.products), "fact_sales": data.sales}
-    warehouse = _ClonedWarehouse(data.spark, work_folder(data.spark, "warehouse"), origins)
-    if plan is not None:
-        warehouse.fact_plan.append(plan)
-    return warehouse
+def clone_warehouse(data: Dataset, only_forecast: str | None = None) -> Warehouse:
+    """A warehouse that holds the dataset's masters and facts as they are, without copying them.
+
+    With ``only_forecast``, the other forecast versions are left out.
+    """
+    plan = stack_plans(data)
+    if only_forecast is not None:
+        plan = plan.where((F.col("source_sheet") == BUDGET_SHEET) | (F.col("version_name") == only_forecast))
+    facts = {"fact_sales": data.sales, "fact_plan": plan, "fact_market": data.market}
+    origins = {**dimension_rows(data), "dim_brand": brands_of(data.products), **facts}
+    return _ClonedWarehouse(data.spark, work_folder(data.spark, "warehouse"), origins)
 
 
 def new_workbook(spark: SparkSession, sheet: DataFrame | None = None) -> Workbook:

@@ -12,14 +12,13 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from salesloom import storage
 from salesloom.functions.dates import month_key_of
-from salesloom.functions.parsing import header_names, parse_amount, parse_date, parse_units
+from salesloom.functions.parsing import header_names, parse_amount, parse_date, parse_units, split_record
 from salesloom.operators.frames import literal_frame, stack
 from salesloom.operators.ordering import mark_file_order, number_in_file_order
-from salesloom.schemas import LINE_AMOUNTS, LINE_COLUMNS, TEXT
+from salesloom.schemas import LINE_AMOUNTS, LINE_COLUMNS
 from salesloom.scratch import Stage, materialise
 
 # The columns that every extract must have, in their usual order.
@@ -126,13 +125,12 @@ def describe_missing(extract: Extract) -> str:
 def _parse(lines: DataFrame, layouts: Sequence[Sequence[int]]) -> DataFrame:
     """Add the typed columns to ``line_text``, given the positions of the required columns in each file."""
     width = max([len(REQUIRED_COLUMNS), *map(max, layouts)])
-    declared = StructType([StructField(f"field_{position}", TEXT) for position in range(width)])
     line = F.col("line_text")
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     is_record = _per_file([all(layout) for layout in layouts], "boolean") & (F.trim(text) != "")
-    split = lines.withColumns({"is_record": is_record, "record": F.from_csv(text, declared.toDDL(), {"escape": '"'})})
+    split = lines.withColumns({"is_record": is_record, "record": split_record(text, width)})
 
-    fields = F.array(*(f"record.{name}" for name in declared.names))
+    fields = F.array(*(f"record.{name}" for name in split.select("record.*").columns))
     positions = {
         name.lower(): _per_file([layout[index] for layout in layouts], "int")
         for index, name in enumerate(REQUIRED_COLUMNS)

@@ -100,11 +100,14 @@ class Table:
 
     def empty_partitions(self, values: Collection[str]) -> None:
         """Replace the named partitions by no rows, which ``replace_partitions`` has no way to say."""
-        if not values:
-            return
-        for partition in storage.list_folder(self.spark, self.path):
-            if unquote(partition.name.partition("=")[2]) in values:
-                self._no_rows().drop(self.spec.partition_by).write.mode("overwrite").parquet(partition.path)
+        for value, path in self._partitions().items():
+            if value in values:
+                self._no_rows().drop(self.spec.partition_by).write.mode("overwrite").parquet(path)
+
+    def _partitions(self) -> dict[str, str]:
+        """The stored partitions' values, as text, and their folders."""
+        folders = storage.list_folder(self.spark, self.path)
+        return {unquote(folder.name.partition("=")[2]): folder.path for folder in folders}
 
     def _no_rows(self) -> DataFrame:
         return literal_frame(self.spark, [], self.spec.schema)

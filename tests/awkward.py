@@ -18,12 +18,13 @@ TERRITORIES = ["T1", "T2", "T3"]
 BRANDS = ["Alpha", "alpha", "Émber", 'Zeta, "Z"']
 MONTHS = [key for key in month_keys(202501, 202612) if key != 202504]
 VERSIONS = ["Budget 2025", "Budget 2026", "FC 2026-Q1", "FC 2026-Q2"]
+DRAFTS = ["BUDGET draft", "Stretch budget", "Actual", "fc 2026-q2", "budget é/" * 40, "", None]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     stored = [_stored_line(rng, number) for number in range(500)]
-    plan_names = [*VERSIONS, *VERSIONS, "BUDGET draft", "Stretch budget", "Actual", "fc 2026-q2", None]
+    plan_names = [*VERSIONS, *VERSIONS, *DRAFTS]
     return {
         **_masters(rng),
         **_extracts(rng, stored),

@@ -116,6 +116,22 @@ def test_refused_files_change_nothing_but_the_log(inbox, warehouse):
     assert contents(warehouse) == before
 
 
+def test_no_line_however_broken_can_crash_a_load(inbox, warehouse):
+    # Made up for the test: stray bytes, broken quotes, endless fields and dates from other centuries.
+    broken = [
+        b"\xff\xfe\x00,2026-03-01,K\xe9\xe9,\xa0CN\xc3,1,1,0,0",
+        b'Q1,"2026-03-01,KA',
+        b'Q2"x,"a"b,"',
+        b"W" + b"," * 50_000,
+        b"L,2026-03-01," + b"x " * 500_000,
+        b"D1,0001-01-01,KZ,CN," + b"9" * 500 + b"," + b"9" * 500,
+        b"D2,10-Oct-1582,KZ,CN,1,0." + b"0" * 500 + b"1",
+        b"D3,01-Xyz-2026,KA,CN,1,1,0,0",
+    ]
+    Path(inbox.folder, "a.csv").write_bytes(b"\n".join([HEADER.encode(), *broken, b"G,2026-03-01,KA,CN,1,1,0,0"]))
+    assert counts(monthly.load_extract("a.csv", inbox, warehouse)) == ("OK", 9, 1, 0, 8)
+
+
 def test_a_corrected_file_is_waiting_again_and_clears_only_its_own_rejects(inbox, warehouse):
     arrive(inbox, a=["A,2026-03-01,KZ,CN,1,1,0,0"], b=["B,2026-03-01,KZ,CN,1,1,0,0"])
     assert [run.months_closed for run in monthly.load_backlog(inbox, warehouse)] == [[], []]
