@@ -134,7 +134,7 @@ def merge_actuals_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run September's whole cycle and return the year's outlook by brand and region."""
-    inbox, warehouse = _before_september(Dataset(spark, data_dir))
+    inbox, warehouse = _before_september(Dataset(spark, data_dir), free_version=SEPTEMBER.new_forecast)
     return month_end.close_month(SEPTEMBER, inbox, warehouse, strict=False)
 
 
@@ -186,9 +186,9 @@ def publish_sales_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.published_months(database)
 
 
-def _before_september(data: Dataset) -> tuple[Inbox, Warehouse]:
+def _before_september(data: Dataset, free_version: str | None = None) -> tuple[Inbox, Warehouse]:
     september = data.extract_files.where(F.col("source_file") == SEPTEMBER.extract)
-    return new_inbox(data, september), clone_warehouse(data, only_forecast=SEPTEMBER.old_forecast)
+    return new_inbox(data, september), clone_warehouse(data, free_version)
 
 
 def _after_backlog(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -2,8 +2,9 @@
 
     net = brand level x market growth x season of the therapeutic area x share left after loss of exclusivity
 
-One brand's history is too short and noisy to show growth, season or erosion, so these are learnt from all
-brands together. Only the level is the brand's own: its recent sales with the three effects taken out.
+One brand's history is too short and noisy to show growth or season, so these are learnt from all brands
+together, as is erosion until a brand has a curve of its own. The level is the brand's recent sales with the
+three effects taken out.
 """
 
 from collections.abc import Sequence
@@ -27,6 +28,9 @@ SETTLING_MONTHS = 18
 # A month's season is smoothed with its neighbours: offset to weight.
 _SEASON_SMOOTHING = {-1: 1, 0: 2, 1: 1}
 _MIN_SEASON = 0.1
+# A month counts as at most so many times the median of the months within reach, so a one-off isn't learnt.
+_OUTLIER_FACTOR = 3
+_OUTLIER_REACH = 3
 _YEARLY_GROWTH_LIMITS = (0.5, 2.0)
 
 _BRAND_MONTH = ["brand_name", "month_key"]
@@ -54,30 +58,14 @@ def predict(monthly: DataFrame, products: DataFrame, training: Sequence[int], fu
     """
     first, last = min(training), max(training)
     history = monthly.where(F.col("month_key").between(first, last))
-    attributes = products.groupBy("brand_name").agg(
-        F.min("therapeutic_area").alias("area"), F.min(month_key_of("launch_date")).alias("launch_month"), loss_month()
-    )
-    brands = history.groupBy("brand_name").agg(F.min("month_key").alias("first_sale")).join(attributes, "brand_name")
-
-    age = months_from(F.lit(last), F.col("month_key"))
-    timeline = materialise(
-        for_each_period(brands, _months(monthly, [*training, *future]))
-        .where(F.col("month_key") >= F.col("first_sale"))
-        .join(history.select(*_BRAND_MONTH, "net_sales_eur"), _BRAND_MONTH, "left")
-        .withColumns({"age": age, "net": F.coalesce(F.col("net_sales_eur").cast("double"), F.lit(0.0))})
-        .withColumn("month_of_year", month_of_year(F.col("month_key")))
-    )
+    timeline = materialise(_timeline(history, products, [*training, *future], last))
     is_past = F.col("age") <= 0
     is_steady = _undisturbed("launch_month", first, last) & _undisturbed("loss_month", first, last)
     steady = timeline.where(is_past & is_steady)
-    growth = _yearly_growth(steady, len(training))
-    trend = F.pow(growth, F.col("age") / 12)
+    trend = F.pow(_yearly_growth(steady, len(training)), F.col("age") / 12)
 
-    shaped = (
-        timeline.join(_seasons(steady, trend), ["area", "month_of_year"], "left")
-        .withColumn("erosion", _shared_erosion(history, products, _months(monthly, training)))
-        .select("*", "erosion.*")
-    )
+    seasonal = timeline.join(_seasons(steady, trend), ["area", "month_of_year"], "left")
+    shaped = _with_erosion(seasonal, index_to_baseline(history, products, _months(monthly, training)))
     left_after_loss = remaining_share(months_from(F.col("loss_month"), F.col("month_key")))
     shape = trend * F.coalesce("season", F.lit(1.0)) * F.coalesce(left_after_loss, F.lit(1.0))
 
@@ -88,6 +76,24 @@ def predict(monthly: DataFrame, products: DataFrame, training: Sequence[int], fu
     return shaped.withColumn("shape", shape).select(*_BRAND_MONTH, "age", prediction).where(~is_past).drop("age")
 
 
+def _timeline(history: DataFrame, products: DataFrame, months: Sequence[int], last: int) -> DataFrame:
+    """Every brand's ``months`` from its first sale on. ``age`` is 0 in the ``last`` month with known ``net``."""
+    attributes = products.groupBy("brand_name").agg(
+        F.min("therapeutic_area").alias("area"), F.min(month_key_of("launch_date")).alias("launch_month"), loss_month()
+    )
+    brands = history.groupBy("brand_name").agg(F.min("month_key").alias("first_sale")).join(attributes, "brand_name")
+    month = F.col("month_key")
+    sold = F.when(month <= last, F.greatest(F.col("net_sales_eur").cast("double"), F.lit(0.0)))
+    nearby = Window.partitionBy("brand_name").orderBy(month).rowsBetween(-_OUTLIER_REACH, _OUTLIER_REACH)
+    capped = F.when(month <= last, F.least(sold, _OUTLIER_FACTOR * F.percentile(sold, 0.5).over(nearby)))
+    return (
+        for_each_period(brands, _months(history, months))
+        .where(month >= F.col("first_sale"))
+        .join(history.select(*_BRAND_MONTH, "net_sales_eur"), _BRAND_MONTH, "left")
+        .withColumns({"age": months_from(F.lit(last), month), "month_of_year": month_of_year(month), "net": capped})
+    )
+
+
 def _undisturbed(event_month: str, first: int, last: int) -> Column:
     """Whether the event never happens, comes after ``last`` or had settled by ``first``."""
     event = F.col(event_month)
@@ -116,11 +122,14 @@ def _seasons(steady: DataFrame, trend: Column) -> DataFrame:
     return typical.select("area", "month_of_year", season.alias("season"))
 
 
-def _shared_erosion(history: DataFrame, products: DataFrame, months: DataFrame) -> Column:
-    """One erosion curve fitted to all brands together, as a scalar struct; null without enough history."""
-    curves = index_to_baseline(history, products, months).where(F.col("units_index").isNotNull())
-    pooled = curves.groupBy("months_since_loe").agg((F.sum("units") / F.sum("baseline_units")).alias("units_index"))
-    return fit_erosion(pooled, by=[]).select(F.struct("floor_share", "decay_rate")).scalar()
+def _with_erosion(timeline: DataFrame, curves: DataFrame) -> DataFrame:
+    """Add the parameters of each brand's own erosion curve, or else of the median brand's, if there is any."""
+    parameters = F.struct("floor_share", "decay_rate")
+    own = fit_erosion(curves).select("brand_name", parameters.alias("erosion"))
+    median = curves.groupBy("months_since_loe").agg(F.percentile_approx("units_index", 0.5).alias("units_index"))
+    shared = fit_erosion(median, by=[]).select(parameters).scalar()
+    fitted = timeline.join(own, "brand_name", "left").withColumn("erosion", F.coalesce("erosion", shared))
+    return fitted.select("*", "erosion.*")
 
 
 def _months(beside: DataFrame, month_keys: Sequence[int]) -> DataFrame:

@@ -49,7 +49,7 @@ def snapshot_forecast_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_forecast_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a forecast version for each month closed since the first quarter, and trace the outlook per SKU."""
-    warehouse = clone_warehouse(Dataset(spark, data_dir), only_forecast=FIRST_FORECAST)
+    warehouse = clone_warehouse(Dataset(spark, data_dir))
     rolled = forecasts.roll_forecasts(warehouse, FIRST_FORECAST, first_month=202604, last_month=202612)
     return forecasts.outlook_trail(warehouse, FIRST_FORECAST, rolled)
 

@@ -84,7 +84,7 @@ SELECT year, brand_name, sum(actual) AS actual_eur, sum(planned) AS budget_eur,
 FROM (
     SELECT year, brand_name, coalesce(sum(net), 0) AS actual, coalesce(sum(budget), 0) AS planned,
         nullif(sum(budget_units), 0) AS packs, (coalesce(sum(units), 0) - packs) * (planned * 100)::HUGEINT AS cents,
-        (sign(cents * packs) * ((2 * abs(cents) + abs(packs)) // (2 * abs(packs))))::BIGINT * 0.01 AS volume
+        (sign(cents * packs) * ((2 * abs(cents) + abs(packs)) // (2 * abs(packs))))::DECIMAL(35, 0) * 0.01 AS volume
     FROM (FROM {COUNTED_SALES} UNION ALL BY NAME FROM {COUNTED_BUDGET})
     WHERE is_closed = 'Y' GROUP BY year, brand_name, sku_code
     HAVING count(net) + count(budget) + count(budget_units) > 0)

@@ -21,7 +21,7 @@ from salesloom.sources.database import SETTINGS_PREFIX, Database
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.tables import Table
-from salesloom.sources.warehouse import BUDGET_SHEET, Warehouse
+from salesloom.sources.warehouse import Warehouse
 
 
 class _ClonedTable(Table):
@@ -58,14 +58,14 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
-def clone_warehouse(data: Dataset, only_forecast: str | None = None) -> Warehouse:
+def clone_warehouse(data: Dataset, free_version: str | None = None) -> Warehouse:
     """A warehouse that holds the dataset's masters and facts as they are, without copying them.
 
-    With ``only_forecast``, the other forecast versions are left out.
+    ``free_version`` is a name that the job is about to use, so a typed draft of that name is left out.
     """
     plan = stack_plans(data)
-    if only_forecast is not None:
-        plan = plan.where((F.col("source_sheet") == BUDGET_SHEET) | (F.col("version_name") == only_forecast))
+    if free_version is not None:
+        plan = plan.where(~F.upper("version_name").eqNullSafe(free_version.upper()))
     facts = {"fact_sales": data.sales, "fact_plan": plan, "fact_market": data.market}
     origins = {**dimension_rows(data), "dim_brand": brands_of(data.products), **facts}
     return _ClonedWarehouse(data.spark, work_folder(data.spark, "warehouse"), origins)

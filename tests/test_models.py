@@ -84,6 +84,15 @@ def test_baseline_learns_growth_and_season(dataset):
     assert [row.predicted_net_eur for row in sorted(rows)] == pytest.approx(values[-6:], rel=0.03)
 
 
+@pytest.mark.parametrize("day", ["2025-07-01", "2026-02-01"])
+def test_baseline_is_not_thrown_by_one_enormous_order(dataset, day):
+    sales = [*monthly_sales("KA", TRAINING, [100] * 26), *monthly_sales("KB", TRAINING, [1000] * 26)]
+    data = dataset(stored_sales=[*sales, sale("TENDER", day, "KA", "CN", 1, 1_000_000)])
+    for row in baseline.backtest(data, TRAINING, HELD_OUT).collect():
+        usual, tolerance = (100, 0.5) if row.brand_name == "Alpha" else (1000, 0.1)
+        assert row.predicted_net_eur == pytest.approx(usual, rel=tolerance)
+
+
 def test_held_out_sales_never_influence_a_prediction(spark, sample_dir):
     whole, cut = Dataset(spark, sample_dir), Dataset(spark, sample_dir)
     cut.sales = whole.sales.where(F.col("month_key").isin(TRAINING))
