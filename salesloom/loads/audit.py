@@ -9,7 +9,7 @@ from salesloom.operators.calendar import attach_calendar, is_closed, last_closed
 from salesloom.operators.frames import sum_by
 from salesloom.operators.joins import attach, near_ids
 from salesloom.quality.cleaning import DUPLICATE_ID
-from salesloom.reports.views import net_lines
+from salesloom.reports.views import with_net
 from salesloom.sources.warehouse import Warehouse
 
 
@@ -99,7 +99,7 @@ def closed_month_restatement(warehouse: Warehouse, run_id: int) -> DataFrame:
     lines = sales.where(F.col("month_key").isin(restated) & (F.col("run_id") <= run_id))
     net = F.col("net_sales_eur")
     return (
-        attach(net_lines(lines, "month_key", "sku_code", "run_id"), warehouse.products, "sku_code", "brand_name")
+        attach(with_net(lines), warehouse.products, "sku_code", "brand_name")
         .groupBy("month_key", "brand_name")
         .agg(
             F.count_if(is_late).alias("late_lines"),

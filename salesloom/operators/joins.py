@@ -15,10 +15,13 @@ DEFAULT_MAX_BROADCAST_BYTES = 256 * 2**20
 # A master is copied until its copies come to about an eighth of the rows it serves, within these limits.
 _FEWEST_COPIES = 16
 _MOST_COPIES = 1024
+# Columns that tell rows apart, best first: a transaction id is unique only in stored sales.
+_ROW_IDS = ("row_no", "line_id", "transaction_id")
 
 # What a hash table spends on each row and each value, besides the text itself.
 _ROW_BYTES = 40
 _VALUE_BYTES = 12
+
 _SALT = "_salt"
 _KEY = "_key"
 
@@ -43,19 +46,16 @@ def lookup(rows: DataFrame, master: DataFrame, key: str, how: str = "inner") ->
     """Join many ``rows`` to a much smaller ``master``.
 
     A master that passes the size check is broadcast, so ``rows`` are not shuffled at all. A larger one is
-    copied, and each row picks a copy by a hash of its content. That spreads a hot key over many tasks, also
-    in streams, and sends a recomputed row to the same place. The hash reads every column, so first select
-    the ones you need, and one that tells rows apart if there is one. Exact copies are left to Spark's
-    adaptive skew join. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    copied and the rows are dealt out over the copies, which spreads a hot key over many tasks, also in
+    streams. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_in_memory(master):
         return rows.join(F.broadcast(master), key, how)
     affordable = 0 if rows.isStreaming else _input_bytes(rows) // (8 * _input_bytes(master) + 1)
     count = min(max(affordable, _FEWEST_COPIES), _MOST_COPIES)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(count)).cast("int"))
     spread = master.repartition(int(master.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     copies = spread.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    return salted.join(copies, [key, _SALT], how).drop(_SALT)
+    return _salted(rows, count).join(copies, [key, _SALT], how).drop(_SALT)
 
 
 def attach(rows: DataFrame, master: DataFrame, key: str, *attributes: str, how: str = "inner") -> DataFrame:
@@ -93,6 +93,17 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def _salted(rows: DataFrame, count: int) -> DataFrame:
+    """Add a salt below ``count`` that a recomputed task gives again, so that no row is lost or doubled."""
+    row_id = next((name for name in _ROW_IDS if name in rows.columns), None)
+    if row_id:
+        dealer = F.xxhash64(row_id)
+    else:
+        # Rows without an id may be exact copies. Once sorted, they can be dealt out in turn.
+        rows, dealer = rows.sortWithinPartitions(*rows.columns), F.monotonically_increasing_id()
+    return rows.withColumn(_SALT, F.pmod(dealer, F.lit(count)).cast("int"))
+
+
 def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))

@@ -8,7 +8,6 @@ from salesloom.model import SalesModel
 from salesloom.operators.calendar import attach_calendar, last_closed_month
 from salesloom.operators.joins import flag_known
 from salesloom.quality.cleaning import code_masters
-from salesloom.schemas import LINE_AMOUNTS
 from salesloom.scratch import materialise
 from salesloom.sources.run_log import FAIL, OK, RunLog
 from salesloom.sources.warehouse import Warehouse
@@ -29,7 +28,7 @@ def check_sales(lines: DataFrame, model: SalesModel, quarantine: DataFrame | Non
     A check passes when it counts nothing. Ids and master lookups ignore case, so that a lower-case code is
     reported once, as such. All checks but that of the ids share one scan.
     """
-    rows = lines.drop(*LINE_AMOUNTS)
+    rows = lines
     for name, members in code_masters(model).items():
         rows = flag_known(rows, F.upper(name), members.select(F.upper(name)).distinct(), f"known_{name}")
     rows = attach_calendar(rows, model.calendar, "year", how="left")

@@ -173,8 +173,7 @@ def profile_dates(raw: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def profile_sales_sheet(raw: DataFrame, model: SalesModel) -> DataFrame:
     """One row that sums up what cleaning will have to deal with."""
-    rows = flag_known_codes(raw.select("row_no", "invoice_date", "sku_code", "customer_code", "units"), model)
-    findings = rows.agg(
+    findings = flag_known_codes(raw, model).agg(
         F.count("*").alias("row_count"),
         *dirt_counters(),
         F.count_if(~F.col("known_sku_code")).alias("unknown_sku_rows"),

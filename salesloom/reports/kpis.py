@@ -15,7 +15,7 @@ from salesloom.operators.calendar import attach_calendar, for_each_period, is_cl
 from salesloom.operators.joins import attach, join_nulls_equal
 from salesloom.operators.ordering import rank_members
 from salesloom.reports.measures import BUDGET, NET_SALES, evaluate
-from salesloom.reports.views import line_totals, net_lines
+from salesloom.reports.views import line_totals, with_net
 from salesloom.schemas import BIGINT, INT, LINE_AMOUNTS
 
 # 2^13 registers per sketch give a standard error of about 1.1 percent.
@@ -31,7 +31,7 @@ def product_hierarchy_margin(model: SalesModel) -> DataFrame:
 
     A product without a cost adds to net sales but not to margin.
     """
-    lines = attach_calendar(net_lines(model.sales, "month_key", "sku_code"), model.calendar, "year")
+    lines = attach_calendar(with_net(model.sales), model.calendar, "year")
     skus = lines.groupBy("year", "sku_code").agg(*line_totals())
     skus = attach(skus, model.products, "sku_code", "therapeutic_area", "brand_name", "cogs_per_unit_eur")
     hierarchy = list(_PRODUCT_LEVELS)
@@ -99,8 +99,8 @@ def top_brands(model: SalesModel, count: int = 10) -> DataFrame:
 def average_selling_price(model: SalesModel) -> DataFrame:
     """Net sales per unit for each SKU, channel and month, and that price as a fraction of the list price."""
     keys = ["sku_code", "channel", "month_key"]
-    lines = net_lines(model.sales, "month_key", "sku_code", "customer_code")
-    cells = attach(lines, model.customers, "customer_code", "channel").groupBy(*keys).agg(*line_totals())
+    lines = attach(with_net(model.sales), model.customers, "customer_code", "channel")
+    cells = lines.groupBy(*keys).agg(*line_totals())
     price = ratio(NET_SALES, "units")
     return attach(cells, model.products, "sku_code", "list_price_eur").select(
         *keys, "units", NET_SALES, price.alias("asp_eur"), ratio(price, "list_price_eur").alias("price_to_list_pct")
@@ -109,8 +109,7 @@ def average_selling_price(model: SalesModel) -> DataFrame:
 
 def gross_to_net(model: SalesModel) -> DataFrame:
     """The part of gross sales given away in discounts and rebates, by quarter, brand and channel."""
-    lines = model.sales.select("transaction_id", "month_key", "sku_code", "customer_code", *LINE_AMOUNTS)
-    lines = attach(lines, model.customers, "customer_code", "channel")
+    lines = attach(model.sales, model.customers, "customer_code", "channel")
     lines = attach(lines, model.products, "sku_code", "brand_name")
     lines = attach_calendar(lines, model.calendar, "year", "quarter")
     given_away = F.col("discount_eur") + F.col("rebate_eur")
@@ -124,7 +123,7 @@ def gross_to_net(model: SalesModel) -> DataFrame:
 def sales_returns(sales: DataFrame) -> DataFrame:
     """The weight of returns (lines with negative units) for each SKU and month that has one."""
     units = F.col("units")
-    cells = net_lines(sales, "sku_code", "month_key").groupBy("sku_code", "month_key")
+    cells = with_net(sales).groupBy("sku_code", "month_key")
     returned_units = F.sum(F.when(units < 0, units))
     return cells.agg(
         F.count("*").alias("line_count"),
@@ -174,9 +173,8 @@ def active_customers(model: SalesModel) -> DataFrame:
     once in each.
     """
     keys = ["year", "quarter", "brand_name"]
-    purchases = model.sales.where(F.col("units") > 0)
-    lines = purchases.select("transaction_id", "month_key", "sku_code", F.xxhash64("customer_code").alias("account"))
-    lines = attach(lines, model.products, "sku_code", "brand_name")
+    purchases = model.sales.where(F.col("units") > 0).withColumn("account", F.xxhash64("customer_code"))
+    lines = attach(purchases, model.products, "sku_code", "brand_name")
     sketches = (
         attach_calendar(lines, model.calendar, "year", "quarter")
         .groupBy(*keys)
@@ -190,8 +188,7 @@ def active_customers(model: SalesModel) -> DataFrame:
 
 
 def _by_territory_and_month(model: SalesModel) -> DataFrame:
-    lines = net_lines(model.sales, "month_key", "customer_code")
-    placed = attach(lines, model.customers, "customer_code", "territory_code")
+    placed = attach(with_net(model.sales), model.customers, "customer_code", "territory_code")
     cells = placed.groupBy("territory_code", "month_key").agg(*line_totals())
     return attach_calendar(cells, model.calendar, "year", "quarter")
 

@@ -76,8 +76,7 @@ class Slice:
         lines = self._in_months(self.model.sales).withColumns(
             {"line_count": F.lit(1), "net_sales_eur": net_sales()}
         )
-        narrow = lines.select("transaction_id", "month_key", "sku_code", "customer_code", *carried)
-        placed = lookup(narrow, self._customers, "customer_code")
+        placed = lookup(lines, self._customers, "customer_code")
         rows = self._with_masters(placed, self._products, "sku_code", carried, among(self.by, CUSTOMER))
         if with_margin:
             rows = rows.withColumn("gross_margin_eur", F.col("net_sales_eur") - cost_of_goods())

@@ -40,13 +40,12 @@ def sales_enriched(model: SalesModel) -> DataFrame:
     )
 
 
-def net_lines(sales: DataFrame, *columns: str) -> DataFrame:
-    """Invoice lines cut down to their id, the given columns, units and net sales."""
-    return sales.select("transaction_id", *columns, "units", net_sales().alias("net_sales_eur"))
+def with_net(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("net_sales_eur", net_sales())
 
 
 def line_totals() -> list[Column]:
-    """Line count, units and net sales of a group of ``net_lines``. Returns are netted."""
+    """Line count, units and net sales of a group of lines ``with_net``. Returns are netted."""
     return [
         F.count("*").alias("line_count"),
         F.sum("units").alias("units"),
@@ -61,14 +60,14 @@ def actuals_at_plan_grain(
 
     Lines of unknown customers are left out, or with ``keep_unknown`` gathered under a null territory.
     """
-    lines = net_lines(sales, "month_key", "sku_code", "customer_code", *also_by)
-    placed = attach(lines, customers, "customer_code", "territory_code", how="left" if keep_unknown else "inner")
+    how = "left" if keep_unknown else "inner"
+    placed = attach(with_net(sales), customers, "customer_code", "territory_code", how=how)
     return placed.groupBy(*PLAN_CELL, *also_by).agg(*line_totals())
 
 
 def brand_months(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per brand and month. Lines of unknown SKUs are left out."""
-    lines = attach(net_lines(sales, "month_key", "sku_code"), products, "sku_code", "brand_name")
+    lines = attach(with_net(sales), products, "sku_code", "brand_name")
     return lines.groupBy("brand_name", "month_key").agg(*line_totals())
 
 

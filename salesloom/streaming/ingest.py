@@ -18,6 +18,7 @@ def watch_inbox(inbox: Inbox, warehouse: Warehouse, interval: str | None = None)
 
     The stream carries file names only, as an extract must be judged whole, by its own header and in line
     order. Its checkpoint says which files are new, and the run log which of a repeated batch are done.
+    A file stream never sees a name twice, so a correction sent under its old name needs ``load_backlog``.
     """
     spark = inbox.spark
     storage.make_folder(spark, inbox.folder)

@@ -229,6 +229,22 @@ def test_the_watched_inbox_loads_each_file_once_across_stops(inbox, warehouse):
     assert (contents(warehouse), verdicts(warehouse)) == (CHAIN_LOADED, CHAIN_VERDICTS)
 
 
+def test_a_running_watch_loads_files_as_they_come(spark, inbox, warehouse, tmp_path_factory):
+    sender = Inbox(spark, str(tmp_path_factory.mktemp("sender")))
+    arrive(sender, b=CHAIN["b"], d=CHAIN["d"])
+    watch = watch_inbox(inbox, warehouse, interval="100 milliseconds")
+    try:
+        for logged, name in enumerate(["b.csv", "d.csv"], start=1):
+            Path(sender.folder, name).rename(Path(inbox.folder, name))
+            # The first call may be answered by a listing that began before the file was there.
+            watch.processAllAvailable()
+            watch.processAllAvailable()
+            assert len(verdicts(warehouse)) == logged
+    finally:
+        watch.stop()
+    assert contents(warehouse) == CHAIN_LOADED
+
+
 def test_the_watched_inbox_logs_a_file_without_a_single_byte(inbox, warehouse):
     Path(inbox.folder, "nothing.csv").touch()
     watch_inbox(inbox, warehouse).awaitTermination()

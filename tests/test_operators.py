@@ -39,10 +39,11 @@ def test_salted_lookup_equals_a_plain_join(spark, skewed, large_masters, how):
     assert_same_rows(lookup(skewed, master, "key", how).collect(), skewed.join(master, "key", how).collect())
 
 
-def test_salted_lookup_spreads_a_hot_key(spark, skewed, fixed_partitions):
-    master = spark.range(500).selectExpr("id AS key", "-id AS label")
-    assert largest_partition(skewed.join(master, "key", "left")) >= ROWS / 3
-    assert largest_partition(lookup(skewed, master, "key", "left")) < ROWS / 10
+@pytest.mark.parametrize("other_column", ["id AS row_no", "id AS amount", "'exact copy' AS note"])
+def test_salted_lookup_spreads_a_hot_key(spark, skewed, fixed_partitions, other_column):
+    rows, master = skewed.selectExpr("key", other_column), spark.range(500).selectExpr("id AS key", "-id AS label")
+    assert largest_partition(rows.join(master, "key", "left")) >= ROWS / 3
+    assert largest_partition(lookup(rows, master, "key", "left")) < ROWS / 10
 
 
 def test_a_master_beyond_the_threshold_is_measured(spark):

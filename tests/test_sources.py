@@ -3,6 +3,7 @@
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,6 +97,12 @@ def test_staging_uses_the_shared_folder_and_removes_only_its_own_copies(spark):
     assert kept.count() == 3
 
 
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.work_folder(cluster, "stage")
+
+
 def test_csv_keeps_every_value(spark, tmp_path):
     texts = [None, "", " ", " a\t", "a,b", '"', '""', 'a"b', "\\", '\\"', "#x", "a\nb", "a\r\nb", "a\rb", "\r", "é€😀"]
     rows = literal_frame(spark, [{"a": a, "b": b} for a in texts for b in texts] * 2, "a string, b string")
