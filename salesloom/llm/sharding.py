@@ -90,7 +90,8 @@ class _Line:
         """Split the doubtful stretches, and the neighbours to which a cut may then move, with one aggregation."""
         reach = self._summary_rows // (2 * _LEAST_SPLIT * len(self.doubtful))
         near = {index + step for index in self.doubtful for step in range(-reach, reach + 1)}
-        chosen = {index for index in near if 0 <= index < len(self._stretches)}
+        # The first stretch is the start of the line, where no group ends.
+        chosen = {index for index in near if 0 < index < len(self._stretches)}
         limits = []
         for index in sorted(chosen):
             first, last = self._stretches[index]
