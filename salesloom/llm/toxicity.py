@@ -38,10 +38,10 @@ _SPACE, _INVISIBLE = ord(" "), 0
 _COUNTING_CHUNK_BYTES = 2**22
 
 # A word joins the lexicon if this share of its documents is toxic, and the log-likelihood ratio rules out chance.
-_MIN_PRECISION = 0.75
-_MIN_EVIDENCE = 10.0
+_MIN_PRECISION = 0.9
+_MIN_EVIDENCE = 8.0
 # A weight is shrunk as if the word had also been seen in so many average documents.
-_PRIOR_DOCUMENTS = 20
+_PRIOR_DOCUMENTS = 5
 # Added to a text's length, so that one word in a very short text isn't taken for certainty.
 _PRIOR_WORDS = 10
 # Without labels, one full-weight term in a hundred words gives even odds.
