@@ -135,7 +135,8 @@ def _search_round(passages: DataFrame, search: RepeatSearch, prefix_length: int,
         wanted = _shared_prefixes(passages, search, prefix_length, stage)
         cut = partial(_cut_suffixes, search, prefix_length)
         suffixes = map_batches(passages.join(wanted, "passage"), cut, _SUFFIX_SCHEMA)
-        group = F.hash("prefix", F.pmod(F.xxhash64("key", "start"), "parts"))
+        # The part depends only on where the suffix lies, so a task that is run again routes every window as before.
+        group = F.hash("prefix", F.pmod(F.xxhash64("key", F.col("start") + F.col("lead")), "parts"))
         routed = suffixes.withColumns({"group": group, "is_part": F.col("parts") > 1}).drop("prefix", "parts")
         return keep(map_groups(routed, "group", partial(_search_groups, search), _FINDING_SCHEMA))
 
