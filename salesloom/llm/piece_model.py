@@ -73,7 +73,8 @@ class PieceModel:
         starts = np.flatnonzero(starts_character(mapped.values))
         points = np.frombuffer(mapped.values.tobytes().decode().encode("utf-32-le"), "<u4")
         characters = Ragged(points, np.searchsorted(starts, mapped.bounds))
-        text = Normalised(characters, (starts if origins is None else origins[starts]).astype(np.int32), utf8.bounds[1:])
+        origins = starts if origins is None else origins[starts]
+        text = Normalised(characters, origins.astype(np.int32), utf8.bounds[1:])
         if self._settings.get(_SQUEEZE_SPACES, True):
             text = _squeeze_spaces(text)
         if self._settings.get(_ADD_PREFIX, True):
@@ -104,8 +105,8 @@ class CharacterMap:
                 live[character + 1 : following[character]] = False
         starts, ends, replacements = starts[live], ends[live], replacements[live]
 
-        terminators = np.flatnonzero(self._pool == 0)
-        matched, pool_lengths = replacements >= 0, terminators[np.searchsorted(terminators, replacements)] - replacements
+        terminators, matched = np.flatnonzero(self._pool == 0), replacements >= 0
+        pool_lengths = terminators[np.searchsorted(terminators, replacements)] - replacements
         lengths = np.where(matched, pool_lengths, ends - starts)
         sources = ranges(np.where(matched, len(utf8.values) + replacements, starts), lengths)
         bounds = bounds_of(lengths)[np.searchsorted(starts, utf8.bounds)]

@@ -35,7 +35,8 @@ def replace_pii(docs: DataFrame, key: str, max_draws: int = MAX_DRAWS) -> DataFr
     with lean_staging(docs.sparkSession) as stage:
         marks = {row: F.monotonically_increasing_id(), pattern: mention_pattern(F.col("text"))}
         held = stage(docs.where(affected).withColumns(marks))
-        found = held.select(row, F.posexplode(F.regexp_extract_all("text", F.col(pattern), 0)).alias("place", "mention"))
+        in_order = F.posexplode(F.regexp_extract_all("text", F.col(pattern), 0))
+        found = held.select(row, in_order.alias("place", "mention"))
         parsed = with_fields(found, parse_mention(F.col("mention"))).drop("mention")
         mentions = stage(parsed.withColumn("identity", identity(F.col("kind"), F.col("value"))))
         surrogates = assign_surrogates(mentions.select(*_ENTITY).distinct(), key, max_draws, stage)

@@ -60,7 +60,8 @@ def judge_urls(
     bloom = BlockedBloomFilter(entries, url, blocks)
 
     probed = bloom.probe(pages.withColumn(url, canonical_url(F.col("url"))), url, passed)
-    checked = probed.where(F.col(passed)).join(entries.withColumn(listed, F.lit(True)).hint("shuffle_hash"), url, "left")
+    exact = entries.withColumn(listed, F.lit(True)).hint("shuffle_hash")
+    checked = probed.where(F.col(passed)).join(exact, url, "left")
     everything = probed.where(~F.col(passed)).withColumn(listed, F.lit(False)).unionByName(checked)
 
     host, path, is_listed = url_host(F.col("url")), url_path(F.col("url")), F.coalesce(listed, F.lit(False))

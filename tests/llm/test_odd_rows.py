@@ -26,10 +26,14 @@ ADD_COLUMNS = {
     "surrogates": lambda docs: pii.replace_pii(docs, "key"),
     "toxicity": lambda docs: toxicity.score_toxicity(docs, toxicity.train_toxicity_model(docs, _labels(docs))),
 }
-OPERATORS = {**ADD_COLUMNS, "shards": lambda docs: sharding.assign_shards(docs, 3), "copies": simhash.find_near_duplicates}
+OPERATORS = {
+    **ADD_COLUMNS,
+    "shards": lambda docs: sharding.assign_shards(docs, 3),
+    "copies": simhash.find_near_duplicates,
+}
 
-RESULT_NAMES = "n_words n_removed leaks token_ids kept n_entities score shard slot size fingerprint component_id".split()
-WORKING_NAMES = "key start starts passage label draw kind value position offset member root a.b".split()
+RESULT_NAMES = "n_words n_removed leaks token_ids kept n_entities score shard slot fingerprint component_id".split()
+WORKING_NAMES = "key start starts passage label draw kind value size position offset member root a.b".split()
 
 
 @pytest.mark.parametrize("name", OPERATORS)

@@ -103,5 +103,5 @@ def test_the_named_query_on_the_sample(spark, sample_dir, plain):
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         ids = library.encode(texts[row.doc_id], add_bos=True, add_eos=True)
-        digests = [sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode())]
-        assert row[1:4] == (len(ids), *digests)
+        packed, decoded = struct.pack(f"<{len(ids)}I", *ids), library.decode(ids).encode()
+        assert row[1:4] == (len(ids), sha256(packed).hexdigest(), sha256(decoded).hexdigest())

@@ -41,7 +41,8 @@ def test_statistics_match_brute_force_and_without_labels_only_they_decide(spark,
 def test_the_model_is_accurate_and_calibrated_on_held_out_labels(spark, test_data):
     docs, labels = (read_table(spark, f"{test_data}/sf0.01", name) for name in ("documents", "labels"))
     model = train_quality_model(docs, labels.where("doc_id % 3 > 0"))
-    unseen = judge_quality(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), model).where("NOT base_failed").collect()
+    held_out = docs.join(labels.where("doc_id % 3 = 0"), "doc_id")
+    unseen = judge_quality(held_out, model).where("NOT base_failed").collect()
     assert np.mean([row.kept for row in unseen if row.quality]) > 0.98
     assert np.mean([row.kept for row in unseen if not row.quality]) < 0.2
     assert np.mean([(row.probability - row.quality) ** 2 for row in unseen]) < 0.02

@@ -35,7 +35,7 @@ def test_disguises_are_seen_through_and_exceptions_are_not_counted(spark):
 
 
 def test_density_is_weight_per_word_and_the_score_rises_with_it(spark, rng):
-    docs = [rng.choices(["idiot", "loser", "trash", "ba", "ce"], [1, 1, 1, 40, 40], k=size) for size in range(0, 200, 5)]
+    docs = [rng.choices("idiot loser trash ba ce".split(), [1, 1, 1, 40, 40], k=size) for size in range(0, 200, 5)]
     scored = _scored(spark, list(map(" ".join, docs)))
     expected = [sum(MODEL.lexicon.get(word, 0) for word in words) / (len(words) + 10) for words in docs]
     assert [row.density for row in scored] == pytest.approx(expected)
