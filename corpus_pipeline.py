@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 the last return the columns of ``documents``; further columns are dropped. An empty table gives an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from salesloom.llm.queries import piece_model, surrogate_key
 from salesloom.llm.tables import read_table
 from salesloom.llm.tasks import lean_staging
 from salesloom.scratch import Stage, materialise
+from salesloom.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,3 +72,11 @@ def _stored_output(spark: SparkSession, stages: list, sf_dir: str, store: Stage)
     *earlier, (_, last) = stages
     with lean_staging(spark) as stage:
         return store(last(spark, _stored_output(spark, earlier, sf_dir, stage), sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
