@@ -4,10 +4,14 @@
 
 One brand's history is too short and noisy to show growth or season, so these are learnt from all brands
 together, as is erosion until a brand has a curve of its own. The level is the brand's recent sales with the
-three effects taken out.
+three effects taken out. All are medians or means of the middle half, so a one-off order needs no trimming.
+
+A brand with a rhythm of its own, such as a tender every January and July, fits none of this. It is predicted by
+the same month of the year before, if that would have served it clearly better over the last year of training.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,22 +25,24 @@ from salesloom.plans.erosion import fit_erosion, index_to_baseline, loss_month,
 from salesloom.reports.views import brand_months
 from salesloom.scratch import materialise
 
-# The weight of a month in a brand's level halves with every so many months of age.
-LEVEL_HALF_LIFE = 3
-# A launch or a loss of exclusivity distorts a brand's sales for about this many months.
-SETTLING_MONTHS = 18
-# A month's season is smoothed with its neighbours: offset to weight.
-_SEASON_SMOOTHING = {-1: 1, 0: 2, 1: 1}
-_MIN_SEASON = 0.1
-# A month counts as at most so many times the median of the months within reach, so a one-off isn't learnt.
-_OUTLIER_FACTOR = 3
-_OUTLIER_REACH = 3
-_YEARLY_GROWTH_LIMITS = (0.5, 2.0)
-
 _BRAND_MONTH = ["brand_name", "month_key"]
 
 
-def backtest(model: SalesModel, training: Sequence[int], held_out: Sequence[int]) -> DataFrame:
+@dataclass(frozen=True)
+class Tuning:
+    # The weight of a month in a brand's level halves with every so many months of age.
+    level_half_life: float = 3
+    # A launch or a loss of exclusivity distorts a brand's sales for about this many months.
+    settling_months: int = 18
+    # In an area's season, that of all areas counts as much as this many of the area's own brand-months.
+    season_prior: float = 20
+    # The year before is used for a brand if its error was below this share of the model's.
+    last_year_margin: float = 0.75
+
+
+def backtest(
+    model: SalesModel, training: Sequence[int], held_out: Sequence[int], tuning: Tuning = Tuning()
+) -> DataFrame:
     """Predict the ``held_out`` months from the ``training`` months, beside the actuals and last year's."""
     needed = {*training, *held_out, *(month - ONE_YEAR for month in held_out)}
     sales = model.sales.where(F.col("month_key").between(min(needed), max(needed)))
@@ -44,14 +50,16 @@ def backtest(model: SalesModel, training: Sequence[int], held_out: Sequence[int]
     actual = monthly.select(*_BRAND_MONTH, F.col("net_sales_eur").alias("actual_net_eur"))
     last_year = actual.select("brand_name", F.col("month_key") + ONE_YEAR, "actual_net_eur")
     return (
-        predict(monthly, model.products, training, held_out)
+        predict(monthly, model.products, training, held_out, tuning)
         .join(actual, _BRAND_MONTH, "left")
         .join(last_year.toDF(*_BRAND_MONTH, "prior_year_net_eur"), _BRAND_MONTH, "left")
         .withColumns({name: or_zero(name) for name in ("actual_net_eur", "prior_year_net_eur")})
     )
 
 
-def predict(monthly: DataFrame, products: DataFrame, training: Sequence[int], future: Sequence[int]) -> DataFrame:
+def predict(
+    monthly: DataFrame, products: DataFrame, training: Sequence[int], future: Sequence[int], tuning: Tuning = Tuning()
+) -> DataFrame:
     """``predicted_net_eur`` in each ``future`` month for every brand that sold in a ``training`` month.
 
     ``monthly`` holds sales per brand and month; its rows outside the consecutive training months are unused.
@@ -59,67 +67,90 @@ def predict(monthly: DataFrame, products: DataFrame, training: Sequence[int], fu
     first, last = min(training), max(training)
     history = monthly.where(F.col("month_key").between(first, last))
     timeline = materialise(_timeline(history, products, [*training, *future], last))
-    is_past = F.col("age") <= 0
-    is_steady = _undisturbed("launch_month", first, last) & _undisturbed("loss_month", first, last)
-    steady = timeline.where(is_past & is_steady)
-    trend = F.pow(_yearly_growth(steady, len(training)), F.col("age") / 12)
+    age, net = F.col("age"), F.col("net")
+
+    def undisturbed(event_month: str) -> Column:
+        event = F.col(event_month)
+        return event.isNull() | (event > last) | (months_from(event, F.lit(first)) >= tuning.settling_months)
 
-    seasonal = timeline.join(_seasons(steady, trend), ["area", "month_of_year"], "left")
+    steady = timeline.where((age <= 0) & undisturbed("launch_month") & undisturbed("loss_month"))
+    trend = F.pow(F.lit(_yearly_growth(steady)), age / 12)
+    seasonal = _with_seasons(timeline, steady.withColumn("net", net / trend), tuning.season_prior)
     shaped = _with_erosion(seasonal, index_to_baseline(history, products, _months(monthly, training)))
     left_after_loss = remaining_share(months_from(F.col("loss_month"), F.col("month_key")))
-    shape = trend * F.coalesce("season", F.lit(1.0)) * F.coalesce(left_after_loss, F.lit(1.0))
+    shaped = shaped.withColumn("shape", trend * F.col("season") * F.coalesce(left_after_loss, F.lit(1.0)))
 
-    weight = F.when(is_past, F.pow(F.lit(2.0), F.col("age") / LEVEL_HALF_LIFE))
+    # Every month is modelled from the months before it, so the errors in training are those of real forecasts.
     brand = Window.partitionBy("brand_name")
-    level = F.try_divide(F.sum(weight * F.col("net")).over(brand), F.sum(weight * F.col("shape")).over(brand))
-    prediction = F.greatest(level * F.col("shape"), F.lit(0.0)).alias("predicted_net_eur")
-    return shaped.withColumn("shape", shape).select(*_BRAND_MONTH, "age", prediction).where(~is_past).drop("age")
+    weight = F.pow(F.lit(2.0), age / tuning.level_half_life)
+    evidence = F.struct(F.try_divide(net, "shape").alias("value"), weight.alias("weight"))
+    earlier = F.collect_list(F.when((age <= 0) & (F.col("shape") > 0), evidence))
+    seen = shaped.withColumn("seen", earlier.over(brand.orderBy(age).rowsBetween(Window.unboundedPreceding, -1)))
+    modelled = seen.withColumn("modelled", _middle_half_mean(F.col("seen")) * F.col("shape"))
+
+    def error(name: str) -> Column:
+        comparable = (age > -12) & F.col("last_year").isNotNull()
+        return F.sum(F.when(comparable, F.abs(F.col(name) - net))).over(brand)
+
+    own_rhythm = F.when(error("last_year") < tuning.last_year_margin * error("modelled"), F.col("last_year"))
+    prediction = F.coalesce(own_rhythm, "modelled").alias("predicted_net_eur")
+    return modelled.select(*_BRAND_MONTH, age, prediction).where(age > 0).drop("age")
 
 
 def _timeline(history: DataFrame, products: DataFrame, months: Sequence[int], last: int) -> DataFrame:
-    """Every brand's ``months`` from its first sale on. ``age`` is 0 in the ``last`` month with known ``net``."""
+    """Every brand's ``months`` from its first sale on. ``age`` is 0 in the ``last`` month with known ``net``.
+
+    ``last_year`` is the latest known net of the same month of the year.
+    """
     attributes = products.groupBy("brand_name").agg(
         F.min("therapeutic_area").alias("area"), F.min(month_key_of("launch_date")).alias("launch_month"), loss_month()
     )
     brands = history.groupBy("brand_name").agg(F.min("month_key").alias("first_sale")).join(attributes, "brand_name")
     month = F.col("month_key")
-    sold = F.when(month <= last, F.greatest(F.col("net_sales_eur").cast("double"), F.lit(0.0)))
-    nearby = Window.partitionBy("brand_name").orderBy(month).rowsBetween(-_OUTLIER_REACH, _OUTLIER_REACH)
-    capped = F.when(month <= last, F.least(sold, _OUTLIER_FACTOR * F.percentile(sold, 0.5).over(nearby)))
+    net = F.when(month <= last, or_zero("net_sales_eur").cast("double"))
+    years_before = Window.partitionBy("brand_name", "month_of_year").orderBy(month)
     return (
         for_each_period(brands, _months(history, months))
         .where(month >= F.col("first_sale"))
         .join(history.select(*_BRAND_MONTH, "net_sales_eur"), _BRAND_MONTH, "left")
-        .withColumns({"age": months_from(F.lit(last), month), "month_of_year": month_of_year(month), "net": capped})
+        .withColumns({"age": months_from(F.lit(last), month), "month_of_year": month_of_year(month), "net": net})
+        .withColumn("last_year", F.last("net", True).over(years_before.rowsBetween(Window.unboundedPreceding, -1)))
     )
 
 
-def _undisturbed(event_month: str, first: int, last: int) -> Column:
-    """Whether the event never happens, comes after ``last`` or had settled by ``first``."""
-    event = F.col(event_month)
-    return event.isNull() | (event > last) | (months_from(event, F.lit(first)) >= SETTLING_MONTHS)
-
-
-def _yearly_growth(steady: DataFrame, training_months: int) -> Column:
-    """Sales over those of the same months a year earlier, as a scalar; 1 if the history can't tell."""
-    later = F.sum(F.when(F.col("age") > 12 - training_months, F.col("net")))
-    earlier = F.sum(F.when(F.col("age") <= -12, F.col("net")))
-    lowest, highest = map(F.lit, _YEARLY_GROWTH_LIMITS)
-    growth = F.coalesce(F.try_divide(later, earlier), F.lit(1.0))
-    return steady.agg(F.least(F.greatest(growth, lowest), highest)).scalar()
-
-
-def _seasons(steady: DataFrame, trend: Column) -> DataFrame:
-    """Each area's sales per month of the year, relative to its average month."""
-    detrended = steady.withColumn("net", F.col("net") / trend)
-    totals = detrended.groupBy("area", "month_key", "month_of_year").agg(F.sum("net").alias("net"))
-    smoothing = F.create_map(*(F.lit(value) for pair in _SEASON_SMOOTHING.items() for value in pair))
-    spread = totals.select("*", F.explode(smoothing).alias("offset", "weight"))
-    neighbour = (F.pmod(F.col("month_of_year") + F.col("offset") - 1, F.lit(12)) + 1).alias("month_of_year")
-    typical = spread.groupBy("area", neighbour).agg((F.sum(F.expr("weight * net")) / F.sum("weight")).alias("net"))
-    average = F.avg("net").over(Window.partitionBy("area"))
-    season = F.when(average > 0, F.greatest(F.col("net") / average, F.lit(_MIN_SEASON)))
-    return typical.select("area", "month_of_year", season.alias("season"))
+def _yearly_growth(steady: DataFrame) -> float:
+    """The median ratio of a brand's month to the same month a year earlier; 1 if the history can't tell."""
+    selling = steady.where((F.col("net") > 0) & (F.col("last_year") > 0))
+    return selling.agg(_median(F.col("net") / F.col("last_year"))).first()[0] or 1.0
+
+
+def _with_seasons(timeline: DataFrame, detrended: DataFrame, prior: float) -> DataFrame:
+    """Add ``season``: what the area's median brand sells in that month of the year, relative to its usual month."""
+    net = F.col("net")
+    usual = _median(F.when(net > 0, net)).over(Window.partitionBy("brand_name"))
+    relative = detrended.withColumn("net", net / usual)
+    overall = relative.groupBy("month_of_year").agg(_median(net).alias("overall"))
+    by_area = relative.groupBy("area", "month_of_year").agg(_median(net).alias("own"), F.count(net).alias("cases"))
+    joined = timeline.join(overall, "month_of_year", "left").join(by_area, ["area", "month_of_year"], "left")
+    blend = F.try_divide(F.col("cases") * F.col("own") + prior * F.col("overall"), F.col("cases") + prior)
+    return joined.withColumn("season", F.coalesce(blend, "overall", F.lit(1.0)))
+
+
+def _middle_half_mean(weighted_values: Column) -> Column:
+    """The weighted mean of the values that lie between the weighted quartiles; 0 if there are none."""
+
+    def add(sums: Column, item: Column) -> Column:
+        reached = sums["below"] + item["weight"] / sums["total"]
+        share = F.greatest(F.least(reached, F.lit(0.75)) - F.greatest(sums["below"], F.lit(0.25)), F.lit(0.0))
+        return sums.withField("below", reached).withField("mean", sums["mean"] + 2 * share * item["value"])
+
+    total = F.aggregate(weighted_values["weight"], F.lit(0.0), lambda so_far, weight: so_far + weight)
+    start = F.struct(total.alias("total"), F.lit(0.0).alias("below"), F.lit(0.0).alias("mean"))
+    return F.aggregate(F.sort_array(weighted_values), start, add)["mean"]
+
+
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5)
 
 
 def _with_erosion(timeline: DataFrame, curves: DataFrame) -> DataFrame:

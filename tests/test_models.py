@@ -93,6 +93,23 @@ def test_baseline_is_not_thrown_by_one_enormous_order(dataset, day):
         assert row.predicted_net_eur == pytest.approx(usual, rel=tolerance)
 
 
+def test_baseline_keeps_the_rhythm_of_a_half_yearly_brand(dataset):
+    tenders = [month for month in TRAINING if month % 100 in (1, 7)]
+    sales = [*monthly_sales("KA", tenders, [1000] * 5), *monthly_sales("KB", TRAINING, [100] * 26)]
+    sales += monthly_sales("KC", TRAINING, [50] * 26)
+    products = [product("KA", "Alpha"), product("KB", "Beta"), product("KC", "Gamma")]
+    rows = sorted(baseline.backtest(dataset(stored_sales=sales, product_master=products), TRAINING, HELD_OUT).collect())
+    assert [row.predicted_net_eur for row in rows] == pytest.approx([0, 0, 0, 0, 1000, 0] + [100] * 6 + [50] * 6)
+
+
+def test_baseline_beats_last_year_when_brands_sell_only_at_quarter_ends(spark, test_data):
+    data = Dataset(spark, f"{test_data}/sf0.1")
+    data.sales = data.sales.where("month_key % 100 % 3 = 0")
+    errors = (F.expr(f"sum(abs({name} - actual_net_eur))") for name in ("predicted_net_eur", "prior_year_net_eur"))
+    model, last_year = baseline.backtest(data, TRAINING, HELD_OUT).agg(*errors).first()
+    assert model <= 0.8 * float(last_year)
+
+
 def test_held_out_sales_never_influence_a_prediction(spark, sample_dir):
     whole, cut = Dataset(spark, sample_dir), Dataset(spark, sample_dir)
     cut.sales = whole.sales.where(F.col("month_key").isin(TRAINING))
