@@ -30,12 +30,17 @@ def any_null(columns: Iterable[str]) -> Column:
 
 
 def count_violations(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], loose_text: bool = False
+    rows: DataFrame,
+    spec: TableSpec,
+    parents: Mapping[str, DataFrame],
+    loose_text: bool = False,
+    check_key: bool = True,
 ) -> DataFrame:
     """One row per rule of the table, with the number of ``rows`` that break it.
 
     ``parents`` holds, by name, the tables that the foreign keys point to. With ``loose_text``, keys compare
-    ignoring case and accents, as under the default collation of many SQL databases.
+    ignoring case and accents, as under the default collation of many SQL databases. Turn off ``check_key``
+    to save its shuffle where the primary key is known to be unique.
     """
     text_columns = {column.name for column in spec.fields if column.type == TEXT}
 
@@ -57,7 +62,7 @@ def count_violations(
 
     surplus = F.count("*") - F.count_distinct(*(comparable(name) for name in spec.key))
     key_rule = typed.where(~any_null(spec.key)).agg(F.lit(PRIMARY_KEY), surplus)
-    return row_rules.union(key_rule).select(F.lit(spec.name).alias("table_name"), "*")
+    return (row_rules.union(key_rule) if check_key else row_rules).select(F.lit(spec.name).alias("table_name"), "*")
 
 
 def _any(conditions: Iterable[Column]) -> Column:

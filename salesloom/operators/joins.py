@@ -1,11 +1,13 @@
 """Joining facts to master data when one code may hold a third of the rows."""
 
+from collections import deque
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salesloom.schemas import TEXT
 
@@ -25,6 +27,8 @@ _VALUE_BYTES = 12
 _SALT = "_salt"
 _KEY = "_key"
 
+_measurements: deque[tuple[tuple, int]] = deque(maxlen=256)
+
 
 def fits_in_memory(master: DataFrame) -> bool:
     """Whether a master is small enough to broadcast. Never, if the session turns broadcasting off.
@@ -34,12 +38,11 @@ def fits_in_memory(master: DataFrame) -> bool:
     a few million customers is cheap beside the shuffle of sales that it may save.
     """
     spark = master.sparkSession
-    threshold = spark._jconf.autoBroadcastJoinThreshold()
-    if threshold < 0:
+    limit = _broadcast_limit(spark)
+    if limit < 0:
         return False
-    if _input_bytes(master) <= threshold:
-        return True
-    return _measured_bytes(master) <= int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    input_bytes = _input_bytes(master)
+    return input_bytes <= spark._jconf.autoBroadcastJoinThreshold() or _measured_once(master, input_bytes) <= limit
 
 
 def lookup(rows: DataFrame, master: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -47,14 +50,20 @@ def lookup(rows: DataFrame, master: DataFrame, key: str, how: str = "inner") ->
 
     A master that passes the size check is broadcast, so ``rows`` are not shuffled at all. A larger one is
     copied and the rows are dealt out over the copies, which spreads a hot key over many tasks, also in
-    streams. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    streams. Where the rows are too few to be worth that, they are counted first and only the entries of
+    hot keys are copied. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if fits_in_memory(master):
         return rows.join(F.broadcast(master), key, how)
-    affordable = 0 if rows.isStreaming else _input_bytes(rows) // (8 * _input_bytes(master) + 1)
-    count = min(max(affordable, _FEWEST_COPIES), _MOST_COPIES)
-    spread = master.repartition(int(master.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    copies = spread.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    partitions = int(master.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    affordable = _FEWEST_COPIES if rows.isStreaming else _input_bytes(rows) // (8 * _input_bytes(master) + 1)
+    if affordable >= _FEWEST_COPIES:
+        count = F.lit(min(affordable, _MOST_COPIES))
+    elif hot := _hot_keys(rows, key, min(partitions, _MOST_COPIES)):
+        count = F.when(F.xxhash64(key).isin(hot), _MOST_COPIES).otherwise(1)
+    else:
+        return rows.join(master, key, how)
+    copies = master.repartition(partitions).withColumn(_SALT, F.explode(F.sequence(F.lit(0), count - 1)))
     return _salted(rows, count).join(copies, [key, _SALT], how).drop(_SALT)
 
 
@@ -71,19 +80,28 @@ def flag_known(rows: DataFrame, value: Column | str, members: DataFrame, flag: s
 
 
 def near_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The ``stored`` rows that could have a text ``key`` of the ``batch``, found without a shuffle.
+    """The ``stored`` rows that could have a ``key`` of the ``batch``, found without a shuffle.
 
     Joining with these gives the same result as joining with all of ``stored``, but a month's load no longer
-    shuffles years of history. If the batch's ids are too many to broadcast, blocks of ids that differ only
-    in their last characters stand in for them. Serial numbers fall into few blocks; if the ids don't, all
-    rows are returned.
+    shuffles years of history. Each id of the batch sets three bits in one word of a bitmap, which has no more
+    words than may be broadcast. The fuller it gets, the more rows pass that have no match.
     """
-    for ignored_characters in (0, 3, 6):
-        block = F.left(key, F.length(key) - ignored_characters)
-        blocks = batch.select(block.alias(_KEY)).distinct()
-        if fits_in_memory(blocks):
-            return stored.join(F.broadcast(blocks), block == F.col(_KEY), "left_semi")
-    return stored
+    words = _broadcast_limit(stored.sparkSession) // (_ROW_BYTES + 2 * _VALUE_BYTES)
+    if words < 1:
+        return stored
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, place) for place in places))
+    word = F.pmod(hashed, F.lit(words))
+    bitmap = batch.groupBy(word.alias(_KEY)).agg(F.bit_or(bits).alias("_bits"))
+    all_set = F.col("_bits").bitwiseAND(bits) == bits
+    return stored.join(F.broadcast(bitmap), (word == F.col(_KEY)) & all_set, "left_semi")
+
+
+def lookup_nulls_equal(rows: DataFrame, master: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``lookup`` on several keys, among which null is a value like any other."""
+    key = F.struct(*keys)
+    return lookup(rows.withColumn(_KEY, key), master.withColumn(_KEY, key).drop(*keys), _KEY, how).drop(_KEY)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -93,7 +111,19 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def _salted(rows: DataFrame, count: int) -> DataFrame:
+def _broadcast_limit(spark: SparkSession) -> int:
+    """In bytes; negative if the session turns broadcasting off."""
+    if spark._jconf.autoBroadcastJoinThreshold() < 0:
+        return -1
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+
+
+def _hot_keys(rows: DataFrame, key: str, shares: int) -> list[int]:
+    """The hashes of at most ``shares`` keys, among them every one that holds more than one such share of the rows."""
+    return rows.select(F.xxhash64(key).alias(_KEY)).freqItems([_KEY], support=1 / shares).first()[0]
+
+
+def _salted(rows: DataFrame, count: Column) -> DataFrame:
     """Add a salt below ``count`` that a recomputed task gives again, so that no row is lost or doubled."""
     row_id = next((name for name in _ROW_IDS if name in rows.columns), None)
     if row_id:
@@ -101,7 +131,7 @@ def _salted(rows: DataFrame, count: int) -> DataFrame:
     else:
         # Rows without an id may be exact copies. Once sorted, they can be dealt out in turn.
         rows, dealer = rows.sortWithinPartitions(*rows.columns), F.monotonically_increasing_id()
-    return rows.withColumn(_SALT, F.pmod(dealer, F.lit(count)).cast("int"))
+    return rows.withColumn(_SALT, F.pmod(dealer, count).cast("int"))
 
 
 def _input_bytes(rows: DataFrame) -> int:
@@ -109,7 +139,18 @@ def _input_bytes(rows: DataFrame) -> int:
     return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
 
 
+def _measured_once(master: DataFrame, input_bytes: int) -> int:
+    """A measurement holds for the same plan over inputs of the same size."""
+    identity = (master.sparkSession.sparkContext.applicationId, master.semanticHash(), input_bytes)
+    size = dict(_measurements.copy()).get(identity)
+    if size is None:
+        size = _measured_bytes(master)
+        _measurements.append((identity, size))
+    return size
+
+
 def _measured_bytes(rows: DataFrame) -> int:
+    rows = rows.select([f"{c.name}.*" if isinstance(c.dataType, StructType) else c.name for c in rows.schema])
     texts = [F.sum(F.octet_length(column.name)) for column in rows.schema if column.dataType == TEXT]
     count, *text_bytes = rows.agg(F.count("*"), *texts).first()
     return count * (_ROW_BYTES + _VALUE_BYTES * len(rows.columns)) + sum(size or 0 for size in text_bytes)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.operators.joins import fits_in_memory, join_nulls_equal
+from salesloom.operators.joins import fits_in_memory, join_nulls_equal, lookup_nulls_equal
 from salesloom.schemas import BIGINT
 from salesloom.scratch import Stage, materialise
 
@@ -13,14 +13,18 @@ _RUN = "_run"
 _TICK = "_tick"
 
 
-def flag_first(rows: DataFrame, key: str, position: str, within: Sequence[str] = ()) -> DataFrame:
+def flag_first(
+    rows: DataFrame, key: str, position: str, within: Sequence[str] = (), stage: Stage = materialise
+) -> DataFrame:
     """Add ``is_first``: does the row have the lowest ``position`` of its ``key``? Null keys are equal.
 
-    Copies of a key collapse in the map side of the aggregation, and the join back is on the position,
-    which must be unique ``within`` its group. No task ever receives all the rows of one key.
+    Only keys and positions are shuffled, and copies of a key collapse in the map side. The few keys that
+    repeat are then looked up, so the rows stay where they are as long as those fit in memory.
     """
-    firsts = rows.groupBy(*within, key).agg(F.min(position).alias(position)).drop(key)
-    return flag_positions(rows, firsts)
+    keys = [*within, key]
+    counted = rows.groupBy(*keys).agg(F.min(position).alias("_first"), F.count("*").alias("_rows"))
+    flagged = lookup_nulls_equal(rows, stage(counted.where("_rows > 1").drop("_rows")), keys, "left")
+    return flagged.withColumn("is_first", F.coalesce(F.col(position) == F.col("_first"), F.lit(True))).drop("_first")
 
 
 def flag_positions(rows: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -48,14 +52,31 @@ def number_rows(
     groups: Sequence[str] = (),
     stage: Stage = materialise,
 ) -> DataFrame:
-    """Number rows from 1 in a tie-free ``order``, across the table or within ``groups`` of any size.
+    """Number rows from 1 in a tie-free ``order``, across the table or within ``groups`` of any size."""
+    runs = _sorted_runs(rows, [*groups, *order], stage)
+    shifts = _shifts(runs, groups, [_RUN])
+    # Without groups there are only as many runs as tasks. With them, no run is more than one task's rows.
+    return _apply_shifts(runs, shifts if groups else F.broadcast(shifts), groups, [_RUN], name)
+
+
+def number_and_lag(
+    rows: DataFrame, order: Sequence[Column | str], name: str, column: str, lagged: str, stage: Stage = materialise
+) -> DataFrame:
+    """Number rows like ``number_rows``, and add as ``lagged`` what the row before has in ``column``.
 
-    The rows are sorted by range and stored, which pins down range limits that Spark draws at random.
+    Each sorted run looks back within itself. What its first row needs from the run before is broadcast.
     """
-    keys = [*groups, *order]
-    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    runs = stage(in_order.withColumns({_RUN: F.spark_partition_id(), _TICK: F.monotonically_increasing_id()}))
-    return _number_runs(runs, groups, [_RUN], name, few_groups=not groups)
+    runs = _sorted_runs(rows, order, stage)
+    ends = runs.groupBy(_RUN).agg(F.count("*").alias("_rows"), F.max_by(column, _TICK).alias("_last"))
+    by_run, in_run = Window.orderBy(_RUN), Window.partitionBy(_RUN).orderBy(_TICK)
+    rows_before = F.sum("_rows").over(by_run) - F.col("_rows")
+    before = ends.withColumns({"_rows": rows_before, "_last": F.lag("_last").over(by_run)})
+    place = F.row_number().over(in_run)
+    return runs.join(F.broadcast(before), _RUN).select(
+        *rows.columns,
+        (F.col("_rows") + place).alias(name),
+        F.when(place == 1, F.col("_last")).otherwise(F.lag(column).over(in_run)).alias(lagged),
+    )
 
 
 def mark_file_order(scanned: DataFrame) -> DataFrame:
@@ -63,25 +84,35 @@ def mark_file_order(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn(_TICK, F.monotonically_increasing_id())
 
 
-def number_in_file_order(marked: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def number_in_file_order(marked: DataFrame, per: Sequence[str] = (), stage: Stage = materialise) -> DataFrame:
     """Replace stored ``mark_file_order`` marks by a ``row_no`` from 1, overall or ``per`` source.
 
     Files follow each other by name, shorter names first, so that ``part-10`` comes after ``part-9``.
     """
     pieces = marked.withColumn("_name_length", F.length("file_name"))
-    return _number_runs(pieces, per, ["_name_length", "file_name", "file_block_start"], "row_no", few_groups=True)
+    run = ["_name_length", "file_name", "file_block_start"]
+    return _apply_shifts(pieces, F.broadcast(stage(_shifts(pieces, per, run))), per, run, "row_no")
 
 
-def _number_runs(rows: DataFrame, groups: Sequence[str], run: Sequence[str], name: str, few_groups: bool) -> DataFrame:
-    """Turn counters that are consecutive within a run of rows into numbers from 1 within each group.
+def _sorted_runs(rows: DataFrame, keys: Sequence[Column | str], stage: Stage) -> DataFrame:
+    """Sort the rows by range and store them, which pins down range limits that Spark draws at random."""
+    in_order = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return stage(in_order.withColumns({_RUN: F.spark_partition_id(), _TICK: F.monotonically_increasing_id()}))
+
+
+def _shifts(rows: DataFrame, groups: Sequence[str], run: Sequence[str]) -> DataFrame:
+    """What turns counters that are consecutive within a run of rows into numbers from 1 within each group.
 
     A run is a stretch of one group that one task saw, and the ``run`` columns put runs in order. Only one
-    row per run reaches the window. With ``few_groups`` there are about as many runs as tasks, and their
-    offsets are broadcast. Otherwise they are joined by run, which is never more than one task's rows.
+    row per run reaches the window.
     """
     sizes = rows.groupBy(*groups, *run).agg(F.count("*").alias("_rows"), F.max(_TICK).alias("_last_tick"))
     so_far = Window.partitionBy(*groups).orderBy(*run)
-    shift = F.sum("_rows").over(so_far) - F.col("_last_tick")
-    shifts = sizes.select(*groups, *run, shift.alias("_shift"))
-    shifted = join_nulls_equal(rows, F.broadcast(shifts) if few_groups else shifts, [*groups, *run])
+    return sizes.select(*groups, *run, (F.sum("_rows").over(so_far) - F.col("_last_tick")).alias("_shift"))
+
+
+def _apply_shifts(
+    rows: DataFrame, shifts: DataFrame, groups: Sequence[str], run: Sequence[str], name: str
+) -> DataFrame:
+    shifted = join_nulls_equal(rows, shifts, [*groups, *run])
     return shifted.withColumn(name, F.col(_TICK) + F.col("_shift")).drop(*run, _TICK, "_shift")

@@ -14,6 +14,7 @@ from salesloom.functions.text import normalise_code
 from salesloom.model import SalesModel
 from salesloom.operators.joins import flag_known
 from salesloom.operators.ordering import flag_first
+from salesloom.scratch import Stage, materialise
 from salesloom.sources.tables import Table
 
 CODE_COLUMNS = ("sku_code", "customer_code")
@@ -50,7 +51,11 @@ def flag_known_codes(rows: DataFrame, model: SalesModel) -> DataFrame:
 
 
 def screen_sales(
-    raw: DataFrame, model: SalesModel, within: Sequence[str] = (), last_month: int | None = None
+    raw: DataFrame,
+    model: SalesModel,
+    within: Sequence[str] = (),
+    last_month: int | None = None,
+    stage: Stage = materialise,
 ) -> DataFrame:
     """Every raw row with repaired codes, a ``month_key`` and a ``reason`` that is null if it is clean.
 
@@ -58,7 +63,7 @@ def screen_sales(
     another rule none is. With ``within``, ids are compared inside each such group, a file for instance.
     With ``last_month``, rows dated after that month key are rejected as well.
     """
-    return assign_reasons(flag_first(raw, "transaction_id", "row_no", within), model, last_month)
+    return assign_reasons(flag_first(raw, "transaction_id", "row_no", within, stage), model, last_month)
 
 
 def assign_reasons(flagged: DataFrame, model: SalesModel, last_month: int | None = None) -> DataFrame:

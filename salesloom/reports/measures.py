@@ -2,6 +2,7 @@
 
 The facts have different grains, so they are never joined row to row. Each is scanned once and summed, the
 sums are stacked, and ratios are taken last, in every cell and every total from that row's own sums.
+A fact that some attribute cannot split is *shared* by that attribute's members, and is summed on its own.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 from salesloom.functions.money import ratio, relative_change, total
 from salesloom.functions.text import is_budget_name
 from salesloom.model import SalesModel
-from salesloom.operators.calendar import for_each_period, list_months
+from salesloom.operators.calendar import list_months
 from salesloom.operators.frames import stack, sum_by
-from salesloom.operators.joins import join_nulls_equal
+from salesloom.operators.joins import lookup_nulls_equal
 from salesloom.reports.slicing import ATTRIBUTES, CALENDAR, CUSTOMER, PRODUCT, Filters, Slice, among, apply_filters
 
 NET_SALES = "net_sales_eur"
@@ -68,6 +69,7 @@ _YEAR = "_year"
 _IN_PERIOD = "_in_period"
 
 Grouping = Sequence[str]
+Levels = Mapping[int, Grouping]
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,9 @@ class _Fact:
     figures: Sequence[str]
     ignores: Sequence[Sequence[str]] = ()
 
+    def reached(self, attributes: Grouping) -> list[str]:
+        return [name for name in attributes if not any(name in dimension for dimension in self.ignores)]
+
 
 def totals_over(optional: Grouping, always: Grouping = ()) -> list[Grouping]:
     """The groupings that leave out one or more of the ``optional`` attributes."""
@@ -88,7 +93,7 @@ def evaluate(
     by: Grouping = (),
     filters: Filters | None = None,
     totals: Sequence[Grouping] = (),
-    forecasts: Mapping[str, str] | None = None,
+    forecasts: Mapping[str, str | None] | None = None,
     keep_blank: bool = False,
     with_level: bool = False,
 ) -> DataFrame:
@@ -113,15 +118,19 @@ def evaluate(
     selection = Slice(model, by, filters, list_months(months) if among(filters, CALENDAR) else None)
 
     facts = list(_facts(selection, sums, forecasts))
-    monthly = stack(_by_month(fact, selection, axes, levels, with_ytd) for fact in facts)
-    if MATCHED_BUDGET in sums or (with_ytd and totals):
-        monthly = sum_by(monthly, [LEVEL, *axes, _MONTH], [name for fact in facts for name in fact.figures])
-    if with_ytd:
-        # A cell has one row per month and fact. Gathering these now saves shuffling their many copies later.
-        monthly = monthly.repartition(LEVEL, *axes)
-
-    in_periods = monthly.join(F.broadcast(periods), [LEVEL, _MONTH])
-    cells = in_periods.groupBy(LEVEL, *by).agg(*(_sum_over_period(name).alias(name) for name in sums))
+    shared = [fact for fact in facts if fact.reached(axes) != axes]
+    shown = {name for fact in shared for name in fact.figures if keep_blank or name in measures}
+    parts = [_show_to_members(fact, selection, levels, periods) for fact in shared if shown & {*fact.figures}]
+    if split := [fact for fact in facts if fact.reached(axes) == axes]:
+        parts.append(_sum_cells(split, shared, sums, by, levels, periods))
+    cells = stack(parts)
+    if len(parts) > 1:
+        cells = sum_by(cells, [LEVEL, *by], among(sums, cells.columns))
+    for fact in shared:
+        if shown.isdisjoint(fact.figures) and among(fact.figures, sums):
+            # A divisor matters only to cells with sales, so they look it up and no other cell is made.
+            divisors = _shared_sums(fact, by, levels, periods)
+            cells = lookup_nulls_equal(cells, divisors, [LEVEL, *fact.reached(by)], "left")
     result = cells.select(*([LEVEL] if with_level else []), *by, *map(_measure, measures))
     return result if keep_blank else result.dropna(how="all", subset=list(measures))
 
@@ -163,37 +172,64 @@ def _facts(selection: Slice, sums: Sequence[str], forecasts: Mapping[str, str])
         yield _Fact(selection.market(figures), figures, [PRODUCT, CUSTOMER])
 
 
-def _by_month(
-    fact: _Fact, selection: Slice, axes: Grouping, levels: Mapping[int, Grouping], with_ytd: bool
+def _sum_cells(
+    facts: list[_Fact], shared: list[_Fact], sums: Sequence[str], by: Grouping, levels: Levels, periods: DataFrame
 ) -> DataFrame:
-    """A fact's figures with their month and the attributes of every level."""
-    ignored = {name for dimension in fact.ignores for name in among(axes, dimension)}
-    reached = [name for name in axes if name not in ignored]
-    rows = fact.rows.select(*reached, F.col("month_key").alias(_MONTH), *fact.figures)
-    if len(levels) > 1 or with_ytd or ignored:
-        # Each row is about to be repeated, so sum first.
-        rows = sum_by(rows, [*reached, _MONTH], fact.figures)
+    """The sums of the ``facts`` that every attribute splits, and the matched part of a ``shared`` budget."""
+    axes, with_ytd = [name for name in by if name not in CALENDAR], NET_SALES_YTD in sums
+    figures = [name for fact in facts for name in fact.figures]
+    monthly = stack(_by_month(fact, by, levels, sum_first=with_ytd) for fact in facts)
+    if MATCHED_BUDGET in sums or (with_ytd and len(levels) > 1):
+        monthly = sum_by(monthly, [LEVEL, *axes, _MONTH], figures)
+    for fact in shared:
+        if MATCHED_BUDGET in sums and BUDGET in fact.figures:
+            keys = [LEVEL, *fact.reached(axes), _MONTH]
+            monthly = lookup_nulls_equal(monthly, sum_by(_by_month(fact, by, levels), keys, [BUDGET]), keys, "left")
+    if with_ytd:
+        # A cell has one row per month and fact. Gathering these now saves shuffling their many copies later.
+        monthly = monthly.repartition(LEVEL, *axes)
 
-    direct = {level: grouping for level, grouping in levels.items() if ignored.isdisjoint(grouping)}
-    parts = [_at_levels(rows, reached, direct)] if direct else []
-    for level in sorted(levels.keys() - direct.keys()):
-        grouping = levels[level]
-        sums = sum_by(rows, [*among(reached, grouping), _MONTH], fact.figures)
-        parts.append(_show_to_members(sums, fact, selection, grouping).withColumn(LEVEL, F.lit(level)))
+    in_periods = monthly.join(F.broadcast(periods), [LEVEL, _MONTH])
+    own = among(sums, [*figures, MATCHED_BUDGET, NET_SALES_YTD])
+    return in_periods.groupBy(LEVEL, *by).agg(*(_sum_over_period(name).alias(name) for name in own))
+
+
+def _shared_sums(fact: _Fact, by: Grouping, levels: Levels, periods: DataFrame) -> DataFrame:
+    """A fact's figures per level and period, by those attributes that reach it."""
+    in_periods = _by_month(fact, by, levels).join(F.broadcast(periods.where(_IN_PERIOD)), [LEVEL, _MONTH])
+    sums = (_sum_over_period(name).alias(name) for name in fact.figures)
+    return in_periods.groupBy(LEVEL, *fact.reached(by)).agg(*sums)
+
+
+def _show_to_members(fact: _Fact, selection: Slice, levels: Levels, periods: DataFrame) -> DataFrame:
+    """Give the undivided figures to each member of a dimension that is grouped by but can't split the fact.
+
+    Every row made here is a row of the result. The members are spread over the tasks, and look up the figures.
+    """
+    sums, parts = _shared_sums(fact, selection.by, levels, periods), []
+    for level, grouping in levels.items():
+        rows = sums.where(F.col(LEVEL) == level)
+        for dimension in fact.ignores:
+            if among(grouping, dimension):
+                members, inherited = selection.members(dimension, grouping)
+                tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+                spread = members.repartition(tasks, *members.columns).withColumn(LEVEL, F.lit(level))
+                rows = lookup_nulls_equal(spread, rows, [LEVEL, *inherited])
+        parts.append(rows)
     return stack(parts)
 
 
-def _show_to_members(sums: DataFrame, fact: _Fact, selection: Slice, grouping: Grouping) -> DataFrame:
-    """Give the undivided figure to each member of a dimension that is grouped by but can't split the fact."""
-    months = selection.model.calendar.select(F.col("month_key").alias(_MONTH))
-    for dimension in fact.ignores:
-        if among(grouping, dimension):
-            members, inherited = selection.members(dimension, grouping)
-            sums = join_nulls_equal(for_each_period(members, months), sums, [_MONTH, *inherited])
-    return sums
+def _by_month(fact: _Fact, by: Grouping, levels: Levels, sum_first: bool = False) -> DataFrame:
+    """A fact's figures with their month and, for every level, the attributes that reach the fact."""
+    reached = [name for name in fact.reached(by) if name not in CALENDAR]
+    rows = fact.rows.select(*reached, F.col("month_key").alias(_MONTH), *fact.figures)
+    if len(levels) > 1 or sum_first:
+        # Each row is about to be repeated, so sum first.
+        rows = sum_by(rows, [*reached, _MONTH], fact.figures)
+    return _at_levels(rows, reached, levels)
 
 
-def _at_levels(rows: DataFrame, attributes: Grouping, levels: Mapping[int, Grouping]) -> DataFrame:
+def _at_levels(rows: DataFrame, attributes: Grouping, levels: Levels) -> DataFrame:
     """One copy of each row per level, with null for the attributes that the level leaves out."""
     keeping = {name: [level for level in levels if name in levels[level]] for name in attributes}
     numbers = F.explode(F.lit(list(levels))) if len(levels) > 1 else F.lit(min(levels))
@@ -202,9 +238,7 @@ def _at_levels(rows: DataFrame, attributes: Grouping, levels: Mapping[int, Group
     )
 
 
-def _periods(
-    calendar: DataFrame, filters: Filters, attributes: Grouping, levels: Mapping[int, Grouping], with_ytd: bool
-) -> DataFrame:
+def _periods(calendar: DataFrame, filters: Filters, attributes: Grouping, levels: Levels, with_ytd: bool) -> DataFrame:
     """Map each month to the periods it counts in: its own at every level, and the year to date of later ones.
 
     That is at most thirteen rows per calendar month and level.

@@ -1,5 +1,6 @@
 from collections import defaultdict
 from itertools import product
+from operator import itemgetter
 
 import pytest
 
@@ -119,6 +120,19 @@ def test_any_selection_equals_evaluating_cell_by_cell(spark, awkward_dir, by, fi
     assert_same_rows(evaluate(model, REPORT_MEASURES, by, filters, totals, with_level=True).collect(), expected)
 
 
+@pytest.mark.parametrize(("by", "filters", "totals"), [(["brand_name", "customer_code"], {}, []), SELECTIONS[-1]])
+def test_ratios_alone_equal_evaluating_cell_by_cell(spark, awkward_dir, by, filters, totals):
+    model, wanted = Dataset(spark, awkward_dir), ["net_sales_eur", "market_share_pct", "var_vs_budget_pct"]
+    slow, pick = CellByCell(model, filters), itemgetter(*map(REPORT_MEASURES.index, wanted))
+    expected = [
+        (level, *map(cell.get, by), *values)
+        for level, grouping in enumerate([by, *totals])
+        for cell in slow.cells(grouping)
+        if (values := pick(slow.measures(cell))) != (None, None, None)
+    ]
+    assert_same_rows(evaluate(model, wanted, by, filters, totals, with_level=True).collect(), expected)
+
+
 class CellByCell:
     """The nine measures by their definitions: filter the dimensions for one cell, then sum the facts."""
 

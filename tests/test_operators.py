@@ -1,13 +1,15 @@
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.operators import joins
 from salesloom.operators.constraints import count_violations
 from salesloom.operators.frames import conform, literal_frame, standardise_columns
 from salesloom.operators.joins import MAX_BROADCAST_SETTING, fits_in_memory, lookup, near_ids
-from salesloom.operators.ordering import flag_first, number_rows
+from salesloom.operators.ordering import flag_first, number_and_lag, number_rows
 from salesloom.operators.quantiles import exact_quantiles
 from salesloom.schemas import DIM_CALENDAR, FACT_MARKET
 from tests.compare import assert_same_rows
@@ -56,19 +58,32 @@ def test_a_master_beyond_the_threshold_is_measured(spark):
     assert not fits_in_memory(session.range(100_000))
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(1_000_000, 1502), (1000, 2003), (110, 20_003), (0, 20_003)])
-def test_near_ids_keep_every_match_whatever_fits_in_memory(spark, limit, kept):
+def test_a_master_is_measured_once(spark, monkeypatch):
+    session, measured = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
+    monkeypatch.setattr(joins, "_measured_bytes", lambda master: measured.append(master) or 1)
+    assert all(fits_in_memory(session.range(size)) for size in (4321, 4321, 4322))
+    assert len(measured) == 2
+
+
+def test_beside_few_rows_only_the_hot_entries_of_a_large_master_are_copied(spark, skewed, fixed_partitions):
+    plan = lookup(skewed, spark.range(10_000).selectExpr("id AS key"), "key")._jdf.queryExecution().optimizedPlan()
+    assert re.search(r"explode\(sequence\(0, .*CASE WHEN xxhash64\(key", plan.toString())
+
+
+@pytest.mark.parametrize(("limit", "most_kept"), [(1_000_000, 1503), (64_000, 1700), (64, 20_003), (0, 20_003)])
+def test_near_ids_keep_every_match_of_random_ids_whatever_fits_in_memory(spark, limit, most_kept):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "0")
     session.conf.set(MAX_BROADCAST_SETTING, str(limit))
 
     def ids(first: int, end: int, *odd: str | None):
-        serial = session.range(first, end).selectExpr("format_string('V%07d', id) AS id")
-        return serial.union(literal_frame(session, [{"id": value} for value in odd], "id string"))
+        scattered = session.range(first, end).selectExpr("md5(string(id)) AS id")
+        return scattered.union(literal_frame(session, [{"id": value} for value in odd], "id string"))
 
     stored, batch = ids(0, 20_000, "", "x", "y"), ids(18_500, 22_000, "", "x", None)
     near = near_ids(stored, batch, "id")
-    assert (near.count(), near.join(batch, "id").count()) == (kept, 1502)
+    assert near.join(batch, "id").count() == 1502 and near.count() <= most_kept
 
 
 def test_first_rows_are_found_without_gathering_a_key(skewed, fixed_partitions):
@@ -91,6 +106,12 @@ def test_numbering_equals_sorting(skewed, fixed_partitions, groups):
     assert {row.id: row.n for row in numbered.collect()} == expected
 
 
+def test_the_row_before_is_found_across_runs(skewed, fixed_partitions):
+    in_order = sorted(skewed.collect(), key=lambda row: -row.id)
+    expected = [(*row, at + 1, in_order[at - 1].key if at else None) for at, row in enumerate(in_order)]
+    assert sorted(number_and_lag(skewed, [F.desc("id")], "n", "key", "before").collect(), reverse=True) == expected
+
+
 def test_exact_quantiles_equal_those_of_the_sorted_values(spark):
     rng = random.Random(3)
     samples = {
