@@ -1,11 +1,15 @@
 """UTF-8 CSV with a header line, written and read so that no value changes on the way."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from collections import defaultdict
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from salesloom import storage
 from salesloom.functions.parsing import parse_date, parse_units
+from salesloom.operators.frames import stack
 from salesloom.operators.ordering import mark_file_order, number_in_file_order
 from salesloom.schemas import DATE, INT
 from salesloom.scratch import materialise
@@ -14,6 +18,8 @@ from salesloom.sources.dataset import SHEET_EXPORTS, SOURCE_SCHEMAS, Dataset
 _FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 # A text that no file holds. Naming it as the null marker stops the reader from taking "" for null.
 _NO_NULL_MARKER = "\x00￿"
+# A line whose fields are all closed. One of white space alone doesn't count, as only one way of reading keeps it.
+_WHOLE_RECORD = r'\A(?![\x00- ]++\z)(?:(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)(?:,|\z))++\z'
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -26,11 +32,27 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read with a declared schema. A header that differs from it, or an unreadable value, is an error."""
-    return _reader(spark).schema(schema).options(enforceSchema=False, mode="FAILFAST").csv(path)
+    return stack(_scans(spark, path, schema=schema, enforceSchema=False, mode="FAILFAST"))
+
 
+def _scans(spark: SparkSession, path: str, **options) -> list[DataFrame]:
+    """One scan of the files that have a record on every line, and one of the others.
 
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_FORMAT, multiLine=True, nullValue=_NO_NULL_MARKER)
+    Many tasks can share a file of the first kind. Only where a quoted field may run on to the next line must
+    one task read the file from its start.
+    """
+    lines = spark.read.text(path)
+    doubtful = lines.where(~F.col("value").rlike(_WHOLE_RECORD)).select("_metadata.file_path").distinct()
+    unsplittable = {unquote(urlsplit(row.file_path).path) for row in doubtful.collect()}
+    files = defaultdict(list)
+    for uri in sorted(lines.inputFiles()):
+        files[unquote(urlsplit(uri).path) in unsplittable].append(storage.literal_path(unquote(uri)))
+    if len(files) < 2:
+        files = {bool(unsplittable): path}
+    return [
+        spark.read.csv(paths, **_FORMAT, multiLine=whole, nullValue=_NO_NULL_MARKER, **options)
+        for whole, paths in files.items()
+    ]
 
 
 class CsvSheets(Dataset):
@@ -45,17 +67,21 @@ class CsvSheets(Dataset):
         self.versions = versions
 
     def inspect(self, name: str) -> DataFrame:
-        path = f"{self.folder}/{SHEET_EXPORTS[name]}"
-        return _reader(self.spark).csv(path if storage.exists(self.spark, path) else f"{path}.csv")
+        return stack(self._scans(name))
 
     def read(self, name: str) -> DataFrame:
         schema = StructType.fromDDL(SOURCE_SCHEMAS[name])
-        text = self.inspect(name).select("*", "_metadata.file_name", "_metadata.file_block_start")
+        place = ["_metadata.file_name", "_metadata.file_block_start"]
+        text = stack(scan.select("*", *place) for scan in self._scans(name))
         text = text.toDF(*(column.strip().lower() for column in text.columns))
         if "row_no" in schema.names and "row_no" not in text.columns:
             text = number_in_file_order(materialise(mark_file_order(text)))
         return text.select([_typed(column).alias(column.name) for column in schema])
 
+    def _scans(self, name: str) -> list[DataFrame]:
+        path = f"{self.folder}/{SHEET_EXPORTS[name]}"
+        return _scans(self.spark, path if storage.exists(self.spark, path) else f"{path}.csv")
+
 
 def _typed(column: StructField) -> Column:
     parse = {DATE: parse_date, INT: parse_units}.get(column.dataType)
