@@ -9,7 +9,7 @@ from salesloom.operators.calendar import attach_calendar, last_closed_month
 from salesloom.operators.joins import flag_known
 from salesloom.quality.cleaning import code_masters
 from salesloom.scratch import materialise
-from salesloom.sources.run_log import FAIL, OK, RunLog
+from salesloom.sources.run_log import FAIL, MESSAGE_LENGTH, OK, RunLog
 from salesloom.sources.warehouse import Warehouse
 
 PASS = "PASS"
@@ -67,7 +67,9 @@ def log_verdict(checks: DataFrame, log: RunLog, job: str) -> DataFrame:
         results = materialise(checks)
         failing = sorted(results.where(F.col("status") == CHECK).collect())
         run.status = FAIL if failing else OK
-        run.message = "; ".join(f"{row.check_name}: {row.check_value}" for row in failing) or PASS
+        run.findings = {row.check_name: row.check_value for row in failing}
+        spelled_out = "; ".join(f"{name}: {count}" for name, count in run.findings.items()) or PASS
+        run.message = spelled_out if len(spelled_out) <= MESSAGE_LENGTH else f"{len(failing)} checks fail; see findings"
     return results
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType
 
 from salesloom.operators.frames import literal_frame
 from salesloom.schemas import BIGINT, INT, TEXT, TIMESTAMP, TOTAL, Field, TableSpec, optional
@@ -17,6 +17,7 @@ from salesloom.sources.tables import Table
 OK = "OK"
 FAIL = "FAIL"
 MESSAGE_LENGTH = 255
+LOAD_JOB = "load_extract"
 
 ETL_LOG = TableSpec(
     "etl_log",
@@ -36,6 +37,8 @@ ETL_LOG = TableSpec(
         optional("read_net_eur", TOTAL),
         optional("present_net_eur", TOTAL),
         optional("months_closed", ArrayType(BIGINT)),
+        optional("gate", TEXT),
+        optional("findings", MapType(TEXT, BIGINT)),
     ),
     key=("run_id",),
 )
@@ -43,7 +46,11 @@ ETL_LOG = TableSpec(
 
 @dataclass
 class Run:
-    """One row of the log. A job fills in the fields that apply to it."""
+    """One row of the log. A job fills in the fields that apply to it.
+
+    ``gate`` names the gate at which a file was refused. ``findings`` holds named counts, such as those of the
+    failing checks. Unlike the ``message``, they are never cut short.
+    """
 
     run_id: int
     job: str
@@ -58,6 +65,8 @@ class Run:
     read_net_eur: Decimal | None = None
     present_net_eur: Decimal | None = None
     months_closed: list[int] | None = None
+    gate: str | None = None
+    findings: dict[str, int] | None = None
 
 
 class RunLog:

@@ -1,9 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
 from salesloom.loads.history import quarantine_sheet_rows
 from salesloom.quality import checks, cleaning
 from salesloom.quality.reconciliation import reconcile_load
 from salesloom.sandbox import new_warehouse
+from salesloom.sources.run_log import RunLog
 
 SHEET = [
     (1, "X1", "2026-01-10", "KA", "CN", 10, 100, 5, 5),
@@ -96,3 +98,11 @@ def test_the_raw_sheet_fails_the_checks_and_closed_clean_rows_pass(spark, data,
     assert (failed.status, passed.status, passed.message) == ("FAIL", "OK", "PASS")
     assert failed.message.startswith("repeated or missing ids: 2; unknown SKUs: 2; unknown customers: 3")
     assert failed.message.endswith("rows outside the calendar: 1")
+
+
+def test_every_failing_check_is_logged_with_its_whole_count(spark, dataset, tmp_path):
+    data, log = dataset(), RunLog(spark, str(tmp_path))
+    counted = checks.check_sales(data.sales, data).where("status != 'INFO'")
+    failing = counted.withColumns({"status": F.lit("CHECK"), "check_value": F.lit(9_876_543_210)})
+    checks.log_verdict(failing, log, "validate")
+    assert list(log.read().first().findings.values()) == [9_876_543_210] * 8
