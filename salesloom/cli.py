@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from salesloom.catalogue import QUERIES
 from salesloom.errors import Refused
-from salesloom.loads import actuals, history, month_end, monthly, publish, report_model
+from salesloom.loads import actuals, history, migration, month_end, monthly, publish, release, report_model
+from salesloom.loads.admission import Guards
 from salesloom.plans import exchange, forecasts
 from salesloom.quality import checks
 from salesloom.reports import pages
@@ -32,7 +33,6 @@ REPORTS = {
     "brands": (pages.brand_sku_sales, ["year", "brand_name", "sku_name"]),
     "variance": (pages.brand_variance, ["year", "sort_rank"]),
 }
-_ROWS_SHOWN = 50
 
 # A command returns a table to show, or whether it succeeded.
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | bool]
@@ -50,13 +50,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(_ROWS_SHOWN, truncate=False)
+        result.show(args.rows, truncate=False)
     return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesloom", description=__doc__)
     parser.add_argument("--output", help="write a resulting table to this new Parquet folder instead of showing it")
+    parser.add_argument("--rows", type=int, default=1000, help="how many rows to show; %(default)s by default")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Command, *positionals: str) -> argparse.ArgumentParser:
@@ -66,13 +67,25 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
+    def add_date_limit(subparser: argparse.ArgumentParser) -> None:
+        subparser.add_argument("--last-month", type=int, help="YYYYMM; lines dated later are kept in quarantine")
+
+    def add_guards(subparser: argparse.ArgumentParser) -> None:
+        subparser.add_argument("--strict", action="store_true", help="refuse unusual headers, bad rows and overlaps")
+        subparser.add_argument("--allow-overlap", action="store_true", help="let a strict load add to stored months")
+        add_date_limit(subparser)
+
     load = add("load-history", _load_history, "warehouse", "sheets")
     load.add_argument("--csv", metavar="VERSIONS", help="the sheets are CSV exports; this CSV lists the plan versions")
-    migrate = add("migrate", _migrate, "warehouse")
-    migrate.add_argument("--tables", help="a folder of source tables to read instead of the configured SQL database")
-    add("load-extract", _load_extract, "warehouse", "inbox", "file")
-    add("load-backlog", _load_backlog, "warehouse", "inbox")
+    add_date_limit(load)
+    migrate = add("migrate", _migrate, "warehouse").add_mutually_exclusive_group()
+    migrate.add_argument("--old", help="a stored warehouse to copy instead of the configured SQL database")
+    migrate.add_argument("--tables", help="a folder of source tables with clean sales, to check and load instead")
+    add_guards(add("load-extract", _load_extract, "warehouse", "inbox", "file"))
+    add_guards(add("load-backlog", _load_backlog, "warehouse", "inbox"))
+    add_date_limit(add("release", _release, "warehouse", "additions"))
     watch = add("watch-inbox", _watch_inbox, "warehouse", "inbox")
+    add_guards(watch)
     watch.add_argument("--interval", help="such as '10 minutes'; by default, load what has arrived and stop")
     add("check", _check, "warehouse")
     add("merge-actuals", _merge_actuals, "warehouse")
@@ -82,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--cutoff", type=int, help="YYYYMM; by default the last closed month")
     close = add("close-month", _close_month, "warehouse", "inbox", "file", "old_forecast", "new_forecast")
     close.add_argument("--month", type=int, required=True, help="YYYYMM")
+    add_guards(close)
     add("send-actuals", _send_actuals, "warehouse", "folder")
     add("receive-plans", _receive_plans, "warehouse", "folder")
 
@@ -102,28 +116,39 @@ def _load_history(spark: SparkSession, args: argparse.Namespace) -> bool:
         sheets = CsvSheets(spark, args.sheets, read_csv(spark, args.csv, DIM_VERSION.schema))
     else:
         sheets = Dataset(spark, args.sheets)
-    return _print_statuses(history.load_history(sheets, Warehouse(spark, args.warehouse)))
+    return _print_statuses(history.load_history(sheets, Warehouse(spark, args.warehouse), args.last_month))
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Create the warehouse from an older one, whose sales are clean already."""
-    source = Dataset(spark, args.tables) if args.tables else DatabaseModel(_database(spark))
-    return _print_statuses(history.migrate(source, Warehouse(spark, args.warehouse)))
+    """Create the warehouse from an older one, with its quarantine and run log."""
+    new = Warehouse(spark, args.warehouse)
+    if args.tables:
+        return _print_statuses(history.load_tables(Dataset(spark, args.tables), new))
+    old = Warehouse.open(spark, args.old) if args.old else DatabaseModel(_database(spark))
+    return _print_statuses(migration.migrate(old, new))
 
 
 def _load_extract(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load one extract from the inbox."""
-    return _print_runs([monthly.load_extract(args.file, Inbox(spark, args.inbox), _warehouse(spark, args))])
+    run = monthly.load_extract(args.file, Inbox(spark, args.inbox), _warehouse(spark, args), _guards(args))
+    return _print_runs([run])
 
 
 def _load_backlog(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load every waiting extract in order of arrival."""
-    return _print_runs(monthly.load_backlog(Inbox(spark, args.inbox), _warehouse(spark, args)))
+    return _print_runs(monthly.load_backlog(Inbox(spark, args.inbox), _warehouse(spark, args), guards=_guards(args)))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the products and customers of a folder of additions, and load the lines that waited for them."""
+    additions, warehouse = Dataset(spark, args.additions), _warehouse(spark, args)
+    products, customers = additions.product_additions, additions.customer_additions
+    return release.release_quarantine(warehouse, products, customers, args.last_month).groupBy("outcome").count()
 
 
 def _watch_inbox(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load extracts as they arrive."""
-    watch_inbox(Inbox(spark, args.inbox), _warehouse(spark, args), args.interval).awaitTermination()
+    watch_inbox(Inbox(spark, args.inbox), _warehouse(spark, args), args.interval, _guards(args)).awaitTermination()
     return True
 
 
@@ -149,7 +174,7 @@ def _snapshot_forecast(spark: SparkSession, args: argparse.Namespace) -> bool:
 def _close_month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load, check, freeze a new forecast and give the year's outlook."""
     closing = month_end.MonthEnd(args.month, args.file, args.old_forecast, args.new_forecast)
-    return month_end.close_month(closing, Inbox(spark, args.inbox), _warehouse(spark, args))
+    return month_end.close_month(closing, Inbox(spark, args.inbox), _warehouse(spark, args), guards=_guards(args))
 
 
 def _send_actuals(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -189,6 +214,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.tables)
 
 
+def _guards(args: argparse.Namespace) -> Guards:
+    return Guards(args.strict, args.allow_overlap, args.last_month)
+
+
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse.open(spark, args.warehouse)
 

@@ -7,3 +7,11 @@ class Refused(Exception):
 
 class VersionExists(Refused):
     """The name of a new plan version is taken."""
+
+
+class SnapshotExists(VersionExists):
+    """The very snapshot that was asked for has been made before."""
+
+
+class Unreadable(Refused):
+    """A file is damaged, or is not text in lines."""

@@ -6,6 +6,8 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+BUDGET_PREFIX = "budget"
+
 # Every character with the Unicode White_Space property, in code point order.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -36,7 +38,7 @@ def has_lower_case(name: str) -> Column:
 
 def is_budget_name() -> Column:
     """Whether a plan row's version name starts with "budget", in any case."""
-    return F.lower("version_name").startswith("budget")
+    return F.lower("version_name").startswith(BUDGET_PREFIX)
 
 
 def fold_case_and_accents(name: str) -> Column:

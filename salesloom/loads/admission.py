@@ -8,7 +8,7 @@ The lines are matched with the stored ids once, however many files there are. Af
 is a single aggregation without a shuffle of lines.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -16,9 +16,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.money import net_sales, total_or_zero
-from salesloom.operators.calendar import attach_calendar
+from salesloom.loads.gates import describe_gate, first_closed_gate, is_good_record
+from salesloom.operators.calendar import attach_calendar, list_months
 from salesloom.operators.constraints import any_null
 from salesloom.schemas import LINE_COLUMNS
+from salesloom.sources.extracts import Extract
+
+
+@dataclass(frozen=True)
+class Guards:
+    """Precautions that a load takes on request.
+
+    ``strict`` binds fields by position and sends each file through the gates: it must have records, the usual
+    header and no record without an id, a date or units. Nor may the warehouse hold sales in the file's span of
+    months, unless ``allow_overlap``. Lines dated after ``last_month`` are quarantined, and so close no month.
+    """
+
+    strict: bool = False
+    allow_overlap: bool = False
+    last_month: int | None = None
+
+    @property
+    def refuses_overlap(self) -> bool:
+        return self.strict and not self.allow_overlap
 
 
 @dataclass(frozen=True)
@@ -35,6 +55,9 @@ class Tally:
     incomplete: int = 0
     outside_calendar: int = 0
     reuses_ids: bool = False
+    bad_rows: int = 0
+    months: Collection[int] = ()
+    new_months: Collection[int] = ()
 
     @property
     def faults(self) -> list[str]:
@@ -46,6 +69,15 @@ class Tally:
         return [fault for fault, occurs in found.items() if occurs]
 
 
+@dataclass(frozen=True)
+class Verdict:
+    """A file is accepted if its ``refusal`` is empty."""
+
+    tally: Tally
+    refusal: str
+    gate: str | None = None
+
+
 def match_ids(screened: DataFrame, sales: DataFrame, calendar: DataFrame, last_loads: Mapping[str, int]) -> DataFrame:
     """Add to each clean line the month in which its id is stored, and its offers in earlier files.
 
@@ -57,28 +89,38 @@ def match_ids(screened: DataFrame, sales: DataFrame, calendar: DataFrame, last_l
     """
     own_key = F.concat_ws(" ", "file_no", "row_no")
     keyed = screened.withColumn("id_key", F.coalesce(F.when(_is_clean(), F.col("transaction_id")), own_key))
-    finished = F.map_from_arrays(F.lit(list(last_loads)), F.lit(list(last_loads.values()))).cast("map<string,int>")
-    left_by = F.when(F.col("run_id") > finished[F.col("source_file")], F.col("source_file"))
-    stored = sales.select("transaction_id", "month_key", left_by).toDF("id_key", "stored_month", "left_by")
+    stored = sales.select("transaction_id", "month_key", _left_by(last_loads)).toDF("id_key", "stored_month", "left_by")
     offer = F.when(_is_clean() & F.col("transaction_id").isNotNull(), F.struct("file_no", "month_key"))
     earlier_files = Window.partitionBy("id_key").orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     matched = keyed.join(stored, "id_key", "left").withColumn("offers", F.collect_list(offer).over(earlier_files))
     return attach_calendar(matched.drop("id_key"), calendar, "year", how="left")
 
 
-def settle(matched: DataFrame, file_numbers: Collection[int]) -> dict[int, Tally]:
-    """The tally of each file; those without faults are accepted.
+def stored_months(sales: DataFrame, matched: DataFrame, last_loads: Mapping[str, int]) -> list[int]:
+    """The months within the span of the ``matched`` lines that hold sales, apart from what a stopped load left."""
+    first, last = map(F.lit, matched.agg(F.min("month_key"), F.max("month_key")).first())
+    return list_months(sales.where(F.col("month_key").between(first, last) & _left_by(last_loads).isNull()))
+
+
+def settle(
+    matched: DataFrame, extracts: Sequence[Extract], guards: Guards = Guards(), held_months: Collection[int] = ()
+) -> list[Verdict]:
+    """The verdict on each file. ``held_months`` are the ``stored_months``, where overlaps are refused.
 
     Starts by supposing that all files are accepted and vets them again until the verdicts hold. A verdict
     depends on earlier files only, so each pass fixes at least one more. Two or three passes are usual.
     """
-    accepted = set(file_numbers)
+    accepted = {file_no for file_no, extract in enumerate(extracts) if not extract.fault}
     while True:
-        counted = _tally(matched, accepted)
-        tallies = {file_no: counted.get(file_no, Tally()) for file_no in file_numbers}
-        passing = {file_no for file_no, tally in tallies.items() if not tally.faults}
-        if passing == accepted:
-            return tallies
+        tallies, months, verdicts = _tally(matched, accepted), set(held_months), []
+        for file_no, extract in enumerate(extracts):
+            verdicts.append(_judge(extract, tallies.get(file_no, Tally()), guards, months))
+            if not verdicts[-1].refusal:
+                months.update(verdicts[-1].tally.new_months)
+        passing = {file_no for file_no, verdict in enumerate(verdicts) if not verdict.refusal}
+        # No file depends on the last one.
+        if passing ^ accepted <= {len(extracts) - 1}:
+            return verdicts
         accepted = passing
 
 
@@ -87,6 +129,21 @@ def new_lines(matched: DataFrame, accepted: Collection[int]) -> DataFrame:
     return matched.where(F.col("file_no").isin(list(accepted)) & _is_clean() & _held_month(accepted).isNull())
 
 
+def _judge(extract: Extract, tally: Tally, guards: Guards, held_months: Collection[int]) -> Verdict:
+    if guards.strict:
+        span = range(min(tally.months, default=0), max(tally.months, default=-1) + 1)
+        overlaps = guards.refuses_overlap and any(month in span for month in held_months)
+        if gate := first_closed_gate(extract, tally.rows_read, tally.bad_rows, overlaps):
+            return Verdict(tally, describe_gate(gate, extract), gate)
+    return Verdict(tally, extract.fault or "; ".join(tally.faults))
+
+
+def _left_by(last_loads: Mapping[str, int]) -> Column:
+    """The file whose stopped load left a stored line, if any."""
+    finished = F.map_from_arrays(F.lit(list(last_loads)), F.lit(list(last_loads.values()))).cast("map<string,int>")
+    return F.when(F.col("run_id") > finished[F.col("source_file")], F.col("source_file"))
+
+
 def _tally(matched: DataFrame, accepted: Collection[int]) -> dict[int, Tally]:
     held = F.col("held_month")
     present = held.isNotNull() & ~F.col("left_by").eqNullSafe(F.col("source_file"))
@@ -105,6 +162,9 @@ def _tally(matched: DataFrame, accepted: Collection[int]) -> dict[int, Tally]:
         F.count_if(new & any_null(LINE_COLUMNS)).alias("incomplete"),
         F.count_if(new & F.col("year").isNull()).alias("outside_calendar"),
         outside_span.eqNullSafe(True).alias("reuses_ids"),
+        F.count_if(~is_good_record()).alias("bad_rows"),
+        F.collect_set("month_key").alias("months"),
+        F.collect_set(F.when(new, F.col("month_key"))).alias("new_months"),
     )
     return {file_no: Tally(**figures.asDict()) for file_no, figures in files.agg(tally).collect()}
 

@@ -1,15 +1,19 @@
 """What the monthly loads did to the warehouse, told from its tables and its run log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.money import net_sales, or_zero, ratio, total, total_or_zero
-from salesloom.loads import monthly
+from salesloom.loads.gates import HEADER_MISMATCH
 from salesloom.operators.calendar import attach_calendar, is_closed, last_closed_month, list_months
-from salesloom.operators.frames import sum_by
+from salesloom.operators.frames import literal_frame, sum_by
 from salesloom.operators.joins import attach, near_ids
-from salesloom.quality.cleaning import DUPLICATE_ID
+from salesloom.quality.cleaning import DUPLICATE_ID, FUTURE_DATE
 from salesloom.reports.views import with_net
+from salesloom.sources.extracts import Extract
+from salesloom.sources.run_log import LOAD_JOB, OK
 from salesloom.sources.warehouse import Warehouse
 
 
@@ -33,7 +37,7 @@ def reconcile_extracts(warehouse: Warehouse) -> DataFrame:
     """
     same_file = Window.partitionBy("source_file").orderBy("run_id")
     latest = (
-        warehouse.log.successes(monthly.JOB)
+        warehouse.log.successes(LOAD_JOB)
         .withColumn("load_before", F.lag("run_id", default=0).over(same_file))
         .withColumn("load_after", F.lead("run_id").over(same_file))
         .where(F.col("load_after").isNull())
@@ -88,6 +92,36 @@ def month_closings(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def guarded_loads(warehouse: Warehouse, extracts: Sequence[Extract]) -> DataFrame:
+    """What the guards made of each logged load: its gate or status, any wrong column, and the month it left closed.
+
+    ``rows_future`` counts the file's lines that are in quarantine for their date alone.
+    """
+    wrong = [{"source_file": e.name, "gate": HEADER_MISMATCH, **e.misplaced._asdict()} for e in extracts if e.misplaced]
+    schema = "source_file string, gate string, column_position int, expected_name string, found_name string"
+    future = warehouse.quarantine.read().where(F.col("reason") == FUTURE_DATE).groupBy("source_file").count()
+    closed_at_first = last_closed_month(warehouse.calendar.join(_closings(warehouse), "month_key", "left_anti"))
+    # The log has one row per file, so one task can walk through it.
+    closed_since = F.max(F.array_max("months_closed")).over(Window.orderBy("run_id"))
+    return (
+        warehouse.log.read()
+        .where(F.col("job") == LOAD_JOB)
+        .join(literal_frame(warehouse.spark, wrong, schema), ["source_file", "gate"], "left")
+        .join(future, "source_file", "left")
+        .select(
+            "source_file",
+            F.coalesce("gate", "status").alias("status"),
+            "column_position",
+            "expected_name",
+            "found_name",
+            "rows_loaded",
+            "rows_quarantined",
+            F.when(F.col("status") == OK, F.coalesce("count", F.lit(0))).alias("rows_future"),
+            F.greatest(closed_at_first.scalar(), closed_since).alias("last_closed_month"),
+        )
+    )
+
+
 def closed_month_restatement(warehouse: Warehouse, run_id: int) -> DataFrame:
     """How one load changed each brand's net sales in months that were already closed before it."""
     closed_later = _closings(warehouse).where(F.col("run_id") >= run_id)

@@ -1,17 +1,17 @@
-"""The one-off migration into the warehouse, from the workbook's sheets or from an older warehouse."""
+"""The one-off load of the workbook's history into a new warehouse."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.concurrency import run_together
 from salesloom.functions.money import net_sales, total
 from salesloom.model import SalesModel
 from salesloom.operators.constraints import LENGTH, count_violations
-from salesloom.operators.frames import stack
+from salesloom.operators.frames import literal_frame, stack
 from salesloom.operators.joins import attach
 from salesloom.plans.versions import stack_plans
 from salesloom.quality.cleaning import clean_rows, screen_sales, write_quarantine
@@ -49,11 +49,14 @@ def dimension_rows(model: SalesModel) -> dict[str, DataFrame]:
     }
 
 
-def load_history(sheets: Dataset, warehouse: Warehouse) -> dict[str, str]:
-    """Clean the sales sheet, then load dimensions, facts and quarantine as ``migrate`` does."""
+def load_history(sheets: Dataset, warehouse: Warehouse, last_month: int | None = None) -> dict[str, str]:
+    """Clean the sales sheet, then load dimensions and facts as ``load_tables`` does, and then the quarantine.
+
+    With ``last_month``, rows dated after it are quarantined as well.
+    """
     with staging(warehouse.spark) as stage:
-        screened = stage(screen_sales(sheets.raw_sales, sheets))
-        statuses = migrate(sheets, warehouse, sales=clean_rows(screened))
+        screened = stage(screen_sales(sheets.raw_sales, sheets, last_month=last_month, stage=stage))
+        statuses = load_tables(sheets, warehouse, cleaned_sales=clean_rows(screened))
         if FAIL in statuses.values():
             return {**statuses, QUARANTINE_SALES.name: SKIPPED}
         quarantine_sheet_rows(screened, warehouse)
@@ -61,29 +64,35 @@ def load_history(sheets: Dataset, warehouse: Warehouse) -> dict[str, str]:
     return {**statuses, QUARANTINE_SALES.name: OK}
 
 
-def migrate(source: SalesModel, warehouse: Warehouse, sales: DataFrame | None = None) -> dict[str, str]:
+def load_tables(source: SalesModel, warehouse: Warehouse, cleaned_sales: DataFrame | None = None) -> dict[str, str]:
     """Create the warehouse, load dimensions and then facts, publish the views, and return each table's status.
 
-    ``sales`` takes the place of the source's own. Plan versions that aren't registered stay behind. The first
-    table that breaks a key, a foreign key or a required column fails; it and all later tables are left as
-    they were. Only rows with new keys are added, so the load can be repeated or resumed.
+    ``cleaned_sales``, in which no id repeats, take the place of the source's own. Plan versions that aren't
+    registered stay behind. The first table that breaks a key, a foreign key or a required column fails; it and
+    all later tables are left as they were. Only rows with new keys are added, so the load can be repeated or resumed.
     """
     spark = warehouse.spark
     offered = {
         **dimension_rows(source),
-        "fact_sales": (source.sales if sales is None else sales).select(*LINE_COLUMNS),
+        "fact_sales": (source.sales if cleaned_sales is None else cleaned_sales).select(*LINE_COLUMNS),
         "fact_plan": attach(stack_plans(source), source.versions, "version_name", how="left_semi"),
         "fact_market": source.market,
     }
     warehouse.create()
-    statuses = _check_in_order(spark, offered)
+    statuses = _check_in_order(spark, offered, unique=() if cleaned_sales is None else ["fact_sales"])
     for group in (DIMENSIONS, FACTS):
         passed = [warehouse.table(spec) for spec in group if statuses[spec.name] == OK]
         run_together(spark, *(partial(table.insert_missing, offered[table.spec.name]) for table in passed))
-    run_together(spark, partial(publish_views, warehouse), *(table.publish for table in warehouse.tables.values()))
+    publish_all(warehouse)
     return statuses
 
 
+def publish_all(warehouse: Warehouse) -> None:
+    """Offer the eleven tables and the two views to ``spark.sql``."""
+    tables = (table.publish for table in warehouse.tables.values())
+    run_together(warehouse.spark, partial(publish_views, warehouse), *tables)
+
+
 def store_screened_sales(raw: DataFrame, model: SalesModel, warehouse: Warehouse) -> None:
     """Clean a sales sheet into an empty warehouse's sales and quarantine, with no further checks.
 
@@ -102,32 +111,37 @@ def quarantine_sheet_rows(screened: DataFrame, warehouse: Warehouse) -> None:
     write_quarantine(screened.withColumn("source_file", F.lit(SALES_SHEET)), [SALES_SHEET], warehouse.quarantine)
 
 
-def load_report(warehouse: Warehouse, statuses: Mapping[str, str]) -> DataFrame:
-    """Each table's status, with the rows and the euros that it now holds."""
+def table_value(spec: TableSpec) -> Column:
+    """The euros of one of the table's rows; null for a table without any."""
     values = {
         "fact_sales": net_sales(),
         "fact_plan": F.col("net_sales_eur"),
         "fact_market": F.col("market_value_eur"),
         "quarantine_sales": net_sales(),
     }
-
-    def describe(order: int, spec: TableSpec) -> DataFrame:
-        return warehouse.table(spec).read().agg(
-            F.lit(spec.name).alias("table_name"),
-            F.lit(order).alias("load_order"),
-            F.lit(statuses[spec.name]).alias("status"),
-            F.count("*").alias("row_count"),
-            total(values.get(spec.name, F.lit(None))).alias("value_eur"),
-        )
-
-    return stack(describe(order, spec) for order, spec in enumerate(LOAD_ORDER, start=1))
+    return values.get(spec.name, F.lit(None))
 
 
-def _check_in_order(spark: SparkSession, offered: Mapping[str, DataFrame]) -> dict[str, str]:
+def load_report(warehouse: Warehouse, statuses: Mapping[str, str]) -> DataFrame:
+    """Each table's status, with the rows and the euros that it now holds."""
+    tables = [
+        {"table_name": spec.name, "load_order": order, "status": statuses[spec.name]}
+        for order, spec in enumerate(LOAD_ORDER, start=1)
+    ]
+    # A row that counts for nothing stands in for each table, so that an empty one is reported too.
+    rows = [literal_frame(warehouse.spark, tables, "table_name string, load_order int, status string")]
+    for spec, table in zip(LOAD_ORDER, tables):
+        labels = (F.lit(value).alias(name) for name, value in {**table, "stored": True}.items())
+        rows.append(warehouse.read(spec).select(*labels, table_value(spec).alias("value")))
+    by_table = stack(rows).groupBy(*tables[0])
+    return by_table.agg(F.count("stored").alias("row_count"), total("value").alias("value_eur"))
+
+
+def _check_in_order(spark: SparkSession, offered: Mapping[str, DataFrame], unique: Collection[str]) -> dict[str, str]:
     """A table is only written after its parents, so each can be checked against what they were offered."""
 
     def broken_rules(spec: TableSpec) -> dict[str, int]:
-        violations = count_violations(offered[spec.name], spec, offered).collect()
+        violations = count_violations(offered[spec.name], spec, offered, check_key=spec.name not in unique).collect()
         # Parquet text has no width, so a long name is no reason to stop.
         return {v.rule_name: v.violating_rows for v in violations if v.violating_rows and v.rule_name != LENGTH}
 

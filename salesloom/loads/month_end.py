@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.errors import Refused, VersionExists
+from salesloom.errors import Refused, SnapshotExists
 from salesloom.functions.dates import ONE_YEAR, month_keys
 from salesloom.functions.money import total
+from salesloom.loads.admission import Guards
 from salesloom.loads.monthly import load_extract
-from salesloom.model import SalesModel
 from salesloom.plans.forecasts import snapshot_forecast
 from salesloom.quality.checks import check_warehouse
 from salesloom.reports.measures import BUDGET, NET_SALES, evaluate
@@ -30,32 +30,38 @@ class MonthEnd:
     new_forecast: str
 
 
-def close_month(closing: MonthEnd, inbox: Inbox, warehouse: Warehouse, strict: bool = True) -> DataFrame:
+def close_month(
+    closing: MonthEnd, inbox: Inbox, warehouse: Warehouse, strict: bool = True, guards: Guards = Guards()
+) -> DataFrame:
     """Run and log every stage, and return the year's outlook. A repeated run adds no sales or plan rows.
 
     A refused extract stops the cycle, as the new forecast would freeze a month without its sales, and so
-    does a missing old forecast. Turn off ``strict`` to go on with whatever is stored. Failed quality checks
-    are logged for someone to look at but never stop the cycle.
+    do a missing old forecast and a typed one that bears the new name. Turn off ``strict`` to go on with whatever
+    is stored, and to supersede such a draft. Failed quality checks are logged but never stop the cycle.
     """
-    load = load_extract(closing.extract, inbox, warehouse)
+    load = load_extract(closing.extract, inbox, warehouse, guards)
     if load.status != OK and strict:
         raise Refused(f"{closing.extract} was not loaded: {load.message}")
     check_warehouse(warehouse)
-    with suppress(VersionExists if strict else Refused):
-        snapshot_forecast(warehouse, closing.new_forecast, closing.old_forecast, closing.month)
+    with suppress(SnapshotExists if strict else Refused):
+        snapshot_forecast(warehouse, closing.new_forecast, closing.old_forecast, closing.month, supersede=not strict)
     with warehouse.log.job("outlook") as run:
         run.message = f"{closing.new_forecast} against budget as of {closing.month}"
         return materialise(outlook(closing, warehouse))
 
 
-def outlook(closing: MonthEnd, model: SalesModel) -> DataFrame:
-    """Per brand and region: the month, the year to date, and the full year in budget and both forecasts."""
+def outlook(closing: MonthEnd, warehouse: Warehouse) -> DataFrame:
+    """Per brand and region: the month, the year to date, and the full year in budget and both forecasts.
+
+    The new forecast is null unless its snapshot has been made.
+    """
     by = ["brand_name", "region"]
-    forecasts = {"old_forecast_eur": closing.old_forecast, "new_forecast_eur": closing.new_forecast}
+    snapshot = closing.new_forecast if closing.new_forecast in warehouse.snapshot_names() else None
+    forecasts = {"old_forecast_eur": closing.old_forecast, "new_forecast_eur": snapshot}
     plans = [BUDGET, *forecasts]
     january = closing.month // ONE_YEAR * ONE_YEAR + 1
     year = {"month_key": month_keys(january, january + 11)}
-    months = evaluate(model, [NET_SALES, *plans], [*by, "month_key"], year, forecasts=forecasts, keep_blank=True)
+    months = evaluate(warehouse, [NET_SALES, *plans], [*by, "month_key"], year, forecasts=forecasts, keep_blank=True)
     return (
         months.groupBy(*by)
         .agg(

@@ -4,7 +4,7 @@ A load only ever inserts. A line whose id is already stored is skipped even if i
 for closed months are accepted. A refused file changes nothing but the run log.
 """
 
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 
@@ -12,44 +12,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.concurrency import run_together
-from salesloom.loads.admission import Tally, match_ids, new_lines, settle
-from salesloom.operators.calendar import close_months, is_closed, list_months
+from salesloom.loads.admission import Guards, Verdict, match_ids, new_lines, settle, stored_months
+from salesloom.operators.calendar import close_months, is_closed
 from salesloom.operators.frames import literal_frame
 from salesloom.operators.joins import near_ids
 from salesloom.quality.cleaning import screen_sales, write_quarantine
 from salesloom.scratch import scratch_folder, staging
 from salesloom.sources.archive import Archive
 from salesloom.sources.dataset import SOURCE_SCHEMAS
-from salesloom.sources.extracts import Extract, describe_missing, read_lines, records_of
+from salesloom.sources.extracts import Extract, read_intact_lines, records_of
 from salesloom.sources.inbox import Inbox
-from salesloom.sources.run_log import FAIL, OK, Run
+from salesloom.sources.run_log import FAIL, LOAD_JOB, OK, Run
 from salesloom.sources.warehouse import Warehouse
 
-JOB = "load_extract"
 # A longer backlog is worked off in several batches, which keeps plans and the offers per id small.
 FILES_PER_BATCH = 64
 
 
-def load_extract(name: str, inbox: Inbox, warehouse: Warehouse) -> Run:
+def load_extract(name: str, inbox: Inbox, warehouse: Warehouse, guards: Guards = Guards()) -> Run:
     """Load one extract, whether or not it was tried before, and return its entry in the run log."""
     found = inbox.extracts([name])
     if found:
-        return load_extracts(found, warehouse)[0]
-    missing = Run(warehouse.log.next_run_id(), JOB, FAIL, "the file is not in the inbox", name)
+        return load_extracts(found, warehouse, guards)[0]
+    missing = Run(warehouse.log.next_run_id(), LOAD_JOB, FAIL, "the file is not in the inbox", name)
     warehouse.log.append([missing])
     return missing
 
 
-def load_backlog(inbox: Inbox, warehouse: Warehouse, names: Collection[str] | None = None) -> list[Run]:
+def load_backlog(
+    inbox: Inbox, warehouse: Warehouse, names: Collection[str] | None = None, guards: Guards = Guards()
+) -> list[Run]:
     """Load, in order of arrival, every extract (or every one in ``names``) that has no log entry yet.
 
-    A refused file is not tried again until a new copy of it arrives.
+    A refused file is not tried again until a new copy of it arrives. Files that were tried are not opened.
     """
-    extracts = inbox.extracts(names)
-    delivery = ["source_file", "arrived_at"]
-    untried = _as_files(warehouse, extracts).join(warehouse.log.read(), delivery, "left_anti")
-    waiting = {row.source_file for row in untried.select("source_file").collect()}
-    return load_extracts([extract for extract in extracts if extract.name in waiting], warehouse)
+    present = [{"source_file": arrival.name, "arrived_at": arrival.arrived_at} for arrival in inbox.arrivals(names)]
+    deliveries = literal_frame(warehouse.spark, present, "source_file string, arrived_at timestamp")
+    untried = deliveries.join(warehouse.log.read(), deliveries.columns, "left_anti")
+    return load_extracts(inbox.extracts({row.source_file for row in untried.collect()}), warehouse, guards)
 
 
 def replay_archive(archive: Archive, warehouse: Warehouse) -> list[Run]:
@@ -64,11 +64,11 @@ def replay_archive(archive: Archive, warehouse: Warehouse) -> list[Run]:
         return load_extracts(inbox.extracts(), warehouse)
 
 
-def load_extracts(extracts: Sequence[Extract], warehouse: Warehouse) -> list[Run]:
+def load_extracts(extracts: Sequence[Extract], warehouse: Warehouse, guards: Guards = Guards()) -> list[Run]:
     """Load extracts with the same outcome as one by one in the given order."""
     runs = []
     for start in range(0, len(extracts), FILES_PER_BATCH):
-        with prepare_batch(extracts[start : start + FILES_PER_BATCH], warehouse) as batch:
+        with prepare_batch(extracts[start : start + FILES_PER_BATCH], warehouse, guards) as batch:
             for step in batch.steps:
                 step()
             runs += batch.runs
@@ -76,23 +76,25 @@ def load_extracts(extracts: Sequence[Extract], warehouse: Warehouse) -> list[Run
 
 
 @contextmanager
-def prepare_batch(extracts: Sequence[Extract], warehouse: Warehouse) -> Iterator["Batch"]:
+def prepare_batch(extracts: Sequence[Extract], warehouse: Warehouse, guards: Guards = Guards()) -> Iterator["Batch"]:
     """Read, clean and vet extracts, without changing the warehouse yet.
 
-    An unexpected error is logged without a time of arrival, so that the files still count as waiting.
+    A damaged file is refused alone. An error that concerns no one file is raised, and logged without a time of
+    arrival, so that the files still count as waiting.
     """
     try:
         with staging(warehouse.spark) as stage:
-            lines = read_lines(warehouse.spark, extracts, stage)
-            records = records_of(lines)
-            screened = screen_sales(records, warehouse, within=["file_no"])
+            bound = [extract.by_position() if guards.strict else extract for extract in extracts]
+            extracts, lines = read_intact_lines(warehouse.spark, bound, stage)
+            records, last_loads = records_of(lines), _last_loads(extracts, warehouse)
+            screened = screen_sales(records, warehouse, ["file_no"], guards.last_month, stage)
             stored = near_ids(warehouse.sales, records, "transaction_id")
-            matched = stage(match_ids(screened, stored, warehouse.calendar, _last_loads(extracts, warehouse)))
-            readable = [file_no for file_no, extract in enumerate(extracts) if not extract.missing_columns]
-            yield Batch(warehouse, extracts, lines, matched, settle(matched, readable))
+            matched = stage(match_ids(screened, stored, warehouse.calendar, last_loads))
+            held_months = stored_months(warehouse.sales, matched, last_loads) if guards.refuses_overlap else ()
+            yield Batch(warehouse, extracts, lines, matched, settle(matched, extracts, guards, held_months))
     except Exception as error:
         numbered = enumerate(extracts, start=warehouse.log.next_run_id())
-        warehouse.log.append([Run(run_id, JOB, FAIL, str(error), extract.name) for run_id, extract in numbered])
+        warehouse.log.append([Run(run_id, LOAD_JOB, FAIL, str(error), extract.name) for run_id, extract in numbered])
         raise
 
 
@@ -110,12 +112,12 @@ class Batch:
         extracts: Sequence[Extract],
         lines: DataFrame,
         matched: DataFrame,
-        tallies: Mapping[int, Tally],
+        verdicts: Sequence[Verdict],
     ):
         self._warehouse = warehouse
         self._lines = lines
         self._matched = matched
-        self.runs = _describe_runs(extracts, tallies, warehouse)
+        self.runs = _describe_runs(extracts, verdicts, warehouse)
         self._accepted = {n: extract for n, extract in enumerate(extracts) if self.runs[n].status == OK}
 
     @property
@@ -152,18 +154,17 @@ class Batch:
             self._warehouse.dim_calendar.replace(close_months(self._warehouse.calendar, max(closed)))
 
 
-def _describe_runs(extracts: Sequence[Extract], tallies: Mapping[int, Tally], warehouse: Warehouse) -> list[Run]:
+def _describe_runs(extracts: Sequence[Extract], verdicts: Sequence[Verdict], warehouse: Warehouse) -> list[Run]:
     """One log entry per file. Each accepted file closes the open months up to its latest clean line."""
-    open_months = list_months(warehouse.calendar.where(~is_closed()))
+    open_months = sorted(month for (month,) in warehouse.calendar.where(~is_closed()).select("month_key").collect())
     first_run_id = warehouse.log.next_run_id()
     runs = []
-    for file_no, extract in enumerate(extracts):
-        run = Run(first_run_id + file_no, JOB, source_file=extract.name, arrived_at=extract.arrived_at)
-        faults = [describe_missing(extract)] if extract.missing_columns else tallies[file_no].faults
-        if faults:
-            runs.append(replace(run, status=FAIL, message="; ".join(faults)))
+    for file_no, (extract, verdict) in enumerate(zip(extracts, verdicts)):
+        run = Run(first_run_id + file_no, LOAD_JOB, source_file=extract.name, arrived_at=extract.arrived_at)
+        if verdict.refusal:
+            runs.append(replace(run, status=FAIL, message=verdict.refusal, gate=verdict.gate))
             continue
-        tally = tallies[file_no]
+        tally = verdict.tally
         closed = [month for month in open_months if tally.last_month is not None and month <= tally.last_month]
         open_months = open_months[len(closed) :]
         runs.append(
@@ -184,7 +185,9 @@ def _describe_runs(extracts: Sequence[Extract], tallies: Mapping[int, Tally], wa
 
 def _last_loads(extracts: Sequence[Extract], warehouse: Warehouse) -> dict[str, int]:
     names = [extract.name for extract in extracts]
-    loads = warehouse.log.successes(JOB).where(F.col("source_file").isin(names))
+    if not warehouse.log.table.is_written():
+        return dict.fromkeys(names, 0)
+    loads = warehouse.log.successes(LOAD_JOB).where(F.col("source_file").isin(names))
     return {**dict.fromkeys(names, 0), **dict(loads.groupBy("source_file").max("run_id").collect())}
 
 

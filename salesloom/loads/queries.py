@@ -10,8 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.concurrency import run_together
-from salesloom.loads import actuals, audit, history, month_end, monthly, publish, report_model, workbook
+from salesloom.loads import (
+    actuals,
+    audit,
+    history,
+    migration,
+    month_end,
+    monthly,
+    publish,
+    release,
+    report_model,
+    workbook,
+)
+from salesloom.loads.admission import Guards
 from salesloom.operators.frames import stack
+from salesloom.plans.versions import load_versions, stack_plans
 from salesloom.quality import profiling, reconciliation
 from salesloom.sandbox import clone_warehouse, new_database, new_inbox, new_warehouse, new_workbook
 from salesloom.schemas import LINE_COLUMNS, LINE_VALUES
@@ -26,6 +39,7 @@ from salesloom.sources.run_log import RunLog
 from salesloom.sources.warehouse import Warehouse
 
 SEPTEMBER = month_end.MonthEnd(202609, "erp_sales_202609.csv", old_forecast="FC 2026-Q2", new_forecast="FC 2026-Q3")
+CURRENT_MONTH = 202611
 
 
 def build_dim_brand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +148,7 @@ def merge_actuals_increment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def month_end_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run September's whole cycle and return the year's outlook by brand and region."""
-    inbox, warehouse = _before_september(Dataset(spark, data_dir), free_version=SEPTEMBER.new_forecast)
+    inbox, warehouse = _before_september(Dataset(spark, data_dir))
     return month_end.close_month(SEPTEMBER, inbox, warehouse, strict=False)
 
 
@@ -144,6 +158,30 @@ def load_inbox_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_backlog(spark, data_dir).log.read().select("source_file", "run_id", "status", *counts)
 
 
+def load_inbox_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer every extract behind the strict gates, with no line beyond the current month, and give each outcome."""
+    data = Dataset(spark, data_dir)
+    waiting, warehouse = new_inbox(data).extracts(), clone_warehouse(data)
+    monthly.load_extracts(waiting, warehouse, Guards(strict=True, last_month=CURRENT_MONTH))
+    return audit.guarded_loads(warehouse, waiting)
+
+
+def release_quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every extract, add the late products and customers, and say what became of each quarantined line."""
+    data = Dataset(spark, data_dir)
+    return release.release_quarantine(_after_backlog(spark, data_dir), data.product_additions, data.customer_additions)
+
+
+def migrate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move a warehouse that holds the sound plan versions and has loaded every extract, and measure the copy."""
+    data, plans, new = Dataset(spark, data_dir), new_warehouse(spark), new_warehouse(spark)
+    load_plans = partial(load_versions, stack_plans(data), data.versions, data, plans)
+    old, _ = run_together(spark, partial(_after_backlog, spark, data_dir), load_plans)
+    old.fact_plan.replace(plans.fact_plan.read())
+    migration.migrate(old, new)
+    return migration.inventory(new)
+
+
 def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine after every extract is loaded: each rejected line with its file and reason."""
     return _after_backlog(spark, data_dir).quarantine.read().select("source_file", *LINE_COLUMNS, "reason")
@@ -186,9 +224,9 @@ def publish_sales_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.published_months(database)
 
 
-def _before_september(data: Dataset, free_version: str | None = None) -> tuple[Inbox, Warehouse]:
+def _before_september(data: Dataset) -> tuple[Inbox, Warehouse]:
     september = data.extract_files.where(F.col("source_file") == SEPTEMBER.extract)
-    return new_inbox(data, september), clone_warehouse(data, free_version)
+    return new_inbox(data, september), clone_warehouse(data)
 
 
 def _after_backlog(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -1,5 +1,6 @@
 """What the load jobs must store, in plain SQL (DuckDB dialect) over the source tables. Tests compare the two."""
 
+from salesloom.plans.sql import LOAD_PLAN_VERSIONS
 from salesloom.quality.sql import LINE_FIELDS, MONTH_KEY, SCREENED_SHEET, repaired, screened
 from salesloom.reports.sql import ACTUAL_CELLS, BUDGET_VS_ACTUAL_LONG, NET, SALES_ENRICHED
 from salesloom.schemas import LINE_AMOUNTS, LINE_VALUES
@@ -274,6 +275,90 @@ FROM (
 QUARANTINE_EXTRACT_LINES = f"""{LOADING_ALL}
 SELECT source_file, {LINE_FIELDS}, reason FROM outcomes WHERE reason IS NOT NULL"""
 
+LOAD_INBOX_GUARDED = f"""
+WITH RECURSIVE
+lines AS MATERIALIZED (
+    SELECT *, reason IS NULL AND month_key > 202611 AS is_future, reason IS NULL AND NOT is_future AS is_clean,
+        (trim(transaction_id, ' ') <> '' AND units + month_key IS NOT NULL) IS NOT TRUE AS is_bad,
+        net IS NULL OR month_key NOT IN (SELECT month_key FROM calendar_months) AS unfit
+    FROM {screened(_records("range(1, 9)"), "source_file, transaction_id")}),
+held AS MATERIALIZED (
+    SELECT NULL::VARCHAR AS source_file, transaction_id, month_key FROM stored_sales
+    UNION ALL SELECT source_file, transaction_id, month_key FROM lines WHERE is_clean),
+files AS (
+    SELECT source_file, in_order, row_number() OVER (ORDER BY arrived_at, source_file) AS turn,
+        count(l.source_file) AS data_rows, bool_or(is_bad) AS has_bad, min(month_key) AS lo, max(month_key) AS hi,
+        count(*) FILTER (is_clean) AS clean_rows, count(*) FILTER (is_future) AS future_rows,
+        max(month_key) FILTER (is_clean) AS latest, bool_or(is_clean AND unfit) AS has_unfit
+    FROM {_FILES} LEFT JOIN lines l USING (source_file) GROUP BY source_file, in_order, arrived_at),
+steps(turn, loaded, status, reached) AS (
+    SELECT 0::BIGINT, []::VARCHAR[], '', 0::BIGINT
+    UNION ALL
+    SELECT turn, if(status = 'OK', list_append(loaded, source_file), loaded), status,
+        if(status = 'OK', greatest(reached, latest), reached)
+    FROM (
+        SELECT f.*, s.loaded, s.reached,
+            CASE WHEN data_rows = 0 THEN 'no data rows' WHEN NOT in_order THEN 'header mismatch'
+                WHEN has_bad THEN 'bad rows'
+                WHEN EXISTS (FROM held h WHERE month_key BETWEEN f.lo AND f.hi
+                    AND (h.source_file IS NULL OR list_contains(s.loaded, h.source_file))) THEN 'period overlap'
+                WHEN has_unfit OR EXISTS (FROM lines l JOIN held h USING (transaction_id)
+                    WHERE l.is_clean AND l.source_file = f.source_file
+                        AND (h.source_file IS NULL OR list_contains(s.loaded, h.source_file))) THEN 'FAIL'
+                ELSE 'OK' END AS status
+        FROM steps s JOIN files f ON f.turn = s.turn + 1)),
+wrong AS (
+    SELECT DISTINCT ON (source_file) *, 'header mismatch' AS status
+    FROM ({CHECK_EXTRACT_HEADERS}) WHERE NOT position_ok ORDER BY column_position)
+SELECT source_file, status, column_position, expected_name, found_name,
+    if(status = 'OK', clean_rows, NULL) AS rows_loaded,
+    if(status = 'OK', data_rows - clean_rows, NULL) AS rows_quarantined,
+    if(status = 'OK', future_rows, NULL) AS rows_future,
+    (SELECT max(month_key) FROM calendar_months WHERE is_closed = 'Y' OR month_key <= reached) AS last_closed_month
+FROM files JOIN steps USING (turn) LEFT JOIN wrong USING (source_file, status)"""
+
+RELEASE_QUARANTINED_LINES = f"""{LOADING_ALL},
+products AS (FROM product_master UNION ALL FROM product_additions ANTI JOIN product_master USING (sku_code)),
+customers AS (
+    FROM customer_master UNION ALL
+    FROM customer_additions ANTI JOIN customer_master USING (customer_code)
+    SEMI JOIN territory_master USING (territory_code)),
+rechecked AS (
+    SELECT o.* EXCLUDE (outcome), brand, territory_code,
+        CASE WHEN reason = 'duplicate transaction_id' THEN reason WHEN brand IS NULL THEN 'sku not in dim_product'
+            WHEN territory_code IS NULL THEN 'customer not in dim_customer'
+            WHEN invoice_date IS NULL THEN 'null invoice_date'
+            WHEN transaction_id || units || net || year IS NULL THEN 'not storable' END AS obstacle
+    FROM outcomes o LEFT JOIN products USING (sku_code) LEFT JOIN customers USING (customer_code)
+    LEFT JOIN calendar_months USING (month_key) WHERE reason IS NOT NULL),
+judged AS (
+    SELECT *, coalesce(obstacle, if(run_id = min(run_id) OVER same_id
+        AND transaction_id NOT IN (SELECT transaction_id FROM sales), 'released', 'already stored')) AS outcome
+    FROM rechecked WINDOW same_id AS (PARTITION BY transaction_id, obstacle))
+SELECT source_file, {LINE_FIELDS}, reason, outcome, if(outcome = 'released', brand, NULL) AS brand_name,
+    if(outcome = 'released', territory_code, NULL) AS territory_code
+FROM judged"""
+
+MIGRATE_WAREHOUSE = f"""{LOADING_ALL},
+facts(table_name, month_key, source_file, value) AS (
+    SELECT 'fact_sales', month_key, NULL::VARCHAR, {NET} FROM sales
+    UNION ALL SELECT 'fact_plan', month_key, NULL, net_sales_eur FROM (FROM budget_sheet UNION ALL FROM forecast_sheet)
+        WHERE version IN (SELECT version_name FROM ({LOAD_PLAN_VERSIONS}) WHERE status = 'loaded')
+    UNION ALL SELECT 'fact_market', month_key, NULL, market_value_eur FROM market_sheet
+    UNION ALL SELECT 'quarantine_sales', NULL, source_file, net FROM outcomes WHERE reason IS NOT NULL),
+dimensions(table_name, row_count) AS (
+    SELECT 'dim_version', count(*) FROM plan_versions
+    UNION ALL SELECT 'dim_calendar', count(*) FROM calendar_months
+    UNION ALL SELECT 'dim_brand', count(DISTINCT brand) FROM product_master
+    UNION ALL SELECT 'dim_product', count(*) FROM product_master
+    UNION ALL SELECT 'dim_territory', count(*) FROM territory_master
+    UNION ALL SELECT 'dim_customer', count(*) FROM customer_master)
+SELECT table_name, month_key, source_file, count(*) AS row_count, coalesce(sum(value), 0) AS value_eur
+FROM facts GROUP BY ALL
+UNION ALL BY NAME FROM dimensions
+UNION ALL BY NAME
+SELECT 'etl_log' AS table_name, source_file, 1 AS row_count, run_id, if(is_ok, 'OK', 'FAIL') AS status FROM verdicts"""
+
 UNRESOLVED_REJECTS = f"""{LOADING_ALL}
 SELECT source_file, reason, count(*) AS missing_invoices, coalesce(sum(net), 0) AS missing_net_eur
 FROM (

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from salesloom.concurrency import run_together
 from salesloom.errors import Refused
 from salesloom.functions.money import line_economics
+from salesloom.loads import gates
 from salesloom.model import SalesModel
 from salesloom.operators.frames import literal_frame
 from salesloom.operators.joins import attach, lookup
-from salesloom.operators.ordering import number_rows
+from salesloom.operators.ordering import number_and_lag, number_rows
 from salesloom.quality.cleaning import add_month_key
 from salesloom.schemas import (
     BIGINT,
@@ -34,7 +35,7 @@ from salesloom.schemas import (
 from salesloom.scratch import Stage, materialise, staging
 from salesloom.sources.csv_files import read_csv, write_csv
 from salesloom.sources.dataset import SHEET_EXPORTS, SOURCE_SCHEMAS, Dataset
-from salesloom.sources.extracts import Extract, read_lines, records_of
+from salesloom.sources.extracts import Extract, read_intact_lines, records_of
 from salesloom.sources.run_log import FAIL, OK, Run, RunLog
 from salesloom.sources.tables import Table
 
@@ -100,11 +101,11 @@ def import_strict(extracts: Sequence[Extract], workbook: Workbook, allow_overlap
     """
     spark = workbook.spark
     with staging(spark) as stage:
-        workbook.import_staging.replace(records_of(read_lines(spark, extracts, stage, by_position=True)))
+        extracts, lines = read_intact_lines(spark, [extract.by_position() for extract in extracts], stage)
+        workbook.import_staging.replace(records_of(lines))
     staged = workbook.import_staging.read()
 
-    is_complete = (F.trim("transaction_id") != "") & F.col("units").isNotNull()
-    offered = staged.groupBy("file_no", F.when(is_complete, F.col("month_key"))).count()
+    offered = staged.groupBy("file_no", F.when(gates.is_good_record(), F.col("month_key"))).count()
     held = add_month_key(workbook.sheet.read()).groupBy("month_key").agg(F.count("*"), F.max("row_no"))
     file_months, sheet_months = run_together(spark, offered.collect, held.collect)
 
@@ -122,7 +123,7 @@ def import_strict(extracts: Sequence[Extract], workbook: Workbook, allow_overlap
         with staging(spark) as stage:
             added = number_rows(staged.where(F.col("file_no").isin(accepted)), ["file_no", "row_no"], "n", stage=stage)
             workbook.sheet.append(added.withColumn("row_no", F.col("n") + last_row_no))
-    _log_imports(outcomes, workbook.log)
+    _log_imports(extracts, outcomes, workbook.log)
     return literal_frame(spark, map(asdict, outcomes), _IMPORT_OUTCOME)
 
 
@@ -130,26 +131,26 @@ def _vet_import(
     extract: Extract, months: Mapping[int | None, int], sheet: Mapping[int, int], allow_overlap: bool
 ) -> ImportOutcome:
     """``months`` counts the file's good records by month, and its bad ones under ``None``."""
-    data_rows = sum(months.values())
-    if not data_rows:
-        return ImportOutcome(extract.name, "no data rows", data_rows)
-    if not extract.in_usual_order:
-        return ImportOutcome(extract.name, "header mismatch", data_rows)
+    data_rows, bad_rows = sum(months.values()), months.get(None, 0)
     dated = [month for month in months if month is not None]
     first, last = min(dated, default=None), max(dated, default=None)
-    if None in months:
-        return ImportOutcome(extract.name, "bad rows", data_rows, months[None], first, last)
-    existing = sum(rows for month, rows in sheet.items() if first <= month <= last)
-    status = "period overlap" if existing and not allow_overlap else APPENDED
-    return ImportOutcome(extract.name, status, data_rows, 0, first, last, existing)
+    existing = sum(rows for month, rows in sheet.items() if dated and first <= month <= last)
+    gate = gates.first_closed_gate(extract, data_rows, bad_rows, overlaps=existing > 0 and not allow_overlap)
+    if gate in (gates.UNREADABLE, gates.NO_DATA_ROWS, gates.HEADER_MISMATCH):
+        return ImportOutcome(extract.name, gate, data_rows)
+    existing_rows = None if bad_rows else existing
+    return ImportOutcome(extract.name, gate or APPENDED, data_rows, bad_rows, first, last, existing_rows)
 
 
-def _log_imports(outcomes: Sequence[ImportOutcome], log: RunLog) -> None:
+def _log_imports(extracts: Sequence[Extract], outcomes: Sequence[ImportOutcome], log: RunLog) -> None:
     runs = []
-    for run_id, outcome in enumerate(outcomes, start=log.next_run_id()):
-        status, loaded = (OK, outcome.data_rows) if outcome.status == APPENDED else (FAIL, None)
-        run = Run(run_id, "import_strict", status, outcome.status, outcome.source_file)
-        runs.append(replace(run, rows_read=outcome.data_rows, rows_loaded=loaded))
+    for run_id, (extract, outcome) in enumerate(zip(extracts, outcomes), start=log.next_run_id()):
+        run = Run(run_id, "import_strict", OK, APPENDED, extract.name, rows_read=outcome.data_rows)
+        if outcome.status == APPENDED:
+            runs.append(replace(run, rows_loaded=outcome.data_rows))
+        else:
+            message = gates.describe_gate(outcome.status, extract)
+            runs.append(replace(run, status=FAIL, message=message, gate=outcome.status))
     log.append(runs)
 
 
@@ -184,9 +185,7 @@ def enrich_sheet(raw: DataFrame, model: SalesModel, stage: Stage = materialise)
     the row before it only, so it misses most repeats on other dates.
     """
     by_date = [F.asc_nulls_last("invoice_date"), F.asc_nulls_last("transaction_id"), "row_no"]
-    ordered = number_rows(raw, by_date, "sort_position", stage=stage)
-    previous = ordered.select(F.col("sort_position") + 1, "transaction_id").toDF("sort_position", "previous_id")
-    rows = ordered.join(previous, "sort_position", "left")
+    rows = number_and_lag(raw, by_date, "sort_position", "transaction_id", "previous_id", stage)
     rows = _lookup_any_case(rows, model.products, "sku_code", "brand_name", "therapeutic_area", "cogs_per_unit_eur")
     rows = _lookup_any_case(rows, model.customers, "customer_code", "channel", "territory_code")
     rows = attach(rows, model.territories, "territory_code", "region", "sales_rep", how="left")

@@ -13,10 +13,11 @@ from salesloom.operators.calendar import attach_calendar, is_closed
 from salesloom.operators.frames import stack
 from salesloom.operators.joins import attach
 from salesloom.plans.versions import BUDGET_TYPE, LOADED, load_versions
-from salesloom.reports.views import actuals_at_plan_grain
-from salesloom.schemas import DIM_VERSION, FACT_PLAN, PLAN_COLUMNS
+from salesloom.reports.views import ACTUAL, actuals_at_plan_grain
+from salesloom.schemas import BUDGET_SHEET, DIM_VERSION, FACT_PLAN, FORECAST_SHEET, PLAN_COLUMNS
+from salesloom.scratch import materialise
 from salesloom.sources.csv_files import read_csv, write_csv
-from salesloom.sources.warehouse import BUDGET_SHEET, FORECAST_SHEET, Warehouse
+from salesloom.sources.warehouse import Warehouse
 
 # The two files that the tool sends back: its list of versions, and the rows of all of them.
 VERSIONS_FILE = "versions"
@@ -42,17 +43,27 @@ def send_to_planning(spark: SparkSession, model: SalesModel, folder: str) -> dic
 
 
 def receive_from_planning(folder: str, model: SalesModel, warehouse: Warehouse) -> DataFrame:
-    """Load and register the sound versions in the tool's files, and return the verdict on each.
+    """``load_answer`` for the two CSV files that the tool writes into a ``folder``."""
+    listed = read_csv(warehouse.spark, f"{folder}/{VERSIONS_FILE}", DIM_VERSION.schema)
+    rows = read_csv(warehouse.spark, f"{folder}/{PLANS_FILE}", FACT_PLAN.schema[: len(PLAN_COLUMNS)])
+    return load_answer(listed, rows, model, warehouse)
+
+
+def load_answer(listed: DataFrame, rows: DataFrame, model: SalesModel, warehouse: Warehouse) -> DataFrame:
+    """Load and register the sound versions of the tool's answer, and return the verdict on each that has rows.
 
     Budgets, forecasts and what-if scenarios are treated alike. A version counts as approved if the tool's
-    list describes it fully and in one way only.
+    list describes it fully and in one way only. The tool's own copy of the actuals never is, and neither is a name
+    that differs only in case from another listed or registered one: reports would count both.
     """
-    spark = warehouse.spark
-    listed = read_csv(spark, f"{folder}/{VERSIONS_FILE}", DIM_VERSION.schema).distinct()
-    unambiguous = listed.groupBy("version_name").count().where(F.col("count") == 1)
-    register = listed.join(unambiguous, "version_name", "left_semi").dropna(subset=["version_type", "plan_year"])
+    listed = listed.distinct()
+    others = model.versions.select("version_name").join(listed, "version_name", "left_anti")
+    spellings = listed.select("version_name").union(others).groupBy(F.upper("version_name"))
+    unambiguous = spellings.agg(F.when(F.count("*") == 1, F.min("version_name")).alias("version_name"))
+    is_plan = (F.col("version_type") != ACTUAL) & (F.upper("version_name") != ACTUAL.upper())
+    described = listed.where(is_plan).dropna(subset=["plan_year"])
+    register = materialise(described.join(unambiguous, "version_name", "left_semi"))
 
-    rows = read_csv(spark, f"{folder}/{PLANS_FILE}", FACT_PLAN.schema[: len(PLAN_COLUMNS)])
     sheet = F.when(F.col("version_type") == BUDGET_TYPE, BUDGET_SHEET).otherwise(FORECAST_SHEET)
     plan = attach(rows, register, "version_name", "version_type", how="left").withColumn("source_sheet", sheet)
     verdicts = load_versions(plan, register, model, warehouse)

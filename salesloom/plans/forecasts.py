@@ -6,17 +6,18 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesloom.errors import Refused, VersionExists
+from salesloom.errors import Refused, SnapshotExists, VersionExists
 from salesloom.functions.dates import ONE_YEAR
 from salesloom.functions.money import total_or_zero
+from salesloom.functions.text import BUDGET_PREFIX
 from salesloom.model import SalesModel
 from salesloom.operators.calendar import is_closed, last_closed_month, list_months
 from salesloom.operators.frames import literal_frame
 from salesloom.operators.joins import attach, join_nulls_equal
 from salesloom.plans.versions import FORECAST_TYPE, from_sheet, latest_forecast, version_rows
 from salesloom.reports.views import actuals_at_plan_grain
-from salesloom.schemas import BIGINT, DIM_VERSION, PLAN_CELL
-from salesloom.sources.warehouse import SNAPSHOT, Warehouse
+from salesloom.schemas import BIGINT, DIM_VERSION, FORECAST_SHEET, PLAN_CELL, SNAPSHOT
+from salesloom.sources.warehouse import Warehouse
 
 # Version name to its last month of actuals; ``None`` freezes nothing.
 Cutoffs = Mapping[str, int | None]
@@ -50,15 +51,21 @@ def freeze_actuals(source: DataFrame, model: SalesModel, cutoffs: Cutoffs) -> Da
 
 
 def snapshot_forecast(
-    warehouse: Warehouse, new_version: str, source_version: str | None = None, cutoff: int | None = None
+    warehouse: Warehouse,
+    new_version: str,
+    source_version: str | None = None,
+    cutoff: int | None = None,
+    supersede: bool = False,
 ) -> None:
     """Store and register a new forecast, by default from the latest one and up to the last closed month.
 
-    It is refused if the plan table already holds the name, in any case, or if the source has no rows.
+    It is refused if a forecast already has the name, in any case, if the name is a budget's, or if the source has
+    no rows. With ``supersede``, a typed forecast of that name is no obstacle: it stays stored, but stops counting.
     """
     with warehouse.log.job("snapshot_forecast") as run:
-        if _is_taken(new_version, warehouse):
-            raise VersionExists(f"version {new_version} exists already")
+        if new_version in _finished_snapshots(warehouse):
+            raise SnapshotExists(f"version {new_version} exists already")
+        _check_names([new_version], warehouse, supersede)
         source_version = source_version or latest_forecast(warehouse.versions)
         source = version_rows(warehouse.forecasts, source_version)
         if source.isEmpty():
@@ -69,25 +76,26 @@ def snapshot_forecast(
         run.message = f"{new_version} made from {source_version} with actuals through {cutoff}"
 
 
-def roll_forecasts(warehouse: Warehouse, start_version: str, first_month: int, last_month: int) -> list[str]:
+def roll_forecasts(
+    warehouse: Warehouse, start_version: str, first_month: int, last_month: int, supersede: bool = False
+) -> list[str]:
     """Make sure that each closed month in the range has its version, and return all their names in order.
 
     After a stop, work goes on from the last registered version. Freezing one more month of the previous
     version gives the same rows as freezing all those months at once, so the missing versions are written
-    by one job that sums the sales once. A start version without rows gives no versions.
+    by one job that sums the sales once. A start version without rows gives no versions. Names are refused,
+    or ``supersede`` typed forecasts, as in ``snapshot_forecast``.
     """
     if version_rows(warehouse.forecasts, start_version).isEmpty():
         return []
     closed = warehouse.calendar.where(is_closed() & F.col("month_key").between(first_month, last_month))
     cutoffs = {f"FC {month}": month for month in list_months(closed)}
-    registered = version_rows(warehouse.versions, *cutoffs).select("version_name")
-    stored = version_rows(warehouse.forecasts, *cutoffs).select("version_name").distinct()
-    complete = {row.version_name for row in registered.join(stored, "version_name").collect()}
-
+    complete = _finished_snapshots(warehouse)
     done = list(takewhile(lambda name: name in complete, cutoffs))
     missing = {name: month for name, month in cutoffs.items() if name not in complete}
     if missing:
         with warehouse.log.job("roll_forecasts") as run:
+            _check_names(list(missing), warehouse, supersede)
             source_version = done[-1] if done else start_version
             source = version_rows(warehouse.forecasts, source_version).dropna(subset=list(PLAN_CELL))
             _store(source, missing, warehouse)
@@ -111,13 +119,21 @@ def outlook_trail(model: SalesModel, start_version: str, later_versions: Sequenc
     return skus.withColumn("change_eur", change).where(F.col("version_name") != start_version)
 
 
-def _is_taken(name: str, warehouse: Warehouse) -> bool:
-    """Rows of a snapshot that stopped before it was registered don't count: they are written over."""
-    same_name = F.upper("version_name") == F.upper(F.lit(name))
-    namesakes = warehouse.fact_plan.read().where(same_name)
-    if version_rows(warehouse.versions, name).isEmpty():
-        namesakes = namesakes.where((F.col("source_sheet") != SNAPSHOT) | (F.col("version_name") != name))
-    return not namesakes.isEmpty()
+def _finished_snapshots(warehouse: Warehouse) -> set[str]:
+    """The rows of a snapshot that stopped before it was registered don't count: they are written over."""
+    return {row.version_name for row in version_rows(warehouse.versions, *warehouse.snapshot_names()).collect()}
+
+
+def _check_names(names: Sequence[str], warehouse: Warehouse, supersede: bool) -> None:
+    wanted = [name.upper() for name in names]
+    if any(name.lower().startswith(BUDGET_PREFIX) for name in names):
+        raise Refused("a forecast must not be named like a budget")
+    taken = [name for name in warehouse.snapshot_names() if name.upper() in wanted and name not in names]
+    if not supersede:
+        typed = warehouse.fact_plan.read().where(F.col("source_sheet") == FORECAST_SHEET)
+        taken += [row.version_name for row in typed.where(F.upper("version_name").isin(wanted)).take(1)]
+    if taken:
+        raise VersionExists(f"version {taken[0]} exists already")
 
 
 def _store(source: DataFrame, cutoffs: Cutoffs, warehouse: Warehouse) -> None:

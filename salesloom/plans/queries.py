@@ -9,10 +9,9 @@ from salesloom.errors import Refused
 from salesloom.functions.dates import month_keys
 from salesloom.plans import analysis, baseline, erosion, exchange, forecasts, versions
 from salesloom.sandbox import clone_warehouse, new_warehouse
-from salesloom.schemas import PLAN_COLUMNS, TOTAL
+from salesloom.schemas import PLAN_COLUMNS, SNAPSHOT, TOTAL
 from salesloom.scratch import work_folder
 from salesloom.sources.dataset import Dataset
-from salesloom.sources.warehouse import SNAPSHOT
 
 # The year's rolling forecasts: two that were typed, and the one to make next.
 FIRST_FORECAST = "FC 2026-Q1"
@@ -50,7 +49,7 @@ def snapshot_forecast_version(spark: SparkSession, data_dir: str) -> DataFrame:
 def roll_forecast_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a forecast version for each month closed since the first quarter, and trace the outlook per SKU."""
     warehouse = clone_warehouse(Dataset(spark, data_dir))
-    rolled = forecasts.roll_forecasts(warehouse, FIRST_FORECAST, first_month=202604, last_month=202612)
+    rolled = forecasts.roll_forecasts(warehouse, FIRST_FORECAST, 202604, 202612, supersede=True)
     return forecasts.outlook_trail(warehouse, FIRST_FORECAST, rolled)
 
 
@@ -59,6 +58,12 @@ def export_planning_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return exchange.export_actuals(Dataset(spark, data_dir), work_folder(spark, "planning"))
 
 
+def load_returned_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the budgets, forecasts and scenarios that the planning tool sent back, and report which were stored."""
+    data = Dataset(spark, data_dir)
+    return exchange.load_answer(data.returned_versions, data.returned_plan_rows, data, new_warehouse(spark))
+
+
 def plan_variances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against budget and latest forecast per brand, region and month, with a traffic light."""
     return analysis.plan_variances(Dataset(spark, data_dir), LATEST_FORECAST)

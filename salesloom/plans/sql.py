@@ -140,3 +140,12 @@ FROM series JOIN (
     SELECT brand_name, avg(units) AS baseline_units FROM series
     WHERE months_since_loe BETWEEN -6 AND -1 GROUP BY ALL) USING (brand_name)
 WHERE months_since_loe >= 0"""
+
+LOAD_RETURNED_PLANS = f"""
+WITH plan_versions AS (
+    FROM returned_versions r
+    WHERE version_type <> 'Actual' AND upper(version_name) <> 'ACTUAL' AND NOT EXISTS (
+        FROM (FROM main.plan_versions UNION ALL FROM returned_versions) o
+        WHERE upper(o.version_name) = upper(r.version_name) AND o.version_name <> r.version_name)),
+budget_sheet AS (FROM returned_plan_rows), forecast_sheet AS (FROM returned_plan_rows WHERE false)
+SELECT v.*, version_type FROM ({LOAD_PLAN_VERSIONS}) v LEFT JOIN plan_versions USING (version_name)"""

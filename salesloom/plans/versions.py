@@ -8,9 +8,9 @@ from salesloom.model import SalesModel
 from salesloom.operators.constraints import any_null
 from salesloom.operators.frames import stack
 from salesloom.operators.joins import attach, flag_known, lookup
-from salesloom.schemas import PLAN_CELL, PLAN_COLUMNS
+from salesloom.schemas import BUDGET_SHEET, FORECAST_SHEET, PLAN_CELL, PLAN_COLUMNS, SNAPSHOT
 from salesloom.scratch import materialise
-from salesloom.sources.warehouse import BUDGET_SHEET, FORECAST_SHEET, Warehouse
+from salesloom.sources.warehouse import Warehouse
 
 LOADED = "loaded"
 BUDGET_TYPE = "Budget"
@@ -98,7 +98,7 @@ def load_versions(plan: DataFrame, register: DataFrame, model: SalesModel, wareh
         warehouse.fact_plan.replace_partitions(lookup(plan, sound, "version_name", "left_semi"))
         loaded, refused = verdicts.agg(F.count_if(is_sound), F.count_if(~is_sound)).first()
         run.message = f"{loaded} versions loaded, {refused} refused"
-    stored = warehouse.fact_plan.read().groupBy("version_name").agg(
+    stored = warehouse.fact_plan.read().where(F.col("source_sheet") != SNAPSHOT).groupBy("version_name").agg(
         F.count("*").alias("rows_stored"), F.sum("net_sales_eur").alias("stored_net_eur")
     )
     report = verdicts.join(stored, "version_name", "left").fillna(0, ["rows_stored"])

@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesloom.loads.history import dimension_rows
 from salesloom.loads.workbook import Workbook
@@ -41,8 +40,8 @@ class _ClonedTable(Table):
 
     def replace_partitions(self, rows: DataFrame) -> None:
         super().replace_partitions(rows)
-        partition = F.col(self.spec.partition_by)
-        self._origin = self._origin.where(partition.isNull() | ~partition.isin(list(self._partitions())))
+        partition = self._partition_value()
+        self._origin = self._origin.where(partition.isNull() | ~partition.isin(list(self.partitions())))
 
 
 class _ClonedWarehouse(Warehouse):
@@ -58,15 +57,9 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, work_folder(spark, "warehouse"))
 
 
-def clone_warehouse(data: Dataset, free_version: str | None = None) -> Warehouse:
-    """A warehouse that holds the dataset's masters and facts as they are, without copying them.
-
-    ``free_version`` is a name that the job is about to use, so a typed draft of that name is left out.
-    """
-    plan = stack_plans(data)
-    if free_version is not None:
-        plan = plan.where(~F.upper("version_name").eqNullSafe(free_version.upper()))
-    facts = {"fact_sales": data.sales, "fact_plan": plan, "fact_market": data.market}
+def clone_warehouse(data: Dataset) -> Warehouse:
+    """A warehouse that holds the dataset's masters and facts as they are, without copying them."""
+    facts = {"fact_sales": data.sales, "fact_plan": stack_plans(data), "fact_market": data.market}
     origins = {**dimension_rows(data), "dim_brand": brands_of(data.products), **facts}
     return _ClonedWarehouse(data.spark, work_folder(data.spark, "warehouse"), origins)
 

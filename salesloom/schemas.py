@@ -44,6 +44,9 @@ class TableSpec:
 
     ``rebalance`` is for tables whose rows reach the writer mixed across many partitions. It gathers each
     partition's rows first, splitting the large ones, so that no task writes a sliver of every partition.
+
+    ``partition_kind`` is SQL for a word that goes before the value in a partition's name. Rows of different
+    kinds then never replace each other, and an empty value is not mistaken for null.
     """
 
     name: str
@@ -51,6 +54,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    partition_kind: str | None = None
     sort_by: tuple[str, ...] = ()
     rebalance: bool = False
 
@@ -164,6 +168,11 @@ FACT_SALES = TableSpec(
     rebalance=True,
 )
 
+# Where a plan row came from: one of the two typed sheets, or a forecast snapshot made here.
+BUDGET_SHEET = "budget"
+FORECAST_SHEET = "forecast"
+SNAPSHOT = "snapshot"
+
 PLAN_CELL = ("month_key", "sku_code", "territory_code")
 PLAN_COLUMNS = ("version_name", *PLAN_CELL, "units", "net_sales_eur")
 
@@ -187,6 +196,7 @@ FACT_PLAN = TableSpec(
         "territory_code": "dim_territory",
     },
     partition_by="version_name",
+    partition_kind=f"if(source_sheet = '{SNAPSHOT}', '{SNAPSHOT}', 'typed')",
     sort_by=("month_key",),
 )
 

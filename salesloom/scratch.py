@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,11 +51,14 @@ def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFram
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesloom-"))
-    return context.getCheckpointDir()
+    return _single_process_root()
+
+
+@cache
+def _single_process_root() -> str:
+    return tempfile.mkdtemp(prefix="salesloom-")

@@ -24,10 +24,9 @@ RAW_EXTRACTS = TableSpec(
 
 
 def with_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of the listed ``files`` and their headers, whose null ``line_id`` sorts first."""
+    """The ``lines`` and the headers of the ``files``, whose null ``line_id`` sorts first."""
     headers = files.select("source_file", F.col("header_text").alias("line_text"), "arrived_at")
-    body = lines.select("source_file", "line_id", "line_text")
-    return stack([headers, lookup(body, files.select("source_file"), "source_file", "left_semi")])
+    return stack([headers, lines.select("source_file", "line_id", "line_text")])
 
 
 class Archive:
@@ -38,7 +37,8 @@ class Archive:
 
     def store(self, files: DataFrame, lines: DataFrame) -> None:
         """Add the files, replacing earlier copies of the same names only."""
-        self.table.replace_partitions(with_headers(files, lines))
+        listed = lookup(lines, files.select("source_file"), "source_file", "left_semi")
+        self.table.replace_partitions(with_headers(files, listed))
 
     @property
     def files(self) -> DataFrame:

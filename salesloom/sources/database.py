@@ -1,20 +1,33 @@
 """An outside SQL database, reached over JDBC."""
 
 import os
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from salesloom import schemas
 from salesloom.functions.text import is_budget_name
-from salesloom.operators.frames import conform, standardise_columns
+from salesloom.operators.frames import conform, literal_frame, standardise_columns
+from salesloom.sources.run_log import ETL_LOG, LOAD_JOB
 
 SETTINGS_PREFIX = "spark.salesloom.jdbc"
 PASSWORD_VARIABLE = "SALESLOOM_DB_PASSWORD"
 
-_CODE_TYPE = "VARCHAR(255)"
+# The column by which each table that grows is split over several connections.
+_SPLIT_BY = {
+    "dim_product": "sku_code",
+    "dim_customer": "customer_code",
+    "fact_sales": "invoice_date",
+    "fact_plan": "month_key",
+    "fact_market": "month_key",
+    "quarantine_sales": "transaction_id",
+}
+_LONGEST_PREFIX = 12
 
 
 @dataclass(frozen=True)
@@ -46,29 +59,47 @@ class Database:
         return cls(spark, setting("url"), setting("user"), password, setting("class"), connections)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table, read in ranges of a never-null number or date column. Spark pushes filters down."""
+        """A table, read in ranges of a number, date or text column. Spark pushes filters down."""
         reader = self.spark.read.format("jdbc").options(**self._options(table), fetchsize=self.batch_rows)
         whole = reader.load()
         if split_by is None:
             return whole
         column = self.column_list(table, [split_by])
-        lowest, highest = self._first_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+        if whole.select(split_by).schema[0].dataType == schemas.TEXT:
+            return reader.jdbc(self.url, table, predicates=self._text_ranges(table, column))
+        ((lowest, highest),) = self._rows(f"SELECT MIN({column}), MAX({column}) FROM {table}")
         if lowest is None:
-            return whole.limit(0)
+            return whole
         ranges = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
         return reader.options(**ranges).load()
 
-    def create(self, table: str, like: DataFrame) -> None:
-        """Create a missing table for rows whose only text is codes, in columns that can be compared and indexed."""
-        codes = ", ".join(f"{column.name} {_CODE_TYPE}" for column in like.schema if column.dataType == schemas.TEXT)
+    def query(self, statement: str) -> DataFrame:
+        """The result of a query that the database runs itself."""
+        return self.read(f"({statement}) answer")
+
+    def has_table(self, table: str) -> bool:
+        with self._connection() as connection:
+            find = connection.getMetaData().getTables
+            return any(find(connection.getCatalog(), None, name, None).next() for name in (table, table.upper()))
+
+    def create(self, table: str, like: DataFrame, widths: Mapping[str, int]) -> None:
+        """Create a missing table. The text columns in ``widths`` get a type that can be compared and indexed."""
+        codes = ", ".join(f"{name} VARCHAR({width})" for name, width in widths.items())
         self._writer(like.limit(0), table).option("createTableColumnTypes", codes).mode("append").save()
 
+    def widths(self, table: str) -> dict[str, int]:
+        """How many characters or digits each column takes, by its name in lower case."""
+        with self._connection() as connection:
+            columns = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            numbers = range(1, columns.getColumnCount() + 1)
+            return {columns.getColumnName(number).lower(): columns.getPrecision(number) for number in numbers}
+
     def write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         """Insert in batches. A missing table gets the database's default types."""
         self._writer(rows, table).mode(mode).save()
 
     def count(self, table: str) -> int:
-        return int(self._first_row(f"SELECT COUNT(*) FROM {table}")[0])
+        return int(self._rows(f"SELECT COUNT(*) FROM {table}")[0][0])
 
     def column_list(self, table: str, columns: Sequence[str]) -> str:
         """The columns as the table spells them, quoted for use in a statement."""
@@ -85,11 +116,31 @@ class Database:
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self._options(table), batchsize=self.batch_rows)
 
-    def _first_row(self, query: str) -> list[str | None]:
+    def _text_ranges(self, table: str, column: str) -> list[str]:
+        """Conditions that deal a table's rows out evenly by the first characters of a code, each row to exactly one."""
+        prefixes = []
+        for length in range(1, _LONGEST_PREFIX + 1):
+            cut = f"SELECT SUBSTR(CAST({column} AS CHAR({_LONGEST_PREFIX})), 1, {length}) AS head FROM {table}"
+            prefixes = self._rows(f"SELECT head, COUNT(*) FROM ({cut}) cut GROUP BY head ORDER BY head")
+            if len(prefixes) >= 4 * self.connections:
+                break
+        before = [0, *accumulate(int(count) for _, count in prefixes)]
+        shares = (before[-1] * share / self.connections for share in range(1, self.connections))
+        firsts = sorted({bisect_left(before, share) for share in shares} - {0, len(prefixes)})
+        below = [f"{column} < '{prefixes[at][0]}'" for at in firsts if (prefixes[at][0] or "").isalnum()]
+        ranges = [
+            " AND ".join([limit, *(f"NOT {earlier}" for earlier in below[:number])])
+            for number, limit in enumerate([*below, f"{column} IS NOT NULL"])
+        ]
+        return [f"{ranges[0]} OR {column} IS NULL", *ranges[1:]]
+
+    def _rows(self, query: str) -> list[list[str | None]]:
         with self._connection() as connection:
-            result = connection.createStatement().executeQuery(query)
-            result.next()
-            return [result.getString(index + 1) for index in range(result.getMetaData().getColumnCount())]
+            result, rows = connection.createStatement().executeQuery(query), []
+            numbers = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append([result.getString(number) for number in numbers])
+            return rows
 
     @contextmanager
     def _connection(self) -> Iterator:
@@ -112,20 +163,33 @@ class Database:
 class DatabaseModel:
     """A warehouse kept in a SQL database under the same table names, as a ``SalesModel``.
 
-    Reports can run on it as it is, and ``loads.history.migrate`` moves it to Parquet.
+    Reports can run on it as it is, and ``loads.migration.migrate`` moves it to Parquet. It needn't have a
+    quarantine or a run log, nor the columns that only this library writes.
     """
 
     def __init__(self, database: Database):
-        def table(spec: schemas.TableSpec, split_by: str | None = None) -> DataFrame:
-            return conform(standardise_columns(database.read(spec.name, split_by)), spec)
-
-        self.calendar = table(schemas.DIM_CALENDAR)
-        self.products = table(schemas.DIM_PRODUCT).join(table(schemas.DIM_BRAND), "brand_name", "left")
-        self.customers = table(schemas.DIM_CUSTOMER)
-        self.territories = table(schemas.DIM_TERRITORY)
-        self.versions = table(schemas.DIM_VERSION)
-        self.sales = table(schemas.FACT_SALES, split_by="invoice_date")
-        self.market = table(schemas.FACT_MARKET, split_by="month_key")
-        plan = standardise_columns(database.read(schemas.FACT_PLAN.name, split_by="month_key"))
-        self.budgets = plan.where(is_budget_name())
-        self.forecasts = plan.where(~is_budget_name())
+        self._database = database
+        self.calendar = self.read(schemas.DIM_CALENDAR)
+        self.products = self.read(schemas.DIM_PRODUCT).join(self.read(schemas.DIM_BRAND), "brand_name", "left")
+        self.customers = self.read(schemas.DIM_CUSTOMER)
+        self.territories = self.read(schemas.DIM_TERRITORY)
+        self.versions = self.read(schemas.DIM_VERSION)
+        self.sales = self.read(schemas.FACT_SALES)
+        self.market = self.read(schemas.FACT_MARKET)
+        plan = self.read(schemas.FACT_PLAN)
+        self.budgets = plan.where(F.col("source_sheet") == schemas.BUDGET_SHEET)
+        self.forecasts = plan.where(F.col("source_sheet") != schemas.BUDGET_SHEET)
+
+    def read(self, spec: schemas.TableSpec) -> DataFrame:
+        """Any of the eleven tables, with the warehouse's columns and types."""
+        if spec in (schemas.QUARANTINE_SALES, ETL_LOG) and not self._database.has_table(spec.name):
+            return literal_frame(self._database.spark, [], spec.schema)
+        rows = standardise_columns(self._database.read(spec.name, _SPLIT_BY.get(spec.name)))
+        implied = {
+            "source_sheet": F.when(is_budget_name(), schemas.BUDGET_SHEET).otherwise(schemas.FORECAST_SHEET),
+            "job": F.lit(LOAD_JOB),
+            "run_by": F.lit(None),
+            "row_no": F.lit(None),
+        }
+        lacking = implied.keys() & set(spec.columns) - set(rows.columns)
+        return conform(rows.withColumns({name: implied[name] for name in lacking}), spec)

@@ -1,4 +1,4 @@
-"""The source tables: the workbook's sheets, the sales stored so far and the extracts received."""
+"""The source tables: the workbook's sheets, the sales stored so far, and what was sent in since."""
 
 from functools import cached_property
 
@@ -49,6 +49,10 @@ SOURCE_SCHEMAS = {
     "extract_files": "source_file string, arrived_at timestamp, header_text string",
     "extract_lines": "line_id bigint, source_file string, line_text string",
 }
+SOURCE_SCHEMAS["product_additions"] = SOURCE_SCHEMAS["product_master"]
+SOURCE_SCHEMAS["customer_additions"] = SOURCE_SCHEMAS["customer_master"]
+SOURCE_SCHEMAS["returned_versions"] = SOURCE_SCHEMAS["plan_versions"]
+SOURCE_SCHEMAS["returned_plan_rows"] = _PLAN_SHEET
 
 # The workbook's eight sheets, in order, with the names of their CSV exports.
 SHEET_EXPORTS = {
@@ -97,3 +101,7 @@ class Dataset:
     raw_sales = _standardised("sales_raw")
     extract_files = _standardised("extract_files")
     extract_lines = _standardised("extract_lines")
+    product_additions = _standardised("product_additions")
+    customer_additions = _standardised("customer_additions")
+    returned_versions = _standardised("returned_versions")
+    returned_plan_rows = _standardised("returned_plan_rows")

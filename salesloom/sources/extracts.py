@@ -7,9 +7,12 @@ which of two lines came first.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +39,29 @@ USUAL_POSITIONS = tuple(range(1, len(REQUIRED_COLUMNS) + 1))
 
 _SCANNED_TEXT = "file_no int, line_text string, file_name string, file_block_start bigint"
 _PARSERS = {"invoice_date": parse_date, "units": parse_units, **dict.fromkeys(LINE_AMOUNTS, parse_amount)}
+# Spark's names for errors that concern one file, as against the cluster.
+_FILE_ERRORS = ("FAILED_READ_FILE", "PATH_NOT_FOUND")
 
 _logger = logging.getLogger(__name__)
 
 
+class Misplaced(NamedTuple):
+    """A place in a header, from 1, that doesn't hold its usual column even if case and padding are ignored."""
+
+    column_position: int
+    expected_name: str
+    found_name: str | None
+
+    def __str__(self) -> str:
+        return f"column {self.column_position} should be {self.expected_name} but is {self.found_name or 'missing'}"
+
+
 @dataclass(frozen=True)
 class Extract:
     """An extract and what its header says.
 
     ``positions`` gives the place of each required column from 1, or 0 where its exact name is missing.
-    ``in_usual_order`` tells whether the header starts with the required columns, ignoring case and padding.
+    ``misplaced`` is the first departure from the usual order, and ``defect`` says why the file can't be read.
     """
 
     name: str
@@ -53,11 +69,18 @@ class Extract:
     arrived_at: datetime
     header: str | None
     positions: tuple[int, ...]
-    in_usual_order: bool
+    misplaced: Misplaced | None
+    defect: str | None = None
 
     @property
-    def missing_columns(self) -> list[str]:
-        return [name for name, position in zip(REQUIRED_COLUMNS, self.positions) if not position]
+    def fault(self) -> str | None:
+        """Why the extract gives no records, if it doesn't."""
+        missing = [name for name, position in zip(REQUIRED_COLUMNS, self.positions) if not position]
+        return self.defect or (f"the header lacks {', '.join(missing)}" if missing else None)
+
+    def by_position(self) -> "Extract":
+        """The same extract with its fields bound in the usual order, whatever its header says."""
+        return replace(self, positions=USUAL_POSITIONS)
 
 
 def header_checks(names: str) -> Column:
@@ -83,24 +106,17 @@ def check_headers(files: DataFrame) -> DataFrame:
     return checks.withColumn("name_ok", F.col("found_position") > 0).drop("found_position")
 
 
-def read_lines(
-    spark: SparkSession, extracts: Sequence[Extract], stage: Stage = materialise, by_position: bool = False
-) -> DataFrame:
+def read_lines(spark: SparkSession, extracts: Sequence[Extract], stage: Stage = materialise) -> DataFrame:
     """Each line below a header, as unchanged ``line_text`` and as typed invoice line columns.
 
-    ``file_no`` indexes ``extracts`` and ``row_no`` is the line number. Fields are bound by each file's own
-    header, or ``by_position``. Blank lines, and all lines of a file that lacks a column, are no records.
-    The result is staged once, so that every later step sees the same lines under the same numbers.
+    ``file_no`` indexes ``extracts`` and ``row_no`` is the line number. Blank lines are no records, and an extract
+    with a fault is not read. The result is staged once, so that every later step sees the same lines under the
+    same numbers.
     """
-    layouts = [USUAL_POSITIONS if by_position else extract.positions for extract in extracts]
-    scans = [
-        spark.read.text(storage.literal_path(extract.path), lineSep="\n").selectExpr(
-            f"{file_no} AS file_no", "value AS line_text", "_metadata.file_name", "_metadata.file_block_start"
-        )
-        for file_no, extract in enumerate(extracts)
-    ]
+    layouts = [extract.positions for extract in extracts]
+    scans = [_scan(spark, extract, file_no) for file_no, extract in enumerate(extracts) if not extract.fault]
     text = mark_file_order(stack(scans or [literal_frame(spark, [], _SCANNED_TEXT)]))
-    lines = number_in_file_order(stage(_parse(text, layouts)), per=["file_no"]).where(F.col("row_no") > 1)
+    lines = number_in_file_order(stage(_parse(text, layouts)), ["file_no"], stage).where(F.col("row_no") > 1)
     name = _per_file([extract.name for extract in extracts], "string").alias("source_file")
     return lines.select("file_no", name, "row_no", "line_text", "is_record", *LINE_COLUMNS)
 
@@ -110,16 +126,42 @@ def records_of(lines: DataFrame) -> DataFrame:
     return lines.where("is_record").drop("line_text", "is_record")
 
 
+def read_intact_lines(
+    spark: SparkSession, extracts: Sequence[Extract], stage: Stage = materialise
+) -> tuple[list[Extract], DataFrame]:
+    """``read_lines``, where a file that breaks off is given a ``defect`` and takes no other with it."""
+    try:
+        return list(extracts), read_lines(spark, extracts, stage)
+    except (Py4JJavaError, PySparkException):
+        tried = [extract if extract.fault else _try_alone(spark, extract) for extract in extracts]
+        if tried == list(extracts):
+            raise
+        return tried, read_lines(spark, tried, stage)
+
+
 def read_records(spark: SparkSession, extracts: Sequence[Extract]) -> DataFrame:
     """Typed invoice lines, each file bound by its own header. Refused files are reported as warnings."""
+    extracts, lines = read_intact_lines(spark, extracts)
     for extract in extracts:
-        if extract.missing_columns:
-            _logger.warning("%s is refused: %s", extract.name, describe_missing(extract))
-    return records_of(read_lines(spark, [extract for extract in extracts if not extract.missing_columns]))
+        if extract.fault:
+            _logger.warning("%s is refused: %s", extract.name, extract.fault)
+    return records_of(lines)
+
+
+def _scan(spark: SparkSession, extract: Extract, file_no: int) -> DataFrame:
+    return spark.read.text(storage.literal_path(extract.path), lineSep="\n").selectExpr(
+        f"{file_no} AS file_no", "value AS line_text", "_metadata.file_name", "_metadata.file_block_start"
+    )
 
 
-def describe_missing(extract: Extract) -> str:
-    return f"the header lacks {', '.join(extract.missing_columns)}"
+def _try_alone(spark: SparkSession, extract: Extract) -> Extract:
+    try:
+        _scan(spark, extract, 0).count()
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(condition in str(error) for condition in _FILE_ERRORS):
+            raise
+        return replace(extract, defect="the file cannot be read to its end")
+    return extract
 
 
 def _parse(lines: DataFrame, layouts: Sequence[Sequence[int]]) -> DataFrame:
@@ -127,8 +169,7 @@ def _parse(lines: DataFrame, layouts: Sequence[Sequence[int]]) -> DataFrame:
     width = max([len(REQUIRED_COLUMNS), *map(max, layouts)])
     line = F.col("line_text")
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    is_record = _per_file([all(layout) for layout in layouts], "boolean") & (F.trim(text) != "")
-    split = lines.withColumns({"is_record": is_record, "record": split_record(text, width)})
+    split = lines.withColumns({"is_record": F.trim(text) != "", "record": split_record(text, width)})
 
     fields = F.array(*(f"record.{name}" for name in split.select("record.*").columns))
     positions = {

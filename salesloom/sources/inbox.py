@@ -1,19 +1,46 @@
 """The folder in which extracts arrive."""
 
+import re
 from collections.abc import Collection
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom import storage
+from salesloom.errors import Unreadable
 from salesloom.functions.parsing import header_names
 from salesloom.operators.frames import literal_frame
 from salesloom.operators.joins import lookup
 from salesloom.sources.archive import with_headers
-from salesloom.sources.extracts import Extract, header_checks
+from salesloom.sources.extracts import Extract, Misplaced, header_checks
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
+# Spark reads files of such names as plain text. It hides, unpacks or cannot open some others.
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_ .-]*\.(csv|txt)")
+_ESCAPE = "~"
+
+
+class Arrival(NamedTuple):
+    arrived_at: datetime
+    name: str
+    path: str
+    head_path: str | None
+
+
+def stored_name(name: str) -> str:
+    """The file name under which an extract is delivered: its own if that is plain, else an escaped form."""
+    if _PLAIN_NAME.fullmatch(name):
+        return name
+    return _ESCAPE + re.sub(r"[^A-Za-z0-9_-]+", lambda odd: _ESCAPE + odd[0].encode().hex(_ESCAPE), name)
+
+
+def extract_name(file_name: str) -> str:
+    """The reverse of ``stored_name``. A name that it cannot have made is left as it is."""
+    restored = unquote(file_name[1:].replace(_ESCAPE, "%"))
+    return restored if stored_name(restored) == file_name else file_name
 
 
 def list_arrivals(files: DataFrame) -> list[tuple[int, str]]:
@@ -32,38 +59,45 @@ class Inbox:
         self.spark = spark
         self.folder = folder
 
+    def arrivals(self, names: Collection[str] | None = None) -> list[Arrival]:
+        """All files, or those of the given ``names`` that exist, by arrival and then name. None is opened."""
+        found = []
+        for entry in storage.list_folder(self.spark, self.folder):
+            if names is None or extract_name(entry.name) in names:
+                head = self._first_piece(entry)
+                arrived_at = _EPOCH + timedelta(milliseconds=(head or entry).modified_ms)
+                found.append(Arrival(arrived_at, extract_name(entry.name), entry.path, head and head.path))
+        return sorted(found)
+
     def extracts(self, names: Collection[str] | None = None) -> list[Extract]:
-        """All extracts, or those of the given ``names`` that exist, by arrival and then name."""
-        entries = [e for e in storage.list_folder(self.spark, self.folder) if names is None or e.name in names]
-        heads = [self._first_piece(entry) for entry in entries]
-        headers = [head and storage.first_line(self.spark, head.path) for head in heads]
-        texts = literal_frame(self.spark, [{"header": header} for header in headers], "header string")
+        """The ``arrivals`` with what their headers say."""
+        arrivals = self.arrivals(names)
+        heads = [self._read_header(arrival) for arrival in arrivals]
+        texts = literal_frame(self.spark, [{"header": header} for header, _ in heads], "header string")
         checked = texts.select(header_names("header").alias("names")).select(header_checks("names")).collect()
-        found = [
+        return [
             Extract(
-                name=entry.name,
-                path=entry.path,
-                arrived_at=_EPOCH + timedelta(milliseconds=(head or entry).modified_ms),
+                name=arrival.name,
+                path=arrival.path,
+                arrived_at=arrival.arrived_at,
                 header=header,
                 positions=tuple(check.found_position for check in checks),
-                in_usual_order=all(check.position_ok for check in checks),
+                misplaced=next((Misplaced(*check[:3]) for check in checks if not check.position_ok), None),
+                defect=defect,
             )
-            for entry, head, header, (checks,) in zip(entries, heads, headers, checked)
+            for arrival, (header, defect), (checks,) in zip(arrivals, heads, checked)
         ]
-        return sorted(found, key=lambda extract: (extract.arrived_at, extract.name))
 
     def empty_files(self) -> set[str]:
-        return {e.name for e in storage.list_folder(self.spark, self.folder) if not e.is_folder and not e.size}
+        entries = storage.list_folder(self.spark, self.folder)
+        return {extract_name(entry.name) for entry in entries if not entry.is_folder and not entry.size}
 
     def deliver(self, files: DataFrame, lines: DataFrame) -> None:
-        """Turn archived extracts back into CSV in the inbox, in their order of arrival.
+        """Turn archived extracts of any name back into CSV in the inbox, in their order of arrival.
 
         The lines are written by range, so a long extract is written by many tasks and arrives in pieces.
         """
         arrivals = list_arrivals(files)
-        for _, name in arrivals:
-            if "/" in name or name.startswith(("_", ".")):
-                raise ValueError(f"{name!r} is not a plain, visible file name")
         numbers = [{"source_file": name, "file_no": number} for number, (_, name) in enumerate(arrivals)]
         numbered = lookup(
             with_headers(files, lines),
@@ -85,7 +119,14 @@ class Inbox:
         pieces = storage.list_folder(self.spark, written)
         for piece in pieces:
             storage.set_modified(self.spark, piece.path, stamp_ms)
-        storage.move(self.spark, pieces[0].path if len(pieces) == 1 else written, f"{self.folder}/{name}")
+        storage.move(self.spark, pieces[0].path if len(pieces) == 1 else written, f"{self.folder}/{stored_name(name)}")
+
+    def _read_header(self, arrival: Arrival) -> tuple[str | None, str | None]:
+        """The header, or else why it can't be read."""
+        try:
+            return arrival.head_path and storage.first_line(self.spark, arrival.head_path), None
+        except Unreadable as defect:
+            return None, str(defect)
 
     def _first_piece(self, entry: storage.Entry) -> storage.Entry | None:
         pieces = storage.list_folder(self.spark, entry.path) if entry.is_folder else [entry]

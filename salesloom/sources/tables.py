@@ -1,49 +1,71 @@
 """Typed Parquet tables whose writes can be repeated after a failure. One writer at a time is assumed."""
 
 import secrets
+from collections import deque
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from salesloom import storage
 from salesloom.operators.frames import conform, literal_frame
 from salesloom.operators.joins import join_nulls_equal
 from salesloom.schemas import TableSpec
 
-_SIDES = ("blue", "green")
+KEPT_GENERATIONS = 24
 
 
 class SwitchedFolder:
-    """A folder with a live and a standby side, for content that is replaced whole.
+    """A folder of numbered generations, for content that is replaced whole.
 
-    New content is written to the standby side and goes live with one marker file. Readers never see half
-    of it, a failed write leaves the old content in place, and the new may be computed from the old.
+    New content is written to a new generation and goes live with one marker file. Readers never see half of it,
+    a failed write leaves the old content in place, and the new may be computed from the old.
+
+    A reader outlives at least ``kept`` replacements. A writer that replaces again and again, as a stream does,
+    then removes its own older generations. Those of earlier runs are left to the storage's retention rule.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, kept: int = KEPT_GENERATIONS):
         self.spark = spark
         self.root = root
+        self._kept = kept
+        self._seen = 0
+        self._made: deque[storage.OwnFolder] = deque()
 
     @property
     def live(self) -> str:
-        return self._side(self.switches)
+        return self._generation(self.switches)
 
     @contextmanager
     def replacing(self) -> Iterator[str]:
-        """Yield the standby path, and make it live if the block ends without an error."""
-        switch = self.switches + 1
-        yield self._side(switch)
-        storage.create_marker(self.spark, f"{self.root}/switches/{switch}")
+        """Yield the next generation's path, and make it live if the block ends without an error."""
+        number = self.switches + 1
+        if not storage.exists(self.spark, self._generation(number)):
+            self._made.append(storage.OwnFolder(self.spark, self._generation(number)))
+        yield self._generation(number)
+        storage.create_marker(self.spark, self._marker(number))
+        while len(self._made) > self._kept + 1:
+            self._made.popleft().remove()
 
     @property
     def switches(self) -> int:
-        """How often the content has been replaced."""
-        return storage.count_entries(self.spark, f"{self.root}/switches")
+        """How often the content has been replaced. The last marker is found in doubling steps, without a listing."""
+        found, step = self._seen, 1
+        while step:
+            if storage.exists(self.spark, self._marker(found + step)):
+                found, step = found + step, step * 2
+            else:
+                step //= 2
+        self._seen = found
+        return found
+
+    def _generation(self, number: int) -> str:
+        return f"{self.root}/generation-{number}"
 
-    def _side(self, switches: int) -> str:
-        return f"{self.root}/{_SIDES[switches % 2]}"
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/switches/{number}"
 
 
 class Table:
@@ -67,7 +89,11 @@ class Table:
     def read(self) -> DataFrame:
         if not self.is_written():
             return self._no_rows()
-        return self.spark.read.schema(self.spec.schema).parquet(self.path).select(self.spec.columns)
+        stored = self.spark.read.schema(self.spec.schema).parquet(self.path).select(self.spec.columns)
+        if self.spec.partition_kind is None:
+            return stored
+        value = self.spec.partition_by
+        return stored.withColumn(value, F.substr(value, F.instr(value, " ") + 1))
 
     def publish(self) -> None:
         """Offer the rows stored now to ``spark.sql``, under the table's name."""
@@ -100,15 +126,19 @@ class Table:
 
     def empty_partitions(self, values: Collection[str]) -> None:
         """Replace the named partitions by no rows, which ``replace_partitions`` has no way to say."""
-        for value, path in self._partitions().items():
+        for value, path in self.partitions().items():
             if value in values:
                 self._no_rows().drop(self.spec.partition_by).write.mode("overwrite").parquet(path)
 
-    def _partitions(self) -> dict[str, str]:
+    def partitions(self) -> dict[str, str]:
         """The stored partitions' values, as text, and their folders."""
         folders = storage.list_folder(self.spark, self.path)
         return {unquote(folder.name.partition("=")[2]): folder.path for folder in folders}
 
+    def _partition_value(self) -> Column:
+        value, kind = F.col(self.spec.partition_by), self.spec.partition_kind
+        return value if kind is None else F.concat(F.expr(kind), F.lit(" "), value)
+
     def _no_rows(self) -> DataFrame:
         return literal_frame(self.spark, [], self.spec.schema)
 
@@ -117,6 +147,8 @@ class Table:
         partition = self.spec.partition_by
         if partition is None:
             return typed.write
+        if self.spec.partition_kind is not None:
+            typed = typed.withColumn(partition, self._partition_value())
         if self.spec.rebalance:
             typed = typed.hint("rebalance", partition)
         return typed.sortWithinPartitions(partition, *self.spec.sort_by).write.partitionBy(partition)

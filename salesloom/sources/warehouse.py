@@ -5,15 +5,11 @@ from pyspark.sql import functions as F
 
 from salesloom import schemas, storage
 from salesloom.errors import Refused
+from salesloom.schemas import BUDGET_SHEET, SNAPSHOT
 from salesloom.sources.archive import Archive
 from salesloom.sources.run_log import RunLog
 from salesloom.sources.tables import Table
 
-# Where a plan row came from: one of the two typed sheets, or a forecast snapshot made here.
-BUDGET_SHEET = "budget"
-FORECAST_SHEET = "forecast"
-SNAPSHOT = "snapshot"
-
 
 class Warehouse:
     """Its properties read the tables as stored at that moment, and make it a ``SalesModel``."""
@@ -45,6 +41,9 @@ class Warehouse:
     def table(self, spec: schemas.TableSpec) -> Table:
         return Table(self.spark, self.root, spec)
 
+    def read(self, spec: schemas.TableSpec) -> DataFrame:
+        return self.table(spec).read()
+
     @property
     def tables(self) -> dict[str, Table]:
         """The eleven tables by name, parents first."""
@@ -66,7 +65,15 @@ class Warehouse:
 
     @property
     def forecasts(self) -> DataFrame:
-        return self.fact_plan.read().where(F.col("source_sheet") != BUDGET_SHEET)
+        """Typed forecasts and snapshots. Typed rows that bear a snapshot's name stay stored, but don't count."""
+        sheet = F.col("source_sheet")
+        superseded = (sheet != SNAPSHOT) & F.col("version_name").isin(self.snapshot_names()).eqNullSafe(True)
+        return self.fact_plan.read().where((sheet != BUDGET_SHEET) & ~superseded)
+
+    def snapshot_names(self) -> list[str]:
+        """The versions that were made here. No data is read."""
+        partitions = (value.partition(" ") for value in self.fact_plan.partitions())
+        return [name for kind, _, name in partitions if kind == SNAPSHOT]
 
     @property
     def market(self) -> DataFrame:

@@ -3,11 +3,16 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
+from salesloom.errors import Unreadable
+
+MAX_FIRST_LINE_BYTES = 2**20
 _READ_CHUNK_BYTES = 4096
 
 
@@ -71,18 +76,25 @@ def set_modified(spark: SparkSession, path: str, modified_ms: int) -> None:
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
-    """A UTF-8 file's text up to its first line feed; ``None`` for an empty file."""
-    file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
+    """A UTF-8 file's text up to its first line feed, unpacked if need be; ``None`` for an empty file.
+
+    It raises ``Unreadable`` rather than read on through a file whose lines end otherwise, or never.
+    """
     head = bytearray()
     try:
-        while chunk := stream.readNBytes(_READ_CHUNK_BYTES):
-            head += chunk
-            if b"\n" in chunk:
-                break
-    finally:
-        stream.close()
-    return head.partition(b"\n")[0].decode(errors="replace") if head else None
+        with closing(_open(spark, path)) as stream:
+            while len(head) <= MAX_FIRST_LINE_BYTES and (chunk := stream.readNBytes(_READ_CHUNK_BYTES)):
+                head += chunk
+                if re.search(rb"\n|\r[^\r]", head):
+                    break
+    except (Py4JJavaError, IllegalArgumentException) as error:
+        raise Unreadable(f"the file cannot be read: {getattr(error, 'java_exception', error)}") from error
+    line = head.partition(b"\n")[0]
+    if b"\r" in line.rstrip(b"\r"):
+        raise Unreadable("lines end in a carriage return alone")
+    if len(line) > MAX_FIRST_LINE_BYTES:
+        raise Unreadable(f"the first line is longer than {MAX_FIRST_LINE_BYTES} bytes")
+    return line.decode(errors="replace") if head else None
 
 
 def full_path(spark: SparkSession, path: str) -> str:
@@ -96,16 +108,36 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+class OwnFolder:
+    """A folder that this run has made, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if exists(spark, path):
+            raise FileExistsError(path)
+        make_folder(spark, path)
+        self.spark = spark
+        self.path = path
+
+    def remove(self) -> None:
+        file_system, location = _locate(self.spark, self.path)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """Make a folder with a new name inside ``parent``, and remove that folder when the block ends."""
-    path = f"{parent}/{label}-{uuid.uuid4().hex}"
-    make_folder(spark, path)
+    folder = OwnFolder(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
     try:
-        yield path
+        yield folder.path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
+        folder.remove()
+
+
+def _open(spark: SparkSession, path: str):
+    file_system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    return codec.createInputStream(file_system.open(location)) if codec else file_system.open(location)
 
 
 def _locate(spark: SparkSession, path: str):

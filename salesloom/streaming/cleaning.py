@@ -34,12 +34,14 @@ class SalesCleaner:
     """Sends each raw row to a sales or a quarantine table under ``root``. Rows arrive in ``row_no`` order.
 
     The stream's state remembers the first row of every id, so a repeat is caught however late it comes,
-    and a batch never rereads earlier output. Each batch owns one partition of both tables.
+    and a batch never rereads earlier output. Each batch owns one partition of both tables. With
+    ``last_month``, rows dated after it are rejected as well.
     """
 
-    def __init__(self, spark: SparkSession, root: str, model: SalesModel):
+    def __init__(self, spark: SparkSession, root: str, model: SalesModel, last_month: int | None = None):
         self.spark = spark
         self.model = model
+        self.last_month = last_month
         self.sales = Table(spark, root, STREAMED_SALES)
         self.quarantine = Table(spark, root, STREAMED_QUARANTINE)
         self.checkpoint = f"{root}/checkpoints/{STREAMED_SALES.name}"
@@ -62,7 +64,7 @@ class SalesCleaner:
             mixed = stage(batch)
             firsts = mixed.select(F.col("first_row_no").alias("row_no")).dropna()
             rows = mixed.where(F.col("first_row_no").isNull()).drop("first_row_no")
-            screened = stage(assign_reasons(flag_positions(rows, firsts), self.model))
+            screened = stage(assign_reasons(flag_positions(rows, firsts), self.model, self.last_month))
             labelled = screened.withColumn("batch_id", F.lit(batch_id))
             run_together(
                 self.spark,

@@ -5,15 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesloom import storage
+from salesloom.loads.admission import Guards
 from salesloom.loads.monthly import load_backlog
-from salesloom.sources.inbox import Inbox
+from salesloom.sources.inbox import Inbox, extract_name
 from salesloom.sources.warehouse import Warehouse
 from salesloom.streaming import runner
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_inbox(inbox: Inbox, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def watch_inbox(
+    inbox: Inbox, warehouse: Warehouse, interval: str | None = None, guards: Guards = Guards()
+) -> StreamingQuery:
     """Load every arriving extract exactly once. A refused file is logged and doesn't stop the stream.
 
     The stream carries file names only, as an extract must be judged whole, by its own header and in line
@@ -27,8 +30,8 @@ def watch_inbox(inbox: Inbox, warehouse: Warehouse, interval: str | None = None)
     arrivals = files.select(F.substring_index(below_inbox, "/", 1).alias("source_file"))
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        names = {row.source_file for row in batch.distinct().collect()}
+        names = {extract_name(row.source_file) for row in batch.distinct().collect()}
         # A file without a single byte starts a batch but has no row in it.
-        load_backlog(inbox, warehouse, names | inbox.empty_files())
+        load_backlog(inbox, warehouse, names | inbox.empty_files(), guards)
 
     return runner.start(arrivals, load, f"{warehouse.root}/checkpoints/inbox", interval)

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 from salesloom.functions.dates import month_keys
 from salesloom.sources.extracts import REQUIRED_COLUMNS
-from tests.tables import HEADER, calendar_month
+from tests.tables import HEADER, calendar_month, product
 
 SKUS = ["K1", "K2", "K3", "K4", "K5", "KÉ"]
 CUSTOMERS = ["C1", "C1", "C1", "C2", "C3", "C4", "C5"]
@@ -33,6 +33,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "budget_sheet": [_plan_row(rng, plan_names) for _ in range(400)],
         "forecast_sheet": [_plan_row(rng, plan_names) for _ in range(400)],
         "market_sheet": [_market_row(rng) for _ in range(150)],
+        "product_additions": [product("KE", "Late"), product("K1", "Known already"), product("see note,", "Alpha")],
+        "customer_additions": [
+            ("KE", "Late", "Retail", "T1", None),
+            ("", "Nowhere", "Retail", "T9", None),
+            ("C1", "Known already", "Retail", "T4", None),
+        ],
     }
 
 
@@ -40,7 +46,7 @@ def _masters(rng: random.Random) -> dict[str, list[tuple]]:
     def flag(month: int) -> str:
         return rng.choice("YYYYYYNy") if month <= 202608 else rng.choice("NNNNNNNY")
 
-    def product(code: str) -> tuple:
+    def odd_product(code: str) -> tuple:
         names = rng.choice(["Tab", "tab", "Gel\r\n5 µg"]), rng.choice(BRANDS), rng.choice(["Pain", "Eye"])
         form = rng.choice([None, "", ' "x", \\ '])
         dates = _maybe(rng, _day(rng)), _maybe(rng, date(2025, rng.randint(1, 9), 20))
@@ -55,7 +61,7 @@ def _masters(rng: random.Random) -> dict[str, list[tuple]]:
     loners = [("C5", "Lost", "Export", "T9", None), ("C6", "Idle", "Online", "T4", None)]
     return {
         "calendar_months": [calendar_month(month, flag(month)) for month in MONTHS],
-        "product_master": [product(code) for code in [*SKUS, "k1", "K6 ", "K7"]],
+        "product_master": [odd_product(code) for code in [*SKUS, "k1", "K6 ", "K7"]],
         "customer_master": [*map(customer, ["C1", "C2", "C3", "C4", "c2"]), *loners],
         "territory_master": [
             ("T1", "One", "North", "Norland", "Rep", None),

@@ -21,6 +21,7 @@ from salesloom.sources.extracts import REQUIRED_COLUMNS
 from salesloom.sources.warehouse import Warehouse
 
 HEADER = ",".join(REQUIRED_COLUMNS)
+ODD_FILE_NAMES = ["_resend.csv", "erp_2026-10-01T08:00.csv", "late.csv.gz", "../outside", "~2e é=*.csv"]
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
@@ -71,8 +72,11 @@ def sale(transaction_id: str, day: str, sku: str, customer: str, units: int, gro
 
 def extracts(**files: Sequence[str]) -> dict[str, list[tuple]]:
     """The two extract tables for files ``<name>.csv`` that arrive in the given order. Each starts with its header."""
+    return named_extracts({f"{name}.csv": lines for name, lines in files.items()})
+
+
+def named_extracts(named: Mapping[str, Sequence[str]]) -> dict[str, list[tuple]]:
     start = datetime(2026, 4, 1, tzinfo=UTC)
-    named = {f"{name}.csv": lines for name, lines in files.items()}
     lines = [(name, line) for name, content in named.items() for line in content[1:]]
     return {
         "extract_files": [

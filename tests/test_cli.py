@@ -17,10 +17,12 @@ def test_from_migration_to_report(spark, dataset, tmp_path, capsys):
     assert main(["check", warehouse]) == 1
     assert main(["load-extract", warehouse, str(inbox), "april.csv"]) == 1
     assert main(["load-backlog", warehouse, str(inbox)]) == 0
+    assert main(["load-extract", warehouse, str(inbox), "march.csv", "--strict"]) == 1
     assert main(["check", warehouse]) == 0
     assert main(["snapshot-forecast", warehouse, "FC 1"]) == 1
     shown = capsys.readouterr()
     assert "OK\tmarch.csv\t1 of 1 lines loaded" in shown.out
+    assert "FAIL\tmarch.csv\tperiod overlap" in shown.out
     assert "there is no warehouse" in shown.err
     assert "version FC 1 exists already" in shown.err
 
@@ -42,3 +44,5 @@ def test_history_can_come_from_csv_or_from_stored_sales(spark, dataset, tmp_path
 def test_a_named_query_is_shown(dataset, capsys):
     assert main(["query", dataset().folder, "build_dim_brand"]) == 0
     assert "Alpha" in capsys.readouterr().out
+    assert main(["--rows", "1", "query", dataset().folder, "build_dim_brand"]) == 0
+    assert "only showing top 1 row" in capsys.readouterr().out

@@ -1,6 +1,6 @@
 import pytest
 
-from salesloom.loads import history
+from salesloom.loads import history, migration
 from salesloom.reports import pages
 from salesloom.sandbox import new_database, new_warehouse
 from salesloom.sources.database import DatabaseModel
@@ -50,7 +50,7 @@ def test_a_sql_warehouse_gives_the_same_report_before_and_after_its_migration(sp
         database.write(rows.toDF(*(column.upper() for column in rows.columns)), name)
 
     old = DatabaseModel(database)
-    assert set(history.migrate(old, warehouse).values()) == {"OK"}
+    assert set(migration.migrate(old, warehouse).values()) == {"OK"}
     for model in (old, warehouse):
         assert_same_rows(pages.region_performance(model).collect(), pages.region_performance(data).collect())
 
@@ -74,3 +74,10 @@ def test_the_first_broken_table_stops_the_load(spark, dataset, sheet, bad_row, f
         ("FAIL", 0),
         *[("SKIPPED", 0)] * (len(report) - stop - 1),
     ]
+
+
+def test_a_date_limit_quarantines_the_line_that_would_stop_the_load(spark, dataset):
+    sheets = dataset(**{**SHEETS, "sales_raw": [*SHEET, (10, "X8", "2062-01-01", "KA", "CN", 1, 1, 0, 0)]})
+    warehouse = new_warehouse(spark)
+    assert set(history.load_history(sheets, warehouse, last_month=202612).values()) == {"OK"}
+    assert warehouse.quarantine.read().where("transaction_id = 'X8'").count() == 1

@@ -1,16 +1,20 @@
+import gzip
 import os
 from pathlib import Path
 
 import pytest
 
+from salesloom import storage
 from salesloom.loads import actuals, monthly
-from salesloom.loads.audit import closed_month_restatement, reconcile_extracts, unresolved_rejects
+from salesloom.loads.admission import Guards
+from salesloom.loads.audit import closed_month_restatement, guarded_loads, reconcile_extracts, unresolved_rejects
 from salesloom.reports.views import actuals_at_plan_grain
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import RunLog
 from salesloom.streaming.ingest import watch_inbox
+from salesloom.streaming.replay import replay_extracts
 from tests.streams import forget_last_batch
-from tests.tables import HEADER, product, sale, stored_warehouse
+from tests.tables import HEADER, ODD_FILE_NAMES, named_extracts, product, sale, stored_warehouse
 
 STORED = [sale("S1", "2026-01-10", "KA", "CN", 1, 10), sale("S2", "2026-02-10", "KB", "CS", 1, 20)]
 
@@ -132,6 +136,79 @@ def test_no_line_however_broken_can_crash_a_load(inbox, warehouse):
     assert counts(monthly.load_extract("a.csv", inbox, warehouse)) == ("OK", 9, 1, 0, 8)
 
 
+@pytest.mark.parametrize("load", [monthly.load_backlog, lambda *places: watch_inbox(*places).awaitTermination()])
+def test_a_damaged_file_fails_alone(inbox, warehouse, load):
+    def content(prefix: str, count: int = 1) -> bytes:
+        return "\n".join([HEADER, *(f"{prefix}{n},2026-03-01,KA,CN,1,1,0,0" for n in range(count))]).encode()
+
+    # Made up for the test: a file that isn't packed as its name says, one that breaks off, and one with CR line ends.
+    files = {
+        "a.csv": content("A"),
+        "b.csv.gz": content("B"),
+        "c.csv.gz": gzip.compress(content("C", 100_000))[:-5000],
+        "d.csv": content("D").replace(b"\n", b"\r"),
+        "e.csv.gz": gzip.compress(content("E")),
+    }
+    for name, data in files.items():
+        Path(inbox.folder, name).write_bytes(data)
+    for _ in range(2):
+        load(inbox, warehouse)
+    assert verdicts(warehouse) == list(zip(files, ["OK", "FAIL", "FAIL", "FAIL", "OK"]))
+    assert sorted(row.transaction_id for row in warehouse.sales.collect()) == ["A0", "E0", "S1", "S2"]
+
+
+def test_files_with_odd_names_are_loaded_under_them(dataset, warehouse):
+    lines = {name: [HEADER, f"X{n},2026-03-01,KA,CN,1,1,0,0", "R"] for n, name in enumerate(ODD_FILE_NAMES)}
+    data = dataset(**named_extracts(lines))
+    replay_extracts(data.extract_files, data.extract_lines, warehouse, deliveries=1)
+    assert verdicts(warehouse) == [(name, "OK") for name in sorted(ODD_FILE_NAMES)]
+    assert contents(warehouse)["quarantine"] == [(name, 3, "R") for name in sorted(ODD_FILE_NAMES)]
+
+
+def test_a_date_limit_quarantines_a_december_line_which_then_closes_nothing(inbox, warehouse, monkeypatch):
+    arrive(inbox, a=["A,2026-03-01,KA,CN,1,1,0,0", "B,2026-12-03,KA,CN,1,1,0,0"])
+    (run,) = monthly.load_backlog(inbox, warehouse, guards=Guards(last_month=202603))
+    assert (counts(run), run.months_closed) == (("OK", 2, 1, 0, 1), [202603])
+
+    monkeypatch.setattr(storage, "first_line", lambda *_: pytest.fail("a file that was tried is opened again"))
+    assert monthly.load_backlog(inbox, warehouse) == []
+
+
+def test_a_strict_load_stops_each_file_at_its_first_gate(inbox, warehouse):
+    arrive(
+        inbox,
+        empty=[],
+        bad=["A,2026-03-01,KA,CN,1,1,0,0", "B,soon,KZ,CN,1,1,0,0"],
+        stored=["A,2026-03-01,KA,CN,1,1,0,0", "B,2026-02-01,KZ,CN,1,1,0,0"],
+        unpriced=["A,2026-03-01,KA,CN,1,,0,0"],
+        good=["A,2026-03-01,KA,CN,1,1,0,0", "B,2026-12-01,KA,CN,1,1,0,0", "C,2026-03-01,KZ,CN,1,1,0,0"],
+        again=["D,2026-03-02,KA,CN,1,1,0,0"],
+    )
+    Path(inbox.folder, "renamed.csv").write_text(f"{HEADER.replace('Units', 'Qty')}\nE,2026-04-01,KA,CN,1,1,0,0")
+    Path(inbox.folder, "small.csv").write_text(f"{HEADER.lower()}\nE,2026-04-01,KA,CN,1,1,0,0")
+    runs = monthly.load_backlog(inbox, warehouse, guards=Guards(strict=True, last_month=202611))
+    assert runs[6].message == "header mismatch: column 5 should be Units but is Qty"
+    nothing = (None,) * 3
+    assert {row[0]: row[1:] for row in guarded_loads(warehouse, inbox.extracts()).collect()} == {
+        "empty.csv": ("no data rows", *nothing, *nothing, 202602),
+        "bad.csv": ("bad rows", *nothing, *nothing, 202602),
+        "stored.csv": ("period overlap", *nothing, *nothing, 202602),
+        "unpriced.csv": ("FAIL", *nothing, *nothing, 202602),
+        "good.csv": ("OK", *nothing, 1, 2, 1, 202603),
+        "again.csv": ("period overlap", *nothing, *nothing, 202603),
+        "renamed.csv": ("header mismatch", 5, "Units", "Qty", *nothing, 202603),
+        "small.csv": ("OK", *nothing, 1, 0, 0, 202604),
+    }
+    assert monthly.load_extract("again.csv", inbox, warehouse, Guards(strict=True, allow_overlap=True)).rows_loaded == 1
+
+
+def test_a_stopped_strict_load_does_not_overlap_with_itself(inbox, warehouse):
+    arrive(inbox, d=CHAIN["d"])
+    with monthly.prepare_batch(inbox.extracts(), warehouse, Guards(strict=True)) as batch:
+        batch.append_sales()
+    assert counts(monthly.load_extract("d.csv", inbox, warehouse, Guards(strict=True))) == ("OK", 1, 1, 0, 0)
+
+
 def test_a_corrected_file_is_waiting_again_and_clears_only_its_own_rejects(inbox, warehouse):
     arrive(inbox, a=["A,2026-03-01,KZ,CN,1,1,0,0"], b=["B,2026-03-01,KZ,CN,1,1,0,0"])
     assert [run.months_closed for run in monthly.load_backlog(inbox, warehouse)] == [[], []]

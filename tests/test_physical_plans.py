@@ -1,14 +1,17 @@
 """Guards on the executed plans: what is read, how often, and what is shuffled."""
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame
 
 from salesloom.catalogue import QUERIES
+from salesloom.loads.workbook import enrich_sheet
 from salesloom.operators.joins import near_ids
 from salesloom.plans.forecasts import freeze_actuals
 from salesloom.reports import pages
+from salesloom.reports.measures import evaluate
 from salesloom.sources.dataset import Dataset
 from tests.tables import stored_warehouse
 
@@ -33,6 +36,18 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
+def rows_out_of_joins(step) -> Iterator[int]:
+    """How many rows each join under a step of an executed plan has made."""
+    if step.nodeName() == "AdaptiveSparkPlan":
+        yield from rows_out_of_joins(step.executedPlan())
+    elif step.nodeName().endswith("QueryStage"):
+        yield from rows_out_of_joins(step.plan())
+    elif "Join" in step.nodeName():
+        yield step.metrics().apply("numOutputRows").value()
+    for number in range(step.children().size()):
+        yield from rows_out_of_joins(step.children().apply(number))
+
+
 def scans(plan: str, table: str) -> list[str]:
     return re.findall(rf"FileScan parquet .*/{table}\b.*", plan)
 
@@ -77,3 +92,19 @@ def test_stored_ids_are_narrowed_before_any_shuffle(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     plan = executed_plan(near_ids(data.sales, data.sales.where("month_key = 202608"), "transaction_id"))
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan) and "SortMergeJoin" not in plan
+
+
+def test_no_join_grows_as_customers_times_brands(spark, test_data):
+    data = Dataset(spark, f"{test_data}/sf0.01")
+    cells = evaluate(data, ["net_sales_eur", "market_share_pct", "var_vs_budget_pct"], ["brand_name", "customer_code"])
+    cells.collect()
+    assert 0 < max(rows_out_of_joins(cells._jdf.queryExecution().executedPlan())) <= data.sales.count()
+
+
+def test_cleaning_does_not_shuffle_the_lines(spark, sample_dir):
+    assert "ShuffleQueryStage" not in executed_plan(QUERIES["clean_sales_lines"](spark, sample_dir))
+
+
+def test_the_sorted_sheet_is_not_joined_with_itself(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    assert not re.search(r"(Exchange|Join) .*sort_position", executed_plan(enrich_sheet(data.raw_sales, data)))

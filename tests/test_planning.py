@@ -2,8 +2,8 @@ from pathlib import Path
 
 import pytest
 
-from salesloom.errors import Refused
-from salesloom.loads.month_end import MonthEnd, close_month
+from salesloom.errors import Refused, VersionExists
+from salesloom.loads.month_end import MonthEnd, close_month, outlook
 from salesloom.plans import analysis, exchange, forecasts, versions
 from salesloom.sandbox import new_inbox, new_warehouse
 from tests.compare import assert_same_rows
@@ -73,7 +73,7 @@ def test_a_snapshot_that_stopped_before_registering_can_be_redone(warehouse, mon
 
 def test_rolling_goes_on_from_the_last_complete_version(warehouse, monkeypatch):
     assert forecasts.roll_forecasts(warehouse, "FC 1", 202601, 202601) == ["FC 202601"]
-    first_files = sorted(Path(warehouse.fact_plan.path, "version_name=FC 202601").iterdir())
+    first_files = sorted(Path(warehouse.fact_plan.path, "version_name=snapshot FC 202601").iterdir())
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(warehouse.dim_version, "upsert", outage)
         forecasts.roll_forecasts(warehouse, "FC 1", 202601, 202612)
@@ -88,7 +88,7 @@ def test_rolling_goes_on_from_the_last_complete_version(warehouse, monkeypatch):
         "FC 202601 made from FC 1",
         "FC 202602 made from FC 202601",
     ]
-    assert sorted(Path(warehouse.fact_plan.path, "version_name=FC 202601").iterdir()) == first_files
+    assert sorted(Path(warehouse.fact_plan.path, "version_name=snapshot FC 202601").iterdir()) == first_files
 
 
 def test_a_reloaded_version_replaces_its_own_rows_only(dataset, warehouse):
@@ -133,12 +133,59 @@ def test_the_month_end_cycle_can_be_repeated(data, warehouse):
     assert [(run.job, run.status) for run in logged] == list(zip(stages * 2, ["OK"] * 6 + ["FAIL", "OK"]))
 
 
+def test_a_typed_draft_is_never_reported_as_the_new_forecast_nor_lost(dataset, data, warehouse):
+    warehouse.fact_plan.append(versions.stack_plans(dataset(forecast_sheet=[("FC 2", 202601, "KA", "TN", 1, 1)])))
+    inbox, march = new_inbox(data), MonthEnd(202603, "march.csv", "FC 1", "FC 2")
+    with pytest.raises(VersionExists):
+        close_month(march, inbox, warehouse)
+    assert {row.new_forecast_eur for row in outlook(march, warehouse).collect()} == {None}
+    assert min(close_month(march, inbox, warehouse, strict=False).collect()).new_forecast_eur == 230
+    assert sorted(figures(warehouse)["FC 2"]) == [0, 1, 40, 90, 100]
+
+
+def test_rolling_neither_overwrites_a_typed_namesake_nor_takes_it_for_its_own_work(dataset, warehouse):
+    typed = dataset(
+        forecast_sheet=[(f"FC {month}", 202601, "KA", "TN", 1, 1) for month in (202601, 202602)],
+        plan_versions=[("FC 202601", "Forecast", 2026, 202512)],
+    )
+    warehouse.fact_plan.append(versions.stack_plans(typed))
+    warehouse.dim_version.append(typed.versions)
+    with pytest.raises(VersionExists):
+        forecasts.roll_forecasts(warehouse, "FC 1", 202601, 202612)
+    rolled = forecasts.roll_forecasts(warehouse, "FC 1", 202601, 202612, supersede=True)
+    trail = sorted(forecasts.outlook_trail(warehouse, "FC 1", rolled).collect())
+    assert [row.total_net_eur for row in trail] == [390, 290]
+    assert all(1 in figures(warehouse)[name] for name in rolled)
+
+
+def test_a_budget_row_of_the_same_name_neither_blocks_a_snapshot_nor_is_lost(dataset, warehouse):
+    warehouse.fact_plan.append(versions.stack_plans(dataset(budget_sheet=[("FC 2", 202612, "KA", "TN", 1, 1)])))
+    forecasts.snapshot_forecast(warehouse, "FC 2")
+    assert figures(warehouse)["FC 2"] == [90, 0, 100, 100, 1]
+
+
+def test_a_version_with_an_empty_name_is_stored_under_it(spark, dataset):
+    offer = dataset(budget_sheet=[("", 202601, "KA", "TN", 1, 5)], plan_versions=[("", "Budget", 2026, None)])
+    report = versions.load_versions(versions.stack_plans(offer), offer.versions, offer, new_warehouse(spark))
+    assert report.collect() == [("", "loaded", 1, 0, 0, 1, 5)]
+
+
 def test_the_month_end_cycle_stops_without_its_extract(data, warehouse):
     with pytest.raises(Refused, match="not in the inbox"):
         close_month(MonthEnd(202604, "april.csv", "FC 1", "FC 2"), new_inbox(data), warehouse)
     assert "FC 2" not in figures(warehouse)
 
 
+def test_the_tools_own_actuals_and_a_second_spelling_of_the_budget_are_not_loaded(spark, dataset):
+    listed = {"Actual": "Actual", "BUDGET 2026": "Budget", "FC 1": "Forecast", '5% off, "A/B"': "Scenario"}
+    answer = dataset(
+        returned_versions=[(name, kind, 2026, None) for name, kind in listed.items()],
+        returned_plan_rows=[(name, 202605, "KA", "TN", 1, 1) for name in listed],
+    )
+    verdicts = exchange.load_answer(answer.returned_versions, answer.returned_plan_rows, answer, new_warehouse(spark))
+    assert dict(verdicts.select("version_name", "rows_stored").collect()) == dict(zip(listed, [0, 0, 1, 1]))
+
+
 def test_actuals_go_out_and_sound_versions_come_back(spark, data, tmp_path):
     sent = exchange.send_to_planning(spark, data, str(tmp_path / "out"))
     assert sorted(sent["actuals"].collect()) == [(202601, "KA", "TN", 10, 90), (202602, "KB", "TS", 6, 60)]

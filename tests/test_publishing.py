@@ -1,7 +1,12 @@
+from collections import Counter
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+from salesloom.errors import Refused
 from salesloom.loads import publish, report_model
+from salesloom.operators.frames import literal_frame
 from salesloom.sandbox import new_database
 from salesloom.sources.database import PASSWORD_VARIABLE, SETTINGS_PREFIX, Database
 from salesloom.sources.tables import SwitchedFolder
@@ -22,6 +27,36 @@ def test_publishing_adds_only_missing_ids_compared_exactly(spark, dataset):
     assert sorted(database.read("fact_sales", split_by="invoice_date").collect()) == sorted(sales.collect())
 
 
+def test_the_database_sums_the_months_and_ids_are_still_counted_exactly(spark, dataset):
+    database = new_database(spark)
+    publish.publish_sales(dataset(stored_sales=SALES).sales, database)
+    assert sorted(publish.published_months(database).collect()) == [
+        (202601, 2, 2, 2, Decimal("19999999999.98")),
+        (202602, 1, 1, -1, Decimal("-0.01")),
+    ]
+
+
+def test_a_new_table_fits_the_longest_code_and_a_narrow_one_refuses_it(spark, dataset):
+    sales = dataset(stored_sales=[*SALES, sale("L" * 300, "2026-01-10", "KA", "CN", 1, 1)]).sales
+    wide, narrow = new_database(spark), new_database(spark)
+    assert publish.publish_sales(sales, wide) == 4
+    publish.publish_sales(sales.where("transaction_id = 'x1'"), narrow)
+    with pytest.raises(Refused, match="transaction_id takes 255 characters"):
+        publish.publish_sales(sales, narrow)
+    assert narrow.count("fact_sales") == 1
+
+
+def test_a_table_is_split_by_a_text_column(spark):
+    codes = [None, "", "it's", "c1", *(f"C{number:05}" for number in range(900))]
+    database, rows = new_database(spark), literal_frame(spark, [{"code": code} for code in codes[1:]], "code string")
+    database.create("accounts", rows, {"code": 10})
+    database.write(rows, "accounts")
+    database.execute("INSERT INTO accounts VALUES (NULL)")
+    found = database.read("accounts", split_by="code").select("code", F.spark_partition_id()).collect()
+    assert sorted((code for code, _ in found), key=str) == sorted(codes, key=str)
+    assert max(Counter(task for _, task in found).values()) < len(codes) / 5
+
+
 def test_a_task_that_runs_twice_publishes_its_lines_once(spark, dataset, monkeypatch):
     sales, database = dataset(stored_sales=SALES).sales, new_database(spark)
     write = Database.write

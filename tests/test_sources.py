@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from salesloom import scratch
+from salesloom import scratch, storage
+from salesloom.errors import Unreadable
 from salesloom.operators.frames import literal_frame
 from salesloom.sandbox import new_inbox
 from salesloom.schemas import INT, TEXT, Field, TableSpec, optional
@@ -17,9 +18,9 @@ from salesloom.sources.csv_files import CsvSheets, read_csv, write_csv
 from salesloom.sources.extracts import read_lines, read_records
 from salesloom.sources.inbox import Inbox
 from salesloom.sources.run_log import RunLog
-from salesloom.sources.tables import Table
+from salesloom.sources.tables import SwitchedFolder, Table
 from tests.compare import assert_same_rows
-from tests.tables import HEADER, extracts
+from tests.tables import HEADER, ODD_FILE_NAMES, extracts, named_extracts
 
 NOTES = TableSpec("notes", (optional("topic", TEXT), Field("n", INT)), key=("topic",), partition_by="topic")
 
@@ -46,6 +47,24 @@ def test_a_table_can_be_replaced_from_itself(table, notes):
     assert table.read().collect() == [("a", 8)]
 
 
+def test_a_reader_outlives_replacements(table, notes):
+    table.replace(notes(("a", 1)))
+    reader = table.read()
+    for number in range(3):
+        table.replace(notes(("b", number)))
+    assert (reader.collect(), table.read().collect()) == ([("a", 1)], [("b", 2)])
+
+
+def test_a_writer_removes_only_its_own_generations_beyond_those_kept(spark, tmp_path):
+    for replacements in (1, 6):
+        writer = SwitchedFolder(spark, str(tmp_path), kept=2)
+        for _ in range(replacements):
+            with writer.replacing():
+                pass
+    assert sorted(path.name[-1] for path in tmp_path.glob("generation-*")) == list("1567")
+    assert SwitchedFolder(spark, str(tmp_path)).live.endswith("generation-7")
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(table, notes):
     table.append(notes(("a", 1)))
     with pytest.raises(Exception, match="disk full"):
@@ -135,6 +154,23 @@ def test_sheets_saved_by_a_spreadsheet_are_bound_by_name(spark, tmp_path):
     ]
 
 
+def test_a_csv_file_is_shared_by_tasks_unless_a_field_spans_lines(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", "8000")
+    folder = tmp_path / "100% [sheets]" / "export_sales_raw"
+    folder.mkdir(parents=True)
+    for name, note in (("a.csv", '"x, ""y"""'), ("b 1.csv", '"x\n""y"""')):
+        (folder / name).write_text("\n".join([HEADER, *(f"{name[0]}{n},,{note},,,,," for n in range(1500))]))
+
+    schema = ", ".join(f"{name} string" for name in HEADER.split(","))
+    rows = read_csv(spark, storage.literal_path(str(folder)), schema).withColumn("task", F.spark_partition_id())
+    tasks = dict(rows.groupBy("SKU_Code").agg(F.count_distinct("task")).collect())
+    assert tasks['x, "y"'] > 3 and tasks['x\n"y"'] == 1
+
+    folder.parent.rename(tmp_path / "sheets")
+    sheet = CsvSheets(spark, str(tmp_path / "sheets"), versions=None).raw_sales.select("row_no", "transaction_id")
+    assert sorted(sheet.collect()) == list(enumerate((f"{name}{n}" for name in "ab" for n in range(1500)), start=1))
+
+
 def test_each_extract_is_bound_by_its_own_header(spark, tmp_path, caplog):
     reordered = "Units,Note,Rebate_EUR,Discount_EUR,Gross_Sales_EUR,Customer_Code,SKU_Code,Invoice_Date,Transaction_ID"
     (tmp_path / "a.csv").write_bytes(f"\ufeff{HEADER}\r\nX1,2026-03-01, ka,CN,1,9,2,1\r\n\r\nX2\r\n".encode())
@@ -162,7 +198,7 @@ def test_line_numbers_survive_splits_and_pieces(spark, tmp_path, setting):
         numbers = range(piece**2 + 1, (piece + 1) ** 2 + 1)
         (tmp_path / "pieces.csv" / f"part-{piece}").write_text("".join(f"{number}\n" for number in numbers))
 
-    lines = read_lines(spark, Inbox(spark, str(tmp_path)).extracts()).collect()
+    lines = read_lines(spark, [extract.by_position() for extract in Inbox(spark, str(tmp_path)).extracts()]).collect()
     assert len(lines) == 1999 + 143
     assert all(line.row_no == int(line.line_text) for line in lines)
 
@@ -177,9 +213,18 @@ def test_a_long_extract_is_delivered_in_pieces_and_in_order(spark, dataset, sett
     assert [line.line_text for line in sorted(read_lines(spark, found).collect())] == body
 
 
-def test_delivery_refuses_names_that_leave_the_inbox(dataset):
-    with pytest.raises(ValueError, match="file name"):
-        new_inbox(dataset(**extracts(**{"../outside": [HEADER]})))
+def test_an_extract_of_any_name_is_delivered_inside_the_inbox_and_keeps_its_name(spark, dataset):
+    inbox = new_inbox(dataset(**named_extracts({name: [HEADER, f"X{len(name)}"] for name in ODD_FILE_NAMES})))
+    assert len(list(Path(inbox.folder).glob("[!.]*"))) == len(ODD_FILE_NAMES)
+    records = read_records(spark, inbox.extracts()).select("source_file", "transaction_id")
+    assert sorted(records.collect()) == [(name, f"X{len(name)}") for name in sorted(ODD_FILE_NAMES)]
+
+
+@pytest.mark.parametrize("content", [b"a,b\r1,2\r" * 500_000, b"x" * 5_000_000], ids=["CR line ends", "no line end"])
+def test_a_header_is_not_searched_through_a_whole_file(spark, tmp_path, content):
+    (tmp_path / "a.csv").write_bytes(content)
+    with pytest.raises(Unreadable):
+        storage.first_line(spark, str(tmp_path / "a.csv"))
 
 
 def test_archiving_a_file_again_replaces_that_file_only(spark, dataset, tmp_path):
