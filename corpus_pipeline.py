@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.llm import decontamination, pieces, pii, quality, simhash
+from salesloom.llm.frames import lean_staging
 from salesloom.llm.queries import piece_model, surrogate_key
 from salesloom.llm.tables import read_table
-from salesloom.llm.tasks import lean_staging
 from salesloom.scratch import Stage, materialise
 from salesloom.session import build_session
 

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.frames import private_name, with_fields
 from salesloom.llm.ragged import CharacterTable, Ragged, bounds_of, run_bounds, strings
 from salesloom.llm.running_totals import add_running_totals
-from salesloom.llm.tasks import Columns, private_name, text_function, with_fields
+from salesloom.llm.tasks import Columns, text_function
 from salesloom.llm.wand import BlockMaxIndex
 from salesloom.scratch import Stage, materialise, staging
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from salesloom.llm.frames import with_fields
 from salesloom.llm.piece_model import WORD_MARK, PieceModel
 from salesloom.llm.ragged import Ragged, bounds_of, ranges
-from salesloom.llm.tasks import Columns, text_function, with_fields
+from salesloom.llm.tasks import Columns, text_function
 
 OUTPUT_TYPES = {
     "n_tokens": "bigint",

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.llm.entities import has_entities, identity, is_given_name, mention_pattern, parse_mention
+from salesloom.llm.frames import lean_staging, private_name, with_fields
 from salesloom.llm.surrogates import keyed_seed, spell_like, surrogate
-from salesloom.llm.tasks import lean_staging, private_name, with_fields
 from salesloom.scratch import Stage, materialise
 
 MAX_DRAWS = 8

@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.frames import with_fields
 from salesloom.llm.logistic import Calibration, calibrate, fit_logistic, labelled_sample
 from salesloom.llm.ragged import Ragged, Tokens, is_space, pair_ids, starts_character, strings
-from salesloom.llm.tasks import Columns, text_function, with_fields
+from salesloom.llm.tasks import Columns, text_function
 from salesloom.scratch import staging
 
 MAX_TRAINING_ROWS = 5_000

@@ -20,17 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.frames import lean_staging, private_name, row_key, with_fields
 from salesloom.llm.ragged import Ragged, bounds_of, fold_windows, ranges, run_bounds, window_hashes
-from salesloom.llm.tasks import (
-    Columns,
-    lean_staging,
-    map_batches,
-    map_groups,
-    private_name,
-    row_key,
-    text_chunks,
-    with_fields,
-)
+from salesloom.llm.tasks import Columns, map_batches, map_groups, text_chunks
 from salesloom.scratch import Stage, materialise, staging
 
 GROUP_SIZE = 2048

@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.components import LINK_SCHEMA, Forest, connected_components
+from salesloom.llm.frames import lean_staging, private_name, row_key
 from salesloom.llm.ragged import Ragged, bounds_of, ranges, run_bounds, slices_by_weight
-from salesloom.llm.tasks import Columns, lean_staging, map_batches, map_groups, private_name, row_key, text_function
+from salesloom.llm.tasks import Columns, map_batches, map_groups, text_function
 from salesloom.scratch import Stage, materialise
 
 SHINGLE_WORDS = 4

@@ -11,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.llm.frames import with_fields
 from salesloom.llm.logistic import Calibration, calibrate, labelled_sample
 from salesloom.llm.ragged import CharacterTable, Ragged, bounds_of, ranges, strings
-from salesloom.llm.tasks import Columns, map_batches, text_chunks, text_function, with_fields
+from salesloom.llm.tasks import Columns, map_batches, text_chunks, text_function
 from salesloom.scratch import staging
 
 MAX_TRAINING_ROWS = 20_000

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.tasks import private_name, with_fields
+from salesloom.llm.frames import private_name, with_fields
 from salesloom.scratch import materialise
 
 ALLOW, BLOCK = "allow", "block"
