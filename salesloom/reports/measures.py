@@ -17,7 +17,7 @@ from salesloom.functions.text import is_budget_name
 from salesloom.model import SalesModel
 from salesloom.operators.calendar import list_months
 from salesloom.operators.frames import stack, sum_by
-from salesloom.operators.joins import lookup_nulls_equal
+from salesloom.operators.joins import fits_in_memory, lookup_nulls_equal
 from salesloom.reports.slicing import ATTRIBUTES, CALENDAR, CUSTOMER, PRODUCT, Filters, Slice, among, apply_filters
 
 NET_SALES = "net_sales_eur"
@@ -204,7 +204,8 @@ def _shared_sums(fact: _Fact, by: Grouping, levels: Levels, periods: DataFrame)
 def _show_to_members(fact: _Fact, selection: Slice, levels: Levels, periods: DataFrame) -> DataFrame:
     """Give the undivided figures to each member of a dimension that is grouped by but can't split the fact.
 
-    Every row made here is a row of the result. The members are spread over the tasks, and look up the figures.
+    Every row made here is a row of the result. The members are spread over the tasks and look up the figures,
+    or the reverse if the figures are too many to broadcast.
     """
     sums, parts = _shared_sums(fact, selection.by, levels, periods), []
     for level, grouping in levels.items():
@@ -214,7 +215,8 @@ def _show_to_members(fact: _Fact, selection: Slice, levels: Levels, periods: Dat
                 members, inherited = selection.members(dimension, grouping)
                 tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
                 spread = members.repartition(tasks, *members.columns).withColumn(LEVEL, F.lit(level))
-                rows = lookup_nulls_equal(spread, rows, [LEVEL, *inherited])
+                many, few = (spread, rows) if fits_in_memory(rows) else (rows, spread)
+                rows = lookup_nulls_equal(many, few, [LEVEL, *inherited])
         parts.append(rows)
     return stack(parts)
 
