@@ -10,6 +10,7 @@ their bits. No link is missed.
 from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
+from math import comb
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +42,14 @@ class GridJoin(NamedTuple):
 
     max_distance: int = 4
     segment_bits: int = 2
-    cell_rows: int = 1024
+    cell_rows: int = 8192
+
+
+class Grid(NamedTuple):
+    """Unit cells over some ``axes``. A cell is joined with its neighbours along the first ``reach`` of them."""
+
+    axes: list[int]
+    reach: int
 
 
 def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, join: GridJoin = GridJoin()) -> DataFrame:
@@ -71,17 +79,40 @@ def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Colum
     return text_function(lambda: partial(_fingerprints, shingle_words), "bits bigint")(text)["bits"]
 
 
+def plan_grids(join: GridJoin, n_points: int) -> list[Grid]:
+    """Grids in at least one of which any two points within the distance meet, fine enough for ``n_points``.
+
+    Points that are two steps apart in each of the first grids are too far apart. With an even distance one step
+    in the last grid is too many as well, so that grid needs no neighbours. A grid whose usual cell would be
+    crowded is replaced by finer ones: its other axes are dealt into more sets than there are steps, so close
+    points agree on one whole set.
+    """
+    width, distance = join.segment_bits, join.max_distance
+    if _BITS % width or not 0 <= distance < 2 * _BITS // width:
+        raise ValueError(f"segments must divide {_BITS} bits and be more than half as many as the distance: {join}")
+    all_axes, chance_of_a_tie = list(range(_BITS // width)), comb(2 * width, width) / 4**width
+
+    def refine(grid: Grid) -> list[Grid]:
+        others, sets = [axis for axis in all_axes if axis not in grid.axes], distance + 1
+        usual_cell = n_points * chance_of_a_tie ** len(grid.axes) * (1 + grid.reach)
+        share_of_pairs_left = sets * chance_of_a_tie ** (len(others) // sets)
+        if usual_cell <= join.cell_rows or share_of_pairs_left > 0.5:
+            return [grid]
+        return [fine for first in range(sets) for fine in refine(Grid(grid.axes + others[first::sets], grid.reach))]
+
+    dealt = [all_axes[first :: distance // 2 + 1] for first in range(distance // 2 + 1)]
+    coarse = [Grid(axes, len(axes) if 2 * number < distance else 0) for number, axes in enumerate(dealt)]
+    return [fine for grid in coarse for fine in refine(grid)]
+
+
 def link_fingerprints(prints: DataFrame, join: GridJoin, stage: Stage) -> DataFrame:
     """Links that connect distinct ``fingerprint`` values as all their close pairs would, without listing those."""
-    if _BITS % join.segment_bits or not 0 <= join.max_distance < 2 * _BITS // join.segment_bits:
-        raise ValueError(f"segments must divide {_BITS} bits and be more than half as many as the distance: {join}")
-    entries = map_batches(
-        prints.select("fingerprint"), partial(_grid_entries, join), "cell bigint, fingerprint bigint, visits boolean"
-    )
+    enter = partial(_grid_entries, plan_grids(join, prints.count()), join.segment_bits)
+    entries = map_batches(prints.select("fingerprint"), enter, "cell bigint, fingerprint bigint, visits boolean")
     sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / join.cell_rows).alias("parts"))
     sized = entries.join(stage(sizes.where("parts > 1")), "cell", "left").fillna({"parts": 1})
 
-    # A crowded cell is dealt into parts, and every two parts meet in a tile of their own.
+    # Many near copies crowd a cell of any grid. Such a cell is dealt into parts, and every two meet in a tile.
     paired = sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     part = F.pmod(F.xxhash64("fingerprint"), "parts")
     tile = F.xxhash64("cell", F.least(part, "other"), F.greatest(part, "other"))
@@ -134,24 +165,20 @@ def _segment_counts(prints: np.ndarray, segment_bits: int) -> np.ndarray:
     return np.bitwise_count(segments & np.uint64(2**segment_bits - 1)).astype(np.uint64)
 
 
-def _grid_entries(join: GridJoin, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Enter each point in its own cell of every grid, and as a visitor in the next cell along each axis.
-
-    Points that are two steps apart in every grid are too far apart. With an even distance one step in the last
-    grid is too many as well, so that grid needs no visitors.
-    """
+def _grid_entries(grids: list[Grid], segment_bits: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Enter each point in its own cell of every grid, and as a visitor in the next cell along the grid's reach."""
     prints = batch["fingerprint"].to_numpy()
-    points = _segment_counts(prints, join.segment_bits)
-    grids = join.max_distance // 2 + 1
-    for grid in range(grids):
-        coordinates = points[:, grid::grids]
-        strides = grids * np.uint64(join.segment_bits + 1) ** np.arange(coordinates.shape[1], dtype=np.uint64)
-        cells = coordinates @ strides + grid
-        yield {"cell": cells.view(np.int64), "fingerprint": prints, "visits": np.zeros(len(prints), bool)}
-        if 2 * grid < join.max_distance:
-            rows, axes = np.nonzero(coordinates < join.segment_bits)
-            neighbours = (cells[rows] + strides[axes]).view(np.int64)
-            yield {"cell": neighbours, "fingerprint": prints[rows], "visits": np.ones(len(rows), bool)}
+    points = _segment_counts(prints, segment_bits)
+    for number, grid in enumerate(grids):
+        coordinates = points[:, grid.axes]
+        strides = len(grids) * np.uint64(segment_bits + 1) ** np.arange(len(grid.axes), dtype=np.uint64)
+        cells = coordinates @ strides + number
+        rows, axes = np.nonzero(coordinates[:, : grid.reach] < segment_bits)
+        yield {
+            "cell": np.r_[cells, cells[rows] + strides[axes]].view(np.int64),
+            "fingerprint": np.r_[prints, prints[rows]],
+            "visits": np.arange(len(prints) + len(rows)) >= len(prints),
+        }
 
 
 def _join_tiles(join: GridJoin, batch: pa.RecordBatch) -> Iterator[Columns]:

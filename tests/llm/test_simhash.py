@@ -1,12 +1,13 @@
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from salesloom.llm import queries
 from salesloom.llm.components import connected_components
-from salesloom.llm.simhash import GridJoin, drop_near_duplicates, find_near_duplicates, link_fingerprints
+from salesloom.llm.simhash import GridJoin, drop_near_duplicates, find_near_duplicates, link_fingerprints, plan_grids
 from salesloom.llm.tables import read_table
 from salesloom.scratch import materialise
 from tests.llm.corpora import frame, odd_texts, prose, table, words_of
@@ -38,8 +39,24 @@ def test_fingerprints_and_components_match_brute_force(spark, rng):
     assert {row.doc_id: row.component_id for row in found} == smallest_reachable(prints)
 
 
-@pytest.mark.parametrize("join", [GridJoin(), GridJoin(cell_rows=8), GridJoin(3, 8), GridJoin(7, 4), GridJoin(1, 2)])
-def test_the_grid_join_misses_no_link(spark, rng, join):
+@pytest.mark.parametrize("n_points", [1, 10**9, 10**10])
+def test_points_meet_in_some_grid_wherever_their_four_steps_fall(n_points):
+    def masks(grid):
+        return sum(1 << axis for axis in grid.axes[: grid.reach]), sum(1 << axis for axis in grid.axes[grid.reach :])
+
+    reach, exact = np.array([masks(grid) for grid in plan_grids(GridJoin(), n_points)]).T
+    steps = 1 << np.array(list(combinations_with_replacement(range(32), 4)))[:, :, None]
+    assert ((np.count_nonzero(steps & reach, axis=1) <= 1) & ~(steps & exact).any(axis=1)).any(axis=1).all()
+    assert n_points * 0.375 ** np.bitwise_count(reach | exact).min() <= GridJoin().cell_rows
+
+
+@pytest.mark.parametrize(
+    "join, n_points",
+    [(GridJoin(), 1), (GridJoin(), 10**10), (GridJoin(cell_rows=8), 1), (GridJoin(3, 8), 1), (GridJoin(7, 4), 1)],
+)
+def test_the_grid_join_misses_no_link(spark, rng, monkeypatch, join, n_points):
+    monkeypatch.setattr("salesloom.llm.simhash.plan_grids", lambda *_: plan_grids(join, n_points))
+
     def flipped(bits, count):
         return bits ^ sum(1 << place for place in rng.sample(range(64), count))
 
