@@ -28,6 +28,8 @@ _SPLIT_BY = {
     "quarantine_sales": "transaction_id",
 }
 _LONGEST_PREFIX = 12
+# Wider text is a large object, which some databases cannot compare.
+_LONGEST_COMPARABLE = 32_000
 
 
 @dataclass(frozen=True)
@@ -64,9 +66,9 @@ class Database:
         whole = reader.load()
         if split_by is None:
             return whole
-        column = self.column_list(table, [split_by])
         if whole.select(split_by).schema[0].dataType == schemas.TEXT:
-            return reader.jdbc(self.url, table, predicates=self._text_ranges(table, column))
+            return reader.jdbc(self.url, table, predicates=self._text_ranges(table, split_by))
+        column = self.column_list(table, [split_by])
         ((lowest, highest),) = self._rows(f"SELECT MIN({column}), MAX({column}) FROM {table}")
         if lowest is None:
             return whole
@@ -116,11 +118,13 @@ class Database:
     def _writer(self, rows: DataFrame, table: str) -> DataFrameWriter:
         return rows.write.format("jdbc").options(**self._options(table), batchsize=self.batch_rows)
 
-    def _text_ranges(self, table: str, column: str) -> list[str]:
+    def _text_ranges(self, table: str, name: str) -> list[str]:
         """Conditions that deal a table's rows out evenly by the first characters of a code, each row to exactly one."""
-        prefixes = []
+        column = self.column_list(table, [name])
+        if self.widths(table)[name] > _LONGEST_COMPARABLE:
+            column = f"CAST({column} AS CHAR({_LONGEST_PREFIX}))"
         for length in range(1, _LONGEST_PREFIX + 1):
-            cut = f"SELECT SUBSTR(CAST({column} AS CHAR({_LONGEST_PREFIX})), 1, {length}) AS head FROM {table}"
+            cut = f"SELECT SUBSTR({column}, 1, {length}) AS head FROM {table}"
             prefixes = self._rows(f"SELECT head, COUNT(*) FROM ({cut}) cut GROUP BY head ORDER BY head")
             if len(prefixes) >= 4 * self.connections:
                 break
