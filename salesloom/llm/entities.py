@@ -65,7 +65,7 @@ _TITLE = "|".join(TITLES)
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,40}(?:-\p{Lu}\p{L}{1,40})?"
 _FULL_NAME = rf"(?=\p{{Lu}})(?:(?:{_TITLE})\.?|{'|'.join(_ALL_GIVEN_NAMES)})(?: {_NAME}){{1,2}}"
 # A fast test that most clean texts fail: a digit, an @, or a capital in mid-sentence or after a title.
-_CLUE = rf"[0-9@\p{{Lu}}](?:(?<=[0-9@])|(?<=\p{{Ll}} .)|(?<=\p{{Lu}}\p{{Ll}}{{1,7}}\. .))"
+_CLUE = rf"[0-9@\p{{Lu}}](?:(?<=[0-9@])|(?<=\p{{Ll}} .)|(?<=\. .)(?<=(?:{_TITLE})\. .))"
 
 
 def has_entities(text: Column) -> Column:
