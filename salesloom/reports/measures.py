@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.money import ratio, relative_change, total
 from salesloom.functions.text import is_budget_name
 from salesloom.model import SalesModel
-from salesloom.operators.calendar import list_months
+from salesloom.operators.calendar import for_each_period, list_months
 from salesloom.operators.frames import stack, sum_by
 from salesloom.operators.joins import fits_in_memory, lookup_nulls_equal
 from salesloom.reports.slicing import ATTRIBUTES, CALENDAR, CUSTOMER, PRODUCT, Filters, Slice, among, apply_filters
@@ -208,15 +208,16 @@ def _show_to_members(fact: _Fact, selection: Slice, levels: Levels, periods: Dat
     or the reverse if the figures are too many to broadcast.
     """
     sums, parts = _shared_sums(fact, selection.by, levels, periods), []
+    period = [LEVEL, *among(selection.by, CALENDAR)]
     for level, grouping in levels.items():
-        rows = sums.where(F.col(LEVEL) == level)
+        rows, shown = sums.where(F.col(LEVEL) == level), periods.where(F.col(LEVEL) == level).select(period)
         for dimension in fact.ignores:
             if among(grouping, dimension):
                 members, inherited = selection.members(dimension, grouping)
                 tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-                spread = members.repartition(tasks, *members.columns).withColumn(LEVEL, F.lit(level))
+                spread = for_each_period(members.repartition(tasks, *members.columns), shown)
                 many, few = (spread, rows) if fits_in_memory(rows) else (rows, spread)
-                rows = lookup_nulls_equal(many, few, [LEVEL, *inherited])
+                rows = lookup_nulls_equal(many, few, [*period, *inherited])
         parts.append(rows)
     return stack(parts)
 
