@@ -16,8 +16,8 @@ LINK_SCHEMA = "node bigint, root bigint"
 def connected_components(links: DataFrame, stage: Stage) -> DataFrame:
     """Reduce links from a ``node`` to a smaller ``root`` until every root is the smallest node of its component.
 
-    Each other node of a component then has exactly one row. In a round, tasks contract the links that they see,
-    and every link skips ahead to its root's root, so long chains take few rounds. Links are dealt out by their
+    Each other node of a component then has exactly one row. In each pass, tasks contract the links that they see,
+    and every link skips ahead to its root's root, so long chains take few passes. Links are dealt out by their
     larger end, which keeps the hub of a large component from gathering them in one task.
     """
     while True:

@@ -56,7 +56,7 @@ def replace_pii(docs: DataFrame, key: str, max_draws: int = MAX_DRAWS) -> DataFr
 def assign_surrogates(entities: DataFrame, key: str, max_draws: int, stage: Stage) -> DataFrame:
     """Add a ``surrogate`` to distinct entities (kind, identity), leaving out those whose every draw collides.
 
-    In a round each waiting entity claims one value. It loses to a real entity or an earlier round's winner of that
+    In each draw a waiting entity claims one value. It loses to a real entity or an earlier draw's winner of that
     value, and to a claimant with a smaller identity. Values are drawn at random, so none has many claims.
     """
     kind, value = F.col("kind"), F.col("surrogate")

@@ -6,7 +6,7 @@ windows mostly pick the same suffix, which travels once, with the text of all it
 
 Suffixes are counted and grouped by prefix. A prefix that occurs once cannot belong to a repeat, so its text is never
 shuffled. A group that is too large is searched in parts. Each part passes one copy of each of its windows on to the
-next round, where a longer prefix splits them further. Hashes only route the suffixes; windows are compared on their
+next level, where a longer prefix splits them further. Hashes only route the suffixes; windows are compared on their
 text, so the result is exact.
 """
 
@@ -108,7 +108,7 @@ def _find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     with lean_staging(docs.sparkSession) as stage:
         stretches = []
         for prefix_length in chain(search.prefix_lengths, repeat(search.window)):
-            findings = _search_round(passages, search, prefix_length, stage)
+            findings = _search_level(passages, search, prefix_length, stage)
             stretches.append(findings.where(F.col("text").isNull()))
             passages = findings.where(F.col("text").isNotNull()).drop("length")
             if passages.isEmpty():
@@ -120,8 +120,8 @@ def _find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         )
 
 
-def _search_round(passages: DataFrame, search: RepeatSearch, prefix_length: int, keep: Stage) -> DataFrame:
-    """Findings without a text are repeated stretches. Those with one are passages for the next round."""
+def _search_level(passages: DataFrame, search: RepeatSearch, prefix_length: int, keep: Stage) -> DataFrame:
+    """Findings without a text are repeated stretches. Those with one are passages for the next level."""
     passages = passages.withColumn("passage", F.xxhash64("key", "start"))
     with staging(passages.sparkSession) as stage:
         wanted = _shared_prefixes(passages, search, prefix_length, stage)
