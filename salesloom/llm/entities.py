@@ -38,14 +38,19 @@ class Shape(NamedTuple):
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX_GROUP = "[0-9A-Fa-f]{1,4}"
-_TOKEN = r"(?=[A-Za-z+/_-]*+\d)[A-Za-z0-9+/_-]"
-_SECRET_LABEL = r"""(?i:(?:api|access)[_-]?key|token|secret|passw(?:or)?d)["']? {0,4}[=:] {0,4}["']?"""
+_TOKEN = "[A-Za-z0-9+/_-]"
+_HAS_DIGIT = r"(?=[A-Za-z+/_-]*+\d)"
+_SECRET_LABEL = r"""(?i:(?:api|access|secret|private)[_-]?key|token|secret|passw(?:or)?d|pwd)["']? {0,4}"""
+# How the access keys and tokens of well-known services begin.
+_KEY_PREFIX = r"A[KS]IA(?=[A-Z0-9]{16}\b)|AIza|gh[oprsu]_|github_pat_|[rs]k_(?:live|test)_"
 
 # Where two shapes fit at the same place, the earlier one wins.
 SHAPES = (
     Shape("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}", trail=r"\p{L}{2,24}"),
-    Shape("secret", _TOKEN + "{8,}+", lead=_SECRET_LABEL),
-    Shape("secret", _TOKEN + "{16,}+", lead="Bearer |AKIA|gh[opsu]_|sk-|xox[abp]-"),
+    Shape("secret", _TOKEN + "{8,}+", lead=rf"""{_SECRET_LABEL}(?:[=:] {{0,4}}["']|= {{0,4}})"""),
+    Shape("secret", _TOKEN + "{16,}+", lead=_KEY_PREFIX),
+    # Prose has these leads too, so what follows them must hold a digit.
+    Shape("secret", _HAS_DIGIT + _TOKEN + "{8,}+", lead=f"{_SECRET_LABEL}: {{0,4}}|Bearer |sk-|xox[abp]-"),
     Shape("iban", r"[A-Z]{2}\d{2}(?=[A-Z ]{0,6}\d)(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?"),
     Shape("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Shape("ipv6", rf"(?:{_HEX_GROUP}:){{7}}{_HEX_GROUP}|(?:{_HEX_GROUP}:){{2,6}}(?::{_HEX_GROUP}){{1,5}}"),
@@ -64,8 +69,12 @@ _ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 _TITLE = "|".join(TITLES)
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,40}(?:-\p{Lu}\p{L}{1,40})?"
 _FULL_NAME = rf"(?=\p{{Lu}})(?:(?:{_TITLE})\.?|{'|'.join(_ALL_GIVEN_NAMES)})(?: {_NAME}){{1,2}}"
-# A fast test that most clean texts fail: a digit, an @, or a capital in mid-sentence or after a title.
-_CLUE = rf"[0-9@\p{{Lu}}](?:(?<=[0-9@])|(?<=\p{{Ll}} .)|(?<=\. .)(?<=(?:{_TITLE})\. .))"
+# A fast test that most clean texts fail: a digit, a sign of code, or a capital in mid-sentence, after a title or
+# at the start of a key.
+_CLUE = (
+    r"[0-9@=_:\p{Lu}](?:(?<=[0-9@=_])|(?<=:) {0,4}[\"']|(?<=\p{Ll} .)"
+    rf"|(?<=\. .)(?<=(?:{_TITLE})\. .)|(?<=A)(?:[KS]IA|Iza))"
+)
 
 
 def has_entities(text: Column) -> Column:

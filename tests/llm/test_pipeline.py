@@ -37,12 +37,12 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, rng, tmp_path):
     assert scrubbed.round_trips and scrubbed.token_ids == library.encode(scrubbed.text, add_bos=True, add_eos=True)
 
 
-@pytest.mark.parametrize("name, kept", list(zip(STAGES, [3, 2, 5, 5, 5])))
-def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, sample_dir, name, kept):
+@pytest.mark.parametrize("name, kept", list(zip(STAGES, [4, 3, 6, 6, 6])))
+def test_a_stage_takes_odd_rows_extra_columns_and_no_rows(spark, sample_dir, rng, name, kept):
     sample = read_table(spark, sample_dir, "documents").join(read_table(spark, sample_dir, "labels"), "doc_id")
-    good = sample.where("quality = 1 AND n_chars > 2000").orderBy("doc_id").first().text
-    text = " ".join(reversed(good.split()))
-    docs = _documents(spark, [(1, text), (1, text), (None, text), (2, None), (3, "")])
+    words = [word for row in sorted(sample.where("quality = 1").collect()) for word in row.text.split()]
+    text, very_long = (" ".join(rng.choices(words, k=count)) for count in (400, 100_000))
+    docs = _documents(spark, [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, very_long)])
     docs = docs.withColumns(dict.fromkeys(["kept", "fingerprint", "leaks", "n_entities", "decoded"], F.lit("mine")))
     result = STAGES[name](spark, docs, sample_dir)
     assert len(result.collect()) == kept and result.columns[:5] == corpus_pipeline.DOCUMENT_COLUMNS
