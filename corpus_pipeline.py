@@ -2,6 +2,7 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of corpus tables. All but
 the last return the columns of ``documents``; further columns are dropped. An empty table gives an empty table.
+Texts of any length are read whole, and a null in any other column is no reason to drop a row.
 """
 
 import argparse
