@@ -35,9 +35,9 @@ class LeakSearch(NamedTuple):
 
     A term is ``term_words`` words. A passage starts every ``stride`` terms and is twice as long. An item is
     retrieved if the passage earns ``min_score`` of the BM25 score that a passage of the item's own words would.
-    A question or answer has leaked if matching terms cover ``min_overlap`` of its words, and the item has if such
-    parts come to ``min_words`` or to all of it. An index holds ``index_terms`` terms plus at most one item; a larger
-    benchmark takes one pass over the corpus per index, with the same result.
+    A question or answer has leaked if matching terms cover ``min_overlap`` of its words. The item has if such
+    parts, or one unbroken excerpt, come to ``min_words`` or to all of it. An index holds ``index_terms`` terms plus
+    at most one item; a larger benchmark takes one pass over the corpus per index, with the same result.
     """
 
     term_words: int = 3
@@ -188,9 +188,11 @@ class _Searcher:
         search, shelf = self._search, self._shelf
         wanted = shelf.terms.values[shelf.terms.bounds[item] : shelf.terms.bounds[item + 1]]
         around = text[max(start - len(wanted), 0) : start + 2 * search.stride + len(wanted)]
-        covered = np.convolve(np.isin(wanted, around), np.ones(search.term_words)) > 0
+        matched = np.isin(wanted, around)
+        covered = np.convolve(matched, np.ones(search.term_words)) > 0
         parts = np.split(covered, [shelf.question_words[item]])
         leaked_words = sum(len(part) for part in parts if part.sum() >= search.min_overlap * len(part))
-        if leaked_words < min(search.min_words, len(covered)):
+        longest_excerpt = np.diff(np.flatnonzero(np.r_[True, ~matched, True])).max() + search.term_words - 2
+        if max(leaked_words, longest_excerpt) < min(search.min_words, len(covered)):
             return None
         return [float(part.mean()) if len(part) else None for part in parts]

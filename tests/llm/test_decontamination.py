@@ -44,13 +44,14 @@ def test_question_and_answer_are_verified(spark, rng):
         f"{'!! '.join(question).upper()}\n{answer}",
         " ".join(question[:20] + ["changed"] + question[21:] + [answer]),
         " ".join(question),
+        " ".join(question[5:17]),
+        " ".join(question[:11] + question[20:31]),
         answer,
-        " ".join(question[:20]),
         " ".join(rng.sample(question, len(question)) + [answer]),
     ]
     found = _leaks(spark, texts + odd_texts(rng), [(1, " ".join(question), answer)])
-    assert [leaks[0][2:] for leaks in found[:3]] == [(1, 1), (39 / 40, 1), (1, 0)]
-    assert not any(found[3:])
+    assert [leaks[0][2:] for leaks in found[:4]] == [(1, 1), (39 / 40, 1), (1, 0), (12 / 40, 0)]
+    assert not any(found[4:])
 
 
 def test_odd_items(spark, rng):
