@@ -68,7 +68,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, jo
     name = private_name("member")
     classes = _classify(_fingerprint_rows(docs, shingle_words), join)
     leaders = classes.where(F.col("member") == F.col("leader")).select(F.col("leader").alias(name))
-    return docs.withColumn(name, _member()).dropDuplicates([name]).join(leaders, name, "left_semi").drop(name)
+    # With exactly the leaders' type, the join needs no cast and reuses the shuffle that drops repeated rows.
+    distinct = docs.withColumn(name, _member().cast(leaders.schema[name].dataType)).dropDuplicates([name])
+    return distinct.join(leaders, name, "left_semi").drop(name)
 
 
 def fingerprint(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -86,6 +86,12 @@ def test_one_row_of_each_component_stays(spark, rng):
     assert set(kept) == {(3, first, "mine"), (5, second, "mine"), (None, third, "mine"), (6, "", "mine")}
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, sample_dir, large_masters):
+    kept = drop_near_duplicates(read_table(spark, sample_dir, "documents"))
+    # The other exchange is that of the leaders.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_the_named_query_on_the_sample(spark, sample_dir):
     prints = {row.doc_id: simhash(row.text) for row in read_table(spark, sample_dir, "documents").collect()}
     expected = [(key, f"{prints[key]:016x}", smallest) for key, smallest in smallest_reachable(prints).items()]
