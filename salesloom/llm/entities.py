@@ -1,4 +1,4 @@
-"""Detecting personal data with regular expressions: contact details, account numbers, secrets and names."""
+"""Detecting personal data with regular expressions: contact details, addresses, accounts, secrets and names."""
 
 from collections.abc import Callable
 from typing import NamedTuple
@@ -25,6 +25,21 @@ GIVEN_NAMES = {
 }
 # Forms of address in English, German, French and Spanish.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Sr Sra Señor Señora".split()
+# How people give their name in those languages.
+_INTRODUCTION = "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo"
+# Their words for a street.
+_ENGLISH_STREET = "Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St"
+_GERMAN_STREET = r"allee|gasse|straße|strasse|str\.|weg"
+_FRENCH_STREET = "allée|avenue|boulevard|chemin|impasse|quai|rue"
+_SPANISH_STREET = "Avenida|Calle|Paseo|Plaza"
+# Small words in the names of people and streets.
+_PARTICLE = "da|de|del|der|des|di|du|la|las|los|van|von"
+
+# The parts of an address that only say what kind of street it is.
+STREET_WORDS = (
+    rf"(?iu)(?<!\S)(?:{_ENGLISH_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}|{_PARTICLE})(?!\S)"
+    rf"|(?:{_GERMAN_STREET})(?= \d)"
+)
 
 
 class Shape(NamedTuple):
@@ -43,6 +58,17 @@ _HAS_DIGIT = r"(?=[A-Za-z+/_-]*+\d)"
 _SECRET_LABEL = r"""(?i:(?:api|access|secret|private)[_-]?key|token|secret|passw(?:or)?d|pwd)["']? {0,4}"""
 # How the access keys and tokens of well-known services begin.
 _KEY_PREFIX = r"A[KS]IA(?=[A-Z0-9]{16}\b)|AIza|gh[oprsu]_|github_pat_|[rs]k_(?:live|test)_"
+# International calling codes. None is the start of another, so they can be told without a separator.
+_CALLING_CODE = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3}"
+
+_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,40}(?:-\p{Lu}\p{L}{1,40})?"
+_NAMES = f"(?: (?:{_PARTICLE})){{0,2}}(?: {_NAME}){{1,2}}"
+# A year is not taken for a house number: "In 2008 Wall Street fell".
+_HOUSE = r"(?!(?:19|20)\d\d\b)[1-9]\d{0,4}[A-Za-z]?"
+_ADDRESS = (
+    rf"{_HOUSE}(?:(?: {_NAME}){{1,3}} (?:{_ENGLISH_STREET})|,? (?:{_FRENCH_STREET}){_NAMES})"
+    rf"|(?=\p{{Lu}})(?:.\p{{Ll}}{{2,30}}(?:{_GERMAN_STREET})|(?:{_SPANISH_STREET}){_NAMES},?) {_HOUSE}"
+)
 
 # Where two shapes fit at the same place, the earlier one wins.
 SHAPES = (
@@ -57,18 +83,21 @@ SHAPES = (
     Shape("card", r"\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     Shape("national_id", r"\d{3}-\d{2}-\d{4}"),
     Shape("phone", r"\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}|\d{3}[.-]\d{3}[.-]\d{4}", lead=r"(?:\+\d{1,3}[ .-]?)?"),
-    Shape("phone", r"\d(?:[ .-]?\d){7,12}", lead=r"\+\d{1,3}[ .-]|\+\d"),
+    Shape("phone", r"\d(?:[ .-]?\d){7,12}", lead=rf"\+(?:\d{{1,3}}[ .-]|{_CALLING_CODE})"),
+    Shape("address", _ADDRESS),
 )
 # Kinds that are the same entity whatever separates their characters, and whatever their case.
 SPACED_KINDS = ("iban", "card", "national_id", "phone")
-CASELESS_KINDS = ("email", "ipv6", "given_name", "surname")
+CASELESS_KINDS = ("address", "email", "ipv6", "given_name", "surname")
 
 _START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _ANY_SHAPE = "|".join(f"(?:{shape.lead})(?:{shape.value})(?:{shape.trail})" for shape in SHAPES)
-_ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
+_GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLE = "|".join(TITLES)
-_NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}\p{L}{0,40}(?:-\p{Lu}\p{L}{1,40})?"
-_FULL_NAME = rf"(?=\p{{Lu}})(?:(?:{_TITLE})\.?|{'|'.join(_ALL_GIVEN_NAMES)})(?: {_NAME}){{1,2}}"
+_FULL_NAME = (
+    rf"(?=\p{{Lu}})(?:(?:(?:{_TITLE})\.?|{_GIVEN_NAME})(?: (?:{_TITLE}|\p{{Lu}})\.){{0,3}}{_NAMES}"
+    rf"|(?<=\p{{Ll}} )(?<=(?:{_INTRODUCTION}) ){_NAME}(?:{_NAMES})?)"
+)
 # A fast test that most clean texts fail: a digit, a sign of code, or a capital in mid-sentence, after a title or
 # at the start of a key.
 _CLUE = (
@@ -85,10 +114,12 @@ def has_entities(text: Column) -> Column:
 def mention_pattern(text: Column) -> Column:
     """The regular expression for the mentions in one text.
 
-    A name counts once the text has introduced it after a title or a known given name. From then on each of its
-    words is a mention, also where it stands alone or in capitals.
+    A name counts if the text has it after a title, a known given name or words like "my name is", outside an
+    address. Each of its words is then a mention, also where it stands alone or in capitals. Initials and particles
+    are not.
     """
-    introduced = F.array_join(F.regexp_extract_all(text, F.lit(f"{_START}{_FULL_NAME}{_END}"), 0), " ")
+    full_names = F.regexp_extract_all(text, F.lit(f"{_START}(?:{_ADDRESS}|({_FULL_NAME})){_END}"), 1)
+    introduced = F.array_join(full_names, " ")
     words = F.array_except(F.regexp_extract_all(introduced, F.lit(r"\p{Lu}\p{L}+"), 0), F.lit(TITLES))
     spellings = F.transform(words, lambda word: F.concat_ws("|", word, F.upper(word)))
     return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_ANY_SHAPE), spellings), F.lit(f"){_END}"))
@@ -110,7 +141,7 @@ def parse_mention(mention: Column) -> Column:
 
 
 def is_given_name(word: Column) -> Column:
-    return word.rlike(rf"(?iu)\A(?:{'|'.join(_ALL_GIVEN_NAMES)})\z")
+    return word.rlike(rf"(?iu)\A(?:{_GIVEN_NAME})\z")
 
 
 def identity(kind: Column, value: Column) -> Column:

@@ -7,7 +7,7 @@ from string import digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesloom.llm.entities import CASELESS_KINDS, GIVEN_NAMES, SPACED_KINDS
+from salesloom.llm.entities import CASELESS_KINDS, GIVEN_NAMES, SPACED_KINDS, STREET_WORDS
 
 
 def _block(first: str, count: int, step: int = 1) -> str:
@@ -36,6 +36,8 @@ _ALPHABETS = (
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
 _HEX_ALPHABETS = (("[0-9]", digits), ("[a-f]", "abcdef"), ("[A-F]", "ABCDEF"))
+# A house number never begins with a zero.
+_ADDRESS_ALPHABETS = (("[1-9]", digits[1:]), *_ALPHABETS)
 
 # Endings of Slavic, Greek and Icelandic surnames that show the bearer's gender.
 _GENDERED_ENDING = r"(?<=..)(?:[ое]ва?|ина?|ская|ский|[oe]va?|ová|sk[ia]|ος|ου|ης|dóttir|sson)\z"
@@ -51,6 +53,7 @@ def surrogate(kind: Column, identity: Column, seed: Column, key: str) -> Column:
     return (
         F.when(kind == "given_name", _other_given_name(identity, key))
         .when(kind == "surname", F.concat(_redraw(stem, seed, _ALPHABETS), ending))
+        .when(kind == "address", _redraw_address(identity, seed))
         .when(kind == "ipv4", _redraw_octets(identity, seed))
         .when(kind == "card", _redraw_card(identity, seed))
         .when(kind == "iban", _redraw_iban(identity, seed))
@@ -99,6 +102,17 @@ def _redraw(value: Column, seed: Column, alphabets: Sequence[tuple[str, str]]) -
     return F.array_join(F.transform(_characters(value), redraw), "")
 
 
+def _redraw_address(address: Column, seed: Column) -> Column:
+    """Give the house a new number and the street a new name, and keep the kind of street."""
+
+    def redraw(part: Column, position: Column) -> Column:
+        return _redraw(part, F.xxhash64(seed, position), _ADDRESS_ALPHABETS)
+
+    parts = F.transform(F.split(address, STREET_WORDS), redraw)
+    kept = F.regexp_extract_all(address, F.lit(STREET_WORDS), 0)
+    return F.array_join(F.zip_with(parts, kept, lambda part, word: F.concat_ws("", part, word)), "")
+
+
 def _redraw_octets(address: Column, seed: Column) -> Column:
     def redraw(octet: Column, position: Column) -> Column:
         choices = (
@@ -140,4 +154,4 @@ def _draw(seed: Column, position: Column, count: Column) -> Column:
 
 
 def _characters(text: Column) -> Column:
-    return F.split(text, "")
+    return F.array_remove(F.split(text, ""), "")
