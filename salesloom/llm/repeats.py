@@ -106,7 +106,7 @@ def _find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         _ordering_id().alias("doc_id"), row_key().alias("key"), F.lit(0).alias("start"), F.col("text").cast("binary")
     )
     with lean_staging(docs.sparkSession) as stage:
-        stretches = []
+        passages, stretches = _merge_repeated_rows(passages, stage), []
         for prefix_length in chain(search.prefix_lengths, repeat(search.window)):
             findings = _search_level(passages, search, prefix_length, stage)
             stretches.append(findings.where(F.col("text").isNull()))
@@ -120,6 +120,18 @@ def _find_repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
         )
 
 
+def _merge_repeated_rows(passages: DataFrame, keep: Stage) -> DataFrame:
+    """Let two copies of a row stand for any greater number, which gives the same findings.
+
+    Copies of a row lie at the same place, so splitting a group would not part them. The ids are counted first, as
+    the texts need not move if none occurs more than twice.
+    """
+    if passages.groupBy("doc_id").count().where("count > 2").isEmpty():
+        return passages
+    copies = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(2))))
+    return keep(passages.groupBy(passages.columns).count().withColumn("count", copies).drop("count"))
+
+
 def _search_level(passages: DataFrame, search: RepeatSearch, prefix_length: int, keep: Stage) -> DataFrame:
     """Findings without a text are repeated stretches. Those with one are passages for the next level."""
     passages = passages.withColumn("passage", F.xxhash64("key", "start"))

@@ -4,12 +4,13 @@ from collections import Counter
 from hashlib import sha256
 from itertools import groupby
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesloom.llm import queries
+from salesloom.llm import queries, repeats, sql
 from salesloom.llm.suffix_array import remove_repeated_bytes, sort_suffixes
 from salesloom.llm.suffix_tree import SuffixTree, remove_repeated_passages
 from salesloom.llm.tables import read_table
@@ -81,6 +82,37 @@ def test_no_repeated_row_is_the_earlier_one_and_a_null_id_comes_last(spark):
     assert [kept for *_, kept in _results(remove_repeated_bytes(docs, 4))] == [b"abcdef", b"abcdef", b"?", b"!"]
 
 
+@pytest.mark.parametrize(
+    "remove, kept",
+    [(remove_repeated_passages, {"": 300, "x": 1}), (remove_repeated_bytes, {b"a b c d": 300, b"x ": 1})],
+)
+def test_a_row_that_is_repeated_very_often_fills_no_group(spark, monkeypatch, remove, kept):
+    largest, map_groups = [], repeats.map_groups
+
+    def measure_groups(rows, key, *arguments):
+        largest.append(rows.groupBy(key).count().agg({"count": "max"}).first()[0])
+        return map_groups(rows, key, *arguments)
+
+    monkeypatch.setattr(repeats, "map_groups", measure_groups)
+    cleaned = remove(frame(spark, ["a b c d"] * 300 + ["x a b c d"], ids=[1] * 300 + [2]), 4, group_size=16)
+    assert Counter(row[-1] for row in cleaned.collect()) == kept
+    assert max(largest) <= 16
+
+
+@pytest.mark.parametrize(
+    "query, statement",
+    [
+        (queries.remove_repeated_passages, sql.REMOVE_REPEATED_PASSAGES),
+        (queries.remove_repeated_bytes, sql.REMOVE_REPEATED_BYTES),
+    ],
+    ids=["passages", "bytes"],
+)
+def test_the_named_queries_match_their_sql(spark, sample_dir, query, statement):
+    expected = duckdb.read_parquet(f"{sample_dir}/documents.parquet").query("documents", statement)
+    result = query(spark, sample_dir)
+    assert result.columns == expected.columns and sorted(result.collect()) == sorted(expected.fetchall())
+
+
 def test_the_named_queries_on_the_sample(spark, sample_dir):
     texts = [row.text for row in read_table(spark, sample_dir, "documents").orderBy("doc_id").collect()]
     assert [row[1:] for row in sorted(queries.remove_repeated_passages(spark, sample_dir).collect())] == [
