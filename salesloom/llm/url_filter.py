@@ -28,6 +28,8 @@ _BLOCK_BYTES = 8 * _WORDS_PER_BLOCK
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 # Credentials, a leading "www.", a final dot and the default ports.
 _HOST_NOISE = r"^(?:.*@)?(?:www\.)?|\.?(?::80|:443)?\z"
+# The percent sign of an escaped %, &, +, /, = or ?, which would mean something else once decoded.
+_ESCAPED_DELIMITER = r"(?i)%(?=2[56BF]|3[DF])"
 # Query parameters that only say where a click came from.
 _TRACKING_PARAMETER = r"^(?:utm_\w+|fbclid|gclid|msclkid)(?:=|\z)"
 
@@ -112,15 +114,28 @@ def url_path(url: Column) -> Column:
 def canonical_url(url: Column) -> Column:
     """One spelling for the URLs of a page; null if there is no ``://``.
 
-    The scheme, credentials, ``www.``, default port, surplus slashes, tracking parameters and fragment are dropped,
-    and the other parameters are sorted.
+    The scheme, credentials, ``www.``, default port, surplus slashes, tracking parameters and fragment are dropped.
+    Needless percent-escapes are decoded, ``.`` and ``..`` are resolved, and the other parameters are sorted.
     """
     host = F.regexp_replace(url_host(url), _HOST_NOISE, "")
-    path = F.regexp_replace(url_path(url), r"/(?=/|\z)", "")
-    parameters = F.filter(F.split(_part(url, 3), "&"), lambda item: (item != "") & ~item.rlike(_TRACKING_PARAMETER))
+    path = F.aggregate(F.split(_unescape(url_path(url)), "/"), F.lit(""), _follow_segment)
+    query = F.split(_unescape(_part(url, 3)), "&")
+    parameters = F.filter(query, lambda item: (item != "") & ~item.rlike(_TRACKING_PARAMETER))
     return F.when(url.contains("://"), F.concat(host, path, F.lit("?"), F.array_join(F.sort_array(parameters), "&")))
 
 
+def _unescape(part: Column) -> Column:
+    """Decode the escapes of all but delimiters. A part whose escapes are broken or aren't UTF-8 stays as it is."""
+    protected = F.replace(F.regexp_replace(part, _ESCAPED_DELIMITER, "%25"), F.lit("+"), F.lit("%2B"))
+    decoded = F.try_url_decode(protected)
+    return F.when(part.contains("%") & ~decoded.contains("\ufffd"), decoded).otherwise(part)
+
+
+def _follow_segment(path: Column, segment: Column) -> Column:
+    parent, child = F.regexp_replace(path, r"/[^/]*+\z", ""), F.concat(path, F.lit("/"), segment)
+    return F.when(segment.isin("", "."), path).when(segment == "..", parent).otherwise(child)
+
+
 def _part(url: Column, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_PATH_QUERY, group)
 

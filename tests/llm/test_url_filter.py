@@ -43,6 +43,27 @@ def test_spellings_of_one_page_share_a_canonical_url(spark):
     assert spellings[0] == spellings[1] and len(set(spellings)) == 4
 
 
+def test_escapes_and_dot_segments_neither_hide_a_page_nor_merge_two(spark):
+    pages = [
+        ["/~a/é", "/%7Ea/%c3%a9", "/b/../~a/./é", "/../~a/b/%2E%2E/é"],
+        ["/a/b", "/a/b/c/d/../.."],
+        ["/a%2Fb", "/%61%2Fb"],
+        ["/a%252Fb"],
+        ["/a+b", "/%61+b"],
+        ["/a b", "/a%20b"],
+        ["/?a=1&b=2", "?b=%32&%61=1&%75tm_id=3"],
+        ["/?a=1%26b=2"],
+        ["/%E8"],
+        ["/%E9"],
+        ["/100%", "/./100%"],
+        ["/..."],
+    ]
+    urls = _urls(spark, [f"http://a.test{spelling}" for page in pages for spelling in page])
+    canonical = dict(urls.select("url", canonical_url(F.col("url"))).collect())
+    by_page = [{canonical[f"http://a.test{spelling}"] for spelling in page} for page in pages]
+    assert list(map(len, by_page)) == [1] * len(pages) and len(set.union(*by_page)) == len(pages)
+
+
 @pytest.mark.parametrize("max_filter_bytes", [64, 2**20])
 def test_the_exact_join_removes_all_false_positives(spark, max_filter_bytes):
     pages = spark.range(6000).withColumn("url", F.format_string("http://a.test/%d", F.least("id", F.lit(4002))))
