@@ -29,11 +29,22 @@ EXCEPTION_PHRASES = (
     "take out the trash", "trash bag", "trash bin", "trash can", "trash collection",
 )
 
-# Cyrillic and Greek letters that look like a Latin one in either case, and that letter.
-_HOMOGLYPHS = str.maketrans("авекмнорстухѕіј" "αβεικνορτυχ", "abekmhopctyxsij" "abeikvoptux")
-# Digits and symbols that are typed for letters. A 1 may be an i or an l, so it is settled when a term is matched.
+# Letters that look like a plain Latin one in either case, and that letter: Cyrillic, Greek, Armenian, phonetic
+# letters and small capitals.
+_HOMOGLYPHS = {
+    **str.maketrans("авекмнорстухѕіјһԁԛԝ", "abekmhopctyxsijhdqw"),
+    **str.maketrans("αβεζικορτχ", "abezikoptx"),
+    **str.maketrans("հոսօ", "hnuo"),
+    **str.maketrans("ɑɡıɩȷ", "agiij"),
+    **str.maketrans("ᴀʙᴄᴅᴇꜰɢʜɪᴊᴋʟᴍɴᴏᴘʀꜱᴛᴜᴠᴡʏᴢ", "abcdefghijklmnoprstuvwyz"),
+}
+# Digits and symbols that are typed for letters.
 _DIGIT_LETTERS = str.maketrans("0345789", "oeastbg")
 _SYMBOL_LETTERS = {"@": "a", "$": "s", "!": "i"}
+# Characters that can stand for two letters, as the Greek ones do in upper and in lower case. The automaton sees each
+# of the blurred sets as one letter, and the reading is settled once a term has matched.
+_READINGS = {"1": "il", "ӏ": "il", "η": "hn", "μ": "mu", "ν": "nv", "υ": "yu"}
+_BLURRED = ("il1ӏ", "nhvην", "muyμυ")
 
 _SPACE, _INVISIBLE = ord(" "), 0
 _COUNTING_CHUNK_BYTES = 2**22
@@ -204,10 +215,12 @@ class _Matcher:
         for end, phrases in self._automaton.iter(_blur(text)):
             for phrase, weight in phrases.items():
                 start = end - len(phrase)
-                if all(seen in (wanted, "1") for seen, wanted in zip(text[start:end], phrase)):
+                if all(wanted in seen + _READINGS.get(seen, "") for seen, wanted in zip(text[start:end], phrase)):
                     yield start, weight is not None, end, weight or 0.0
 
 
 def _blur(text: str) -> str:
-    """The automaton sees i, l and 1 as one letter."""
-    return text.replace("l", "i").replace("1", "i")
+    for first, *others in _BLURRED:
+        for other in others:
+            text = text.replace(other, first)
+    return text

@@ -34,6 +34,18 @@ def test_disguises_are_seen_through_and_exceptions_are_not_counted(spark):
     assert {row.text: row.n_matches for row in _scored(spark, list(matches))} == matches
 
 
+def test_a_letter_with_two_readings_is_settled_by_the_term(spark):
+    model = ToxicityModel(dict.fromkeys(["moron", "vile", "ugly", "shut up", "ανόητος"], 1.0))
+    matches = {
+        "ΜΟRΟΝ UGLΥ SΗUΤ UΡ, with Greek capitals": 3,
+        "moroη νile υgly μgly, with small Greek letters": 4,
+        "ᴍᴏʀᴏɴ mօrօո vıle ugӏy": 4,
+        "ανόητος Ανόητος ΑΝΌΗΤΟΣ": 3,
+        "morov uoroh nile mglu": 0,
+    }
+    assert {row.text: row.n_matches for row in _scored(spark, list(matches), model)} == matches
+
+
 def test_density_is_weight_per_word_and_the_score_rises_with_it(spark, rng):
     docs = [rng.choices("idiot loser trash ba ce".split(), [1, 1, 1, 40, 40], k=size) for size in range(0, 200, 5)]
     scored = _scored(spark, list(map(" ".join, docs)))
