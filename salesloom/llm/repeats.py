@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm.frames import lean_staging, private_name, row_key, with_fields
-from salesloom.llm.ragged import Ragged, bounds_of, fold_windows, ranges, run_bounds, window_hashes
+from salesloom.llm.ragged import Ragged, bounds_of, dense_ids, fold_windows, ranges, run_bounds, window_hashes
 from salesloom.llm.tasks import Columns, map_batches, map_groups, text_chunks
 from salesloom.scratch import Stage, materialise, staging
 
@@ -200,9 +200,8 @@ def _cut_suffixes(search: RepeatSearch, prefix_length: int, batch: pa.RecordBatc
 def _search_groups(search: RepeatSearch, suffixes: pa.RecordBatch) -> Iterator[Columns]:
     suffixes = suffixes.sort_by([(name, "ascending") for name in ("doc_id", "key", "start")])
     units = search.units(suffixes["text"])
-    counts = np.diff(units.bounds) - search.window + 1
-    windows = Ragged(ranges(units.bounds[:-1], counts), bounds_of(counts))
-    labels = units.label_windows(windows, units.bounds[:-1] + suffixes["lead"].to_numpy(), search.window)
+    windows = _list_windows(units, search.window)
+    labels, counts = _label_windows(search, suffixes), windows.lengths
 
     numbers, earliest = np.arange(len(labels)), np.full(len(labels), len(labels))
     np.minimum.at(earliest, labels, numbers)
@@ -222,6 +221,22 @@ def _search_groups(search: RepeatSearch, suffixes: pa.RecordBatch) -> Iterator[C
         yield {**_places(suffixes, units, windows.owner_of(runs.starts), starts), "length": lengths, "text": text}
 
 
+def _list_windows(units: Units, size: int) -> Ragged:
+    """Per text, where its windows start."""
+    counts = np.diff(units.bounds) - size + 1
+    return Ragged(ranges(units.bounds[:-1], counts), bounds_of(counts))
+
+
+def _label_windows(search: RepeatSearch, suffixes: pa.RecordBatch) -> np.ndarray:
+    """A label for each window of the suffixes. Most come with the same text as another, which is searched once."""
+    texts = dense_ids(suffixes["text"])
+    distinct = suffixes.take(np.unique(texts, return_index=True)[1])
+    units = search.units(distinct["text"])
+    windows = _list_windows(units, search.window)
+    labels = units.label_windows(windows, units.bounds[:-1] + distinct["lead"].to_numpy(), search.window)
+    return labels[ranges(windows.bounds[texts], windows.lengths[texts])]
+
+
 def _places(passages: pa.RecordBatch, units: Units, rows: np.ndarray, positions: np.ndarray) -> Columns:
     """Where in the corpus some positions of a batch of passages lie."""
     starts = passages["start"].to_numpy()[rows] + positions - units.bounds[rows]
