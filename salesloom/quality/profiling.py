@@ -11,10 +11,12 @@ from salesloom.functions.money import count_or_zero, ratio, total
 from salesloom.functions.text import has_lower_case, is_padded, normalise_code
 from salesloom.model import SalesModel
 from salesloom.operators.frames import stack
-from salesloom.operators.joins import flag_known
+from salesloom.operators.joins import flag_known, lookup
+from salesloom.operators.partitioning import gather
 from salesloom.operators.quantiles import exact_quantiles
 from salesloom.quality.cleaning import add_month_key, code_masters, flag_known_codes
 from salesloom.schemas import BIGINT, DATE, INT, LINE_VALUES, TEXT, TOTAL
+from salesloom.scratch import materialise
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # An estimated quantile is off by at most one part in this many of the rows.
@@ -112,20 +114,32 @@ def profile_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def profile_duplicate_ids(raw: DataFrame) -> DataFrame:
-    """Each repeated transaction id, with the number of different versions and dates among its rows."""
+    """Each repeated transaction id, with the number of different versions and dates among its rows.
+
+    A first scan counts only hashes of the ids, so whole rows are compared just where a hash repeats. Those are
+    summed by version and then by date, which leaves few rows even of an id that fills a third of the sheet.
+    """
+    lines = raw.where(F.col("transaction_id").isNotNull()).withColumn("id_hash", F.xxhash64("transaction_id"))
+    repeated = materialise(lines.groupBy("id_hash").count().where("count > 1").select("id_hash"))
     variants = (
-        raw.where(F.col("transaction_id").isNotNull())
+        lookup(lines, repeated, "id_hash", "left_semi")
         .groupBy("transaction_id", *LINE_VALUES)
         .agg(F.count("*").alias("copies"), F.min("row_no").alias("first"), F.max("row_no").alias("last"))
     )
-    ids = variants.groupBy("transaction_id").agg(
+    days = variants.groupBy("transaction_id", "invoice_date").agg(
+        F.sum("copies").alias("copies"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.count("*").alias("variants"),
+    )
+    ids = gather(days, ["transaction_id"]).groupBy("transaction_id")
+    return ids.agg(
         F.sum("copies").alias("row_count"),
         F.min("first").alias("first_row_no"),
         F.max("last").alias("last_row_no"),
-        F.count("*").alias("variant_count"),
-        F.count_distinct("invoice_date").alias("date_count"),
-    )
-    return ids.where(F.col("row_count") > 1)
+        F.sum("variants").alias("variant_count"),
+        F.count("invoice_date").alias("date_count"),
+    ).where(F.col("row_count") > 1)
 
 
 def profile_code_lengths(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
