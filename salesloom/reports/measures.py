@@ -18,6 +18,7 @@ from salesloom.model import SalesModel
 from salesloom.operators.calendar import for_each_period, list_months
 from salesloom.operators.frames import stack, sum_by
 from salesloom.operators.joins import fits_in_memory, lookup_nulls_equal
+from salesloom.operators.partitioning import gather, outgrows_cores
 from salesloom.reports.slicing import ATTRIBUTES, CALENDAR, CUSTOMER, PRODUCT, Filters, Slice, among, apply_filters
 
 NET_SALES = "net_sales_eur"
@@ -178,16 +179,16 @@ def _sum_cells(
     """The sums of the ``facts`` that every attribute splits, and the matched part of a ``shared`` budget."""
     axes, with_ytd = [name for name in by if name not in CALENDAR], NET_SALES_YTD in sums
     figures = [name for fact in facts for name in fact.figures]
-    monthly = stack(_by_month(fact, by, levels, sum_first=with_ytd) for fact in facts)
+    monthly = _by_month(facts, by, levels, sum_first=with_ytd)
     if MATCHED_BUDGET in sums or (with_ytd and len(levels) > 1):
         monthly = sum_by(monthly, [LEVEL, *axes, _MONTH], figures)
     for fact in shared:
         if MATCHED_BUDGET in sums and BUDGET in fact.figures:
             keys = [LEVEL, *fact.reached(axes), _MONTH]
-            monthly = lookup_nulls_equal(monthly, sum_by(_by_month(fact, by, levels), keys, [BUDGET]), keys, "left")
-    if with_ytd:
+            monthly = lookup_nulls_equal(monthly, sum_by(_by_month([fact], by, levels), keys, [BUDGET]), keys, "left")
+    if with_ytd and axes:
         # A cell has one row per month and fact. Gathering these now saves shuffling their many copies later.
-        monthly = monthly.repartition(LEVEL, *axes)
+        monthly = gather(monthly, axes)
 
     in_periods = monthly.join(F.broadcast(periods), [LEVEL, _MONTH])
     own = among(sums, [*figures, MATCHED_BUDGET, NET_SALES_YTD])
@@ -196,7 +197,7 @@ def _sum_cells(
 
 def _shared_sums(fact: _Fact, by: Grouping, levels: Levels, periods: DataFrame) -> DataFrame:
     """A fact's figures per level and period, by those attributes that reach it."""
-    in_periods = _by_month(fact, by, levels).join(F.broadcast(periods.where(_IN_PERIOD)), [LEVEL, _MONTH])
+    in_periods = _by_month([fact], by, levels).join(F.broadcast(periods.where(_IN_PERIOD)), [LEVEL, _MONTH])
     sums = (_sum_over_period(name).alias(name) for name in fact.figures)
     return in_periods.groupBy(LEVEL, *fact.reached(by)).agg(*sums)
 
@@ -222,13 +223,18 @@ def _show_to_members(fact: _Fact, selection: Slice, levels: Levels, periods: Dat
     return stack(parts)
 
 
-def _by_month(fact: _Fact, by: Grouping, levels: Levels, sum_first: bool = False) -> DataFrame:
-    """A fact's figures with their month and, for every level, the attributes that reach the fact."""
-    reached = [name for name in fact.reached(by) if name not in CALENDAR]
-    rows = fact.rows.select(*reached, F.col("month_key").alias(_MONTH), *fact.figures)
-    if len(levels) > 1 or sum_first:
+def _by_month(facts: list[_Fact], by: Grouping, levels: Levels, sum_first: bool = False) -> DataFrame:
+    """The figures of facts that the same attributes reach, with their month and, for every level, those attributes."""
+    reached = [name for name in facts[0].reached(by) if name not in CALENDAR]
+    cell, with_totals = [*reached, _MONTH], len(levels) > 1
+    parts = [fact.rows.select(*reached, F.col("month_key").alias(_MONTH), *fact.figures) for fact in facts]
+    if with_totals or sum_first:
         # Each row is about to be repeated, so sum first.
-        rows = sum_by(rows, [*reached, _MONTH], fact.figures)
+        parts = [sum_by(rows, cell, fact.figures) for rows, fact in zip(parts, facts)]
+    rows = stack(parts)
+    if with_totals and outgrows_cores(rows):
+        # A task will hold its cells once per level, so it gets few of them, each in one row for all facts.
+        rows = sum_by(gather(rows, cell), cell, [name for fact in facts for name in fact.figures])
     return _at_levels(rows, reached, levels)
 
 
