@@ -1,29 +1,53 @@
 """Moving a running warehouse to a new home. Nothing is cleaned, refused, renumbered or restamped."""
 
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesloom import storage
 from salesloom.concurrency import run_together
 from salesloom.errors import Refused
-from salesloom.functions.money import total, total_or_zero
+from salesloom.functions.money import total_or_zero
 from salesloom.loads.history import publish_all, table_value
 from salesloom.operators.frames import stack
 from salesloom.schemas import DIMENSIONS, FACTS, QUARANTINE_SALES, TableSpec
+from salesloom.scratch import materialise
+from salesloom.sources.archive import RAW_EXTRACTS
 from salesloom.sources.database import DatabaseModel
 from salesloom.sources.run_log import ETL_LOG, FAIL, OK
 from salesloom.sources.tables import Table
 from salesloom.sources.warehouse import Warehouse
 
+# The rows and euros of an empty table.
+_EMPTY = (0, 0)
 
-def migrate(old: Warehouse | DatabaseModel, new: Warehouse) -> dict[str, str]:
+
+class Outcome(dict[str, str]):
+    """Each table's status by name, and the ``inventory`` of the copy on which the statuses rest."""
+
+    def __init__(self, statuses: dict[str, str], inventory: DataFrame):
+        super().__init__(statuses)
+        self.inventory = inventory
+
+
+class _Source(NamedTuple):
+    """The rows of a copied table, and what was seen of them during the copy."""
+
+    spec: TableSpec
+    rows: DataFrame
+    seen: Observation | None
+
+
+def migrate(old: Warehouse | DatabaseModel, new: Warehouse) -> Outcome:
     """Copy all eleven tables, and a stored warehouse's archive too, and publish the views.
 
     Returns each table's status: whether the copy equals its source in rows and cents. Every table is replaced
     whole, so a migration can be repeated or resumed until the new warehouse has run a job of its own. Its run
     numbers go on from the copied ones.
+
+    Stored tables are counted while they are copied, and the copy is read back once, for its inventory.
     """
     spark = new.spark
     if isinstance(old, Warehouse) and storage.full_path(spark, old.root) == storage.full_path(spark, new.root):
@@ -31,18 +55,19 @@ def migrate(old: Warehouse | DatabaseModel, new: Warehouse) -> dict[str, str]:
     if not new.log.read().join(old.read(ETL_LOG), ["run_id", "run_at"], "left_anti").isEmpty():
         raise Refused(f"the warehouse at {new.root} has run jobs of its own")
 
-    def copy(table: Table) -> str:
-        rows = old.read(table.spec)
-        table.replace(rows)
-        figures = F.count("*"), total(table_value(table.spec))
-        return OK if rows.agg(*figures).first() == table.read().agg(*figures).first() else FAIL
-
     tables = list(new.tables.values())
     if isinstance(old, Warehouse) and old.archive.table.is_written():
         tables.append(new.archive.table)
-    statuses = run_together(spark, *(partial(copy, table) for table in tables))
+    sources = run_together(spark, *(partial(_copy, old, table) for table in tables))
+
+    stock = materialise(inventory(new))
+    per_table = stock.groupBy("table_name").agg(F.sum("row_count"), total_or_zero("value_eur"))
+    copied = dict.fromkeys(new.tables, _EMPTY) | {name: (rows, value) for name, rows, value in per_table.collect()}
+    if new.archive.table in tables:
+        copied[RAW_EXTRACTS.name] = tuple(new.read(RAW_EXTRACTS).agg(*_figures(RAW_EXTRACTS)).first())
+    statuses = run_together(spark, *(partial(_compare, source, copied[source.spec.name]) for source in sources))
     publish_all(new)
-    return {table.spec.name: status for table, status in zip(tables, statuses)}
+    return Outcome({table.spec.name: status for table, status in zip(tables, statuses)}, stock)
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -58,3 +83,22 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     parts = [count(spec, []) for spec in DIMENSIONS] + [value(spec, "month_key") for spec in FACTS]
     parts += [value(QUARANTINE_SALES, "source_file"), count(ETL_LOG, ["source_file", "run_id", "status"])]
     return stack(parts).select("table_name", "month_key", "source_file", "row_count", "value_eur", "run_id", "status")
+
+
+def _copy(old: Warehouse | DatabaseModel, table: Table) -> _Source:
+    rows = old.read(table.spec)
+    # Unlike a list of files, a database can change during the copy, so it is counted afterwards.
+    seen = Observation() if isinstance(old, Warehouse) else None
+    table.replace(rows.observe(seen, *_figures(table.spec)) if seen else rows)
+    return _Source(table.spec, rows, seen)
+
+
+def _compare(source: _Source, copied: tuple) -> str:
+    """Spark may observe nothing of an empty table, and can count a recomputed task twice. A scan then decides."""
+    if source.seen and copied != _EMPTY and tuple(source.seen.get.values()) == copied:
+        return OK
+    return OK if source.rows.agg(*_figures(source.spec)).first() == copied else FAIL
+
+
+def _figures(spec: TableSpec) -> tuple[Column, Column]:
+    return F.count("*").alias("row_count"), total_or_zero(table_value(spec)).alias("value_eur")

@@ -178,8 +178,7 @@ def migrate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     load_plans = partial(load_versions, stack_plans(data), data.versions, data, plans)
     old, _ = run_together(spark, partial(_after_backlog, spark, data_dir), load_plans)
     old.fact_plan.replace(plans.fact_plan.read())
-    migration.migrate(old, new)
-    return migration.inventory(new)
+    return migration.migrate(old, new).inventory
 
 
 def quarantine_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from salesloom.errors import Refused
 from salesloom.loads import migration, monthly
@@ -8,8 +10,9 @@ from salesloom.loads.admission import Guards
 from salesloom.loads.audit import reconcile_extracts
 from salesloom.loads.release import RELEASED_LINES, release_quarantine
 from salesloom.sandbox import new_database, new_inbox, new_warehouse
-from salesloom.schemas import DIMENSIONS, FACTS
+from salesloom.schemas import DIMENSIONS, FACT_MARKET, FACTS
 from salesloom.sources.database import DatabaseModel
+from salesloom.sources.tables import Table
 from tests.compare import assert_same_rows
 from tests.tables import HEADER, extracts, product, sale, stored_warehouse
 
@@ -75,6 +78,58 @@ def test_a_migration_copies_every_row_once_and_later_runs_go_on_counting(spark,
             migration.migrate(warehouse, target)
 
 
+@pytest.fixture
+def untidy(spark, dataset):
+    """A warehouse with null keys, null amounts and repeated rows. Its sales are written but empty."""
+    market = [(202601, "Alpha", "TN", 1, 10)] * 2 + [(None, None, None, None, 5), (202602, "Beta", "TS", 1, None)]
+    data, warehouse = dataset(market_sheet=market), new_warehouse(spark)
+    warehouse.fact_market.append(data.market)
+    warehouse.fact_sales.append(data.sales)
+    return warehouse
+
+
+def test_a_migration_reads_the_source_once_and_the_copy_once(spark, untidy, monkeypatch):
+    new, read = new_warehouse(spark), Table.read
+    from_old, from_new = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted_read(table):
+        counter = from_old if table.path.startswith(untidy.root) else from_new
+        tick = F.udf(lambda: counter.add(1) or True, "boolean").asNondeterministic()
+        return read(table).where(tick()) if table.spec == FACT_MARKET else read(table)
+
+    monkeypatch.setattr(Table, "read", counted_read)
+    outcome = migration.migrate(untidy, new)
+    assert set(outcome.values()) == {"OK"} and from_old.value == 4
+    months = outcome.inventory.where("row_count > 0").select("month_key", "row_count", "value_eur")
+    assert_same_rows(months.collect(), [(202601, 2, 20), (202602, 1, 0), (None, 1, 5)])
+    assert from_new.value == 4
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda rows: rows.where("market_value_eur IS NOT NULL"),
+        lambda rows: rows.withColumn("market_value_eur", F.expr("market_value_eur + 0.01")),
+        lambda rows: rows.limit(0),
+    ],
+    ids=["a row", "cents", "all rows"],
+)
+def test_a_copy_that_differs_from_its_source_fails(spark, untidy, monkeypatch, damage):
+    replace = Table.replace
+
+    def faulty_replace(table, rows):
+        replace(table, damage(rows) if table.spec == FACT_MARKET else rows)
+
+    monkeypatch.setattr(Table, "replace", faulty_replace)
+    statuses = migration.migrate(untidy, new_warehouse(spark))
+    assert [name for name, status in statuses.items() if status != "OK"] == ["fact_market"]
+
+
+def test_rows_counted_twice_by_a_recomputed_task_dont_fail_the_copy(spark, untidy, monkeypatch):
+    monkeypatch.setattr(Observation, "get", {"row_count": 8, "value_eur": 50})
+    assert set(migration.migrate(untidy, new_warehouse(spark)).values()) == {"OK"}
+
+
 def test_a_sql_warehouse_brings_its_quarantine_and_its_log(spark, warehouse):
     database, new = new_database(spark), new_warehouse(spark)
     for spec in (*DIMENSIONS, *FACTS):
