load_history_warehouse: let each step read only the rows it needs

Symptom: The rule check, the sales fact and the quarantine each scanned all screened sales, and every use of the brands derived them again.
Evidence: On 0.07 GB of sheets it read 31,674,274 rows, 8,316,801 of them screened sales, with 45 exchanges in its plans, and took 68 and 79 CPU seconds in two runs.
Fix: Stage the brands once, and stage sound, rule-breaking and rejected lines in separate files, without a sort or shuffle, so that later steps skip the lines that aren't theirs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1171 -> 1134 s, shuffle 1.74 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 2.17 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6601 -> 5970 s, shuffle 27.20 -> 19.53 GB, spill 2.07 -> 1.91 GB, read 26.07 -> 15.97 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 805 -> 906 MB; with hot keys, at 1 GB of input CPU 766 -> 767 s, shuffle 0.67 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.90 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from salesloom.concurrency import run_together
 from salesloom.functions.money import net_sales, total
 from salesloom.model import SalesModel
-from salesloom.operators.constraints import LENGTH, count_violations
+from salesloom.operators.calendar import list_months
+from salesloom.operators.constraints import LENGTH, any_null, count_violations
 from salesloom.operators.frames import literal_frame, stack
 from salesloom.operators.joins import attach
 from salesloom.plans.versions import stack_plans
 from salesloom.quality.cleaning import clean_rows, screen_sales, write_quarantine
 from salesloom.reports.views import publish_views
 from salesloom.schemas import DIMENSIONS, FACTS, LINE_COLUMNS, QUARANTINE_SALES, TableSpec
-from salesloom.scratch import staging
+from salesloom.scratch import staged_apart, staging
 from salesloom.sources.dataset import Dataset
 from salesloom.sources.run_log import FAIL, OK
 from salesloom.sources.warehouse import Warehouse
@@ -55,21 +56,32 @@ def load_history(sheets: Dataset, warehouse: Warehouse, last_month: int | None =
     With ``last_month``, rows dated after it are quarantined as well.
     """
     with staging(warehouse.spark) as stage:
-        screened = stage(screen_sales(sheets.raw_sales, sheets, last_month=last_month, stage=stage))
-        statuses = load_tables(sheets, warehouse, cleaned_sales=clean_rows(screened))
-        if FAIL in statuses.values():
-            return {**statuses, QUARANTINE_SALES.name: SKIPPED}
-        quarantine_sheet_rows(screened, warehouse)
+        screened = screen_sales(sheets.raw_sales, sheets, last_month=last_month, stage=stage)
+        rejected = F.col("reason").isNotNull()
+        flags = {"rejected": rejected, "suspect": ~rejected & _is_unfit_sale(sheets.calendar)}
+        with staged_apart(screened.withColumns(flags), *flags) as lines:
+            clean = clean_rows(lines.where("NOT rejected"))
+            statuses = load_tables(sheets, warehouse, cleaned_sales=clean, suspect_sales=clean.where("suspect"))
+            if FAIL in statuses.values():
+                return {**statuses, QUARANTINE_SALES.name: SKIPPED}
+            quarantine_sheet_rows(lines.where("rejected"), warehouse)
     warehouse.quarantine.publish()
     return {**statuses, QUARANTINE_SALES.name: OK}
 
 
-def load_tables(source: SalesModel, warehouse: Warehouse, cleaned_sales: DataFrame | None = None) -> dict[str, str]:
+def load_tables(
+    source: SalesModel,
+    warehouse: Warehouse,
+    cleaned_sales: DataFrame | None = None,
+    suspect_sales: DataFrame | None = None,
+) -> dict[str, str]:
     """Create the warehouse, load dimensions and then facts, publish the views, and return each table's status.
 
     ``cleaned_sales``, in which no id repeats, take the place of the source's own. Plan versions that aren't
     registered stay behind. The first table that breaks a key, a foreign key or a required column fails; it and
     all later tables are left as they were. Only rows with new keys are added, so the load can be repeated or resumed.
+
+    ``suspect_sales``, if given, hold every cleaned sale that breaks a rule, which saves a scan of the others.
     """
     spark = warehouse.spark
     offered = {
@@ -79,10 +91,14 @@ def load_tables(source: SalesModel, warehouse: Warehouse, cleaned_sales: DataFra
         "fact_market": source.market,
     }
     warehouse.create()
-    statuses = _check_in_order(spark, offered, unique=() if cleaned_sales is None else ["fact_sales"])
-    for group in (DIMENSIONS, FACTS):
-        passed = [warehouse.table(spec) for spec in group if statuses[spec.name] == OK]
-        run_together(spark, *(partial(table.insert_missing, offered[table.spec.name]) for table in passed))
+    with staging(spark) as stage:
+        # Three checks and a write need the brands, which take a shuffle of the products to derive.
+        offered["dim_brand"] = stage(offered["dim_brand"])
+        to_check = offered if suspect_sales is None else {**offered, "fact_sales": suspect_sales.select(*LINE_COLUMNS)}
+        statuses = _check_in_order(spark, to_check, unique=() if cleaned_sales is None else ["fact_sales"])
+        for group in (DIMENSIONS, FACTS):
+            passed = [warehouse.table(spec) for spec in group if statuses[spec.name] == OK]
+            run_together(spark, *(partial(table.insert_missing, offered[table.spec.name]) for table in passed))
     publish_all(warehouse)
     return statuses
 
@@ -137,6 +153,11 @@ def load_report(warehouse: Warehouse, statuses: Mapping[str, str]) -> DataFrame:
     return by_table.agg(F.count("stored").alias("row_count"), total("value").alias("value_eur"))
 
 
+def _is_unfit_sale(calendar: DataFrame) -> Column:
+    """Whether a clean line breaks a rule of the sales fact. Cleaning has checked its id, SKU and customer."""
+    return any_null(LINE_COLUMNS) | ~F.col("month_key").isin(list_months(calendar))
+
+
 def _check_in_order(spark: SparkSession, offered: Mapping[str, DataFrame], unique: Collection[str]) -> dict[str, str]:
     """A table is only written after its parents, so each can be checked against what they were offered."""
 

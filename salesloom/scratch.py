@@ -16,6 +16,8 @@ from salesloom import storage
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether tasks run inside this application's own JVM, as they do on a laptop or in tests."""
@@ -45,6 +47,24 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def staged_apart(rows: DataFrame, *flags: str) -> Iterator[DataFrame]:
+    """Yield a stored copy of ``rows`` in which a filter on the boolean ``flags`` reads only the rows it keeps.
+
+    Each task keeps a file open for every combination that it meets, so the rows are neither sorted nor shuffled.
+    """
+    spark = rows.sparkSession
+    with scratch_folder(spark) as folder:
+        previous = spark.conf.get(_OPEN_FILES)
+        # A flag is true, false or null, and Spark falls back to a sort as soon as it reaches the limit.
+        spark.conf.set(_OPEN_FILES, 3 ** len(flags) + 1)
+        try:
+            rows.write.partitionBy(*flags).parquet(f"{folder}/rows")
+        finally:
+            spark.conf.set(_OPEN_FILES, previous)
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(rows.columns)
+
+
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

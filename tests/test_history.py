@@ -1,11 +1,12 @@
 import pytest
 
-from salesloom.loads import history, migration
+from salesloom.loads import history, migration, sql
 from salesloom.reports import pages
 from salesloom.sandbox import new_database, new_warehouse
+from salesloom.scratch import staged_apart
 from salesloom.sources.database import DatabaseModel
 from salesloom.sources.dataset import Dataset
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import MASTERS, product
 from tests.test_cleaning import SHEET
 
@@ -81,3 +82,54 @@ def test_a_date_limit_quarantines_the_line_that_would_stop_the_load(spark, datas
     warehouse = new_warehouse(spark)
     assert set(history.load_history(sheets, warehouse, last_month=202612).values()) == {"OK"}
     assert warehouse.quarantine.read().where("transaction_id = 'X8'").count() == 1
+
+
+def test_checks_and_quarantine_dont_scan_the_sound_sales(spark, dataset, monkeypatch):
+    scanned, count_violations, write_quarantine = {}, history.count_violations, history.write_quarantine
+
+    def note_scans(name, rows):
+        plan = rows.select("*")._jdf.queryExecution().sparkPlan()
+        leaves = plan.collectLeaves()
+        scans = [leaves.apply(number) for number in range(leaves.size())]
+        for scan in scans:
+            scan.executeColumnar().count()
+        scanned[name] = sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+    def check(rows, spec, *others, **options):
+        note_scans(spec.name, rows)
+        return count_violations(rows, spec, *others, **options)
+
+    def quarantine(rows, *others):
+        note_scans("quarantine_sales", rows)
+        write_quarantine(rows, *others)
+
+    monkeypatch.setattr(history, "count_violations", check)
+    monkeypatch.setattr(history, "write_quarantine", quarantine)
+    sheets = dataset(**SHEETS, product_master=[*MASTERS["product_master"], product("KC", "Alpha")])
+    assert set(history.load_history(sheets, new_warehouse(spark)).values()) == {"OK"}
+    assert (scanned["fact_sales"], scanned["quarantine_sales"], scanned["dim_brand"]) == (0, 5, 2)
+
+
+def test_every_unfit_clean_line_is_counted_and_no_rejected_one(spark, dataset, caplog):
+    lines = [
+        (10, None, "2026-01-01", "KA", "CN", 1, 1, 0, 0),
+        (11, None, "2026-01-01", "KA", "CN", 1, 1, 0, 0),
+        (12, "X8", "2026-01-01", "KA", "CN", None, 1, 0, 0),
+        (13, "X9", "2062-01-01", "KA", "CN", 1, 1, 0, None),
+        (14, "X9", "2062-01-01", "KA", "CN", 1, None, 0, 0),
+        (15, "XA", None, None, None, None, None, None, None),
+    ]
+    sheets, warehouse = dataset(**{**SHEETS, "sales_raw": [*SHEET, *lines]}), new_warehouse(spark)
+    report = history.load_report(warehouse, history.load_history(sheets, warehouse))
+    assert "fact_sales is refused; violating rows per rule: {'not null': 3, 'month': 1}" in caplog.text
+    assert_matches_sql(report, sheets.folder, sql.LOAD_HISTORY_WAREHOUSE)
+
+
+@pytest.mark.parametrize("count", [0, 6])
+def test_rows_staged_apart_come_back_unchanged(spark, count):
+    rows = spark.range(count).selectExpr("nullif(id % 3, 2) = 1 AS flag", "id % 3 AS value")
+    open_files = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    with staged_apart(rows, "flag") as stored:
+        assert stored.dtypes == rows.dtypes
+        assert_same_rows(stored.collect(), rows.collect())
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
