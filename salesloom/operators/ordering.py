@@ -27,10 +27,19 @@ def flag_first(
     return flagged.withColumn("is_first", F.coalesce(F.col(position) == F.col("_first"), F.lit(True))).drop("_first")
 
 
-def flag_positions(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Add ``is_first``: is the row's position among ``firsts``?"""
-    flagged = rows.join(firsts.withColumn("is_first", F.lit(True)), firsts.columns, "left")
-    return flagged.withColumn("is_first", F.col("is_first").isNotNull())
+def flag_positions(mixed: DataFrame, position: str, first: str) -> DataFrame:
+    """Take the rows from a stack of rows and marks, and add ``is_first``: does a mark name the row's ``position``?
+
+    A mark holds a position in the column ``first``, which is null in the rows. Unlike a join of the two, this
+    reads ``mixed`` once. Positions tell rows apart, so a window holds one row and at most one mark.
+    """
+    values = [name for name in mixed.columns if name not in (position, first)]
+    # With the values in one column, a mark is shuffled and sorted as two fields instead of a row of nulls.
+    row = F.when(F.col(first).isNull(), F.struct(*values))
+    keyed = mixed.select(F.coalesce(first, position).alias(position), row.alias("_row"))
+    is_mark = F.col("_row").isNull()
+    flagged = keyed.withColumn("is_first", F.max(is_mark).over(Window.partitionBy(position)))
+    return flagged.where(~is_mark).select(position, "_row.*", "is_first")
 
 
 def rank_members(

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from salesloom.concurrency import run_together
 from salesloom.functions.text import normalise_code
 from salesloom.model import SalesModel
-from salesloom.operators.frames import stack
-from salesloom.operators.joins import flag_known
+from salesloom.operators.frames import literal_frame, stack
+from salesloom.operators.joins import fits_in_memory, flag_known
 from salesloom.operators.ordering import flag_positions
 from salesloom.quality.cleaning import assign_reasons, clean_rows, code_masters, rejected_rows
 from salesloom.quality.profiling import dirt_counters
@@ -60,11 +60,14 @@ class SalesCleaner:
         return both.select("row_no", "transaction_id", "sku_code", "customer_code", outcome)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
+        # The union moves the batch to the job's session. The stream's own has a fixed number of shuffle partitions.
+        mixed = literal_frame(self.spark, [], batch.schema).union(batch)
         with staging(self.spark) as stage:
-            mixed = stage(batch)
-            firsts = mixed.select(F.col("first_row_no").alias("row_no")).dropna()
-            rows = mixed.where(F.col("first_row_no").isNull()).drop("first_row_no")
-            screened = stage(assign_reasons(flag_positions(rows, firsts), self.model, self.last_month))
+            flagged = flag_positions(mixed, "row_no", "first_row_no")
+            if not self._masters_fit():
+                # A salted join may first scan the rows for hot codes, which would compute the batch again.
+                flagged = stage(flagged)
+            screened = stage(assign_reasons(flagged, self.model, self.last_month))
             labelled = screened.withColumn("batch_id", F.lit(batch_id))
             run_together(
                 self.spark,
@@ -72,6 +75,11 @@ class SalesCleaner:
                 lambda: self.quarantine.replace_partitions(rejected_rows(labelled)),
             )
 
+    def _masters_fit(self) -> bool:
+        """Whether both lists of valid codes can be broadcast, with the flag that a lookup adds to each code."""
+        masters = code_masters(self.model).values()
+        return all(fits_in_memory(codes.toDF("code").withColumn("known", F.lit(True))) for codes in masters)
+
 
 class QualityCounters:
     """Keeps a table under ``root`` with the number of rows and of each kind of fault per invoice date."""

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from salesloom import scratch
 from salesloom.quality import cleaning
 from salesloom.sources.dataset import Dataset
 from salesloom.streaming import sql
@@ -42,6 +43,36 @@ def test_cleaning_remembers_ids_across_batches_and_restarts(spark, dataset, tmp_
     assert cleaner.sales.read().count() == 5
 
 
+def test_cleaning_stages_each_row_once(spark, dataset, tmp_path, monkeypatch):
+    staged, write_and_read = [], scratch._write_and_read
+
+    def counted(*arguments):
+        stored = write_and_read(*arguments)
+        staged.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_write_and_read", counted)
+    data = dataset(sales_raw=SHEET)
+    replay_rows(data.raw_sales, SalesCleaner(spark, str(tmp_path), data).start, "row_no", deliveries=1)
+    assert staged == [len(SHEET)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_cleaning_keeps_null_ids_exact_copies_and_an_empty_batch(
+    spark, dataset, tmp_path, feed_with_a_crash, setting, broadcast_limit
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    cleaner = SalesCleaner(spark, str(tmp_path / "out"), dataset())
+    blank = [(row_no, *[None] * 8) for row_no in (20, 21)]
+    unnumbered = (None, *SHEET[0][1:])
+    feed_with_a_crash(cleaner, "sales_raw", [], [SHEET[0], SHEET[0], SHEET[2], SHEET[2], *blank, unnumbered])
+    repeats = [(row_no, cleaning.DUPLICATE_ID) for row_no in (3, 3, 21, None)]
+    assert_same_rows(
+        cleaner.outcomes().select("row_no", "outcome").collect(),
+        [(1, "clean"), (1, "clean"), (20, cleaning.UNKNOWN_SKU), *repeats],
+    )
+
+
 def test_counters_take_each_row_once(spark, dataset, tmp_path, feed_with_a_crash):
     counters = QualityCounters(spark, str(tmp_path / "out"), dataset())
     undated, dirty = SHEET[6], SHEET[1]
